@@ -10,8 +10,10 @@ from tallyhouse.operators.changes import upsert_latest
 from tallyhouse.plans.catalogue.records import latest_shows, screen_records
 from tallyhouse.plans.catalogue.store import REJECTS_SCHEMA, SHOWS_SCHEMA
 from tallyhouse.session import run_together
+from tallyhouse.sources.datasets import SCHEMAS
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.streaming.sinks import Progress, for_each_batch, merge_batch
+from tallyhouse.streaming.sources import stream_parquet
 
 
 def live_shows(spark: SparkSession, folder: str) -> ParquetTable:
@@ -47,3 +49,18 @@ def upsert_shows(
         )
 
     return for_each_batch(records, apply, progress)
+
+
+def stream_titles(
+    spark: SparkSession, source: str, target: str, every: str | None = None, buckets: int = 8
+) -> StreamingQuery:
+    """Keep a shows table current from the title records that arrive in a folder.
+
+    Args:
+        source: the Parquet folder to which ``record_no`` and ``raw_record`` rows are added.
+        target: the folder of the shows, the rejects and the stream's progress.
+        every: how often to look for more, as in "30 seconds"; by default, only once.
+        buckets: into how many partitions the shows are divided; never change it for a table.
+    """
+    arriving = stream_parquet(spark, source, SCHEMAS["title_records"])
+    return upsert_shows(arriving, target, Progress(f"{target}/progress", every), buckets)

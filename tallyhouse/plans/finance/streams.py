@@ -8,9 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.changes import add_totals
 from tallyhouse.operators.lookups import Lookup
+from tallyhouse.plans.finance.rates import rate_of_the_day
 from tallyhouse.plans.finance.reports import daily_totals
+from tallyhouse.sources.datasets import SCHEMAS
 from tallyhouse.sources.tables import ParquetTable
+from tallyhouse.sources.workspace import materialize
 from tallyhouse.streaming.sinks import Progress, for_each_batch, merge_batch
+from tallyhouse.streaming.sources import stream_parquet
 
 TOTALS_SCHEMA = """
     transaction_date DATE, currency STRING, transactions BIGINT, defaulted BIGINT,
@@ -32,4 +36,22 @@ def keep_daily_totals(
         totals = daily_totals(batch, rate).withColumn("year", F.year("transaction_date"))
         merge_batch(table, totals, add, change_id)
 
-    return for_each_batch(transactions.select("transaction_date", "currency", "amount"), apply, progress)
+    amounts = transactions.select("transaction_date", "currency", "amount")
+    return for_each_batch(amounts, apply, progress)
+
+
+def stream_daily_totals(
+    spark: SparkSession, source: str, target: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep the warehouse's daily dollar totals current, at the rates loaded when this starts.
+
+    Args:
+        source: the Parquet folder to which transactions are added.
+        target: the financial warehouse's folder.
+        every: how often to look for more, as in "30 seconds"; by default, only once.
+    """
+    # A copy of the rates, since the next refresh replaces their table under the running stream.
+    rate = rate_of_the_day(materialize(spark.read.parquet(f"{target}/rates")))
+    arriving = stream_parquet(spark, source, SCHEMAS["financial_transactions"])
+    table = totals_table(spark, f"{target}/daily_totals")
+    return keep_daily_totals(arriving, rate, table, Progress(f"{target}/progress", every))

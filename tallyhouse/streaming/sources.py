@@ -27,6 +27,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
+def stream_messages(spark: SparkSession, source: str) -> DataFrame:
+    """The messages at ``kafka://<servers>/<topic>``, or else in a Parquet folder."""
+    if source.startswith("kafka://"):
+        servers, _, topic = source.removeprefix("kafka://").partition("/")
+        return stream_topic(spark, servers, topic)
+    return stream_parquet(spark, source, SCHEMAS["toll_messages"])
+
+
 def stream_topic(spark: SparkSession, servers: str, topic: str, **options: object) -> DataFrame:
     """The messages of a Kafka topic from its start. Needs Spark's Kafka connector package."""
     settings = {"kafka.bootstrap.servers": servers, "startingOffsets": "earliest", **options}
