@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.fields import csv_fields, csv_records
+from tallyhouse.functions.text import empty_to_null
 from tallyhouse.operators.routing import union_by_name
 
 # Where Spark's JSON parser puts a text that it cannot read.
@@ -111,13 +112,14 @@ def text_schema(fields: Sequence[str]) -> str:
 
 
 def _csv_file_records(text: Column, fields: Sequence[str]) -> Column:
+    def named(header: Column, values: Column) -> Column:
+        places = ((F.array_position(header, name) - 1).cast("int") for name in fields)
+        texts = (empty_to_null(F.get(values, place)) for place in places)
+        return F.struct(*(value.alias(name) for name, value in zip(fields, texts)))
+
     def after_header(records: Column) -> Column:
-        header = F.get(records, 0)
-        places = {name: (F.array_position(header, name) - 1).cast("int") for name in fields}
-        return F.transform(
-            F.slice(records, 2, F.array_size(records)),
-            lambda values: F.struct(*(F.get(values, at).alias(name) for name, at in places.items())),
-        )
+        rest = F.slice(records, 2, F.array_size(records))
+        return F.transform(rest, lambda values: named(records[0], values))
 
     # Handing the records to a lambda computes them once, however often it mentions them.
     return F.transform(F.array(F.transform(csv_records(text), csv_fields)), after_header)[0]

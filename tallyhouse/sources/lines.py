@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import concat_in_order
 from tallyhouse.operators.cleaning import with_parsed
-from tallyhouse.operators.ordering import number_as_read, with_running_sum
+from tallyhouse.operators.ordering import number_as_read, with_position, with_running_sum
+from tallyhouse.sources.workspace import materialize
 
 # Code page 1252 is Latin-1 but for the bytes 0x80 to 0x9F, and Spark decodes only the latter.
 _CONTROL_BYTES = bytes(range(0x80, 0xA0))
@@ -25,7 +26,7 @@ def file_split() -> Column:
 
 
 def lines_of(files: DataFrame) -> DataFrame:
-    """``file_path``, ``line_no`` and ``line`` for whole texts in ``file_text``, ended by LF or CRLF."""
+    """``file_path``, ``line_no`` and ``line`` of whole texts; lines end in LF or CRLF."""
     lines = files.select("file_path", F.posexplode(F.split("file_text", r"\r?\n")))
     line_no = (F.col("pos") + 1).cast("bigint")
     return lines.select("file_path", line_no.alias("line_no"), F.col("col").alias("line"))
@@ -42,67 +43,78 @@ def read_lines(
         encoding: ``UTF-8``, ``ISO-8859-1`` or ``windows-1252``.
         partitions: the columns that ``name=value`` folders add, as DDL.
     """
-    schema = f"value STRING, {partitions}" if partitions else "value STRING"
-    scan = spark.read.schema(schema).text(path, lineSep="\n")
-    line = F.regexp_replace(_decode(F.col("value"), encoding), r"\r\z", "")
-    lines = scan.withColumns({"file_path": F.col("_metadata.file_path"), "line": line})
-    return number_as_read(lines.drop("value"), file_split(), "line_no", ["file_path"])
+    lines = _scan_lines(spark, path, encoding, partitions)
+    return number_as_read(lines, file_split(), "line_no", ["file_path"])
 
 
-def _decode(text: Column, encoding: str) -> Column:
-    if encoding == "UTF-8":
-        return F.make_valid_utf8(text)
-    if encoding == "windows-1252":
-        return F.translate(_decode(text, "ISO-8859-1"), _AS_LATIN_1, _AS_CP1252)
-    return F.decode(text.cast("binary"), encoding)
+def unquoted_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The data lines of comma-separated files in which quotes mean nothing, cut into text columns.
+
+    Each file's header and its empty lines are skipped. The ``line`` and its ``field_count`` are
+    kept, so that a load can set misshapen lines aside.
+    """
+    data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    fields = F.col("fields")
+    return with_parsed(data, fields=F.split("line", ",")).select(
+        "file_path",
+        "line_no",
+        "line",
+        F.size(fields).alias("field_count"),
+        *(F.get(fields, index).alias(name) for index, name in enumerate(columns)),
+    )
 
 
 def read_csv_records(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """``record_no`` and ``raw_record`` of CSV files whose quoted fields may hold line breaks.
+    """Each ``raw_record`` of CSV files whose quoted fields may hold line breaks.
+
+    Its ``record_no`` is the line on which it starts, counted through all files in path order.
 
-    Spark's multi-line CSV reader gives each file to one task. This reads lines in parallel and
-    works out afterwards which of them continue a record.
+    Spark's multi-line CSV reader gives each file to one task. This reads lines in parallel, works
+    out from two flags per line which of them belong together, and regroups only those.
     """
-    order = ["file_path", "line_no"]
-    lines = _with_record_ends(read_lines(spark, path, encoding), order)
-    # An unclosed quote may run to the end of its file, but never into the next one.
-    ended = with_running_sum(lines, "ends_record", order, "ended")
-    numbered = ended.withColumn("record_no", F.col("ended") - F.col("ends_record") + 1)
-    records = concat_in_order(
-        numbered, ["record_no", "file_path"], "line", "line_no", "\n", "raw_record"
+    lines = number_as_read(_scan_lines(spark, path, encoding), file_split(), "line_no")
+    left_open = with_position(_lines_left_open(lines), ["line_no"], "nth")
+    runs = left_open.groupBy("file_path", F.col("line_no") - F.col("nth")).agg(
+        F.min("line_no").alias("record_no"), (F.max("line_no") + 1).alias("closing_line")
+    )
+    its_lines = F.explode(F.sequence("record_no", "closing_line")).alias("line_no")
+    parts = materialize(runs.select("file_path", its_lines, "record_no"))
+    place = ["file_path", "line_no"]
+    whole = lines.join(parts, place, "left_anti").select("line_no", "line")
+    rejoined = concat_in_order(
+        lines.join(parts, place), ["record_no"], "line", "line_no", "\n", "raw_record"
     )
-    return records.select("record_no", "raw_record")
+    return rejoined.select("record_no", "raw_record").union(whole)
 
 
-def _with_record_ends(lines: DataFrame, order: list[str]) -> DataFrame:
-    """Add ``ends_record``: 1 if no quote is open after the line, else 0.
+def _lines_left_open(lines: DataFrame) -> DataFrame:
+    """The lines after which a quote is open.
 
     Each line is tried both ways, as if a quote were open before it and as if not. If both agree,
     the line settles the state by itself. Otherwise it keeps the state or flips it, so the state
     follows from the number of flips since the last line that settled it.
     """
-    line = F.col("line")
-    from_closed = line.rlike(_LEAVES_QUOTE_OPEN)
-    from_open = F.concat(F.lit('"'), line).rlike(_LEAVES_QUOTE_OPEN)
-    settles = (from_closed == from_open) | (F.col("line_no") == 1)
-    marked = lines.withColumns({"settles": settles.cast("int"), "flips": from_closed.cast("int")})
-    stretches = with_running_sum(marked, "settles", order, "stretch")
-    flipped = with_running_sum(stretches, "flips", order, "flipped", ["stretch"])
-    return flipped.select(*order, "line", (1 - F.col("flipped") % 2).alias("ends_record"))
+    from_closed = F.col("line").rlike(_LEAVES_QUOTE_OPEN)
+    from_open = F.concat(F.lit('"'), "line").rlike(_LEAVES_QUOTE_OPEN)
+    flags = {"settles": (from_closed == from_open).cast("int"), "flips": from_closed.cast("int")}
+    flagged = lines.withColumns(flags).drop("line")
+    stretches = with_running_sum(flagged, "settles", ["line_no"], "stretch")
+    flipped = with_running_sum(stretches, "flips", ["line_no"], "flipped", ["file_path", "stretch"])
+    return flipped.where(F.col("flipped") % 2 == 1).select("file_path", "line_no")
 
 
-def unquoted_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The data lines of comma-separated files in which quotes mean nothing, cut into text columns.
+def _scan_lines(
+    spark: SparkSession, path: str, encoding: str, partitions: str | None = None
+) -> DataFrame:
+    schema = f"value STRING, {partitions}" if partitions else "value STRING"
+    scan = spark.read.schema(schema).text(path, lineSep="\n")
+    line = F.regexp_replace(_decode(F.col("value"), encoding), r"\r\z", "")
+    return scan.withColumns({"file_path": F.col("_metadata.file_path"), "line": line}).drop("value")
 
-    Each file's header and its empty lines are skipped. The ``line`` and its ``field_count`` are
-    kept, so that a load can set misshapen lines aside.
-    """
-    data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    fields = F.col("fields")
-    return with_parsed(data, fields=F.split("line", ",")).select(
-        "file_path",
-        "line_no",
-        "line",
-        F.size(fields).alias("field_count"),
-        *(F.get(fields, index).alias(name) for index, name in enumerate(columns)),
-    )
+
+def _decode(text: Column, encoding: str) -> Column:
+    if encoding == "UTF-8":
+        return F.make_valid_utf8(text)
+    if encoding == "windows-1252":
+        return F.translate(_decode(text, "ISO-8859-1"), _AS_LATIN_1, _AS_CP1252)
+    return F.decode(text.cast("binary"), encoding)

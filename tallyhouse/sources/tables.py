@@ -79,6 +79,7 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Store rows that were not computed from this table in place of all present ones."""
+        self.recover()
         self._write(conform(rows, self.schema), self.path, _ALL_ROWS)
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> None:
