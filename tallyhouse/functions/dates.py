@@ -18,7 +18,7 @@ _CTIME = (
     rf"(?i)\A(?:{'|'.join(WEEKDAYS)}) +"
     rf"((?:{'|'.join(MONTHS)}) +\d\d? +\d\d:[0-5]\d:[0-5]\d +{_YEAR})\z"
 )
-_SHORT_TIMESTAMP = r"\A(\d\d/\d\d/\d\d \d\d:\d\d)\z"
+_SHORT_TIMESTAMP = r"\A\d\d/\d\d/\d\d \d\d:\d\d\z"
 
 
 def month_index(day: Column) -> Column:
@@ -69,6 +69,6 @@ def parse_ctime(text: Column) -> Column:
 
 def parse_short_timestamp(text: Column) -> Column:
     """A real time written exactly ``MM/dd/yy HH:mm``, in the years 2000 to 2099; otherwise null."""
-    checked = F.regexp_substr(text, F.lit(_SHORT_TIMESTAMP))
-    month, day, year, hour, minute = (checked.substr(i, 2).cast("int") for i in range(1, 14, 3))
-    return F.try_make_timestamp_ntz(year + 2000, month, day, hour, minute, F.lit(0))
+    month, day, year, hour, minute = (text.substr(i, 2).try_cast("int") for i in range(1, 14, 3))
+    moment = F.try_make_timestamp_ntz(year + 2000, month, day, hour, minute, F.lit(0))
+    return F.when(text.rlike(_SHORT_TIMESTAMP), moment)

@@ -45,10 +45,11 @@ def convert_strict(
         message = F.concat(F.lit(f"{name} does not fit {target}: "), F.col(name).cast("string"))
         return F.when(misfit, F.raise_error(message)).otherwise(value)
 
-    converted = {}
     for name, data_type in types.items():
         value = F.col(name).try_cast(data_type)
-        converted[name] = checked(name, value, value.isNull() & F.col(name).isNotNull(), data_type)
+        unreadable = value.isNull() & F.col(name).isNotNull()
+        rows = rows.withColumn(name, checked(name, value, unreadable, data_type))
     for name, limit in max_lengths.items():
-        converted[name] = checked(name, F.col(name), F.length(name) > limit, f"{limit} characters")
-    return rows.withColumns(converted)
+        too_long = F.length(name) > limit
+        rows = rows.withColumn(name, checked(name, F.col(name), too_long, f"{limit} characters"))
+    return rows

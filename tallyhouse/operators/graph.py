@@ -8,7 +8,7 @@ Every pass is written to the shared folder, which keeps plans short and survives
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookups import Lookup, enrich, hot_key_copies
+from tallyhouse.operators.lookups import Lookup, enrich, hot_key_copies, keep_matching
 from tallyhouse.operators.routing import union_by_name
 from tallyhouse.sources.workspace import materialize
 
@@ -59,14 +59,11 @@ def steps_from(memberships: DataFrame, start: DataFrame) -> DataFrame:
     Two members of one group are a step apart. This is a breadth-first search, one pass per step.
     """
     by_member, by_group = hot_key_copies(memberships, ["member"], ["group"])
-
-    def touching(keys: DataFrame, copies: object, other: str) -> DataFrame:
-        lookup = Lookup(keys, keys.columns, required=True, copies=copies)
-        return enrich(memberships, lookup).select(other).distinct()
-
     levels = [materialize(start.select("member").distinct())]
     while not levels[-1].isEmpty():
-        neighbours = touching(touching(levels[-1], by_member, "group"), by_group, "member")
+        groups = keep_matching(memberships, levels[-1], by_member).select("group").distinct()
+        neighbours = keep_matching(memberships, groups, by_group).select("member").distinct()
         # Steps work both ways, so a neighbour that is not new lies in one of the last two levels.
-        levels.append(materialize(neighbours.join(union_by_name(levels[-2:]), "member", "left_anti")))
+        new = neighbours.join(union_by_name(levels[-2:]), "member", "left_anti")
+        levels.append(materialize(new))
     return union_by_name(level.withColumn("steps", F.lit(n)) for n, level in enumerate(levels))

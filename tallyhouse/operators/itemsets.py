@@ -12,21 +12,28 @@ from tallyhouse.sources.workspace import materialize
 
 
 def frequent_sets(lines: DataFrame, min_baskets: int, min_support: Fraction) -> DataFrame:
-    """All sets of two or more ``items``, with their number of ``baskets`` and their ``support``."""
+    """All sets of two or more ``items``, with their number of ``baskets`` and their ``support``.
+
+    Lines have a non-null ``basket`` and ``item``. Repeats and rare items are dropped before a
+    basket is gathered, so even a huge one holds no more than the frequent items. MLlib's parallel
+    FP-growth then finds the sets without listing any basket's combinations.
+    """
     contents = materialize(lines.select("basket", "item").distinct())
     total = contents.select("basket").distinct().count()
-    needed = max(min_baskets, math.ceil(total * min_support))
+    needed = max(min_baskets, math.ceil(total * min_support), 1)
     frequent = contents.groupBy("item").count().where(F.col("count") >= needed).select("item")
     baskets = materialize(
-        keep_matching(contents, frequent)
+        keep_matching(contents, materialize(frequent))
         .groupBy("basket")
         .agg(F.collect_list("item").alias("items"))
         .where(F.size("items") > 1)
         .select("items")
     )
-    mined = baskets.count()
-    model = FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(mined, 1))).fit(baskets)
-    return model.freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
+    # MLlib rounds support times baskets up. Half a basket less is safe from floating-point error.
+    support = (needed - 0.5) / max(baskets.count(), needed)
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = FPGrowth(minSupport=support, numPartitions=tasks).fit(baskets).freqItemsets
+    return found.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
         F.sort_array("items").alias("items"),
         F.col("freq").alias("baskets"),
         F.try_divide("freq", F.lit(total)).alias("support"),

@@ -1,39 +1,41 @@
-"""Joins from many rows to at most one, which stay balanced when a few keys dominate.
+"""Joins that stay balanced when a few keys dominate.
 
-A lookup table is broadcast only if its size is within the session's broadcast threshold. A larger
-one is shuffled: the rows of each hot key are then salted over several tasks, and only the table's
-row for that key is copied to each of them.
+A table is broadcast only if its size is within the session's broadcast threshold. A larger one is
+shuffled: the rows of each hot key are then salted over several tasks, and only the table's rows
+for that key are copied to each of them.
 """
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType
 
-# The heaviest keys that are salted. Any other key holds less than this fraction's inverse of the
-# rows, and is left to Spark's adaptive skew handling.
+# Over how many tasks a key's rows are spread: one number for all keys, or an expression per key.
+Copies = Column | int
+
+# How many of the heaviest keys can be salted. No other key can hold more than 1/256 of the rows,
+# and Spark's adaptive execution splits what skew remains.
 HOT_KEYS_TRACKED = 256
 
 # Copies of a summary that is joined back to the far more numerous rows it was computed from.
 SUMMARY_COPIES = 16
 
-_SALT = "_salt"
 _MATCHED = "_matched"
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with at most one row per key, and how to join it.
+    """A table with one row per key, or a bounded few, and how to join it.
 
     Attributes:
         on: the key columns, named alike on both sides.
         required: drop the rows that find no match, rather than giving them nulls.
         defaults: values, by column, for the rows that find no match.
         nulls_match: let a null key match a null key, as it does in a grouping.
-        copies: over how many tasks a key's rows are spread if the table is shuffled, as a number
-            for all keys or as the result of ``hot_key_copies``. By default it is measured.
+        copies: how to spread the keys if the table is shuffled. By default this is measured.
     """
 
     table: DataFrame
@@ -41,7 +43,7 @@ class Lookup:
     required: bool = False
     defaults: Mapping[str, object] = field(default_factory=dict)
     nulls_match: bool = False
-    copies: Column | int | None = None
+    copies: Copies | None = None
 
 
 def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
@@ -49,23 +51,19 @@ def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 
     Where hot keys have to be measured, one pass over the key columns serves all lookups.
     """
-    small = [fits_broadcast(lookup.table) for lookup in lookups]
-    unmeasured = [
-        tuple(lookup.on)
-        for lookup, fits in zip(lookups, small)
-        if not fits and lookup.copies is None
-    ]
+    sized = [(lookup, fits_broadcast(lookup.table)) for lookup in lookups]
+    unmeasured = [tuple(lookup.on) for lookup, small in sized if not small and lookup.copies is None]
     measured = dict(zip(unmeasured, hot_key_copies(rows, *unmeasured)))
-    enriched = rows
-    for lookup, fits in zip(lookups, small):
+    for lookup, small in sized:
         table = lookup.table.withColumn(_MATCHED, F.lit(True)) if lookup.defaults else lookup.table
-        if fits:
-            enriched = _join(enriched, F.broadcast(table), lookup.on, lookup)
+        if small:
+            table, salt = F.broadcast(table), []
         else:
             copies = measured[tuple(lookup.on)] if lookup.copies is None else lookup.copies
-            enriched = _salted_join(enriched, table, lookup, copies, rows.columns)
-        enriched = _fill_misses(enriched, lookup.defaults)
-    return enriched
+            rows, table, salt = _salted(rows, table, copies, "_salt")
+        joined = _join(rows, table, [*lookup.on, *salt], lookup)
+        rows = _fill_misses(joined, lookup.defaults).drop(*salt, _MATCHED)
+    return rows
 
 
 def summary_lookup(summary: DataFrame, on: Sequence[str], required: bool = False) -> Lookup:
@@ -73,19 +71,40 @@ def summary_lookup(summary: DataFrame, on: Sequence[str], required: bool = False
     return Lookup(summary, on, required, nulls_match=True, copies=SUMMARY_COPIES)
 
 
-def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def keep_matching(rows: DataFrame, keys: DataFrame, copies: Copies | None = None) -> DataFrame:
     """A semi join on all columns of ``keys``, whose rows must be distinct."""
-    return enrich(rows, Lookup(keys, keys.columns, required=True)).select(rows.columns)
+    return enrich(rows, Lookup(keys, keys.columns, required=True, copies=copies))
+
+
+def join_many(left: DataFrame, right: DataFrame, per_key: Lookup) -> DataFrame:
+    """The inner join of two tables that may both repeat a key, and of one row ``per_key``.
+
+    A key that is hot on either side is split on that side and copied on the other.
+    """
+    if fits_broadcast(left) and fits_broadcast(right):
+        left_copies = right_copies = 1
+    else:
+        [left_copies], [right_copies] = (hot_key_copies(side, per_key.on) for side in (left, right))
+    left = enrich(left, replace(per_key, required=True, copies=left_copies))
+    left, right, left_salt = _salted(left, right, left_copies, "_left_salt")
+    right, left, right_salt = _salted(right, left, right_copies, "_right_salt")
+    salts = left_salt + right_salt
+    return left.join(right, [*per_key.on, *salts]).drop(*salts)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing may be broadcast."""
+    return spark._jconf.autoBroadcastJoinThreshold()
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether Spark's estimate of a table's size is within the broadcast limit."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= broadcast_limit(table.sparkSession)
 
 
-def hot_key_copies(rows: DataFrame, *keys: Sequence[str]) -> list[Column | int]:
-    """For each list of key columns, an expression for how many tasks a key's rows should fill.
+def hot_key_copies(rows: DataFrame, *keys: Sequence[str]) -> list[Copies]:
+    """For each list of key columns, over how many tasks each key's rows should be spread.
 
     A fixed-size frequency sketch finds the heavy keys. It decides only how the work is spread,
     never which rows match.
@@ -105,39 +124,37 @@ def hot_key_copies(rows: DataFrame, *keys: Sequence[str]) -> list[Column | int]:
     ]
 
 
-def _copies_by_hash(key_hash: Column, copies: Mapping[int, int]) -> Column | int:
+def _copies_by_hash(key_hash: Column, copies: Mapping[int, int]) -> Copies:
     entries = ", ".join(f"{key}L, {count}" for key, count in copies.items() if count > 1)
     if not entries:
         return 1
     return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key_hash), F.lit(1))
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, lookup: Lookup, copies: Column | int, mix: Sequence[str]
-) -> DataFrame:
+def _salted(
+    split: DataFrame, copied: DataFrame, copies: Copies, name: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with a salt column, and its name as a further join key if one is needed."""
     if isinstance(copies, int) and copies == 1:
-        return _join(rows, table, lookup.on, lookup)
-    # The salt is repeatable, so a retried task sends each row the same way. The partition number
-    # is mixed in to spread rows that are exact copies of each other.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *mix), F.lit(copies))
+        return split, copied, []
+    # A task that is run again must salt each row as before, so the salt is no random number and
+    # ignores doubles, whose last bits can differ. The partition number parts identical rows.
+    exact = (IntegralType, StringType, DateType)
+    mixed = [column.name for column in split.schema if isinstance(column.dataType, exact)]
+    one_salt = F.pmod(F.hash(F.spark_partition_id(), *mixed), F.lit(copies))
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(copies) - 1))
-    salted_rows, copied_table = rows.withColumn(_SALT, salt), table.withColumn(_SALT, every_salt)
-    return _join(salted_rows, copied_table, [*lookup.on, _SALT], lookup).drop(_SALT)
+    return split.withColumn(name, one_salt), copied.withColumn(name, every_salt), [name]
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], lookup: Lookup) -> DataFrame:
     theirs = {key: f"_lookup_{key}" for key in keys}
-    matches = [
-        F.col(key).eqNullSafe(F.col(other)) if lookup.nulls_match else F.col(key) == F.col(other)
-        for key, other in theirs.items()
-    ]
+    equals = "<=>" if lookup.nulls_match else "="
+    matches = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in theirs.items()))
     how = "inner" if lookup.required else "left"
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
 def _fill_misses(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    if not defaults:
-        return rows
-    missed = F.col(_MATCHED).isNull()
-    filled = {name: F.when(missed, value).otherwise(F.col(name)) for name, value in defaults.items()}
-    return rows.withColumns(filled).drop(_MATCHED)
+    for name, value in defaults.items():
+        rows = rows.withColumn(name, F.when(F.col(_MATCHED), F.col(name)).otherwise(value))
+    return rows

@@ -30,7 +30,9 @@ def with_position(
     """Number each group's rows from 1 without gaps. ``order`` should leave no ties."""
     keys = [*partition_by, *order]
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return number_as_read(ordered, F.spark_partition_id(), name, partition_by)
+    marked, shifts = _row_ids_and_shifts(ordered, F.spark_partition_id(), partition_by)
+    # Without groups there is exactly one shift per shuffle partition, whatever the data's size.
+    return _numbered(marked, shifts if partition_by else F.broadcast(shifts), name)
 
 
 def number_as_read(
@@ -38,19 +40,10 @@ def number_as_read(
 ) -> DataFrame:
     """Number each group's rows from 1: by ``block``, then in the order in which they are read.
 
-    A group's rows in one block must come one after another from a single task, as those of a
-    file split or of a sorted partition do.
+    A group's rows in one block must come one after another from a single task, as those of a file
+    split do.
     """
-    marks = {_BLOCK: _block_key(partition_by, block), _ROW: F.monotonically_increasing_id()}
-    marked = checkpoint(rows.withColumns(marks))
-    blocks = marked.groupBy(_BLOCK).agg(F.count("*").alias("size"), F.min(_ROW).alias("first"))
-    earlier = F.coalesce(_sum_of_earlier_blocks("size", partition_by), F.lit(0))
-    shifts = blocks.select(_BLOCK, (earlier - F.col("first") + 1).alias(_BEFORE))
-    if not partition_by:
-        # Without groups there is one short row per task of the marked rows.
-        shifts = F.broadcast(shifts)
-    number = (F.col(_ROW) + F.col(_BEFORE)).alias(name)
-    return marked.join(shifts, _BLOCK).select(number, *rows.columns)
+    return _numbered(*_row_ids_and_shifts(rows, block, partition_by), name)
 
 
 def with_running_sum(
@@ -86,6 +79,22 @@ def with_dense_rank(
     return enrich(rows, summary_lookup(ranks, [*partition_by, total]))
 
 
+def _row_ids_and_shifts(
+    rows: DataFrame, block: Column, partition_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with ids that count up within each block, and what turns a block's ids into places."""
+    marks = {_BLOCK: _block_key(partition_by, block), _ROW: F.monotonically_increasing_id()}
+    marked = checkpoint(rows.withColumns(marks))
+    blocks = marked.groupBy(_BLOCK).agg(F.count("*").alias("size"), F.min(_ROW).alias("first"))
+    earlier = F.coalesce(_sum_of_earlier_blocks("size", partition_by), F.lit(0))
+    return marked, blocks.select(_BLOCK, (earlier - F.col("first") + 1).alias(_BEFORE))
+
+
+def _numbered(marked: DataFrame, shifts: DataFrame, name: str) -> DataFrame:
+    number = (F.col(_ROW) + F.col(_BEFORE)).alias(name)
+    return marked.join(shifts, _BLOCK).select(number, "*").drop(_BLOCK, _ROW, _BEFORE)
+
+
 def _running_sum(
     rows: DataFrame,
     value: Column,

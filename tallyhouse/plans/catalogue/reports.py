@@ -44,27 +44,37 @@ def most_prolific(catalogue: Catalogue, k: int) -> DataFrame:
 
 def directors_in_own_cast(catalogue: Catalogue) -> DataFrame:
     """The movie titles in which a director also acts, with those directors."""
-
-    def people(dimension: str) -> DataFrame:
-        return catalogue.named_links(dimension).withColumn("person", F.lower("entity_name"))
-
-    acting = people("director").join(people("cast_member"), ["show_id", "person"], "left_semi")
+    directors = catalogue.names("director").toDF("director_id", "director")
+    actors = catalogue.names("cast_member").toDF("actor_id", "actor")
+    same_person = directors.join(actors, F.lower("director") == F.lower("actor")).drop("actor")
     movies = catalogue.shows.where(F.col("type") == MOVIE).select("show_id", "title")
-    titled = enrich(acting, Lookup(movies, ["show_id"], required=True))
-    return concat_distinct(titled, ["title"], "entity_name", ",", "directors")
+    directed = enrich(
+        catalogue.links("director").toDF("show_id", "director_id"),
+        Lookup(same_person, ["director_id"], required=True),
+        Lookup(movies, ["show_id"], required=True),
+    )
+    roles = catalogue.links("cast_member").toDF("show_id", "actor_id")
+    acting = directed.join(roles, roles.columns, "left_semi")
+    return concat_distinct(acting, ["title"], "director", ",", "directors")
 
 
 def titles_by_country_and_genre(catalogue: Catalogue) -> DataFrame:
-    """The number of titles, movies and series for each country and genre that share a show."""
-    countries = catalogue.named_links("country").select("show_id", "entity_name")
-    genres = catalogue.named_links("genre").select("show_id", "entity_name")
-    return (
-        catalogue.shows.join(countries.toDF("show_id", "country"), "show_id")
-        .join(genres.toDF("show_id", "genre"), "show_id")
-        .groupBy("country", "genre")
+    """The number of titles, movies and series for each country and genre that share a show.
+
+    A show's links are distinct, so it meets each row of the result at most once.
+    """
+    counts = (
+        catalogue.shows.join(catalogue.links("country").toDF("show_id", "country_id"), "show_id")
+        .join(catalogue.links("genre").toDF("show_id", "genre_id"), "show_id")
+        .groupBy("country_id", "genre_id")
         .agg(
             F.count("*").alias("titles"),
             F.count_if(F.col("type") == MOVIE).alias("movies"),
             F.count_if(F.col("type") == SERIES).alias("series"),
         )
     )
+    return (
+        counts.join(catalogue.names("country").toDF("country_id", "country"), "country_id")
+        .join(catalogue.names("genre").toDF("genre_id", "genre"), "genre_id")
+        .select("country", "genre", "titles", "movies", "series")
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import parse_integer, percentage
+from tallyhouse.operators.lookups import Lookup, join_many
 
 DAY = ["location_name", "report_date"]
 
@@ -77,15 +78,15 @@ def rolling_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFram
     The running sum is taken over one row per location and day, worked out from each sheet's daily
     totals. However many rows a location has, its window is no longer than the calendar.
     """
-    reports = deaths.groupBy(*DAY).agg(F.count("*").alias("reports"))
+    reported = deaths.select("continent", *DAY, "population")
+    reports = reported.groupBy(*DAY).agg(F.count("*").alias("reports"))
     given = vaccinations.groupBy(*DAY).agg(F.sum("new_vaccinations").alias("given"))
     so_far = Window.partitionBy("location_name").orderBy("report_date")
     # Each repeated deaths row meets all of the day's vaccinations again.
     running = F.sum(F.col("reports") * F.col("given")).over(so_far)
     rolling = reports.join(given, DAY).select(*DAY, running.alias("rolling_vaccinations"))
     return (
-        deaths.join(rolling, DAY)
-        .join(vaccinations, DAY)
-        .select("continent", *DAY, "population", "new_vaccinations", "rolling_vaccinations")
+        join_many(reported, vaccinations, Lookup(rolling, DAY))
+        .select(*reported.columns, "new_vaccinations", "rolling_vaccinations")
         .withColumn("percent_vaccinated", percentage("rolling_vaccinations", "population"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import full_name
+from tallyhouse.operators.cleaning import convert_strict
 from tallyhouse.operators.lookups import Lookup, enrich
 from tallyhouse.operators.routing import RejectedInput, Screened
 from tallyhouse.plans.finance import rates
@@ -20,14 +21,14 @@ from tallyhouse.sources.lines import read_lines
 from tallyhouse.sources.locations import open_table
 from tallyhouse.sources.tables import replace_table
 
-SOURCE_COLUMNS = (
-    "transaction_id",
-    "customer_id",
-    "supplier_name",
-    "transaction_date",
-    "amount",
-    "currency",
-)
+SOURCE_TYPES = {
+    "transaction_id": "bigint",
+    "customer_id": "bigint",
+    "supplier_name": "string",
+    "transaction_date": "date",
+    "amount": "decimal(10,2)",
+    "currency": "string",
+}
 CUSTOMER_COLUMNS = ("customer_name", "customer_email", "customer_phone")
 RESULT_COLUMNS = ("amount_usd", "supplier_contact_name", "supplier_phone")
 
@@ -38,13 +39,13 @@ def enrich_transactions(
     """The transactions of known customers with their details, dollar amount and supplier contact."""
     details = customers.select("customer_id", full_name("first_name", "last_name"), "email", "phone")
     enriched = enrich(
-        transactions.select(*SOURCE_COLUMNS, F.lower("supplier_name").alias("supplier")),
+        transactions.select(*SOURCE_TYPES, F.lower("supplier_name").alias("supplier")),
         Lookup(details.toDF("customer_id", *CUSTOMER_COLUMNS), ["customer_id"], required=True),
         rate,
         supplier_contacts(suppliers),
     )
     converted = enriched.withColumn("amount_usd", F.col("amount") * F.col("exchange_rate"))
-    return converted.select(*SOURCE_COLUMNS, *CUSTOMER_COLUMNS, *RESULT_COLUMNS)
+    return converted.select(*SOURCE_TYPES, *CUSTOMER_COLUMNS, *RESULT_COLUMNS)
 
 
 def missing_suppliers(warehouse: DataFrame, rate: Lookup) -> DataFrame:
@@ -54,15 +55,7 @@ def missing_suppliers(warehouse: DataFrame, rate: Lookup) -> DataFrame:
     than holding on to all enriched rows for a second output.
     """
     unknown = enrich(warehouse.where(F.col("supplier_contact_name").isNull()), rate)
-    return unknown.select(*SOURCE_COLUMNS, *CUSTOMER_COLUMNS, "exchange_rate", *RESULT_COLUMNS)
-
-
-@dataclass(frozen=True)
-class Refreshed:
-    """The two results of a refresh, as they are stored."""
-
-    transactions: DataFrame
-    missing_suppliers: DataFrame
+    return unknown.select(*SOURCE_TYPES, *CUSTOMER_COLUMNS, "exchange_rate", *RESULT_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -95,14 +88,19 @@ class FinanceWarehouse:
         """Replace the supplier table from the lines of the supplier files."""
         return self._store(screen_suppliers(lines), "suppliers")
 
+    def report_missing_suppliers(self, enriched: DataFrame, rate: Lookup) -> DataFrame:
+        """Overwrite the CSV report, which has no header, of transactions with an unknown supplier."""
+        report = missing_suppliers(enriched, rate)
+        return write_csv(report, f"{self.folder}/missing_suppliers_csv", header=False)
+
     def refresh(
         self,
         transactions: DataFrame,
         customers: DataFrame,
         responses: DataFrame,
         supplier_lines: DataFrame,
-    ) -> Refreshed:
-        """Refresh everything, converting each transaction at the rate of its day."""
+    ) -> DataFrame:
+        """Refresh everything at the rate of each day, and return the stored transactions."""
         return self._refresh(
             transactions,
             customers,
@@ -116,8 +114,8 @@ class FinanceWarehouse:
         customers: DataFrame,
         sheet_lines: DataFrame,
         supplier_lines: DataFrame,
-    ) -> Refreshed:
-        """Refresh everything, converting at the spreadsheet's one rate per currency."""
+    ) -> DataFrame:
+        """Refresh everything at the spreadsheet's rates, and return the stored transactions."""
         return self._refresh(
             transactions,
             customers,
@@ -131,14 +129,14 @@ class FinanceWarehouse:
         customers: DataFrame,
         load_rate_lookup: Callable[[], Lookup],
         supplier_lines: DataFrame,
-    ) -> Refreshed:
+    ) -> DataFrame:
         rate, suppliers = run_together(
             transactions.sparkSession, load_rate_lookup, lambda: self.load_suppliers(supplier_lines)
         )
         enriched = enrich_transactions(transactions, customers, rate, suppliers)
         stored = replace_table(enriched, f"{self.folder}/transactions")
-        report = f"{self.folder}/missing_suppliers_csv"
-        return Refreshed(stored, write_csv(missing_suppliers(stored, rate), report, header=False))
+        self.report_missing_suppliers(stored, rate)
+        return stored
 
     def _store(self, screened: Screened, table: str) -> DataFrame:
         if self.strict:
@@ -171,15 +169,16 @@ def load_finance_warehouse(
         suppliers: a folder of CSV files.
         target: the warehouse's folder.
         sheet: use one rate per currency from a spreadsheet, not the rate of the day.
-        strict: fail on rejected rates or suppliers instead of setting them aside.
+        strict: fail on a rejected rate or supplier, and on an over-long currency code.
         encoding: that of the CSV files.
     """
     warehouse = FinanceWarehouse(target, strict)
-    source = open_table(spark, transactions, "financial_transactions", "transaction_id").read()
+    booked = open_table(spark, transactions, "financial_transactions", "transaction_id").read()
+    source = convert_strict(booked, SOURCE_TYPES, {"currency": rates.CODE_LENGTH} if strict else {})
     details = open_table(spark, customers, "dim_customers", "customer_id").read()
     supplier_lines = read_lines(spark, suppliers, encoding)
     if sheet:
         lines = read_lines(spark, rate_source, encoding)
-        return warehouse.refresh_from_sheet(source, details, lines, supplier_lines).transactions
+        return warehouse.refresh_from_sheet(source, details, lines, supplier_lines)
     responses = open_table(spark, rate_source, "rate_responses", "response_no").read()
-    return warehouse.refresh(source, details, responses, supplier_lines).transactions
+    return warehouse.refresh(source, details, responses, supplier_lines)

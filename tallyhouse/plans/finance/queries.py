@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.lookups import Lookup
 from tallyhouse.operators.routing import stack
 from tallyhouse.plans.finance import rates, reports, streams
-from tallyhouse.plans.finance.loads import FinanceWarehouse, Refreshed
+from tallyhouse.plans.finance.loads import FinanceWarehouse, enrich_transactions
 from tallyhouse.plans.finance.suppliers import screen_suppliers
 from tallyhouse.sources.datasets import landed_files, read_table
 from tallyhouse.sources.lines import lines_of
@@ -45,23 +45,34 @@ def finance_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finance_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the warehouse at each day's rates, and return its transaction table."""
-    return _refresh(spark, data_dir).transactions
-
-
-def missing_supplier_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the warehouse, and return the report of transactions with an unknown supplier."""
-    return _refresh(spark, data_dir).missing_suppliers
+    return _new_warehouse(spark).refresh(
+        read_table(spark, data_dir, "financial_transactions"),
+        read_table(spark, data_dir, "dim_customers"),
+        read_table(spark, data_dir, "rate_responses"),
+        _lines(spark, data_dir, "suppliers"),
+    )
 
 
 def finance_sheet_rates_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the warehouse at the spreadsheet's rates, and return its transaction table."""
-    refreshed = _new_warehouse(spark).refresh_from_sheet(
+    return _new_warehouse(spark).refresh_from_sheet(
         read_table(spark, data_dir, "financial_transactions"),
         read_table(spark, data_dir, "dim_customers"),
         _lines(spark, data_dir, "rates"),
         _lines(spark, data_dir, "suppliers"),
     )
-    return refreshed.transactions
+
+
+def missing_supplier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the report of transactions with an unknown supplier, without a refresh."""
+    rate = _rate_of_the_day(spark, data_dir)
+    enriched = enrich_transactions(
+        read_table(spark, data_dir, "financial_transactions"),
+        read_table(spark, data_dir, "dim_customers"),
+        rate,
+        materialize(screen_suppliers(_lines(spark, data_dir, "suppliers")).accepted),
+    )
+    return _new_warehouse(spark).report_missing_suppliers(enriched, rate)
 
 
 def rate_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +99,7 @@ def transactions_stream_daily_usd(spark: SparkSession, data_dir: str) -> DataFra
     """Stream the transactions into a table of daily dollar totals, and return it."""
     folder = new_folder(spark, "daily-usd")
     table = streams.totals_table(spark, f"{folder}/totals")
-    fixed_rates = rates.rate_of_the_day(materialize(_rates(spark, data_dir)))
+    fixed_rates = _rate_of_the_day(spark, data_dir)
     arriving = stream_table(spark, data_dir, "financial_transactions")
     progress = Progress(f"{folder}/progress")
     streams.keep_daily_totals(arriving, fixed_rates, table, progress).awaitTermination()
@@ -99,22 +110,10 @@ def _new_warehouse(spark: SparkSession) -> FinanceWarehouse:
     return FinanceWarehouse(new_folder(spark, "finance"))
 
 
-def _refresh(spark: SparkSession, data_dir: str) -> Refreshed:
-    return _new_warehouse(spark).refresh(
-        read_table(spark, data_dir, "financial_transactions"),
-        read_table(spark, data_dir, "dim_customers"),
-        read_table(spark, data_dir, "rate_responses"),
-        _lines(spark, data_dir, "suppliers"),
-    )
-
-
 def _lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     return lines_of(landed_files(spark, data_dir, folder))
 
 
-def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rates.inverted(rates.quotes(read_table(spark, data_dir, "rate_responses")).accepted)
-
-
 def _rate_of_the_day(spark: SparkSession, data_dir: str) -> Lookup:
-    return rates.rate_of_the_day(_rates(spark, data_dir))
+    quotes = rates.quotes(read_table(spark, data_dir, "rate_responses")).accepted
+    return rates.rate_of_the_day(materialize(rates.inverted(quotes)))

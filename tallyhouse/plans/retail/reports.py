@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import zero_if_tiny
 from tallyhouse.operators.aggregates import aggregate_numeric, sum_or_zero
+from tallyhouse.operators.cleaning import with_parsed
 
 
 def sales_by(lines: DataFrame, key: str) -> DataFrame:
     """Sales and quantity per value of one column of the clean lines."""
-    totals = aggregate_numeric(lines.select(key, "sales", "quantity"), [key], sum_or_zero)
+    totals = aggregate_numeric(_keyed(lines, key, "sales", "quantity"), [key], sum_or_zero)
     return totals.toDF(key, "total_sales", "total_quantity")
 
 
 def lines_by_hour(lines: DataFrame) -> DataFrame:
     """The number of order lines in each hour of the day."""
-    timed = lines.dropna(subset=["order_hour"])
+    timed = _keyed(lines, "order_hour").dropna()
     return timed.groupBy("order_hour").agg(F.count("*").alias("order_lines"))
 
 
@@ -40,3 +41,8 @@ def price_response(lines: DataFrame) -> DataFrame:
         )
     )
     return fitted.where("price_varies").drop("price_varies")
+
+
+def _keyed(lines: DataFrame, key: str, *measures: str) -> DataFrame:
+    """A derived key and some measures, such that a filter on the key does not derive it again."""
+    return with_parsed(lines.select(key, *measures), **{key: F.col(key)})

@@ -3,12 +3,12 @@
 The reports decide who and what is known; all order lines then count, undated ones too.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import truncated_quotient
 from tallyhouse.operators.lookups import Lookup, enrich, summary_lookup
-from tallyhouse.operators.ordering import dense_ranks, with_dense_rank
+from tallyhouse.operators.ordering import dense_ranks
 from tallyhouse.operators.routing import union_by_name
 
 HIERARCHY = ("category", "subcategory", "product_name")
@@ -67,5 +67,7 @@ def _quantities(
 def _ranked_subtotals(quantities: DataFrame, level: str) -> Lookup:
     total = f"{level}_quantity"
     subtotals = quantities.groupBy("age_group", level).agg(F.sum("product_quantity").alias(total))
-    ranked = with_dense_rank(subtotals, total, f"{level}_rank", ["age_group"])
+    # Unlike the products, the headings of the hierarchy are few enough for a plain window.
+    rank = F.dense_rank().over(Window.partitionBy("age_group").orderBy(F.desc(total)))
+    ranked = subtotals.withColumn(f"{level}_rank", rank.cast("bigint"))
     return summary_lookup(ranked, ["age_group", level])

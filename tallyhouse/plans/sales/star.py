@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import months_crossed
-from tallyhouse.operators.lookups import Lookup, enrich
+from tallyhouse.operators.integrity import rows_without_parent
+from tallyhouse.operators.routing import union_by_name
 from tallyhouse.sources.datasets import read_table
 
 TABLES = ("fact_sales", "dim_customers", "dim_products")
@@ -57,14 +58,13 @@ class Star:
 
 
 def per_member(sales: DataFrame, dimension: DataFrame, key: str, *measures: Column) -> DataFrame:
-    """Aggregate order lines per dimension member and add its attributes.
+    """Aggregate order lines per dimension member, and only then join its attributes.
 
-    Distinct counts cannot be added up afterwards, so unknown keys are merged into the null group
-    beforehand. Only the dimension's key column takes part in that join.
+    Distinct counts cannot be added up, so the group of unknown keys is aggregated from its own lines.
     """
-    members = dimension.select(key, F.col(key).alias("_member"))
-    resolved = enrich(sales, Lookup(members, [key]))
-    return resolved.groupBy(F.col("_member").alias(key)).agg(*measures).join(dimension, key, "left")
+    known = sales.groupBy(key).agg(*measures).join(dimension, key)
+    unknown = rows_without_parent(sales, dimension, key).groupBy(F.lit(None).alias(key))
+    return union_by_name([known, unknown.agg(*measures)])
 
 
 def lifespan_months() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.changes import delete_where
+from tallyhouse.operators.routing import split_rows
 from tallyhouse.plans.staff.directory import PERSON
 from tallyhouse.sources.datasets import SCHEMAS
 from tallyhouse.sources.locations import open_table
@@ -28,6 +28,11 @@ class PurgeReport:
     deleted: int
 
 
+def split_retired(staff: DataFrame, age_limit: int = RETIREMENT_AGE) -> dict[str, DataFrame]:
+    """The staff who are ``retired`` by their age, and those ``kept``, unknown ages among them."""
+    return split_rows(staff, {"retired": F.col("age") >= age_limit}, default="kept")
+
+
 def purge_retired_staff(
     spark: SparkSession, table: str, age_limit: int = RETIREMENT_AGE
 ) -> PurgeReport:
@@ -36,14 +41,12 @@ def purge_retired_staff(
     The purge can be stopped and repeated at will, and rewrites nothing when nobody is due.
 
     Args:
-        table: the Parquet folder of the demographics table.
+        table: an unpartitioned Parquet folder with an ``age`` column.
     """
-    demographics = ParquetTable(spark, table, DEMOGRAPHICS_SCHEMA)
-    demographics.recover()
-    is_due = F.col("age") >= age_limit
-    due = demographics.read().where(is_due).count()
+    staff = ParquetTable.existing(spark, table)
+    due = split_retired(staff.read(), age_limit)["retired"].count()
     if due:
-        demographics.rewrite(lambda stored: delete_where(stored, is_due))
+        staff.rewrite(lambda stored: split_retired(stored, age_limit)["kept"])
     return PurgeReport(due)
 
 

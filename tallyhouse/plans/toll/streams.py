@@ -12,7 +12,7 @@ from tallyhouse.operators.changes import add_totals, unseen_rows
 from tallyhouse.plans.toll.messages import PASSAGE, parse_messages, valid_passages
 from tallyhouse.sources.datasets import SCHEMAS
 from tallyhouse.sources.tables import ParquetTable
-from tallyhouse.sources.workspace import checkpoint
+from tallyhouse.sources.workspace import materialized
 from tallyhouse.streaming.sinks import Progress, for_each_batch, merge_batch, route_to_folder
 
 PASSAGE_SCHEMA = "passed_at TIMESTAMP_NTZ, vehicle_id BIGINT, vehicle_type STRING, plaza_id BIGINT"
@@ -99,8 +99,8 @@ def keep_unique_passages(messages: DataFrame, folder: str, progress: Progress) -
     passages = valid_passages(messages).select(*PASSAGE, F.to_date("passed_at").alias("day"))
 
     def apply(batch: DataFrame, change_id: str) -> None:
-        arrived = checkpoint(batch)
-        same_days = table.partitions_of(arrived)
-        table.extend(lambda stored: unseen_rows(stored.where(same_days), arrived), change_id)
+        with materialized(batch) as arrived:
+            same_days = table.partitions_of(arrived)
+            table.extend(lambda stored: unseen_rows(stored.where(same_days), arrived), change_id)
 
     return for_each_batch(passages, apply, progress)

@@ -10,7 +10,7 @@ from tallyhouse.operators.routing import union_by_name
 from tallyhouse.operators.sessions import gap_slot, with_session
 from tallyhouse.plans.toll.messages import valid_passages
 from tallyhouse.sources.tables import ParquetTable
-from tallyhouse.sources.workspace import checkpoint
+from tallyhouse.sources.workspace import materialized
 from tallyhouse.streaming.sinks import Progress, for_each_batch
 
 LONGEST_PAUSE = timedelta(minutes=30)
@@ -32,8 +32,9 @@ def trip_table(spark: SparkSession, folder: str) -> ParquetTable:
 
 def read_trips(spark: SparkSession, folder: str) -> DataFrame:
     """All trips so far, open ones too, with their numbers of passages and of distinct plazas."""
-    trips = trip_table(spark, folder).read().where(F.col("vehicle_id").isNotNull())
-    return trips.withColumn("plazas", F.size("plaza_ids").cast("bigint")).drop("plaza_ids", "end_day")
+    plazas = F.size("plaza_ids").cast("bigint").alias("plazas")
+    trips = _stored_trips(trip_table(spark, folder))
+    return trips.select("vehicle_id", "trip_start", "trip_end", "passages", plazas)
 
 
 def keep_trips(
@@ -43,13 +44,21 @@ def keep_trips(
     table = trip_table(messages.sparkSession, folder)
 
     def apply(batch: DataFrame, change_id: str) -> None:
-        legs = checkpoint(_legs(batch, pause))
-        table.rewrite_partitions(lambda stored: _changed_days(table, stored, legs, pause), change_id)
+        table.recover()
+        with materialized(_legs(batch, pause)) as legs:
+            first_day = legs.agg(F.to_date(F.min("trip_start") - F.lit(pause))).first()[0]
+            within_reach = _stored_trips(table).where(F.col("end_day") >= first_day)
+            with materialized(_merged(within_reach, legs, pause)) as trips:
+                table.rewrite_partitions(lambda _: _changed_days(table, trips), change_id)
 
     passages = valid_passages(messages).select("vehicle_id", "passed_at", "plaza_id")
     return for_each_batch(passages, apply, progress)
 
 
+def _stored_trips(table: ParquetTable) -> DataFrame:
+    return table.read().where(F.col("vehicle_id").isNotNull())
+
+
 def _legs(passages: DataFrame, pause: timedelta) -> DataFrame:
     """Short trips that cover the passages, a few per vehicle and hour at most."""
     slots = passages.groupBy("vehicle_id", gap_slot(F.col("passed_at"), pause).alias("slot"))
@@ -61,27 +70,24 @@ def _legs(passages: DataFrame, pause: timedelta) -> DataFrame:
     ).drop("slot")
 
 
-def _changed_days(
-    table: ParquetTable, stored: DataFrame, legs: DataFrame, pause: timedelta
-) -> DataFrame:
-    """All trips of the days on which the new legs add, change or remove one."""
-    first_day = legs.agg(F.to_date(F.min("trip_start") - F.lit(pause))).first()[0]
-    within_reach = stored.where((F.col("end_day") >= first_day) & F.col("vehicle_id").isNotNull())
-    pieces = union_by_name([within_reach, legs])
-    trips = checkpoint(
-        with_session(pieces, "vehicle_id", "trip_start", "trip_end", pause)
-        .groupBy("vehicle_id", "session")
-        .agg(
-            F.min("trip_start").alias("trip_start"),
-            F.max("trip_end").alias("trip_end"),
-            F.sum("passages").alias("passages"),
-            F.array_distinct(F.flatten(F.collect_set("plaza_ids"))).alias("plaza_ids"),
-            F.to_date(F.max("trip_end")).alias("end_day"),
-            F.collect_set("end_day").alias("former_days"),
-            F.bool_or(F.col("end_day").isNull()).alias("has_new_leg"),
-        )
+def _merged(stored: DataFrame, legs: DataFrame, pause: timedelta) -> DataFrame:
+    """The trips that both form together, each with the days under which its parts are stored."""
+    pieces = union_by_name([stored, legs])
+    numbered = with_session(pieces, "vehicle_id", "trip_start", "trip_end", pause)
+    return numbered.groupBy("vehicle_id", "session").agg(
+        F.min("trip_start").alias("trip_start"),
+        F.max("trip_end").alias("trip_end"),
+        F.sum("passages").alias("passages"),
+        F.array_distinct(F.flatten(F.collect_set("plaza_ids"))).alias("plaza_ids"),
+        F.to_date(F.max("trip_end")).alias("end_day"),
+        F.collect_set("end_day").alias("former_days"),
+        F.bool_or(F.col("end_day").isNull()).alias("has_new_leg"),
     )
-    days = F.explode(F.array_append("former_days", F.col("end_day"))).alias("end_day")
+
+
+def _changed_days(table: ParquetTable, trips: DataFrame) -> DataFrame:
+    """All rows for the days on which a trip is added, changed or removed."""
     changed = trips.where("has_new_leg")
     placeholders = changed.select(F.explode("former_days").alias("end_day")).distinct()
-    return union_by_name([trips.where(table.partitions_of(changed.select(days))), placeholders])
+    touched = table.partitions_of(placeholders.union(changed.select("end_day")))
+    return union_by_name([trips.where(touched), placeholders])

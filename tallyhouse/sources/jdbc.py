@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.tables import conform
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.sources.workspace import materialized
 
 
 @dataclass(frozen=True)
@@ -67,12 +67,13 @@ class JdbcTable:
         """
         if change_id and self._was_applied(change_id):
             return
-        rows = materialize(conform(rows, self._load(self.name).schema))
+        rows = conform(rows, self._load(self.name).schema)
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
         self._save(rows.limit(0), staging, "errorifexists")
         try:
-            self._save(rows, staging, "append")
-            self._publish(staging, rows, change_id)
+            with materialized(rows) as fixed:
+                self._save(fixed, staging, "append")
+                self._publish(staging, fixed, change_id)
         finally:
             with self._transaction() as connection:
                 connection.createStatement().executeUpdate(f"DROP TABLE {staging}")

@@ -68,6 +68,14 @@ class ParquetTable:
     schema: str
     partition_by: str | None = None
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "ParquetTable":
+        """An unpartitioned table with whatever columns it was stored with."""
+        cls(spark, path, schema="").recover()
+        if any("=" in name for name in Location(spark, path).names()):
+            raise ValueError(f"{path} is partitioned")
+        return cls(spark, path, spark.read.parquet(path).schema.toDDL())
+
     def create_if_missing(self) -> "ParquetTable":
         """Make the table readable, as an empty one if it is new."""
         Location(self.spark, self.path).make_folder()
@@ -146,7 +154,7 @@ class ParquetTable:
         if mode == _APPEND:
             _move_files(staged, Location(self.spark, self.path))
         else:
-            self._write(self.spark.read.schema(self.schema).parquet(str(staged)), self.path, mode)
+            self._write(self.spark.read.parquet(str(staged)), self.path, mode)
         self._receipt(name).touch()
 
     def _write(self, rows: DataFrame, folder: str, overwrite_mode: str) -> None:

@@ -5,12 +5,18 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.filesystem import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_scratch_roots: dict[str, Location] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,16 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
-def _single_machine_folder(master: str) -> str:
-    if not master.startswith("local"):
-        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    folder = tempfile.mkdtemp(prefix="tallyhouse-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
-
-
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder. What is written there stays."""
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
@@ -47,12 +45,46 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them as Parquet in the shared folder.
+    """Compute the rows once and keep them as Parquet in the shared folder until the process ends.
 
     Unlike a checkpoint, the result can be read column by column, and Spark knows its true size
     when it plans a join.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, _scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for a block, so that an endless stream leaves nothing behind."""
+    folder = _scratch_folder(rows.sparkSession)
+    try:
+        yield _stored(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _stored(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+
+
+def _scratch_folder(spark: SparkSession) -> Location:
+    shared, unused = shared_folder(spark), new_folder(spark, "scratch")
+    with _choosing_folder:
+        if shared not in _scratch_roots:
+            _scratch_roots[shared] = Location(spark, unused)
+            atexit.register(_remove_scratch_root, _scratch_roots[shared])
+    return Location(spark, f"{_scratch_roots[shared]}/{uuid.uuid4().hex}")
+
+
+def _remove_scratch_root(root: Location) -> None:
+    with suppress(Py4JError, ConnectionError):
+        root.remove()
+
+
+def _single_machine_folder(master: str) -> str:
+    if not master.startswith("local"):
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    folder = tempfile.mkdtemp(prefix="tallyhouse-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.sources.tables import ParquetTable, Table
-from tallyhouse.sources.workspace import checkpoint
+from tallyhouse.sources.workspace import materialized
 
 
 @dataclass(frozen=True)
@@ -68,6 +68,6 @@ def merge_batch(
     change_id: str,
 ) -> None:
     """Replace the partitions that ``incoming`` falls in with ``merge(their rows, incoming)``."""
-    incoming = checkpoint(incoming)
-    touched = table.partitions_of(incoming)
-    table.rewrite_partitions(lambda stored: merge(stored.where(touched), incoming), change_id)
+    with materialized(incoming) as arrived:
+        touched = table.partitions_of(arrived)
+        table.rewrite_partitions(lambda stored: merge(stored.where(touched), arrived), change_id)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.datasets import SCHEMAS, table_path
+from tallyhouse.sources.filesystem import Location
 
 # A message id holds the topic partition above this many bits of offset.
 OFFSET_BITS = 48
@@ -17,6 +18,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, **options: objec
 
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds a micro-batch.
     """
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(path)
     # The file source takes a folder or a pattern but no plain file. A pattern serves for both.
     path = path.rstrip("/")
     return spark.readStream.schema(schema).options(**options).parquet(f"{path[:-1]}[{path[-1]}]")
