@@ -105,7 +105,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.default is parameter.empty:
         command.add_argument(flag, type=kind, required=True)
     else:
-        command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+        default = parameter.default
+        command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
 
 
 def _summary(function: Callable) -> str:

@@ -49,7 +49,7 @@ def concat_distinct(
 def concat_in_order(
     rows: DataFrame, keys: Sequence[str], text: str, sequence: str, separator: str, name: str
 ) -> DataFrame:
-    """Each key's non-null texts joined by rising ``sequence``, a unique integer, and their ``count``.
+    """Each key's ``count`` of non-null texts, and the texts joined by a unique ``sequence``.
 
     Bounded stretches of a group are sorted and joined on their own, so the task that writes a
     group's row receives finished pieces of that row and not the group.

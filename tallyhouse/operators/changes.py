@@ -15,7 +15,7 @@ from tallyhouse.operators.selection import first_per_key
 def upsert_latest(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], sequence: str
 ) -> DataFrame:
-    """The table after inserting or overwriting by key: the row with the highest ``sequence`` wins."""
+    """The table after inserting or overwriting by key. The highest ``sequence`` wins."""
     return first_per_key(stored.unionByName(incoming), keys, [F.desc(sequence)])
 
 

@@ -5,7 +5,7 @@ never paired with each other, so the work grows with the memberships however lar
 Every pass is written to the shared folder, which keeps plans short and survives lost executors.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookups import Lookup, enrich, hot_key_copies, keep_matching
@@ -14,27 +14,26 @@ from tallyhouse.sources.workspace import materialize
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
-    """Each ``member`` with a ``component``: one member that stands for all who are connected to it.
+    """Each ``member`` with a ``component``: one member that stands for all those connected to it.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every vertex
-    merges into the neighbour with the lowest hash, which shrinks any graph by a constant factor on
+    merges into a nearby one with a low hash. That shrinks any graph by a constant factor on
     average, so even a long chain needs only logarithmically many passes.
     """
     leaders = memberships.groupBy("group").agg(F.min("member").alias("other"))
     edges = _stored_edges(enrich(memberships, Lookup(leaders, ["group"])))
-    merges = []
+    merges = [memberships.select("member").distinct().withColumn("into", F.col("member"))]
     while not edges.isEmpty():
-        merge = materialize(_lowest_neighbours(edges, seed=len(merges)))
+        merge = materialize(_merge_targets(edges, seed=len(merges)))
         merges.append(merge)
         both_ends = enrich(
             edges, Lookup(merge, ["member"]), Lookup(merge.toDF("other", "other_into"), ["other"])
         )
         edges = _stored_edges(both_ends.select("into", "other_into").toDF("member", "other"))
 
-    everyone = memberships.select("member").distinct().withColumn("into", F.col("member"))
     # Later passes have fewer vertices, so following the merges from the last one is cheapest.
-    final, *earlier = reversed([everyone, *merges])
-    for merge in earlier:
+    final = merges.pop()
+    for merge in reversed(merges):
         followed = enrich(merge, Lookup(final.toDF("into", "finally"), ["into"]))
         final = followed.select("member", F.coalesce("finally", "into").alias("into"))
     return final.toDF("member", "component")
@@ -46,11 +45,20 @@ def _stored_edges(pairs: DataFrame) -> DataFrame:
     return materialize(ends.toDF("member", "other").distinct())
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``member``, the vertex it merges ``into``: the lowest of itself and its neighbours."""
-    ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in edges.columns)
-    offers = edges.select(F.least(*ends).alias("lower"), F.explode(F.array(*edges.columns)))
-    return offers.groupBy(F.col("col").alias("member")).agg(F.min("lower")["id"].alias("into"))
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """What each ``member`` merges ``into``: its lowest neighbour, or that one's if it is lower.
+
+    Looking two steps ahead collapses a star at once, however high the hash of its hub is.
+    """
+
+    def height(vertex: str) -> Column:
+        return F.xxhash64(F.lit(seed), vertex)
+
+    neighbours = edges.selectExpr("stack(2, member, other, other, member) AS (member, other)")
+    lowest = neighbours.groupBy("member").agg(F.min_by("other", height("other")).alias("near"))
+    onward = enrich(lowest, Lookup(lowest.toDF("near", "far"), ["near"]))
+    into = F.when(height("far") < height("near"), F.col("far")).otherwise(F.col("near"))
+    return onward.select("member", into.alias("into"))
 
 
 def steps_from(memberships: DataFrame, start: DataFrame) -> DataFrame:

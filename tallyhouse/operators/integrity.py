@@ -18,7 +18,7 @@ _KEY_ROW_BYTES = 16
 
 
 def key_faults(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key value whose ``fault`` is ``null`` in some part or ``duplicate``, and its ``row_count``."""
+    """Each key with a ``null`` part or a ``duplicate``, with that ``fault`` and its row count."""
     incomplete = reduce(or_, (F.col(key).isNull() for key in keys))
     fault = first_label({"null": incomplete, "duplicate": F.col("row_count") > 1})
     counted = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))

@@ -29,7 +29,7 @@ def frequent_sets(lines: DataFrame, min_baskets: int, min_support: Fraction) ->
         .where(F.size("items") > 1)
         .select("items")
     )
-    # MLlib rounds support times baskets up. Half a basket less is safe from floating-point error.
+    # MLlib takes the ceiling of support times baskets, so half a basket less hits it exactly.
     support = (needed - 0.5) / max(baskets.count(), needed)
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = FPGrowth(minSupport=support, numPartitions=tasks).fit(baskets).freqItemsets

@@ -52,7 +52,8 @@ def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     Where hot keys have to be measured, one pass over the key columns serves all lookups.
     """
     sized = [(lookup, fits_broadcast(lookup.table)) for lookup in lookups]
-    unmeasured = [tuple(lookup.on) for lookup, small in sized if not small and lookup.copies is None]
+    shuffled = [lookup for lookup, small in sized if not small]
+    unmeasured = [tuple(lookup.on) for lookup in shuffled if lookup.copies is None]
     measured = dict(zip(unmeasured, hot_key_copies(rows, *unmeasured)))
     for lookup, small in sized:
         table = lookup.table.withColumn(_MATCHED, F.lit(True)) if lookup.defaults else lookup.table

@@ -49,7 +49,7 @@ def number_as_read(
 def with_running_sum(
     rows: DataFrame, value: str, order: Order, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Sum ``value`` over each group's rows up to this one and its ties; null until the first value."""
+    """Sum ``value`` over a group's rows up to this one and its ties; null until there is one."""
     ranged = rows.repartitionByRange(*partition_by, *order)
     # Range bounds come from a sample, so the slices are fixed before they are read twice.
     sliced = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
@@ -82,7 +82,7 @@ def with_dense_rank(
 def _row_ids_and_shifts(
     rows: DataFrame, block: Column, partition_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows with ids that count up within each block, and what turns a block's ids into places."""
+    """The rows with ids that count up in each block, and what to add to each block's ids."""
     marks = {_BLOCK: _block_key(partition_by, block), _ROW: F.monotonically_increasing_id()}
     marked = checkpoint(rows.withColumns(marks))
     blocks = marked.groupBy(_BLOCK).agg(F.count("*").alias("size"), F.min(_ROW).alias("first"))

@@ -43,7 +43,7 @@ def ordered_pair_counts(lines: DataFrame) -> DataFrame:
 
 
 def top_ordered_pairs(lines: DataFrame, k: int) -> DataFrame:
-    """Exactly the ``k`` most frequent ordered pairs with their ``position``; ties go by the items."""
+    """Exactly the ``k`` most frequent ordered pairs, with their ``position``; ties go by item."""
     size = F.col("count").cast("double")
     crowding = lines.groupBy("basket").count().agg(F.sum(size * size) / F.sum(size)).first()[0]
     if crowding and crowding > CROWDED_BASKET:

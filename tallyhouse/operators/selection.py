@@ -18,7 +18,7 @@ def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
 
 
 def page(rows: DataFrame, order: Order, offset: int, size: int) -> DataFrame:
-    """The ``size`` rows after the first ``offset``, led by their ``position`` in the whole order."""
+    """The ``size`` rows after the first ``offset``, led by their overall ``position``."""
     if offset < 0 or size < 0:
         raise ValueError("offset and size must not be negative")
     end = offset + size

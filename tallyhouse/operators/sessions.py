@@ -22,7 +22,7 @@ def gap_slot(moment: Column, gap: timedelta) -> Column:
 
 
 def with_session(spans: DataFrame, key: str, start: str, end: str, gap: timedelta) -> DataFrame:
-    """Number each key's spans by ``session``. A pause of exactly ``gap`` does not start a new one."""
+    """Number each key's spans by ``session``. Only a pause longer than ``gap`` starts one."""
     in_time = Window.partitionBy(key).orderBy(start)
     latest_end = F.max(end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     flagged = spans.withColumn("session", (F.col(start) > latest_end + F.lit(gap)).cast("int"))

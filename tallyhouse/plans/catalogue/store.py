@@ -1,7 +1,7 @@
 """The stored catalogue: a table of shows, four name dimensions and four link tables.
 
-Parents are always written before their links and deleted after them, so a job that adds or deletes
-and stops midway leaves no link without its show or name. Every job can simply be run again.
+Shows and names are written before their links and deleted after them, so an addition or a deletion
+that stops midway leaves no link without its show or name. Every job can simply be run again.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +15,6 @@ from tallyhouse.operators.changes import delete_where, new_members, unseen_rows,
 from tallyhouse.operators.lookups import Lookup, enrich, keep_matching
 from tallyhouse.plans.catalogue.model import Catalogue
 from tallyhouse.plans.catalogue.records import (
-    DIMENSIONS,
     first_mentions,
     latest_shows,
     mentions,
@@ -30,16 +29,19 @@ SHOWS_SCHEMA = """
     show_id STRING, type STRING, title STRING, date_added_day STRING, date_added_year INT,
     release_year INT, rating STRING, duration INT, seasons INT, description STRING,
     record_no BIGINT"""
-NAMES_SCHEMA = "entity_id BIGINT, entity_name STRING, name_key STRING, first_load INT"
-LINKS_SCHEMA = "show_id STRING, entity_id BIGINT"
 REJECTS_SCHEMA = "record_no BIGINT, reason STRING, field_count INT, raw_record STRING"
 
-TABLE_NAMES = dict(zip(DIMENSIONS, ("directors", "cast_members", "countries", "genres")))
+DIMENSION_TABLES = {
+    "director": "directors",
+    "cast_member": "cast_members",
+    "country": "countries",
+    "genre": "genres",
+}
 
 
 @dataclass(frozen=True)
 class CatalogueStore:
-    """The nine tables and the quarantine under one folder.
+    """The nine tables and the quarantine under one folder. A missing table is created on first use.
 
     ``date_formats`` are the formats besides ``yyyy-M-d`` in which the export writes dates.
     """
@@ -51,92 +53,104 @@ class CatalogueStore:
     @property
     def shows(self) -> ParquetTable:
         """One row per show, with the number of the record that it came from."""
-        return ParquetTable(self.spark, f"{self.folder}/shows", SHOWS_SCHEMA)
+        return self._table("shows", SHOWS_SCHEMA)
 
     @property
     def quarantine(self) -> ParquetTable:
-        """The records that the latest load turned away."""
-        return ParquetTable(self.spark, f"{self.folder}/rejected_records", REJECTS_SCHEMA)
+        """The records that were turned away since the last full load."""
+        return self._table("rejected_records", REJECTS_SCHEMA)
 
     def names(self, dimension: str) -> ParquetTable:
         """A dimension's names. A name keeps its id and its first spelling for good."""
-        return ParquetTable(self.spark, f"{self.folder}/{TABLE_NAMES[dimension]}", NAMES_SCHEMA)
+        schema = f"{dimension}_id BIGINT, {dimension}_name STRING, first_load INT"
+        return self._table(DIMENSION_TABLES[dimension], schema)
 
     def links(self, dimension: str) -> ParquetTable:
         """The links between the shows and a dimension."""
-        path = f"{self.folder}/show_{TABLE_NAMES[dimension]}"
-        return ParquetTable(self.spark, path, LINKS_SCHEMA)
+        schema = f"show_id STRING, {dimension}_id BIGINT"
+        return self._table(f"show_{DIMENSION_TABLES[dimension]}", schema)
 
     def read(self) -> Catalogue:
         """The stored model, for the reports."""
-        return Catalogue(
-            self.shows.read(),
-            lambda dimension: self.names(dimension).read().select("entity_id", "entity_name"),
-            lambda dimension: self.links(dimension).read(),
-        )
+
+        def names(dimension: str) -> DataFrame:
+            return self.names(dimension).read().drop("first_load").toDF("entity_id", "entity_name")
+
+        def links(dimension: str) -> DataFrame:
+            return self.links(dimension).read().toDF("show_id", "entity_id")
+
+        return Catalogue(self.shows.read(), names, links)
 
     def load(self, records: DataFrame, load_no: int = 1) -> None:
         """Replace shows and links with those of a whole export, and add its new names."""
-        accepted = self._accept(records)
-        shows = latest_shows(accepted, self.date_formats)
+        screened = screen_records(records)
+        accepted = materialize(screened.accepted)
         run_together(
-            self.spark, lambda: self.shows.replace(shows), lambda: self.add_names(accepted, load_no)
+            self.spark,
+            lambda: self.quarantine.replace(screened.rejected),
+            lambda: self.shows.replace(latest_shows(accepted, self.date_formats)),
+            lambda: self.add_names(accepted, load_no),
         )
-        self._for_each(lambda dimension: self.links(dimension).replace(self._linked(accepted, dimension)))
+        self._each_dimension(lambda name: self.links(name).replace(self._links_of(accepted, name)))
 
     def add(self, records: DataFrame, load_no: int = 1) -> None:
-        """Merge further records in: later ones overwrite their show, and only new links are added."""
+        """Merge further records in: a later one overwrites its show, and new links are added."""
+        screened = screen_records(records)
+        accepted = materialize(screened.accepted)
 
-        def add_links(dimension: str) -> None:
-            incoming = self._linked(accepted, dimension)
-            self.links(dimension).extend(lambda stored: unseen_rows(stored, incoming))
+        def upsert(stored: DataFrame) -> DataFrame:
+            incoming = latest_shows(accepted, self.date_formats)
+            return upsert_latest(stored, incoming, ["show_id"], "record_no")
 
-        accepted = self._accept(records)
-        shows = latest_shows(accepted, self.date_formats)
-        upsert = partial(upsert_latest, incoming=shows, keys=["show_id"], sequence="record_no")
         run_together(
-            self.spark, lambda: self.shows.rewrite(upsert), lambda: self.add_names(accepted, load_no)
+            self.spark,
+            lambda: _add_unseen(self.quarantine, screened.rejected),
+            lambda: self.shows.rewrite(upsert),
+            lambda: self.add_names(accepted, load_no),
+        )
+        self._each_dimension(
+            lambda name: _add_unseen(self.links(name), self._links_of(accepted, name))
         )
-        self._for_each(add_links)
 
     def add_names(self, accepted: DataFrame, load_no: int) -> None:
         """Give the names that are new their dimension's next ids, in order of first mention."""
 
-        def extend(dimension: str) -> None:
-            met = first_mentions(mentions(accepted, dimension)).withColumn("first_load", F.lit(load_no))
+        def new_names(dimension: str, stored: DataFrame) -> DataFrame:
+            known, met = _ids(stored, dimension), first_mentions(mentions(accepted, dimension))
             order = ["record_no", "list_position"]
-            self.names(dimension).extend(
-                lambda known: new_members(known, met, "name_key", "entity_id", order)
+            new = new_members(known, met, "name_key", f"{dimension}_id", order)
+            return new.withColumns(
+                {f"{dimension}_name": F.col("entity_name"), "first_load": F.lit(load_no)}
             )
 
-        self._for_each(extend)
+        self._each_dimension(lambda name: self.names(name).extend(partial(new_names, name)))
 
     def delete_shows(self, condition: Column) -> None:
         """Delete the shows for which the condition is true, and all their links. Names stay."""
         self.shows.recover()
         staying = delete_where(self.shows.read(), condition).select("show_id")
-        self._for_each(
-            lambda dimension: self.links(dimension).rewrite(partial(keep_matching, keys=staying))
-        )
+        cascade = partial(keep_matching, keys=staying)
+        self._each_dimension(lambda name: self.links(name).rewrite(cascade))
         self.shows.rewrite(partial(delete_where, condition=condition))
 
-    def _accept(self, records: DataFrame) -> DataFrame:
-        """Quarantine the bad records and keep the parsed good ones for the nine tables to share."""
-        screened = screen_records(records)
-        accepted, _ = run_together(
-            self.spark,
-            lambda: materialize(screened.accepted),
-            lambda: self.quarantine.replace(screened.rejected),
-        )
-        return accepted
-
-    def _linked(self, accepted: DataFrame, dimension: str) -> DataFrame:
-        ids = Lookup(self.names(dimension).read().select("name_key", "entity_id"), ["name_key"])
+    def _links_of(self, accepted: DataFrame, dimension: str) -> DataFrame:
+        ids = Lookup(_ids(self.names(dimension).read(), dimension), ["name_key"])
         named = mentions(accepted, dimension).select("show_id", "name_key")
-        return enrich(named, ids).select("show_id", "entity_id").distinct()
+        return enrich(named, ids).drop("name_key").distinct()
+
+    def _each_dimension(self, step: Callable[[str], None]) -> None:
+        run_together(self.spark, *(partial(step, dimension) for dimension in DIMENSION_TABLES))
+
+    def _table(self, name: str, schema: str) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.folder}/{name}", schema)
+
+
+def _ids(names: DataFrame, dimension: str) -> DataFrame:
+    return names.select(f"{dimension}_id", F.lower(f"{dimension}_name").alias("name_key"))
+
 
-    def _for_each(self, step: Callable[[str], None]) -> None:
-        run_together(self.spark, *(partial(step, dimension) for dimension in DIMENSIONS))
+def _add_unseen(table: ParquetTable, rows: DataFrame) -> None:
+    table.extend(lambda stored: unseen_rows(stored, rows))
 
 
 def load_catalogue(
@@ -150,7 +164,7 @@ def load_catalogue(
         load_no: recorded with the names that this load adds.
     """
     store = CatalogueStore(spark, target)
-    store.load(materialize(read_csv_records(spark, source, encoding)), load_no)
+    store.load(read_csv_records(spark, source, encoding), load_no)
     return store.shows.read().drop("record_no")
 
 

@@ -36,8 +36,9 @@ RESULT_COLUMNS = ("amount_usd", "supplier_contact_name", "supplier_phone")
 def enrich_transactions(
     transactions: DataFrame, customers: DataFrame, rate: Lookup, suppliers: DataFrame
 ) -> DataFrame:
-    """The transactions of known customers with their details, dollar amount and supplier contact."""
-    details = customers.select("customer_id", full_name("first_name", "last_name"), "email", "phone")
+    """Known customers' transactions with their details, dollar amount and supplier contact."""
+    name = full_name("first_name", "last_name")
+    details = customers.select("customer_id", name, "email", "phone")
     enriched = enrich(
         transactions.select(*SOURCE_TYPES, F.lower("supplier_name").alias("supplier")),
         Lookup(details.toDF("customer_id", *CUSTOMER_COLUMNS), ["customer_id"], required=True),
@@ -73,9 +74,10 @@ class FinanceWarehouse:
         quotes = rates.quotes(responses)
         if self.strict and quotes.accepted.isEmpty():
             raise RejectedInput("the responses hold no usable quote")
+        inverted = Screened(rates.inverted(quotes.accepted), quotes.rejected)
         loaded, _ = run_together(
             responses.sparkSession,
-            lambda: self._store(Screened(rates.inverted(quotes.accepted), quotes.rejected), "rates"),
+            lambda: self._store(inverted, "rates"),
             lambda: write_csv(quotes.accepted, f"{self.folder}/quotes_csv"),
         )
         return loaded
@@ -89,7 +91,7 @@ class FinanceWarehouse:
         return self._store(screen_suppliers(lines), "suppliers")
 
     def report_missing_suppliers(self, enriched: DataFrame, rate: Lookup) -> DataFrame:
-        """Overwrite the CSV report, which has no header, of transactions with an unknown supplier."""
+        """Overwrite the headerless CSV report of the transactions with an unknown supplier."""
         report = missing_suppliers(enriched, rate)
         return write_csv(report, f"{self.folder}/missing_suppliers_csv", header=False)
 

@@ -37,7 +37,7 @@ def quotes(responses: DataFrame) -> Screened:
     """
     body = F.col("response_body")
     # ``from_json`` stops after the first value; only a body with nothing behind it fills a list.
-    single_values = responses.where(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+    single_values = responses.where(F.json_array_length(F.format_string("[%s]", body)) == 1)
     parsed = with_parsed(single_values, body=F.from_json(body, _RESPONSE, STRICT_JSON))
     base = F.col("body.base")
     entries = parsed.where(F.schema_of_variant(base) == "STRING").select(

@@ -49,8 +49,10 @@ def rate_coverage_gaps(transactions: DataFrame, rate: Lookup) -> DataFrame:
     )
 
 
-def supplier_monthly_spend(transactions: DataFrame, customers: DataFrame, rate: Lookup) -> DataFrame:
-    """Monthly and cumulative dollars that known customers paid each supplier, named in lower case."""
+def supplier_monthly_spend(
+    transactions: DataFrame, customers: DataFrame, rate: Lookup
+) -> DataFrame:
+    """Monthly and cumulative dollars from known customers, by lower-case supplier name."""
     payments = transactions.dropna(subset=["supplier_name", "transaction_date"])
     known = Lookup(customers.select("customer_id"), ["customer_id"], required=True)
     months = enrich(payments.drop("transaction_id"), known, rate).groupBy(

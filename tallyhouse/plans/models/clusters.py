@@ -24,7 +24,8 @@ MAX_STARTS = 10
 
 def customer_behaviour(star: Star, as_of: date = REPORT_DATE) -> DataFrame:
     """Months since the last order, orders and spend of each known customer with dated lines."""
-    per_key = star.dated().sales.groupBy("customer_key").agg(
+    dated = star.dated().sales
+    per_key = dated.groupBy("customer_key").agg(
         months_crossed(F.max("order_date"), F.lit(as_of)).alias("recency"),
         F.count_distinct("order_number").alias("total_orders"),
         sum_or_zero("sales_amount").alias("total_sales"),
@@ -32,7 +33,9 @@ def customer_behaviour(star: Star, as_of: date = REPORT_DATE) -> DataFrame:
     return per_key.join(star.customers, "customer_key", "left_semi")
 
 
-def customer_clusters(star: Star, k: int = 4, as_of: date = REPORT_DATE, seed: int = 0) -> DataFrame:
+def customer_clusters(
+    star: Star, k: int = 4, as_of: date = REPORT_DATE, seed: int = 0
+) -> DataFrame:
     """Each buying customer's behaviour with a k-means ``cluster`` from 0 to ``k - 1``."""
     behaviour = materialize(customer_behaviour(star, as_of))
     placed = behaviour.withColumn("point", _standardized(behaviour))

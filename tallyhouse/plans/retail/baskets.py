@@ -42,4 +42,5 @@ def frequent_product_sets(
 
 
 def _basket_lines(lines: DataFrame) -> DataFrame:
-    return lines.select("order_id", "product", "line_no").toDF("basket", "item", "sequence").dropna()
+    sold = lines.select("order_id", "product", "line_no").dropna()
+    return sold.toDF("basket", "item", "sequence")

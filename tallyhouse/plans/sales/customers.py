@@ -68,7 +68,7 @@ def customer_report(star: Star, as_of: date = REPORT_DATE, vip_spend: int = VIP_
 
 
 def segment_counts(star: Star, vip_spend: int = VIP_SPEND) -> DataFrame:
-    """The known customers per segment, judged by all their order lines, undated ones too."""
+    """The known customers per segment, going by all their order lines, undated ones too."""
     per_key = star.sales.groupBy(F.col("customer_key").alias("buyer")).agg(
         F.sum("sales_amount").alias("spend"),
         F.min("order_date").alias("first"),

@@ -60,7 +60,7 @@ class Star:
 def per_member(sales: DataFrame, dimension: DataFrame, key: str, *measures: Column) -> DataFrame:
     """Aggregate order lines per dimension member, and only then join its attributes.
 
-    Distinct counts cannot be added up, so the group of unknown keys is aggregated from its own lines.
+    Distinct counts cannot be added up, so the unknown keys' group is aggregated from its lines.
     """
     known = sales.groupBy(key).agg(*measures).join(dimension, key)
     unknown = rows_without_parent(sales, dimension, key).groupBy(F.lit(None).alias(key))

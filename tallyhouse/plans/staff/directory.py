@@ -24,10 +24,12 @@ def sorted_directory(employees: DataFrame, order: Order) -> DataFrame:
     return with_position(employees.select(*PERSON, "gender", "age"), [*order, "employee_id"])
 
 
-def directory_page(employees: DataFrame, size: int, offset: int = 0, order: Order = ()) -> DataFrame:
+def directory_page(
+    employees: DataFrame, size: int, offset: int = 0, order: Order = ()
+) -> DataFrame:
     """One page of the staff list.
 
-    Ties go to the lower id, so successive pages never overlap or skip anyone, even without an order.
+    Ties go to the lower id, so pages never overlap or skip anyone, even without an order.
     """
     listed = page(employees, [*order, "employee_id"], offset, size)
     return listed.select("position", *PERSON, "age")
@@ -57,7 +59,7 @@ def search(
 
 
 def cohorts(employees: DataFrame) -> DataFrame:
-    """The distinct names of older and of highly paid staff, with a label for each cohort they are in.
+    """The distinct names of older and of highly paid staff, labelled with each of their cohorts.
 
     This is the union of three filtered lists, made in one pass over the table.
     """

@@ -50,7 +50,9 @@ def purge_retired_staff(
     return PurgeReport(due)
 
 
-def propagate_inserts(new_pay: DataFrame, demographics: Table, progress: Progress) -> StreamingQuery:
+def propagate_inserts(
+    new_pay: DataFrame, demographics: Table, progress: Progress
+) -> StreamingQuery:
     """Append a stub with id and names to the demographics table for every streamed pay record."""
     return append_to_table(new_pay.select(*PERSON), demographics, progress)
 

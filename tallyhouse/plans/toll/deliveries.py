@@ -27,9 +27,8 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     path = F.col("file_path")
     kind = first_label({kind: path.endswith(ending) for kind, ending in FILE_ENDINGS.items()})
     lines = read_lines(spark, folder, partitions="batch_date DATE, batch_id BIGINT")
-    return lines.select(
-        "batch_id", "batch_date", kind.alias("file_kind"), "line_no", F.col("line").alias("raw_line")
-    )
+    labelled = lines.withColumn("file_kind", kind).withColumnRenamed("line", "raw_line")
+    return labelled.select("batch_id", "batch_date", "file_kind", "line_no", "raw_line")
 
 
 def side_by_side(lines: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and graph passes run the same plans over and over; the default keeps 100 compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
@@ -23,7 +25,7 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session tuned for these jobs. Without ``master``, ``spark-submit`` decides where it runs."""
+    """A session tuned for these jobs. Without ``master``, ``spark-submit`` chooses it."""
     builder = SparkSession.builder.appName("tallyhouse")
     if master:
         builder = builder.master(master)

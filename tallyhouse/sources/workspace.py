@@ -55,7 +55,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but only for a block, so that an endless stream leaves nothing behind."""
+    """Like ``materialize``, but only for a block, so that a stream leaves nothing behind."""
     folder = _scratch_folder(rows.sparkSession)
     try:
         yield _stored(rows, folder)

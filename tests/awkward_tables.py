@@ -15,9 +15,8 @@ def sale(order, product, customer, day, amount, quantity=1, price=None):
 
 
 def customer(key, first, last, born, country="Avaria", gender="Female"):
-    birthdate = born and DAY(born)
-    contact = (f"c{key}@example.test", f"555-{key}")
-    return (key, 100 + key, f"C{key}", first, last, country, None, gender, birthdate, None, *contact)
+    ids, contact = (key, 100 + key, f"C{key}"), (f"c{key}@example.test", f"555-{key}")
+    return (*ids, first, last, country, None, gender, born and DAY(born), None, *contact)
 
 
 def product(key, name, category, subcategory, cost, maintenance="No"):
@@ -225,7 +224,8 @@ FILES = {
     "people/d.csv.bak": "name,height,weight\nOld,1,1\n",
     "people/transformed_data.csv": ",name,height,weight\n0,Stale,1.5,50\n",
     "crm/a.csv": (
-        "header\r\n1,CA-TE-X1,Old,5,M ,2020-01-01,\r\n2, CA-TE-X1 ,New,x,R ,2021-01-01,2019-01-01\r\n"
+        "header\r\n1,CA-TE-X1,Old,5,M ,2020-01-01,\r\n"
+        "2, CA-TE-X1 ,New,x,R ,2021-01-01,2019-01-01\r\n"
         "3,,Keyless,1,M,2020-01-01,\r\n4,ZZ,Short,,,2020-1-1,\r\n5,too,few\r\n"
     ),
     "crm/b.csv": "header\n9,CA-TE-X1,Undated,5,M,,\n7,BO-OA-Y,A,+1,S,,\n8,BO-OA-Y,B,2,m,,\n",

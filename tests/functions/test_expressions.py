@@ -68,7 +68,8 @@ def test_half_even_agrees_with_numpy(spark):
 
 
 def test_calendar_differences_count_boundaries(spark):
-    new_year, whole_year = (date(2023, 12, 31), date(2024, 1, 1)), (date(2024, 1, 1), date(2024, 12, 31))
+    new_year = (date(2023, 12, 31), date(2024, 1, 1))
+    whole_year = (date(2024, 1, 1), date(2024, 12, 31))
     check(spark, dates.months_crossed, {new_year: 1, whole_year: 11}, "DATE", "DATE")
     check(spark, dates.years_crossed, {new_year: 1, whole_year: 0}, "DATE", "DATE")
 
@@ -77,8 +78,8 @@ def test_dates_must_be_real_and_in_a_named_format(spark):
     leap_day = {"2024-02-29": date(2024, 2, 29)}
     bad = nulls("2023-02-29", "2024", "2024-02-29 10:00", "0000-01-01")
     check(spark, dates.parse_date, leap_day | bad | nulls("2024-3-7", "March 7, 2024"))
-    lenient = dict.fromkeys(["2024-3-7", "March 7, 2024"], date(2024, 3, 7))
-    check(spark, lambda day: dates.parse_date(day, False, ["MMMM d, yyyy"]), leap_day | bad | lenient)
+    lenient = leap_day | bad | dict.fromkeys(["2024-3-7", "March 7, 2024"], date(2024, 3, 7))
+    check(spark, lambda day: dates.parse_date(day, False, ["MMMM d, yyyy"]), lenient)
 
 
 def test_ctime_reads_what_c_writes_even_in_a_daylight_saving_gap(spark):

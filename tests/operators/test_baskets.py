@@ -6,7 +6,6 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.pairs import ordered_pair_counts, top_ordered_pairs
@@ -60,8 +59,8 @@ def test_top_pairs(spark, lines):
 
 def test_billions_of_pairs_in_one_basket_are_counted_without_listing_them(spark):
     half = 50_000
-    alternating = F.when(F.col("id") % 2 == 0, "a").otherwise("b")
-    lines = spark.range(2 * half).select(F.lit(0), alternating, "id").toDF("basket", "item", "sequence")
+    alternating = "if(id % 2 = 0, 'a', 'b') AS item"
+    lines = spark.range(2 * half).selectExpr("0 AS basket", alternating, "id AS sequence")
     alike = half * (half - 1) // 2
     assert_rows(
         top_ordered_pairs(lines, 3),

@@ -28,7 +28,9 @@ def hubs():
     return [*crowd, *star, (-1, 1), (-1, 3001), (-2, -2)]
 
 
-@pytest.mark.parametrize("memberships", [scattered(), chain(600), []], ids=["random", "chain", "none"])
+@pytest.mark.parametrize(
+    "memberships", [scattered(), chain(600), []], ids=["random", "chain", "none"]
+)
 def test_components(spark, memberships):
     assert_components(spark, memberships)
 

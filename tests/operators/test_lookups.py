@@ -78,7 +78,9 @@ def test_keys_may_be_hot_on_either_side_or_both(spark, either_strategy, names):
     assert_rows(join_many(left, right, Lookup(names, ["key"])), rows_of(expected))
 
 
-@pytest.mark.parametrize("limit", ["-1", "1k", "10m"], ids=["shuffled", "few strays", "few parents"])
+@pytest.mark.parametrize(
+    "limit", ["-1", "1k", "10m"], ids=["shuffled", "few strays", "few parents"]
+)
 def test_rows_without_a_parent(spark, names, limit):
     rows = frame(spark, zip([2] * 50 + [3, 3, None]), "key INT")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):

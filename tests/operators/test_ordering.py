@@ -49,7 +49,8 @@ def test_dense_rank(scores, groups):
 @pytest.mark.parametrize("k", [1, 40, 5000])
 def test_top_k_with_ties(scores, k):
     ranked = scores.withColumn("rank", F.rank().over(Window.orderBy(F.desc("score"))))
-    assert_rows(selection.top_k_with_ties(scores, "score", k), rows_of(ranked.where(f"rank <= {k}")))
+    expected = rows_of(ranked.where(F.col("rank") <= k))
+    assert_rows(selection.top_k_with_ties(scores, "score", k), expected)
 
 
 def test_top_k_per_group(scores):

@@ -57,7 +57,7 @@ def test_names_keep_id_and_spelling_across_loads_and_stops(spark, store):
         store.load(second, load_no=2)
     for _ in range(2):
         store.load(second, load_no=2)
-    names = store.names("cast_member").read().drop("name_key")
+    names = store.names("cast_member").read()
     assert_rows(names, [(1, "Bo", 1), (2, "Al", 1), (3, "Zed", 2), (4, "Cy", 2)])
     assert_rows(store.links("cast_member").read(), [("s2", 2), ("s2", 3), ("s2", 4)])
     assert_keys_hold(store)
@@ -80,7 +80,8 @@ def test_further_date_formats(spark, tmp_path):
 @pytest.mark.parametrize("finished_tables", [2, 4])
 def test_a_stopped_delete_leaves_no_orphans(spark, store, finished_tables):
     lists = {"director": "Di", "cast": "Al", "country": "Avaria", "genre": "Drama"}
-    store.load(export(spark, title("old", added="2021-12-31", **lists), title("undated", cast="Bo")))
+    old, undated = title("old", added="2021-12-31", **lists), title("undated", cast="Bo")
+    store.load(export(spark, old, undated))
     with stopping_at(ParquetTable, "_publish", finished_tables + 1), pytest.raises(Stopped):
         delete_old_shows(spark, store.folder, 2022)
     assert_keys_hold(store)

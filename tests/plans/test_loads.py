@@ -1,4 +1,4 @@
-"""The batch loads, from real files to stored tables. All file contents are made up for the tests."""
+"""The batch loads, from real files to stored tables. The files are made up for the tests."""
 
 import csv
 import uuid
@@ -84,12 +84,19 @@ def test_star_schema_load_keeps_every_value_and_can_be_repeated(spark, exported,
 
 
 @pytest.mark.parametrize(
-    "line", ["A,1,1,,,,2147483648,1,1", "A,1.5,1,,,,1,1,1", "A,1,1,2024-02-30,,,1,1,1", "A,1,1,2024,,,1,1,1", "A,1"]
+    "line",
+    [
+        "A,1,1,,,,2147483648,1,1",
+        "A,1.5,1,,,,1,1,1",
+        "A,1,1,2024-02-30,,,1,1,1",
+        "A,1,1,2024,,,1,1,1",
+        "A,1",
+    ],
 )
 def test_star_schema_load_fails_on_a_misfit(spark, exported, namespace, target, line):
     header = ",".join(csv_rows(f"{exported}/fact_sales.csv")[0])
     write_files(exported, {"fact_sales.csv/more.csv": f"{header}\n{line}\n"})
-    with pytest.raises((Py4JJavaError, PySparkException), match="MALFORMED_RECORD|FAILED_READ_FILE"):
+    with pytest.raises((Py4JJavaError, PySparkException), match="MALFORMED_RECORD"):
         load_star_schema(spark, exported, namespace, target, multiline=True)
 
 
@@ -125,7 +132,11 @@ def test_product_dimension_from_folders(spark, awkward_dir, landed, target):
         assert_matches_sql(products, awkward_dir, warehouse_sql.PRODUCT_DIMENSION_BUILD)
     assert_rows(
         products.select("product_key", "product_name", "category", "product_line", "start_date"),
-        [(1, "B", "Boat", "m", None), (2, "New", "Camp", "Road", date(2021, 1, 1)), (3, "Short", None, "n/a", None)],
+        [
+            (1, "B", "Boat", "m", None),
+            (2, "New", "Camp", "Road", date(2021, 1, 1)),
+            (3, "Short", None, "n/a", None),
+        ],
     )
     assert spark.read.parquet(f"{target}/bronze/crm_products").count() == 8
     assert spark.read.parquet(f"{target}/silver/crm_products").count() == 7
@@ -133,26 +144,29 @@ def test_product_dimension_from_folders(spark, awkward_dir, landed, target):
 
 @pytest.mark.parametrize("sheet", [False, True])
 def test_finance_warehouse_from_folders(spark, awkward_dir, landed, target, sheet):
-    sources = [table_path(awkward_dir, name) for name in ("financial_transactions", "dim_customers")]
+    tables = ("financial_transactions", "dim_customers")
+    sources = [table_path(awkward_dir, name) for name in tables]
     rates = f"{landed}/rates" if sheet else table_path(awkward_dir, "rate_responses")
     for _ in range(2):
         stored = load_finance_warehouse(
             spark, *sources, rates, f"{landed}/suppliers", target, sheet, encoding="UTF-8"
         )
-    statement = finance_sql.FINANCE_SHEET_RATES_LOAD if sheet else finance_sql.FINANCE_WAREHOUSE_LOAD
-    assert_matches_sql(stored, awkward_dir, statement)
+    by_sheet, by_day = finance_sql.FINANCE_SHEET_RATES_LOAD, finance_sql.FINANCE_WAREHOUSE_LOAD
+    assert_matches_sql(stored, awkward_dir, by_sheet if sheet else by_day)
     missing = csv_rows(f"{target}/missing_suppliers_csv")
-    assert sorted((row[0], len(row)) for row in missing) == [(n, 13) for n in ("30", "50", "60", "95")]
+    assert sorted(row[0] for row in missing) == ["30", "50", "60", "95"]
+    assert {len(row) for row in missing} == {13}
     assert spark.read.parquet(f"{target}/rejected_suppliers").count() == 5
     assert spark.read.parquet(f"{target}/rejected_rates").count() == (2 if sheet else 3)
 
 
 def test_quotes_are_recorded_before_inversion(spark, target):
-    rates = FinanceWarehouse(target, strict=True).load_rates(
-        frame(spark, [(1, date(2024, 1, 6), '{"base":"USD","rates":{"EUR":0.8}}')], "rate_responses")
-    )
+    response = (1, date(2024, 1, 6), '{"base":"USD","rates":{"EUR":0.8}}')
+    responses = frame(spark, [response], "rate_responses")
+    rates = FinanceWarehouse(target, strict=True).load_rates(responses)
     assert_rows(rates, [(1, "EUR", "USD", 1.25, date(2024, 1, 6))])
-    assert csv_rows(f"{target}/quotes_csv") == [rates.columns, ["1", "USD", "EUR", "0.8", "2024-01-06"]]
+    quote = ["1", "USD", "EUR", "0.8", "2024-01-06"]
+    assert csv_rows(f"{target}/quotes_csv") == [rates.columns, quote]
 
 
 def test_a_strict_load_fails_and_leaves_its_table_alone(spark, awkward_dir, landed, target):
@@ -176,7 +190,8 @@ def test_measurements_from_the_landing_table(spark, awkward_dir):
 
 def test_measurements_from_a_folder_that_also_gets_the_output(spark, tmp_path, target):
     names = ("a.csv", "b.json", "c.xml", "d.csv.bak")
-    source = write_files(tmp_path / "in", {name: awkward_tables.FILES[f"people/{name}"] for name in names})
+    texts = {name: awkward_tables.FILES[f"people/{name}"] for name in names}
+    source = write_files(tmp_path / "in", texts)
     for _ in range(2):
         assert load_measurements(spark, source, source, target) == LoadReport(len(MEASUREMENTS))
     assert_rows(spark.read.parquet(target), MEASUREMENTS)

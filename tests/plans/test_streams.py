@@ -122,14 +122,16 @@ def test_show_upserts(spark, sample_dir, feed, target):
 
 
 def test_insert_propagation(spark, sample_dir, feed, target):
-    feed("employees", lambda source: propagate_new_staff(spark, source, target, f"{target}-progress"))
-    assert_matches_sql(spark.read.parquet(target), sample_dir, staff_sql.EMPLOYEE_INSERT_PROPAGATION)
+    progress = f"{target}-progress"
+    feed("employees", lambda source: propagate_new_staff(spark, source, target, progress))
+    stubs = spark.read.parquet(target)
+    assert_matches_sql(stubs, sample_dir, staff_sql.EMPLOYEE_INSERT_PROPAGATION)
 
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, target):
     source = tmp_path / "source"
     write_parquet(source / "first", [(1, "A", "B")], "employees")
-    stream = propagate_new_staff(spark, str(source), target, f"{target}-progress", "100 milliseconds")
+    stream = propagate_new_staff(spark, str(source), target, f"{target}-progress", "1 second")
     try:
         stream.processAllAvailable()
         write_parquet(tmp_path / "second", [(2, "C", "D")], "employees")

@@ -10,13 +10,13 @@ from tallyhouse.sources.files import parse_mixed_files, read_csv, read_mixed_fol
 from tallyhouse.sources.lines import lines_of, read_csv_records, read_lines
 from tests.support import assert_rows, frame, rows_of, write_files
 
-AWKWARD_TEXTS = [None, "", " x ", "a,b", '"', '""', "a\nb", "a\r\nb", "\r", '\\"', "#c", "null", "é😀"]
+TEXTS = [None, "", " x ", "a,b", '"', '""', "a\nb", "a\r\nb", "\r", '\\"', "#c", "null", "é😀"]
 FILE_TEXTS = "file_path STRING, file_text STRING"
 
 
 @pytest.mark.parametrize("header", [True, False])
 def test_every_value_survives_csv(spark, tmp_path, header):
-    rows = [(text, n, text) for n, text in enumerate(AWKWARD_TEXTS)] + [(None, None, None)] * 2
+    rows = [(text, n, text) for n, text in enumerate(TEXTS)] + [(None, None, None)] * 2
     given = frame(spark, rows, "a STRING, n INT, b STRING")
     assert_rows(write_csv(given, str(tmp_path / "out"), header), rows)
 
@@ -66,7 +66,8 @@ def test_lines_are_decoded(spark, tmp_path, encoding, text):
 
 
 @pytest.mark.parametrize("seed", range(3))
-def test_records_end_where_pythons_csv_reader_ends_them(spark, tmp_path, tiny_splits, at_scale, seed):
+@pytest.mark.usefixtures("tiny_splits", "at_scale")
+def test_records_end_where_pythons_csv_reader_ends_them(spark, tmp_path, seed):
     pick = random.Random(seed)
     texts = {name: "".join(pick.choices('ab,,""\n', k=1500)) + "z" for name in ("a.csv", "b.csv")}
     expected, lines_before = [], 0

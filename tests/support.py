@@ -65,7 +65,7 @@ def _sort_key(row):
 
 
 def assert_rows(result, expected):
-    """The same rows in any order. Doubles may differ as their sums do when added in another order."""
+    """The same rows in any order. Doubles may differ by the order of summation."""
     found, wanted = sorted(rows_of(result), key=_sort_key), sorted(expected, key=_sort_key)
     for row, other in zip(found, wanted):
         if row != other:

@@ -25,13 +25,15 @@ def test_queries_are_listed_with_their_purpose(run):
 
 
 def test_a_query_result_can_be_stored(spark, run, awkward_dir, tmp_path):
-    run("query", "--name", "movies_in_period", "--data-dir", awkward_dir, "--output", tmp_path / "out")
-    assert_rows(spark.read.parquet(str(tmp_path / "out")), [(4,)])
+    output = str(tmp_path / "out")
+    run("query", "--name", "movies_in_period", "--data-dir", awkward_dir, "--output", output)
+    assert_rows(spark.read.parquet(output), [(4,)])
 
 
 def test_numeric_options_reach_the_job(run, tmp_path):
-    write_parquet(tmp_path / "staff" / "rows", [(1, "A", "B", 50)], DEMOGRAPHICS_SCHEMA)
-    assert "deleted=1" in run("purge-retired-staff", "--table", tmp_path / "staff", "--age-limit", 50)
+    table = tmp_path / "staff"
+    write_parquet(table / "rows", [(1, "A", "B", 50)], DEMOGRAPHICS_SCHEMA)
+    assert "deleted=1" in run("purge-retired-staff", "--table", table, "--age-limit", 50)
 
 
 def test_a_stream_runs_to_its_end(spark, run, awkward_dir, tmp_path):
