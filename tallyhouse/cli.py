@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse import plans
-from tallyhouse.plans.catalogue.store import delete_old_shows, load_catalogue
+from tallyhouse.plans.catalogue.store import check_catalogue, delete_old_shows, load_catalogue
 from tallyhouse.plans.catalogue.streams import stream_titles
 from tallyhouse.plans.finance.loads import load_finance_warehouse
 from tallyhouse.plans.finance.streams import stream_daily_totals
@@ -24,7 +24,11 @@ from tallyhouse.plans.retail.lines import load_shop_files
 from tallyhouse.plans.staff.upkeep import propagate_new_staff, purge_retired_staff
 from tallyhouse.plans.toll.deliveries import consolidate_deliveries
 from tallyhouse.plans.toll.jobs import deliver_tolls, stream_tolls
-from tallyhouse.plans.warehouse.gold import load_star_schema, publish_dashboard_views
+from tallyhouse.plans.warehouse.gold import (
+    load_star_schema,
+    publish_dashboard_views,
+    refresh_report_tables,
+)
 from tallyhouse.plans.warehouse.product_dimension import load_product_dimension
 from tallyhouse.session import build_session
 
@@ -61,6 +65,7 @@ JOBS = (
     query,
     load_star_schema,
     publish_dashboard_views,
+    refresh_report_tables,
     load_product_dimension,
     load_finance_warehouse,
     sync_table,
@@ -68,6 +73,7 @@ JOBS = (
     load_shop_files,
     load_catalogue,
     delete_old_shows,
+    check_catalogue,
     stream_titles,
     consolidate_deliveries,
     stream_tolls,
@@ -128,7 +134,3 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
     elif result is not None:
         print(result)
-
-
-if __name__ == "__main__":
-    main()

@@ -1,12 +1,19 @@
-"""Cutting lines and records that are already in a column into their fields."""
+"""Cutting lines, records and documents that are already in a column into their fields."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import empty_to_null
 
+# Where Spark's JSON parser puts a text that it cannot read.
+CORRUPT_RECORD = "_corrupt_record"
+STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT_RECORD}
+VERBATIM_XML = {"ignoreSurroundingSpaces": "false"}
+
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 # A doubled quote reads as two quoted runs that touch. Possessive quantifiers keep matching linear
 # and off the stack however long a field is.
 _QUOTED_RUNS = r'(?:"[^"]*+")*+'
@@ -14,35 +21,88 @@ _FIELD_IN_RECORD = rf"{_QUOTED_RUNS}[^,]*+"
 _FIELD_IN_FILE = rf"{_QUOTED_RUNS}[^,\r\n]*+"
 
 
+def text_schema(fields: Sequence[str]) -> str:
+    """The schema that reads every field as text, so that no value is lost before it is checked."""
+    return ", ".join(f"`{name}` STRING" for name in fields)
+
+
+def fields_at(line: Column, separator: str, positions: Mapping[str, int]) -> dict[str, Column]:
+    """Named fields of a line, by position from 1; absent and empty ones are null.
+
+    The line is cut at every match of the pattern ``separator``: quotes mean nothing.
+    """
+    fields = F.split(line, separator)
+    return {name: empty_to_null(F.get(fields, at - 1)) for name, at in positions.items()}
+
+
+def characters(line: Column, first: int, last: int) -> Column:
+    """A span of a fixed-width line, counted from 1 with both ends included."""
+    return line.substr(first, last - first + 1)
+
+
 def csv_records(text: Column) -> Column:
     """The non-blank records of a whole CSV text; a quoted line break does not end a record."""
-    records = F.regexp_extract_all(text, F.lit(f"{_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"), 0)
-    return F.filter(records, lambda record: F.trim(record) != "")
+    record = rf"(?:\A{_BYTE_ORDER_MARK})?({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)"
+    return F.filter(F.regexp_extract_all(text, F.lit(record)), lambda found: F.trim(found) != "")
 
 
 def csv_fields(record: Column) -> Column:
-    """All fields of one CSV record, unquoted.
+    """All fields of one CSV record as they are written, for ``unquote`` to decode.
 
     Unlike ``from_csv`` this needs no schema, so the caller can see how many fields there are.
     """
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD_IN_RECORD})"))
-    return F.transform(fields, _unquote)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD_IN_RECORD})"))
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inside).otherwise(field)
+def unquote(field: Column) -> Column:
+    """The text of a CSV field: without its enclosing quotes, and with doubled ones made single."""
+    inside = F.replace(F.regexp_replace(field, r'(?s)\A"(.*)"', "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
-def fields_at(line: Column, separator: str, positions: Mapping[str, int]) -> dict[str, Column]:
-    """Named fields of a line, by position from 1; absent and empty ones are null.
+def json_object(text: Column, schema: str) -> Column:
+    """A struct if the text is exactly one well-formed JSON object that fits; otherwise null.
 
-    The line is cut at every match of the pattern ``separator``: quotes mean nothing.
+    ``from_json`` ignores whatever follows the first value, so the text is read as the first member
+    of a larger object, whose second member is reached only if nothing lies in between.
     """
-    fields = F.split(line, separator)
-    return {name: empty_to_null(F.get(fields, at - 1)) for name, at in positions.items()}
 
+    def if_complete(outer: Column) -> Column:
+        return F.when(outer["ended"] & outer[CORRUPT_RECORD].isNull(), outer["value"])
 
-def characters(line: Column, first: int, last: int) -> Column:
-    """A span of a fixed-width line, counted from 1 with both ends included."""
-    return line.substr(first, last - first + 1)
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}'))
+    outer_schema = f"value STRUCT<{schema}>, ended BOOLEAN, {CORRUPT_RECORD} STRING"
+    return _let(F.from_json(wrapped, outer_schema, STRICT_JSON), if_complete)
+
+
+def csv_document(text: Column, fields: Sequence[str]) -> Column:
+    """A whole CSV text as an array of structs, with ``fields`` found by the header's names."""
+
+    def named(header: Column, values: Column) -> Column:
+        places = ((F.array_position(header, name) - 1).cast("int") for name in fields)
+        texts = (empty_to_null(F.get(values, place)) for place in places)
+        return F.struct(*(value.alias(name) for name, value in zip(fields, texts)))
+
+    def after_header(records: Column) -> Column:
+        rest = F.slice(records, 2, F.array_size(records))
+        return F.transform(rest, lambda values: named(records[0], values))
+
+    decoded = F.transform(csv_records(text), lambda line: F.transform(csv_fields(line), unquote))
+    return _let(decoded, after_header)
+
+
+def json_lines_document(text: Column, fields: Sequence[str]) -> Column:
+    """A whole JSON-lines text as an array of structs; blank and malformed lines give none."""
+    schema = text_schema(fields)
+    return F.array_compact(F.transform(F.split(text, "\n"), lambda line: json_object(line, schema)))
+
+
+def xml_document(text: Column, fields: Sequence[str], row_tag: str) -> Column:
+    """A whole XML text as an array of structs, one for each ``row_tag`` element under the root."""
+    schema = f"`{row_tag}` ARRAY<STRUCT<{text_schema(fields)}>>"
+    return F.from_xml(text, schema, VERBATIM_XML)[row_tag]
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body mentions it."""
+    return F.transform(F.array(value), body)[0]

@@ -8,7 +8,13 @@ Every pass is written to the shared folder, which keeps plans short and survives
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookups import Lookup, enrich, hot_key_copies, keep_matching
+from tallyhouse.operators.lookups import (
+    Lookup,
+    enrich,
+    hot_key_copies,
+    keep_matching,
+    with_known_size,
+)
 from tallyhouse.operators.routing import union_by_name
 from tallyhouse.sources.workspace import materialize
 
@@ -34,7 +40,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     # Later passes have fewer vertices, so following the merges from the last one is cheapest.
     final = merges.pop()
     for merge in reversed(merges):
-        followed = enrich(merge, Lookup(final.toDF("into", "finally"), ["into"]))
+        followed = enrich(merge, Lookup(with_known_size(final).toDF("into", "finally"), ["into"]))
         final = followed.select("member", F.coalesce("finally", "into").alias("into"))
     return final.toDF("member", "component")
 
@@ -55,7 +61,8 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
         return F.xxhash64(F.lit(seed), vertex)
 
     neighbours = edges.selectExpr("stack(2, member, other, other, member) AS (member, other)")
-    lowest = neighbours.groupBy("member").agg(F.min_by("other", height("other")).alias("near"))
+    near = F.min_by("other", height("other")).alias("near")
+    lowest = with_known_size(neighbours.groupBy("member").agg(near))
     onward = enrich(lowest, Lookup(lowest.toDF("near", "far"), ["near"]))
     into = F.when(height("far") < height("near"), F.col("far")).otherwise(F.col("near"))
     return onward.select("member", into.alias("into"))
@@ -70,7 +77,8 @@ def steps_from(memberships: DataFrame, start: DataFrame) -> DataFrame:
     levels = [materialize(start.select("member").distinct())]
     while not levels[-1].isEmpty():
         groups = keep_matching(memberships, levels[-1], by_member).select("group").distinct()
-        neighbours = keep_matching(memberships, groups, by_group).select("member").distinct()
+        fellows = keep_matching(memberships, with_known_size(groups), by_group)
+        neighbours = fellows.select("member").distinct()
         # Steps work both ways, so a neighbour that is not new lies in one of the last two levels.
         new = neighbours.join(union_by_name(levels[-2:]), "member", "left_anti")
         levels.append(materialize(new))

@@ -7,7 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookups import keep_matching
+from tallyhouse.operators.lookups import keep_matching, with_known_size
 from tallyhouse.sources.workspace import materialize
 
 
@@ -23,7 +23,7 @@ def frequent_sets(lines: DataFrame, min_baskets: int, min_support: Fraction) ->
     needed = max(min_baskets, math.ceil(total * min_support), 1)
     frequent = contents.groupBy("item").count().where(F.col("count") >= needed).select("item")
     baskets = materialize(
-        keep_matching(contents, materialize(frequent))
+        keep_matching(contents, with_known_size(frequent))
         .groupBy("basket")
         .agg(F.collect_list("item").alias("items"))
         .where(F.size("items") > 1)

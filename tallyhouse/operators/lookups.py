@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
+from tallyhouse.sources.workspace import materialize
+
 # Over how many tasks a key's rows are spread: one number for all keys, or an expression per key.
 Copies = Column | int
 
@@ -104,6 +106,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimate <= broadcast_limit(table.sparkSession)
 
 
+def with_known_size(table: DataFrame) -> DataFrame:
+    """A derived table, stored first unless it is small even by Spark's estimate.
+
+    Spark takes an aggregate to be as large as its input. Storing it reveals whether it can be
+    broadcast after all, which spares the other side of the join a shuffle.
+    """
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def hot_key_copies(rows: DataFrame, *keys: Sequence[str]) -> list[Copies]:
     """For each list of key columns, over how many tasks each key's rows should be spread.
 

@@ -42,31 +42,39 @@ def ordered_pair_counts(lines: DataFrame) -> DataFrame:
     return pairs.agg(F.sum(F.col("before") * F.col("after")).alias("pair_count"))
 
 
-def top_ordered_pairs(lines: DataFrame, k: int) -> DataFrame:
-    """Exactly the ``k`` most frequent ordered pairs, with their ``position``; ties go by item."""
+def top_pairs(lines: DataFrame, k: int, directed: bool = True) -> DataFrame:
+    """Exactly the ``k`` most frequent pairs, with their ``position``; ties go by item.
+
+    Unless ``directed``, both orders of two items count as one pair, which names the lower first.
+    """
     size = F.col("count").cast("double")
     crowding = lines.groupBy("basket").count().agg(F.sum(size * size) / F.sum(size)).first()[0]
     if crowding and crowding > CROWDED_BASKET:
-        lines = keep_matching(lines, _contenders(lines, k))
-    return _top_pairs(lines, k)
+        lines = keep_matching(lines, _contenders(lines, k, directed))
+    return _count_and_rank(lines, k, directed)
 
 
-def _top_pairs(lines: DataFrame, k: int) -> DataFrame:
-    return top_k(ordered_pair_counts(lines), [F.desc("pair_count"), "first", "second"], k)
+def _count_and_rank(lines: DataFrame, k: int, directed: bool) -> DataFrame:
+    pairs, ends = ordered_pair_counts(lines), ("first", "second")
+    if not directed:
+        merged = pairs.groupBy(F.least(*ends).alias("first"), F.greatest(*ends).alias("second"))
+        pairs = merged.agg(F.sum("pair_count").alias("pair_count"))
+    return top_k(pairs, [F.desc("pair_count"), *ends], k)
 
 
-def _contenders(lines: DataFrame, k: int) -> DataFrame:
+def _contenders(lines: DataFrame, k: int, directed: bool) -> DataFrame:
     """The items that cannot be proven to be absent from the top ``k`` pairs.
 
-    An item's weight is the sum of its squared counts per basket. By the Cauchy-Schwarz inequality,
-    a pair's squared count is at most the product of its items' weights. The pairs among the ``k``
-    heaviest items give a count that the top ``k`` are sure to reach.
+    In one basket, an item pairs with any partner at most as often as with the basket's commonest
+    item. Summed over its baskets, that is its ceiling. The pairs among the ``k`` items with the
+    highest ceilings give a count that the top ``k`` are sure to reach.
     """
-    per_basket = lines.groupBy("item", "basket").count()
-    weights = materialize(per_basket.groupBy("item").agg(F.sum(F.pow("count", 2)).alias("weight")))
-    heaviest = weights.orderBy(F.desc("weight"), "item").limit(k).select("item")
-    reached = _top_pairs(keep_matching(lines, heaviest), k).where(F.col("position") == k).first()
-    # Half a pair below the count, so that floating-point error cannot lose a tie.
-    floor = reached.pair_count - 0.5 if reached else 0.0
-    best_partner = weights.agg(F.max("weight")).scalar()
-    return weights.where(F.col("weight") * best_partner >= floor**2).select("item")
+    per_basket = materialize(lines.groupBy("basket", "item").count())
+    commonest = per_basket.groupBy("basket").agg(F.max("count").alias("most"))
+    ceiling = F.sum(F.col("count").cast("decimal(19,0)") * F.col("most")).alias("ceiling")
+    bounded = enrich(per_basket, Lookup(commonest, ["basket"]))
+    items = materialize(bounded.groupBy("item").agg(ceiling))
+    likeliest = items.orderBy(F.desc("ceiling"), "item").limit(k).select("item")
+    trial = _count_and_rank(keep_matching(lines, likeliest), k, directed)
+    last = trial.where(F.col("position") == k).first()
+    return items.where(F.col("ceiling") >= (last.pair_count if last else 0)).select("item")

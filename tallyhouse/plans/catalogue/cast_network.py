@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph import connected_components, steps_from
-from tallyhouse.operators.lookups import Lookup, enrich
+from tallyhouse.operators.lookups import Lookup, enrich, with_known_size
 from tallyhouse.plans.catalogue.model import Catalogue
 from tallyhouse.plans.catalogue.reports import most_prolific
 from tallyhouse.session import run_together
@@ -21,7 +21,7 @@ def collaboration_groups(catalogue: Catalogue) -> DataFrame:
     groups = people.groupBy("component").agg(
         F.min("cast_member").alias("group_name"), F.count("*").alias("group_size")
     )
-    grouped = enrich(people, Lookup(groups, ["component"], required=True))
+    grouped = enrich(people, Lookup(with_known_size(groups), ["component"], required=True))
     return grouped.select("cast_member", "group_name", "group_size")
 
 

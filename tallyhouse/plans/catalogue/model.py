@@ -6,8 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.integrity import key_faults, orphans
 from tallyhouse.operators.lookups import Lookup, enrich
-from tallyhouse.plans.catalogue.records import first_mentions, latest_shows, mentions
+from tallyhouse.operators.routing import stack
+from tallyhouse.plans.catalogue.records import DIMENSIONS, first_mentions, latest_shows, mentions
 
 
 @dataclass(frozen=True)
@@ -43,3 +45,24 @@ class Catalogue:
     def named_links(self, dimension: str) -> DataFrame:
         """A dimension's links with their names."""
         return self.with_names(self.links(dimension), dimension)
+
+    def key_violations(self) -> DataFrame:
+        """Each broken ``constraint`` with the offending ``key`` and its ``row_count``."""
+
+        def unique(rows: DataFrame) -> DataFrame:
+            key = F.concat_ws(", ", *rows.columns).alias("key")
+            return key_faults(rows, rows.columns).select(key, "row_count")
+
+        def refers(links: DataFrame, parents: DataFrame, column: str) -> DataFrame:
+            key = F.col("key_value").cast("string").alias("key")
+            return orphans(links, parents, column).select(key, "row_count")
+
+        checks = {"show id": unique(self.shows.select("show_id"))}
+        for dimension in DIMENSIONS:
+            names, links = self.names(dimension), self.links(dimension)
+            checks[f"{dimension} id"] = unique(names.select("entity_id"))
+            checks[f"{dimension} name"] = unique(names.select(F.lower("entity_name").alias("name")))
+            checks[f"{dimension} link"] = unique(links)
+            checks[f"{dimension} link to show"] = refers(links, self.shows, "show_id")
+            checks[f"{dimension} link to name"] = refers(links, names, "entity_id")
+        return stack(checks, "constraint")

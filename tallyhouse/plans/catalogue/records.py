@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_date
-from tallyhouse.functions.fields import csv_fields
+from tallyhouse.functions.fields import csv_fields, unquote
 from tallyhouse.functions.numbers import first_number, parse_integer
 from tallyhouse.functions.text import list_items, strip
 from tallyhouse.operators.cleaning import with_parsed
@@ -44,7 +44,7 @@ def screen_records(records: DataFrame) -> Screened:
     """
     filled = records.where(F.col("raw_record") != "")
     parsed = with_parsed(filled, fields=csv_fields(F.col("raw_record")))
-    values = {name: strip(F.get("fields", index)) for index, name in enumerate(FIELDS)}
+    values = {name: strip(unquote(F.get("fields", index))) for index, name in enumerate(FIELDS)}
     values["release_year"] = parse_integer(values["release_year"], "int")
     field_count = F.size("fields")
     faults = {

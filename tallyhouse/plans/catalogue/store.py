@@ -178,3 +178,12 @@ def delete_old_shows(spark: SparkSession, target: str, added_before: int) -> Dat
     store = CatalogueStore(spark, target)
     store.delete_shows(F.col("date_added_year") < added_before)
     return store.shows.read().drop("record_no")
+
+
+def check_catalogue(spark: SparkSession, target: str) -> DataFrame:
+    """List the stored catalogue's broken keys; there are none if all is well.
+
+    Args:
+        target: the catalogue's folder.
+    """
+    return CatalogueStore(spark, target).read().key_violations()

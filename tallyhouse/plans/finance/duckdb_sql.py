@@ -65,6 +65,11 @@ RATE_REQUEST_DATES = """
 SELECT DISTINCT strftime(transaction_date, '%Y-%m-%d') AS request_date
 FROM financial_transactions WHERE transaction_date IS NOT NULL"""
 
+RATE_DATES_OUTSTANDING = f"""
+WITH {_RATES}
+SELECT * FROM ({RATE_REQUEST_DATES})
+WHERE request_date::DATE NOT IN (SELECT effective_date FROM rates)"""
+
 EXCHANGE_RATES_LOAD = f"WITH {_RATES} SELECT * FROM rates"
 
 EXCHANGE_RATE_REJECTS = f"""

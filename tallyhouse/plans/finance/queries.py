@@ -19,6 +19,12 @@ def rate_request_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.request_dates(read_table(spark, data_dir, "financial_transactions"))
 
 
+def rate_dates_outstanding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction dates that still have no usable rates and must be requested again."""
+    transactions = read_table(spark, data_dir, "financial_transactions")
+    return rates.outstanding_dates(transactions, read_table(spark, data_dir, "rate_responses"))
+
+
 def exchange_rates_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the rate table from the landed responses, and return it."""
     return _new_warehouse(spark).load_rates(read_table(spark, data_dir, "rate_responses"))

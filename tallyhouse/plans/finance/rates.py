@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_date
+from tallyhouse.functions.fields import json_object
 from tallyhouse.functions.numbers import parse_finite
 from tallyhouse.operators.cleaning import with_parsed
 from tallyhouse.operators.lookups import Lookup
 from tallyhouse.operators.routing import Screened, screen
 from tallyhouse.operators.selection import first_per_key
-from tallyhouse.sources.files import CORRUPT_RECORD, STRICT_JSON
 from tallyhouse.sources.lines import unquoted_records
 
 HOME_CURRENCY = "USD"
@@ -20,7 +20,7 @@ SHEET_COLUMNS = ("from_currency", "to_currency", "exchange_rate", "effective_dat
 NO_RATE = {"exchange_rate": 1.0, "rate_found": False}
 
 # The base is a variant so that text can be told from a number or an object.
-_RESPONSE = f"base VARIANT, rates MAP<STRING, STRING>, {CORRUPT_RECORD} STRING"
+_RESPONSE = "base VARIANT, rates MAP<STRING, STRING>"
 
 
 def request_dates(transactions: DataFrame) -> DataFrame:
@@ -29,16 +29,19 @@ def request_dates(transactions: DataFrame) -> DataFrame:
     return dates.select(F.col("transaction_date").cast("string").alias("request_date"))
 
 
+def outstanding_dates(transactions: DataFrame, responses: DataFrame) -> DataFrame:
+    """The request dates for which no response with a usable quote has landed yet."""
+    answered = quotes(responses).accepted.select(F.col("effective_date").cast("string")).distinct()
+    return request_dates(transactions).subtract(answered)
+
+
 def quotes(responses: DataFrame) -> Screened:
     """One row per response and currency: how many units of it one unit of the base buys.
 
     Bodies that are not a JSON object with a base and rates give no rows, nor do rates that are not
     numbers. Quotes carry the requested date, since the service dates weekend answers on Friday.
     """
-    body = F.col("response_body")
-    # ``from_json`` stops after the first value; only a body with nothing behind it fills a list.
-    single_values = responses.where(F.json_array_length(F.format_string("[%s]", body)) == 1)
-    parsed = with_parsed(single_values, body=F.from_json(body, _RESPONSE, STRICT_JSON))
+    parsed = with_parsed(responses, body=json_object(F.col("response_body"), _RESPONSE))
     base = F.col("body.base")
     entries = parsed.where(F.schema_of_variant(base) == "STRING").select(
         "response_no",

@@ -23,7 +23,10 @@ def high_water_sync(source: Table, target: Table, key: str) -> SyncReport:
     of one could raise the mark above rows that never arrived.
     """
     mark = target.highest(key)
-    target.append(source.rows_above(key, mark))
+    new_rows = source.rows_above(key, mark)
+    if new_rows.isEmpty():
+        return SyncReport(mark, 0)
+    target.append(new_rows)
     return SyncReport(mark, target.rows_above(key, mark).count())
 
 

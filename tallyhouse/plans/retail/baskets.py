@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.aggregates import concat_in_order
 from tallyhouse.operators.cleaning import keep_repeated_keys
 from tallyhouse.operators.itemsets import frequent_sets
-from tallyhouse.operators.pairs import top_ordered_pairs
+from tallyhouse.operators.pairs import top_pairs
 
 
 def lines_of_larger_orders(lines: DataFrame) -> DataFrame:
@@ -22,12 +22,12 @@ def order_baskets(lines: DataFrame) -> DataFrame:
     return baskets.where(F.col("count") > 1).toDF("order_id", "line_count", "products")
 
 
-def bought_together(lines: DataFrame, k: int = 10) -> DataFrame:
+def bought_together(lines: DataFrame, k: int = 10, directed: bool = True) -> DataFrame:
     """The ``k`` most frequent pairs of lines within an order, by their products.
 
-    Line order counts: (A, B) and (B, A) are different pairs, and a product can pair with itself.
+    A product can pair with itself. If ``directed``, (A, B) and (B, A) are different pairs.
     """
-    pairs = top_ordered_pairs(_basket_lines(lines), k)
+    pairs = top_pairs(_basket_lines(lines), k, directed)
     return pairs.toDF("position", "first_product", "second_product", "pair_count")
 
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_short_timestamp
+from tallyhouse.functions.fields import text_schema
 from tallyhouse.functions.numbers import parse_finite, parse_integer
 from tallyhouse.functions.text import address_city
 from tallyhouse.operators.cleaning import drop_repeated_headers, rows_with_nulls
 from tallyhouse.operators.ordering import number_as_read
 from tallyhouse.session import run_together
-from tallyhouse.sources.files import read_csv, text_schema, write_csv
+from tallyhouse.sources.files import read_csv, write_csv
 from tallyhouse.sources.lines import file_split
 from tallyhouse.sources.tables import replace_table
 

@@ -1,11 +1,12 @@
-"""The star schema in the catalog: its tables, their full refresh, and the dashboard views."""
+"""The star schema in the catalog: its tables, their full refresh, and what dashboards read."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.routing import stack
-from tallyhouse.plans.sales import magnitudes
+from tallyhouse.plans.sales import age_groups, customers, magnitudes, products, trends
 from tallyhouse.plans.sales.magnitudes import known_categories
 from tallyhouse.plans.sales.star import TABLES, Star
 from tallyhouse.session import run_together
@@ -80,3 +81,25 @@ def read_chart_views(spark: SparkSession, namespace: str = "gold") -> DataFrame:
     """The rows of all published chart views, as ``view_name``, ``label`` and ``measure``."""
     views = {view: spark.table(f"{namespace}.{view}") for view in CHART_VIEWS}
     return stack({view: rows.toDF("label", "measure") for view, rows in views.items()}, "view_name")
+
+
+def refresh_report_tables(
+    spark: SparkSession, namespace: str = "gold", as_of: str | None = None
+) -> None:
+    """Store the heavier reports as tables, so that dashboards need not compute them.
+
+    Args:
+        as_of: the day on which ages and recency are measured, as yyyy-mm-dd; by default today.
+    """
+
+    def store(name: str, report: DataFrame) -> DataFrame:
+        return metastore.recreate_table(report, f"{namespace}.report_{name}")
+
+    star = Star.from_catalog(spark, namespace)
+    day = date.fromisoformat(as_of) if as_of else date.today()
+    buyers = store("customers", customers.customer_report(star, day))
+    sold = store("products", products.product_report(star, day))
+    store("product_sales_by_year", trends.product_sales_by_year(star))
+    store("category_sales_by_year", trends.category_sales_by_year(star))
+    store("age_group_spending", age_groups.spending(star.sales, buyers))
+    store("age_group_products", age_groups.purchases(star.sales, buyers, sold))

@@ -5,6 +5,7 @@ current version of each product with its category and a surrogate key.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ ERP_COLUMNS = ("id", "cat", "subcat", "maintenance")
 PRODUCT_LINES = {"M": "Mountain", "R": "Road"}
 
 
-def clean_products(raw: DataFrame, product_lines: Mapping[str, str] = PRODUCT_LINES) -> DataFrame:
+def clean_products(raw: DataFrame, product_lines: Mapping[str, str]) -> DataFrame:
     """Typed product versions from bronze CRM rows. Blank and unreadable values become null."""
     text = _trimmed(raw, CRM_COLUMNS)
     versions = text.select(
@@ -80,7 +81,12 @@ def current_products(versions: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def build_product_dimension(crm_lines: DataFrame, erp_lines: DataFrame, target: str) -> DataFrame:
+def build_product_dimension(
+    crm_lines: DataFrame,
+    erp_lines: DataFrame,
+    target: str,
+    product_lines: Mapping[str, str] = PRODUCT_LINES,
+) -> DataFrame:
     """Replace all three layers under ``target`` from the files' lines, and return the dimension."""
 
     def to_silver(
@@ -89,9 +95,10 @@ def build_product_dimension(crm_lines: DataFrame, erp_lines: DataFrame, target:
         bronze = replace_table(unquoted_records(lines, columns), f"{target}/bronze/{table}")
         return replace_table(clean(bronze), f"{target}/silver/{table}")
 
+    decode = partial(clean_products, product_lines=product_lines)
     versions, categories = run_together(
         crm_lines.sparkSession,
-        lambda: to_silver("crm_products", crm_lines, CRM_COLUMNS, clean_products),
+        lambda: to_silver("crm_products", crm_lines, CRM_COLUMNS, decode),
         lambda: to_silver("erp_categories", erp_lines, ERP_COLUMNS, clean_categories),
     )
     return replace_table(current_products(versions, categories), f"{target}/gold/dim_products")

@@ -5,18 +5,21 @@ As everywhere in Spark, files whose names start with a dot or an underscore are
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.fields import csv_fields, csv_records
-from tallyhouse.functions.text import empty_to_null
+from tallyhouse.functions.fields import (
+    CORRUPT_RECORD,
+    STRICT_JSON,
+    VERBATIM_XML,
+    csv_document,
+    json_lines_document,
+    text_schema,
+    xml_document,
+)
 from tallyhouse.operators.routing import union_by_name
 
-# Where Spark's JSON parser puts a text that it cannot read.
-CORRUPT_RECORD = "_corrupt_record"
-STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT_RECORD}
-
 # Spark's default takes a quoted empty field for null too. With two Unicode noncharacters as the
 # null text, only an unquoted empty field is null.
 _READ_CSV = {"escape": '"', "nullValue": chr(0xFFFF) + chr(0xFFFE), "enforceSchema": False}
@@ -67,7 +70,7 @@ def read_xml(
     spark: SparkSession, path: str, schema: str, row_tag: str, **options: object
 ) -> DataFrame:
     """One row per ``row_tag`` element, its text kept as written."""
-    reader = spark.read.schema(schema).options(ignoreSurroundingSpaces=False, **options)
+    reader = spark.read.schema(schema).options(**VERBATIM_XML, **options)
     return reader.xml(path, rowTag=row_tag)
 
 
@@ -99,39 +102,8 @@ def parse_mixed_files(files: DataFrame, fields: Sequence[str], row_tag: str) ->
     """
     path, text = F.col("file_path"), F.col("file_text")
     records = (
-        F.when(path.endswith(".csv"), _csv_file_records(text, fields))
-        .when(path.endswith(".json"), _json_file_records(text, fields))
-        .when(path.endswith(".xml"), _xml_file_records(text, fields, row_tag))
+        F.when(path.endswith(".csv"), csv_document(text, fields))
+        .when(path.endswith(".json"), json_lines_document(text, fields))
+        .when(path.endswith(".xml"), xml_document(text, fields, row_tag))
     )
     return files.select(F.inline(records))
-
-
-def text_schema(fields: Sequence[str]) -> str:
-    """The schema that reads every field as text, so that no value is lost before it is checked."""
-    return ", ".join(f"`{name}` STRING" for name in fields)
-
-
-def _csv_file_records(text: Column, fields: Sequence[str]) -> Column:
-    def named(header: Column, values: Column) -> Column:
-        places = ((F.array_position(header, name) - 1).cast("int") for name in fields)
-        texts = (empty_to_null(F.get(values, place)) for place in places)
-        return F.struct(*(value.alias(name) for name, value in zip(fields, texts)))
-
-    def after_header(records: Column) -> Column:
-        rest = F.slice(records, 2, F.array_size(records))
-        return F.transform(rest, lambda values: named(records[0], values))
-
-    # Handing the records to a lambda computes them once, however often it mentions them.
-    return F.transform(F.array(F.transform(csv_records(text), csv_fields)), after_header)[0]
-
-
-def _json_file_records(text: Column, fields: Sequence[str]) -> Column:
-    schema = text_schema([*fields, CORRUPT_RECORD])
-    lines = F.transform(F.split(text, "\n"), lambda line: F.from_json(line, schema, STRICT_JSON))
-    objects = F.filter(lines, lambda line: line.isNotNull() & line[CORRUPT_RECORD].isNull())
-    return F.transform(objects, lambda record: record.dropFields(CORRUPT_RECORD))
-
-
-def _xml_file_records(text: Column, fields: Sequence[str], row_tag: str) -> Column:
-    schema = f"`{row_tag}` ARRAY<STRUCT<{text_schema(fields)}>>"
-    return F.from_xml(text, schema, {"ignoreSurroundingSpaces": "false"})[row_tag]

@@ -54,6 +54,12 @@ def truncate_and_load(rows: DataFrame, table: str) -> None:
     conform(rows, rows.sparkSession.table(table).schema).write.insertInto(table, overwrite=True)
 
 
+def recreate_table(rows: DataFrame, table: str) -> DataFrame:
+    """Drop and recreate a catalog table with the rows' own schema, and return the stored rows."""
+    rows.write.saveAsTable(table, format="parquet", mode="overwrite")
+    return rows.sparkSession.table(table)
+
+
 def create_view(spark: SparkSession, view: str, query: str) -> None:
     """Create or replace a lasting view, which every user of the catalog can read."""
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")

@@ -8,6 +8,8 @@ from tallyhouse.session import build_session
 from tests.awkward_tables import TABLES
 from tests.support import settings, write_tables
 
+QUICK_JVM = "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,6 +18,11 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # The tests run thousands of tiny jobs, for which small buffers and quick compiling pay.
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "5",
             # A zone with daylight saving, so that a result which depends on the zone shows up.
             "spark.sql.session.timeZone": "America/New_York",

@@ -126,6 +126,20 @@ def test_first_label_takes_the_first_rule_that_is_true(spark):
     check(spark, size, {1: "small", 10: "medium", 100: "other", None: "other"}, "INT")
 
 
+def test_only_one_whole_json_object_counts(spark):
+    good = {' {"a": 1, "b": [2]}\r': {"a": "1"}, '{"b": NaN}': {"a": None}}
+    bad = nulls('{"a": 1} x', '{"a": 1}{}', '{"a": 1}}', '{"a": 1', "{'a': 1}", "[{}]", "1", "null")
+    check(spark, lambda body: fields.json_object(body, "a STRING"), good | bad)
+
+
+def decoded_fields(record):
+    return F.transform(fields.csv_fields(record), fields.unquote)
+
+
+def test_stray_quotes_do_not_swallow_other_fields(spark):
+    check(spark, decoded_fields, {'24" screen,"a,b" ,"c"\n': ['24" screen', "a,b ", "c\n"]})
+
+
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.lists(st.text('ab ,"\r\n\\é'), min_size=2), min_size=10))
 def test_csv_text_reads_back_what_python_writes(spark, records):
@@ -133,14 +147,14 @@ def test_csv_text_reads_back_what_python_writes(spark, records):
     csv.writer(written).writerows(records)
 
     def parse(whole):
-        return F.transform(fields.csv_records(whole), fields.csv_fields)
+        return F.transform(fields.csv_records(whole), decoded_fields)
 
     assert results(spark, parse, [written.getvalue()]) == [records]
 
 
 def test_csv_fields_take_any_length_and_any_number(spark):
     quotes, commas = '"' + 'x""' * 100_000 + '",end', "," * 50_000
-    assert results(spark, fields.csv_fields, [quotes, commas]) == [
+    assert results(spark, decoded_fields, [quotes, commas]) == [
         ['x"' * 100_000, "end"],
         [""] * 50_001,
     ]

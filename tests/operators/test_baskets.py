@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from tallyhouse.operators.itemsets import frequent_sets
-from tallyhouse.operators.pairs import ordered_pair_counts, top_ordered_pairs
+from tallyhouse.operators.pairs import ordered_pair_counts, top_pairs
 from tests.support import assert_rows, frame
 
 LINES = "basket INT, item STRING, sequence BIGINT"
@@ -54,7 +54,14 @@ def test_pair_counts(spark, at_scale):
 )
 def test_top_pairs(spark, lines):
     expected = [(position, *pair) for position, pair in enumerate(every_pair(lines)[:10], start=1)]
-    assert_rows(top_ordered_pairs(frame(spark, lines, LINES), 10), expected)
+    assert_rows(top_pairs(frame(spark, lines, LINES), 10), expected)
+
+
+def test_top_pairs_in_either_direction(spark):
+    lines = random_lines(3, 1500, 300, 60, crowded_share=1 / 3)
+    merged = every_pair(sorted(lines))[:10]
+    expected = [(position, *pair) for position, pair in enumerate(merged, start=1)]
+    assert_rows(top_pairs(frame(spark, lines, LINES), 10, directed=False), expected)
 
 
 def test_billions_of_pairs_in_one_basket_are_counted_without_listing_them(spark):
@@ -63,7 +70,7 @@ def test_billions_of_pairs_in_one_basket_are_counted_without_listing_them(spark)
     lines = spark.range(2 * half).selectExpr("0 AS basket", alternating, "id AS sequence")
     alike = half * (half - 1) // 2
     assert_rows(
-        top_ordered_pairs(lines, 3),
+        top_pairs(lines, 3),
         [(1, "a", "b", alike + half), (2, "a", "a", alike), (3, "b", "a", alike)],
     )
 

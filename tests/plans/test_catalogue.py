@@ -2,11 +2,13 @@
 
 import pytest
 
-from tallyhouse.operators.integrity import key_faults, orphans
-from tallyhouse.operators.routing import union_by_name
 from tallyhouse.plans.catalogue import duckdb_sql, queries, reports
-from tallyhouse.plans.catalogue.records import DIMENSIONS
-from tallyhouse.plans.catalogue.store import CatalogueStore, delete_old_shows, load_catalogue
+from tallyhouse.plans.catalogue.store import (
+    CatalogueStore,
+    check_catalogue,
+    delete_old_shows,
+    load_catalogue,
+)
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.tables import ParquetTable
@@ -33,12 +35,21 @@ def export(spark, *records, start=1):
 
 
 def assert_keys_hold(store):
-    catalogue, faults = store.read(), []
-    for dimension in DIMENSIONS:
-        names, links = catalogue.names(dimension), catalogue.links(dimension)
-        faults += [key_faults(names, ["entity_id"]), key_faults(links, links.columns)]
-        faults += [orphans(links, names, "entity_id"), orphans(links, catalogue.shows, "show_id")]
-    assert_rows(union_by_name(faults), [])
+    assert_rows(check_catalogue(store.spark, store.folder), [])
+
+
+def test_broken_keys_are_found(spark, store):
+    store.load(export(spark, title("s1", genre="Drama")))
+    links = store.links("genre")
+    links.append(frame(spark, [("s1", 1), ("gone", 7)], links.schema))
+    assert_rows(
+        check_catalogue(spark, store.folder),
+        [
+            ("genre link", "s1, 1", 2),
+            ("genre link to show", "gone", 1),
+            ("genre link to name", "7", 1),
+        ],
+    )
 
 
 @pytest.mark.parametrize("header", [[], ["show_id,type"]], ids=["bare", "header"])

@@ -15,11 +15,16 @@ from tallyhouse.plans.finance.loads import FinanceWarehouse, load_finance_wareho
 from tallyhouse.plans.measurements.convert import LoadReport, load_measurements
 from tallyhouse.plans.measurements.queries import measurements_convert_load
 from tallyhouse.plans.retail.lines import HEADINGS, load_shop_files
+from tallyhouse.plans.sales import duckdb_sql as sales_sql
 from tallyhouse.plans.sales.star import TABLES
 from tallyhouse.plans.staff.upkeep import DEMOGRAPHICS_SCHEMA, PurgeReport, purge_retired_staff
 from tallyhouse.plans.toll.deliveries import consolidate_deliveries
 from tallyhouse.plans.warehouse import duckdb_sql as warehouse_sql
-from tallyhouse.plans.warehouse.gold import load_star_schema, publish_dashboard_views
+from tallyhouse.plans.warehouse.gold import (
+    load_star_schema,
+    publish_dashboard_views,
+    refresh_report_tables,
+)
 from tallyhouse.plans.warehouse.product_dimension import load_product_dimension
 from tallyhouse.plans.warehouse.queries import warehouse_describe
 from tallyhouse.sources.datasets import read_table, table_path
@@ -115,6 +120,18 @@ def test_dashboard_views_follow_their_tables(spark, exported, namespace, target)
     assert_rows(spark.table(f"{namespace}.revenue_by_customer"), [(1, "Ava", "Oak", 7)])
 
 
+def test_report_tables_are_replaced(spark, awkward_dir, exported, namespace, target):
+    load_star_schema(spark, exported, namespace, target, multiline=True)
+    for day in ("2040-06-01", "2025-01-01"):
+        refresh_report_tables(spark, namespace, day)
+    statements = {
+        "report_customers": sales_sql.CUSTOMER_REPORT,
+        "report_age_group_products": sales_sql.AGE_GROUP_PRODUCTS,
+    }
+    for table, statement in statements.items():
+        assert_matches_sql(spark.table(f"{namespace}.{table}"), awkward_dir, statement)
+
+
 def test_the_warehouse_is_described_from_the_catalog(spark, empty_dir):
     expected = [
         (table, column, position, data_type, "EXTERNAL", True)
