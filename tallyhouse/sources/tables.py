@@ -72,7 +72,7 @@ class ParquetTable:
     def existing(cls, spark: SparkSession, path: str) -> "ParquetTable":
         """An unpartitioned table with whatever columns it was stored with."""
         cls(spark, path, schema="").recover()
-        if any("=" in name for name in Location(spark, path).names()):
+        if any(map(_is_partition, Location(spark, path).names())):
             raise ValueError(f"{path} is partitioned")
         return cls(spark, path, spark.read.parquet(path).schema.toDDL())
 
@@ -174,7 +174,12 @@ class ParquetTable:
 def _move_files(source: Location, target: Location) -> None:
     """Move data files and partition folders over. Spark gives every file a name of its own."""
     for name in source.names():
-        if (target / name).exists() and "=" in name:
-            _move_files(source / name, target / name)
-        elif not (target / name).exists():
-            (source / name).move_to(target / name)
+        destination = target / name
+        if not destination.exists():
+            (source / name).move_to(destination)
+        elif _is_partition(name):
+            _move_files(source / name, destination)
+
+
+def _is_partition(name: str) -> bool:
+    return "=" in name

@@ -74,7 +74,7 @@ def _scratch_folder(spark: SparkSession) -> Location:
         if shared not in _scratch_roots:
             _scratch_roots[shared] = Location(spark, unused)
             atexit.register(_remove_scratch_root, _scratch_roots[shared])
-    return Location(spark, f"{_scratch_roots[shared]}/{uuid.uuid4().hex}")
+    return _scratch_roots[shared] / uuid.uuid4().hex
 
 
 def _remove_scratch_root(root: Location) -> None:

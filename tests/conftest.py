@@ -8,8 +8,6 @@ from tallyhouse.session import build_session
 from tests.awkward_tables import TABLES
 from tests.support import settings, write_tables
 
-QUICK_JVM = "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,9 +16,9 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            # The tests run thousands of tiny jobs, for which small buffers and quick compiling pay.
+            # The tests run thousands of tiny jobs, which a fixed heap and small buffers speed up.
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn1g",
             "spark.buffer.pageSize": "1m",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "5",

@@ -6,6 +6,7 @@ import importlib.util
 import pytest
 
 from tallyhouse.cli import all_queries
+from tallyhouse.session import run_together
 from tests.support import assert_matches_sql, physical_plan
 
 # Plan steps that multiply rows blindly or send them to Python.
@@ -22,9 +23,19 @@ def statement_of(query):
 STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
 
 
-@pytest.mark.parametrize("query", STATED.values(), ids=STATED)
-def test_query_matches_its_sql(spark, data_dir, query):
+def check(spark, query, data_dir):
     result = query(spark, data_dir)
     plan = physical_plan(result)
     assert [step for step in UNSCALABLE_STEPS if step in plan] == []
     assert_matches_sql(result, data_dir, statement_of(query))
+
+
+@pytest.mark.parametrize("query", STATED.values(), ids=STATED)
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, query):
+    # Side by side to save time, and in sessions of their own because views have fixed names.
+    run_together(
+        spark,
+        lambda: check(spark.newSession(), query, sample_dir),
+        lambda: check(spark.newSession(), query, awkward_dir),
+        lambda: check(spark.newSession(), query, empty_dir),
+    )
