@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every white-space character of Latin-1; ``trim`` alone removes only the space.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(256))))
+# Every white-space character, of which U+3000 is the last. ``trim`` alone removes only the space.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 # What the source systems write where they do not know a value.
 NOT_AVAILABLE = "n/a"

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.lookups import fits_broadcast
 from tallyhouse.operators.ordering import Order, with_position
 from tallyhouse.operators.selection import first_per_key
 
@@ -20,8 +21,14 @@ def upsert_latest(
 
 
 def unseen_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The distinct incoming rows that are not stored yet, compared on all their columns."""
-    return incoming.distinct().subtract(stored.select(incoming.columns))
+    """The distinct incoming rows that are not stored yet, compared on all their columns.
+
+    If few rows come in, they are sent to the stored ones, which are then scanned but not shuffled.
+    """
+    seen = stored.select(incoming.columns)
+    if fits_broadcast(incoming) and not fits_broadcast(seen):
+        seen = seen.intersect(F.broadcast(incoming))
+    return incoming.distinct().subtract(seen)
 
 
 def delete_where(rows: DataFrame, condition: Column) -> DataFrame:

@@ -8,17 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.lookups import keep_matching
 
 
-def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that they are computed once per row.
-
-    Spark pushes a filter below the projection that defines its columns, and so repeats the parse
-    at every mention. It cannot push one through a generator, here an explode of a single value.
-    """
-    parsed = rows.withColumns(columns)
-    others = [name for name in rows.columns if name not in columns]
-    return parsed.select(*others, F.inline(F.array(F.struct(*columns))))
-
-
 def rows_with_nulls(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     """The rows in which any of ``columns`` is null, with the number of such nulls."""
     nulls = sum(F.col(column).isNull().cast("int") for column in columns)

@@ -100,10 +100,14 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a DataFrame's size, which for a stored table starts from its files'."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of a table's size is within the broadcast limit."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= broadcast_limit(table.sparkSession)
+    """Whether a table's estimated size is within the broadcast limit."""
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def with_known_size(table: DataFrame) -> DataFrame:

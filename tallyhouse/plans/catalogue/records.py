@@ -9,7 +9,7 @@ from tallyhouse.functions.dates import parse_date
 from tallyhouse.functions.fields import csv_fields, unquote
 from tallyhouse.functions.numbers import first_number, parse_integer
 from tallyhouse.functions.text import list_items, strip
-from tallyhouse.operators.cleaning import with_parsed
+from tallyhouse.operators.parsing import spread_if_small, with_parsed
 from tallyhouse.operators.routing import Screened, screen
 from tallyhouse.operators.selection import first_per_key
 
@@ -42,7 +42,7 @@ def screen_records(records: DataFrame) -> Screened:
     A usable record has at least the twelve fields and an integer release year. Null and empty
     records, and a header that comes first, are in neither part.
     """
-    filled = records.where(F.col("raw_record") != "")
+    filled = spread_if_small(records.where(F.col("raw_record") != ""), "record_no")
     parsed = with_parsed(filled, fields=csv_fields(F.col("raw_record")))
     values = {name: strip(unquote(F.get("fields", index))) for index, name in enumerate(FIELDS)}
     values["release_year"] = parse_integer(values["release_year"], "int")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import parse_date
 from tallyhouse.functions.fields import json_object
 from tallyhouse.functions.numbers import parse_finite
-from tallyhouse.operators.cleaning import with_parsed
 from tallyhouse.operators.lookups import Lookup
+from tallyhouse.operators.parsing import with_parsed
 from tallyhouse.operators.routing import Screened, screen
 from tallyhouse.operators.selection import first_per_key
 from tallyhouse.sources.lines import unquoted_records

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import zero_if_tiny
 from tallyhouse.operators.aggregates import aggregate_numeric, sum_or_zero
-from tallyhouse.operators.cleaning import with_parsed
+from tallyhouse.operators.parsing import with_parsed
 
 
 def sales_by(lines: DataFrame, key: str) -> DataFrame:

@@ -33,17 +33,16 @@ def segment(lifespan: Column, spend: Column, vip_spend: int = VIP_SPEND) -> Colu
 
 def customer_report(star: Star, as_of: date = REPORT_DATE, vip_spend: int = VIP_SPEND) -> DataFrame:
     """One row per customer with dated order lines: age group, segment, recency and spend."""
-    lines = star.dated().sales.drop("shipping_date", "due_date", "price")
     history = per_member(
-        lines,
+        star.dated().sales.drop("shipping_date", "due_date", "price"),
         star.customers,
         "customer_key",
         F.max("order_date").alias("last_order_date"),
-        F.count_distinct("order_number").alias("total_orders"),
         F.sum("sales_amount").alias("total_sales"),
         F.sum("quantity").alias("total_quantity"),
-        F.count_distinct("product_key").alias("total_products"),
         lifespan_months().alias("lifespan"),
+        total_orders="order_number",
+        total_products="product_key",
     )
     sales, lifespan = F.col("total_sales"), F.col("lifespan")
     age = years_crossed(F.col("birthdate"), F.lit(as_of))

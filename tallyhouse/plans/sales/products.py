@@ -19,18 +19,17 @@ def product_report(
     star: Star, as_of: date = REPORT_DATE, high: int = HIGH_REVENUE, mid: int = MID_REVENUE
 ) -> DataFrame:
     """One row per product with dated order lines: revenue segment, recency, totals and prices."""
-    lines = star.dated().sales.drop("shipping_date", "due_date", "price")
     history = per_member(
-        lines,
+        star.dated().sales.drop("shipping_date", "due_date", "price"),
         star.products,
         "product_key",
         F.max("order_date").alias("last_sale_date"),
         lifespan_months().alias("lifespan"),
-        F.count_distinct("order_number").alias("total_orders"),
         F.sum("sales_amount").alias("total_sales"),
         F.sum("quantity").alias("total_quantity"),
-        F.count_distinct("customer_key").alias("total_customers"),
         F.round(F.avg(F.try_divide("sales_amount", "quantity")), 1).alias("avg_selling_price"),
+        total_orders="order_number",
+        total_customers="customer_key",
     )
     sales, orders = F.col("total_sales"), F.col("total_orders")
     bands = {"High-Performer": sales > high, "Mid-Range": sales >= mid}

@@ -35,7 +35,6 @@ def top_customers(star: Star, k: int = 10) -> DataFrame:
 def fewest_order_customers(star: Star, k: int = 3) -> DataFrame:
     """The ``k`` buying customers with the fewest distinct orders."""
     lines = star.sales.select("customer_key", "order_number")
-    orders = F.count_distinct("order_number").alias("total_orders")
-    buyers = per_member(lines, star.customers, "customer_key", orders)
+    buyers = per_member(lines, star.customers, "customer_key", total_orders="order_number")
     listed = buyers.select("customer_key", "first_name", "last_name", "total_orders")
     return top_k(listed, ["total_orders", "customer_key"], k)

@@ -7,6 +7,7 @@ keep such rows, together in one group whose dimension columns are null.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,14 +58,22 @@ class Star:
         return described.groupBy(*periods, *attributes).agg(F.sum(name).alias(name))
 
 
-def per_member(sales: DataFrame, dimension: DataFrame, key: str, *measures: Column) -> DataFrame:
-    """Aggregate order lines per dimension member, and only then join its attributes.
+def per_member(
+    sales: DataFrame, dimension: DataFrame, key: str, *totals: Column, **distinct: str
+) -> DataFrame:
+    """``totals`` and named ``distinct`` counts per dimension member, with its attributes.
 
-    Distinct counts cannot be added up, so the unknown keys' group is aggregated from its lines.
+    Each distinct count is a narrow aggregation of its own. Asked for together, they would make
+    Spark copy every line once per count and shuffle all totals along with each distinct value.
+    The counts cannot be added up either, so the unknown keys' group is made from its own lines.
     """
-    known = sales.groupBy(key).agg(*measures).join(dimension, key)
+    counts = [F.count_distinct(column).alias(name) for name, column in distinct.items()]
+    members = sales.groupBy(key)
+    parts = [members.agg(*totals)] if totals else []
+    parts += [members.agg(count) for count in counts]
+    known = reduce(lambda left, right: left.join(right, key, "left"), parts).join(dimension, key)
     unknown = rows_without_parent(sales, dimension, key).groupBy(F.lit(None).alias(key))
-    return union_by_name([known, unknown.agg(*measures)])
+    return union_by_name([known, unknown.agg(*totals, *counts)])
 
 
 def lifespan_months() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import parse_ctime
 from tallyhouse.functions.numbers import parse_identifier
 from tallyhouse.functions.text import first_label
-from tallyhouse.operators.cleaning import with_parsed
+from tallyhouse.operators.parsing import with_parsed
 
 PASSAGE = ("passed_at", "vehicle_id", "vehicle_type", "plaza_id")
 

@@ -30,6 +30,13 @@ DASHBOARD_VIEWS = {
 }
 
 
+def open_star_schema(spark: SparkSession, namespace: str, target: str | None = None) -> Star:
+    """The star schema in a namespace. What is missing of it is created, in ``target`` if given."""
+    metastore.create_namespace(spark, namespace, target)
+    metastore.create_tables(spark, namespace, {table: SCHEMAS[table] for table in TABLES})
+    return Star.from_catalog(spark, namespace)
+
+
 def load_star_schema(
     spark: SparkSession,
     source: str,
@@ -54,8 +61,7 @@ def load_star_schema(
         rows = read_csv(spark, path, SCHEMAS[table], multiline=multiline, **strict)
         metastore.truncate_and_load(rows, f"{namespace}.{table}")
 
-    metastore.create_namespace(spark, namespace, target)
-    metastore.create_tables(spark, namespace, {table: SCHEMAS[table] for table in TABLES})
+    open_star_schema(spark, namespace, target)
     run_together(spark, *(partial(refresh, table) for table in TABLES))
     return Star.from_catalog(spark, namespace)
 
@@ -84,18 +90,22 @@ def read_chart_views(spark: SparkSession, namespace: str = "gold") -> DataFrame:
 
 
 def refresh_report_tables(
-    spark: SparkSession, namespace: str = "gold", as_of: str | None = None
+    spark: SparkSession,
+    namespace: str = "gold",
+    target: str | None = None,
+    as_of: str | None = None,
 ) -> None:
     """Store the heavier reports as tables, so that dashboards need not compute them.
 
     Args:
+        target: where the star schema was loaded; needed only without a lasting catalog.
         as_of: the day on which ages and recency are measured, as yyyy-mm-dd; by default today.
     """
 
     def store(name: str, report: DataFrame) -> DataFrame:
-        return metastore.recreate_table(report, f"{namespace}.report_{name}")
+        return metastore.recreate_table(report, namespace, f"report_{name}")
 
-    star = Star.from_catalog(spark, namespace)
+    star = open_star_schema(spark, namespace, target)
     day = date.fromisoformat(as_of) if as_of else date.today()
     buyers = store("customers", customers.customer_report(star, day))
     sold = store("products", products.product_report(star, day))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.parsing import spread_if_small
+
 SCHEMAS = {
     "fact_sales": """
         order_number STRING, product_key BIGINT, customer_key BIGINT, order_date DATE,
@@ -49,5 +51,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def landed_files(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """``file_path`` and ``file_text`` of the small files that have landed in one folder."""
-    files = read_table(spark, data_dir, "landing_files")
-    return files.where(F.col("folder") == folder).select("file_path", "file_text")
+    files = read_table(spark, data_dir, "landing_files").where(F.col("folder") == folder)
+    return spread_if_small(files, "file_path").select("file_path", "file_text")

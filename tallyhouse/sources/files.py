@@ -20,9 +20,14 @@ from tallyhouse.functions.fields import (
 )
 from tallyhouse.operators.routing import union_by_name
 
-# Spark's default takes a quoted empty field for null too. With two Unicode noncharacters as the
-# null text, only an unquoted empty field is null.
-_READ_CSV = {"escape": '"', "nullValue": chr(0xFFFF) + chr(0xFFFE), "enforceSchema": False}
+# By default Spark reads a quoted empty field as null, and loses NUL characters in quoted fields.
+# Giving both roles to Unicode noncharacters, which no text holds, makes every value come back.
+_READ_CSV = {
+    "escape": '"',
+    "enforceSchema": False,
+    "nullValue": chr(0xFFFF),
+    "charToEscapeQuoteEscaping": chr(0xFFFE),
+}
 _WRITE_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import concat_in_order
-from tallyhouse.operators.cleaning import with_parsed
 from tallyhouse.operators.ordering import number_as_read, with_position, with_running_sum
+from tallyhouse.operators.parsing import with_parsed
 from tallyhouse.sources.workspace import materialize
 
 # Code page 1252 is Latin-1 but for the bytes 0x80 to 0x9F, and Spark decodes only the latter.

@@ -37,7 +37,8 @@ def create_namespace(spark: SparkSession, namespace: str, folder: str | None = N
 def create_tables(spark: SparkSession, namespace: str, schemas: Mapping[str, str]) -> None:
     """Create the typed Parquet tables that are missing from a namespace."""
     for name, schema in schemas.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{name} ({schema}) USING parquet")
+        statement = f"CREATE TABLE IF NOT EXISTS {namespace}.{name} ({schema}) USING parquet"
+        spark.sql(statement + " LOCATION {folder}", folder=_table_folder(spark, namespace, name))
 
 
 def register_table(spark: SparkSession, table: str, path: str, schema: str) -> None:
@@ -54,10 +55,12 @@ def truncate_and_load(rows: DataFrame, table: str) -> None:
     conform(rows, rows.sparkSession.table(table).schema).write.insertInto(table, overwrite=True)
 
 
-def recreate_table(rows: DataFrame, table: str) -> DataFrame:
+def recreate_table(rows: DataFrame, namespace: str, name: str) -> DataFrame:
     """Drop and recreate a catalog table with the rows' own schema, and return the stored rows."""
-    rows.write.saveAsTable(table, format="parquet", mode="overwrite")
-    return rows.sparkSession.table(table)
+    spark, table = rows.sparkSession, f"{namespace}.{name}"
+    folder = _table_folder(spark, namespace, name)
+    rows.write.saveAsTable(table, format="parquet", mode="overwrite", path=folder)
+    return spark.table(table)
 
 
 def create_view(spark: SparkSession, view: str, query: str) -> None:
@@ -87,3 +90,9 @@ def describe_namespace(spark: SparkSession, namespace: str) -> DataFrame:
             values = (listed.tableName, column.name, position, data_type, kind, column.nullable)
             columns.append(dict(zip(DESCRIPTION.names, values)))
     return spark.createDataFrame(pa.Table.from_pylist(columns, DESCRIPTION))
+
+
+def _table_folder(spark: SparkSession, namespace: str, name: str) -> str:
+    # Naming the usual folder lets a session without a lasting catalog take over an earlier one's
+    # files. Spark would otherwise refuse to create a table on top of them.
+    return f"{spark.catalog.getDatabase(namespace).locationUri}/{name}"

@@ -4,15 +4,21 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import aggregates, changes, cleaning, integrity, routing
+from tallyhouse.operators import aggregates, changes, cleaning, integrity, parsing, routing
 from tests.support import assert_rows, frame, physical_plan, rows_of
 
 
 def test_a_parsed_column_is_not_recomputed_by_filters(spark):
-    parsed = cleaning.with_parsed(spark.range(5), digest=F.md5(F.col("id").cast("string")))
+    parsed = parsing.with_parsed(spark.range(5), digest=F.md5(F.col("id").cast("string")))
     assert physical_plan(parsed.where("digest > '1' AND digest < 'e'")).count("md5(") == 1
 
 
+@pytest.mark.parametrize("rows, shuffled", [(10, False), (10**6, True), (10**13, False)])
+def test_only_input_that_would_leave_cores_idle_is_spread(spark, rows, shuffled):
+    plan = physical_plan(parsing.spread_if_small(spark.range(rows), "id"))
+    assert ("Exchange" in plan) == shuffled
+
+
 def test_repeated_headers_go_but_missing_values_stay(spark):
     rows = frame(spark, zip(["Order Date", "order", None]), "day STRING")
     assert_rows(cleaning.drop_repeated_headers(rows, "day", "Or"), [("order",), (None,)])
@@ -88,6 +94,12 @@ def test_unseen_rows_come_once(spark):
     assert_rows(changes.unseen_rows(stored, incoming), [(1, 2)])
 
 
+def test_a_small_batch_is_checked_without_shuffling_the_stored_rows(spark):
+    unseen = changes.unseen_rows(spark.range(3_000_000), frame(spark, zip([5, -1]), "id BIGINT"))
+    assert "BroadcastHashJoin" in physical_plan(unseen)
+    assert_rows(unseen, [(-1,)])
+
+
 def test_delete_spares_rows_where_the_condition_is_null(spark):
     rows = frame(spark, zip([59, 60, None]), "age INT")
     assert_rows(changes.delete_where(rows, F.col("age") >= 60), [(59,), (None,)])

@@ -61,7 +61,7 @@ def landed(tmp_path):
 
 @pytest.fixture
 def target(tmp_path):
-    return str(tmp_path / "target")
+    return str(tmp_path / "the target")
 
 
 @pytest.fixture
@@ -88,6 +88,12 @@ def test_star_schema_load_keeps_every_value_and_can_be_repeated(spark, exported,
         assert_rows(spark.table(f"{namespace}.{table}"), awkward_tables.TABLES[table])
 
 
+def test_star_schema_load_takes_over_files_that_the_catalog_forgot(spark, exported, target):
+    load_star_schema(spark, exported, "earlier_session", target, multiline=True)
+    star = load_star_schema(spark, exported, "later_session", target, multiline=True)
+    assert_rows(star.sales, awkward_tables.SALES)
+
+
 @pytest.mark.parametrize(
     "line",
     [
@@ -123,7 +129,7 @@ def test_dashboard_views_follow_their_tables(spark, exported, namespace, target)
 def test_report_tables_are_replaced(spark, awkward_dir, exported, namespace, target):
     load_star_schema(spark, exported, namespace, target, multiline=True)
     for day in ("2040-06-01", "2025-01-01"):
-        refresh_report_tables(spark, namespace, day)
+        refresh_report_tables(spark, namespace, as_of=day)
     statements = {
         "report_customers": sales_sql.CUSTOMER_REPORT,
         "report_age_group_products": sales_sql.AGE_GROUP_PRODUCTS,

@@ -10,7 +10,7 @@ from tallyhouse.sources.files import parse_mixed_files, read_csv, read_mixed_fol
 from tallyhouse.sources.lines import lines_of, read_csv_records, read_lines
 from tests.support import assert_rows, frame, rows_of, write_files
 
-TEXTS = [None, "", " x ", "a,b", '"', '""', "a\nb", "a\r\nb", "\r", '\\"', "#c", "null", "é😀"]
+TEXTS = [None, "", " x ", "a,\0", '"', '""', "a\nb", "a\r\nb", "\r", '\\"', "#c", "null", "é😀"]
 FILE_TEXTS = "file_path STRING, file_text STRING"
 
 

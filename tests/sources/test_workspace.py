@@ -46,8 +46,8 @@ def test_a_session_table_is_a_snapshot_and_a_view_is_not(spark, tmp_path):
     assert_rows(
         metastore.describe_namespace(spark, "snapshots"),
         [
-            ("codes", "code", 1, "varchar(3)", "MANAGED", True),
-            ("codes", "weight", 2, "int", "MANAGED", True),
+            ("codes", "code", 1, "varchar(3)", "EXTERNAL", True),
+            ("codes", "weight", 2, "int", "EXTERNAL", True),
             ("live", "weight", 1, "int", "VIEW", True),
         ],
     )

@@ -12,6 +12,14 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources.datasets import SCHEMAS, table_path
 
+# DuckDB's type names where they differ from Spark's.
+SPARK_TYPES = {
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+}
+
 
 def arrow_table(rows, schema):
     """Rows given as tuples, or as dicts whose missing columns are null."""
@@ -51,12 +59,13 @@ def rows_of(result):
 
 
 def duckdb_result(data_dir, statement):
-    """The column names and rows of a statement over a folder's tables."""
+    """The columns, with Spark's type names, and the rows of a statement over a folder's tables."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         result = connection.sql(statement)
-        return result.columns, result.fetchall()
+        types = (SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types)
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def _sort_key(row):
@@ -78,7 +87,7 @@ def assert_rows(result, expected):
 
 def assert_matches_sql(result, data_dir, statement):
     columns, expected = duckdb_result(data_dir, statement)
-    assert result.columns == columns
+    assert result.dtypes == columns
     assert_rows(result, expected)
 
 
