@@ -50,7 +50,7 @@ def catalogue_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "shows")
     arriving = stream_table(spark, data_dir, "title_records")
     streams.upsert_shows(arriving, folder, Progress(f"{folder}/progress")).awaitTermination()
-    return streams.live_shows(spark, folder).read().drop("bucket")
+    return streams.live_shows(spark, folder).read().drop("segment")
 
 
 def movies_in_period(spark: SparkSession, data_dir: str) -> DataFrame:

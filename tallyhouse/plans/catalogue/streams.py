@@ -1,25 +1,21 @@
 """A shows table that is kept current as title records arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.changes import upsert_latest
 from tallyhouse.plans.catalogue.records import latest_shows, screen_records
 from tallyhouse.plans.catalogue.store import REJECTS_SCHEMA, SHOWS_SCHEMA
 from tallyhouse.session import run_together
 from tallyhouse.sources.datasets import SCHEMAS
 from tallyhouse.sources.tables import ParquetTable
-from tallyhouse.streaming.sinks import Progress, for_each_batch, merge_batch
+from tallyhouse.streaming.sinks import Progress, for_each_batch, upsert_batch
 from tallyhouse.streaming.sources import stream_parquet
 
 
 def live_shows(spark: SparkSession, folder: str) -> ParquetTable:
-    """The shows, in buckets by id, so that a small batch rewrites only a part of them."""
-    schema = f"{SHOWS_SCHEMA}, bucket INT"
-    return ParquetTable(spark, f"{folder}/live_shows", schema, "bucket").create_if_missing()
+    """The shows, in segments that can be rewritten one by one."""
+    schema = f"{SHOWS_SCHEMA}, segment STRING"
+    return ParquetTable(spark, f"{folder}/live_shows", schema, "segment").create_if_missing()
 
 
 def live_rejects(spark: SparkSession, folder: str) -> ParquetTable:
@@ -27,24 +23,16 @@ def live_rejects(spark: SparkSession, folder: str) -> ParquetTable:
     return ParquetTable(spark, f"{folder}/live_rejects", REJECTS_SCHEMA).create_if_missing()
 
 
-def upsert_shows(
-    records: DataFrame, folder: str, progress: Progress, buckets: int = 8
-) -> StreamingQuery:
-    """Merge arriving records into the shows: the highest ``record_no`` wins, whenever it arrives.
-
-    ``buckets`` must stay the same for as long as the table lives.
-    """
+def upsert_shows(records: DataFrame, folder: str, progress: Progress) -> StreamingQuery:
+    """Merge arriving records into the shows. The highest ``record_no`` wins, whenever it comes."""
     spark = records.sparkSession
     shows, quarantine = live_shows(spark, folder), live_rejects(spark, folder)
-    upsert = partial(upsert_latest, keys=["show_id"], sequence="record_no")
-    bucket = F.pmod(F.hash("show_id"), F.lit(buckets))
 
     def apply(batch: DataFrame, change_id: str) -> None:
         accepted, rejected = screen_records(batch)
-        incoming = latest_shows(accepted).withColumn("bucket", bucket)
         run_together(
             spark,
-            lambda: merge_batch(shows, incoming, upsert, change_id),
+            lambda: upsert_batch(shows, latest_shows(accepted), "show_id", "record_no", change_id),
             lambda: quarantine.append(rejected, change_id),
         )
 
@@ -52,7 +40,7 @@ def upsert_shows(
 
 
 def stream_titles(
-    spark: SparkSession, source: str, target: str, every: str | None = None, buckets: int = 8
+    spark: SparkSession, source: str, target: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep a shows table current from the title records that arrive in a folder.
 
@@ -60,7 +48,6 @@ def stream_titles(
         source: the Parquet folder to which ``record_no`` and ``raw_record`` rows are added.
         target: the folder of the shows, the rejects and the stream's progress.
         every: how often to look for more, as in "30 seconds"; by default, only once.
-        buckets: into how many partitions the shows are divided; never change it for a table.
     """
     arriving = stream_parquet(spark, source, SCHEMAS["title_records"])
-    return upsert_shows(arriving, target, Progress(f"{target}/progress", every), buckets)
+    return upsert_shows(arriving, target, Progress(f"{target}/progress", every))

@@ -1,19 +1,16 @@
 """Daily totals in US dollars, kept current as transactions arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.changes import add_totals
 from tallyhouse.operators.lookups import Lookup
 from tallyhouse.plans.finance.rates import rate_of_the_day
 from tallyhouse.plans.finance.reports import daily_totals
 from tallyhouse.sources.datasets import SCHEMAS
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.workspace import materialize
-from tallyhouse.streaming.sinks import Progress, for_each_batch, merge_batch
+from tallyhouse.streaming.sinks import Progress, add_batch_totals, for_each_batch
 from tallyhouse.streaming.sources import stream_parquet
 
 TOTALS_SCHEMA = """
@@ -30,11 +27,10 @@ def keep_daily_totals(
     transactions: DataFrame, rate: Lookup, table: ParquetTable, progress: Progress
 ) -> StreamingQuery:
     """Add each arriving transaction to the totals of its day, however far back that lies."""
-    add = partial(add_totals, keys=["year", "transaction_date", "currency"])
 
     def apply(batch: DataFrame, change_id: str) -> None:
         totals = daily_totals(batch, rate).withColumn("year", F.year("transaction_date"))
-        merge_batch(table, totals, add, change_id)
+        add_batch_totals(table, totals, ["year", "transaction_date", "currency"], change_id)
 
     amounts = transactions.select("transaction_date", "currency", "amount")
     return for_each_batch(amounts, apply, progress)

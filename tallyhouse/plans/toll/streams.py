@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import hour_start
-from tallyhouse.operators.changes import add_totals, unseen_rows
 from tallyhouse.plans.toll.messages import PASSAGE, parse_messages, valid_passages
 from tallyhouse.sources.datasets import SCHEMAS
 from tallyhouse.sources.tables import ParquetTable
-from tallyhouse.sources.workspace import materialized
-from tallyhouse.streaming.sinks import Progress, for_each_batch, merge_batch, route_to_folder
+from tallyhouse.streaming.sinks import (
+    Progress,
+    add_batch_totals,
+    append_unseen,
+    for_each_batch,
+    route_to_folder,
+)
 
 PASSAGE_SCHEMA = "passed_at TIMESTAMP_NTZ, vehicle_id BIGINT, vehicle_type STRING, plaza_id BIGINT"
 HOURLY_SCHEMA = """
@@ -79,7 +83,7 @@ def keep_hourly_traffic(messages: DataFrame, folder: str, progress: Progress) ->
         counts = batch.groupBy(*keys).agg(
             F.count("*").alias("passages"), F.count_if("late").alias("late_passages")
         )
-        merge_batch(table, counts, partial(add_totals, keys=keys), change_id)
+        add_batch_totals(table, counts, keys, change_id)
 
     return for_each_batch(timed, apply, progress)
 
@@ -97,10 +101,4 @@ def keep_unique_passages(messages: DataFrame, folder: str, progress: Progress) -
     """
     table = passage_table(messages.sparkSession, folder)
     passages = valid_passages(messages).select(*PASSAGE, F.to_date("passed_at").alias("day"))
-
-    def apply(batch: DataFrame, change_id: str) -> None:
-        with materialized(batch) as arrived:
-            same_days = table.partitions_of(arrived)
-            table.extend(lambda stored: unseen_rows(stored.where(same_days), arrived), change_id)
-
-    return for_each_batch(passages, apply, progress)
+    return for_each_batch(passages, partial(append_unseen, table), progress)

@@ -5,15 +5,20 @@ without one only ever grows. So the stored table is the state: every micro-batch
 partitions that it touches, under an id that makes a replayed batch a no-op.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.operators.changes import add_totals, unseen_rows, upsert_latest
 from tallyhouse.sources.tables import ParquetTable, Table
 from tallyhouse.sources.workspace import materialized
 
+# New keys are stored in partitions of at most about this many rows: what one later update rewrites.
+ROWS_PER_SEGMENT = 1_000_000
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -61,13 +66,42 @@ def append_to_table(rows: DataFrame, table: Table, progress: Progress) -> Stream
     return for_each_batch(rows, table.append, progress)
 
 
-def merge_batch(
-    table: ParquetTable,
-    incoming: DataFrame,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    change_id: str,
+def add_batch_totals(
+    table: ParquetTable, totals: DataFrame, keys: Sequence[str], change_id: str
 ) -> None:
-    """Replace the partitions that ``incoming`` falls in with ``merge(their rows, incoming)``."""
-    with materialized(incoming) as arrived:
+    """Add a batch's totals to the stored ones. The keys must include the partition column."""
+    with materialized(totals) as arrived:
         touched = table.partitions_of(arrived)
-        table.rewrite_partitions(lambda stored: merge(stored.where(touched), arrived), change_id)
+        table.rewrite_partitions(
+            lambda stored: add_totals(stored.where(touched), arrived, keys), change_id
+        )
+
+
+def append_unseen(table: ParquetTable, batch: DataFrame, change_id: str) -> None:
+    """Append a batch's rows once each, unless their partition holds them already."""
+    with materialized(batch) as arrived:
+        touched = table.partitions_of(arrived)
+        table.extend(lambda stored: unseen_rows(stored.where(touched), arrived), change_id)
+
+
+def upsert_batch(
+    table: ParquetTable, batch: DataFrame, key: str, sequence: str, change_id: str
+) -> None:
+    """Insert or overwrite by a non-null key; the highest ``sequence`` wins.
+
+    The table's partitions are segments, and a key stays in the one it first went to. New keys open
+    new segments, so only those that hold a key which comes again are rewritten.
+    """
+    segment = table.partition_by
+    with materialized(batch) as arrived:
+        share = F.pmod(F.hash(key), F.lit(arrived.count() // ROWS_PER_SEGMENT + 1))
+        new_segment = F.concat_ws("-", F.lit(change_id), share)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            known = stored.select(key, segment).join(arrived, key, "left_semi")
+            placed = arrived.join(known, key, "left")
+            incoming = placed.withColumn(segment, F.coalesce(segment, new_segment))
+            touched = stored.where(table.partitions_of(known))
+            return upsert_latest(touched, incoming, [key], sequence)
+
+        table.rewrite_partitions(merged, change_id)

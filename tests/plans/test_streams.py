@@ -22,6 +22,7 @@ from tallyhouse.plans.toll.trips import read_trips
 from tallyhouse.sources.datasets import read_table, table_path
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.streaming.sources import decode_records
+from tests.awkward_tables import title
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -115,12 +116,26 @@ def test_daily_totals(spark, sample_dir, feed, target):
 
 def test_show_upserts(spark, sample_dir, feed, target):
     feed("title_records", lambda source: stream_titles(spark, source, target))
-    stored = live_shows(spark, target).read().drop("bucket")
+    stored = live_shows(spark, target).read().drop("segment")
     assert_matches_sql(stored, sample_dir, catalogue_sql.CATALOGUE_STREAM_UPSERT)
     _, rejects = duckdb_result(sample_dir, catalogue_sql.CATALOGUE_REJECTS)
     assert_rows(live_rejects(spark, target).read(), rejects)
 
 
+def test_an_upsert_rewrites_only_the_segments_of_known_shows(spark, tmp_path, target):
+    def arrive(record_no, show_id):
+        record = (record_no, title(show_id, name=f"Record {record_no}"))
+        write_parquet(tmp_path / "source" / str(record_no), [record], "title_records")
+        stream_titles(spark, str(tmp_path / "source"), target).awaitTermination()
+        return set(live_shows(spark, target).read().inputFiles())
+
+    first_files = arrive(1, "s1")
+    for record_no in (3, 4, 2):
+        assert first_files < arrive(record_no, "s2")
+    shows = live_shows(spark, target).read().select("show_id", "title")
+    assert_rows(shows, [("s1", "Record 1"), ("s2", "Record 4")])
+
+
 def test_insert_propagation(spark, sample_dir, feed, target):
     progress = f"{target}-progress"
     feed("employees", lambda source: propagate_new_staff(spark, source, target, progress))
