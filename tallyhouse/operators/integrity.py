@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import first_label
-from tallyhouse.operators.lookups import broadcast_limit, enrich, fits_broadcast, summary_lookup
+from tallyhouse.operators.lookups import enrich, fits_broadcast, summary_lookup
+from tallyhouse.session import broadcast_limit
 
 # The size of a broadcast row that holds one integer.
 _KEY_ROW_BYTES = 16

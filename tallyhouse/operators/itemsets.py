@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookups import keep_matching, with_known_size
+from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.workspace import materialize
 
 
@@ -31,7 +32,7 @@ def frequent_sets(lines: DataFrame, min_baskets: int, min_support: Fraction) ->
     )
     # MLlib takes the ceiling of support times baskets, so half a basket less hits it exactly.
     support = (needed - 0.5) / max(baskets.count(), needed)
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(lines.sparkSession)
     found = FPGrowth(minSupport=support, numPartitions=tasks).fit(baskets).freqItemsets
     return found.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
         F.sort_array("items").alias("items"),

@@ -9,10 +9,11 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
+from tallyhouse.session import broadcast_limit, shuffle_tasks
 from tallyhouse.sources.workspace import materialize
 
 # Over how many tasks a key's rows are spread: one number for all keys, or an expression per key.
@@ -95,11 +96,6 @@ def join_many(left: DataFrame, right: DataFrame, per_key: Lookup) -> DataFrame:
     return left.join(right, [*per_key.on, *salts]).drop(*salts)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing may be broadcast."""
-    return spark._jconf.autoBroadcastJoinThreshold()
-
-
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a DataFrame's size, which for a stored table starts from its files'."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -127,7 +123,7 @@ def hot_key_copies(rows: DataFrame, *keys: Sequence[str]) -> list[Copies]:
     """
     if not keys:
         return []
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     types = dict(rows.dtypes)
     # The casts make a lookup table with narrower or wider key columns hash alike.
     hashes = [F.xxhash64(*(F.col(name).try_cast(types[name]) for name in key)) for key in keys]

@@ -7,13 +7,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookups import Lookup, enrich, keep_matching
+from tallyhouse.operators.ordering import with_position
 from tallyhouse.operators.selection import top_k
 from tallyhouse.sources.workspace import materialize
 
-# While the average line shares its basket with fewer lines than this, pruning costs more than it
-# saves.
+# Pruning pays once the average line shares its basket with more lines than this.
 CROWDED_BASKET = 64
 
+# Renumbering pays once the gaps in the sequence cost the average line more cuts than this.
+WASTED_CUTS = 2
+
+
+def top_pairs(lines: DataFrame, k: int, directed: bool = True) -> DataFrame:
+    """Exactly the ``k`` most frequent pairs, with their ``position``; ties go by item.
+
+    Unless ``directed``, both orders of two items count as one pair, which names the lower first.
+    """
+    crowding, wasted_cuts = _basket_shape(lines)
+    if wasted_cuts > WASTED_CUTS:
+        numbered = with_position(lines, ["basket", "sequence"])
+        lines = numbered.select("basket", "item", F.col("position").alias("sequence"))
+    if crowding > CROWDED_BASKET:
+        lines = keep_matching(lines, _contenders(lines, k, directed))
+    return _count_and_rank(lines, k, directed)
+
 
 def ordered_pair_counts(lines: DataFrame) -> DataFrame:
     """For items ``first`` and ``second``, the ``pair_count`` of lines holding them in that order.
@@ -23,14 +40,12 @@ def ordered_pair_counts(lines: DataFrame) -> DataFrame:
     are partial aggregates. So a huge basket spreads over the cluster, and its cost grows with its
     lines times its distinct items, not with the square of its lines.
     """
-    start = F.min("sequence")
-    extents = lines.groupBy("basket").agg(
-        start.alias("start"), (F.max("sequence") - start).alias("span")
+    extents = Lookup(_extents(lines).where("span > 0").drop("size"), ["basket"], required=True)
+    halves = (
+        enrich(lines, extents)
+        .withColumn("level", F.expr("explode(sequence(0, length(bin(span)) - 1))"))
+        .withColumn("half", F.expr("shiftright(sequence - start, level)"))
     )
-    placed = enrich(lines, Lookup(extents.where("span > 0"), ["basket"], required=True))
-    halves = placed.selectExpr(
-        "*", "explode(sequence(0, length(bin(span)) - 1)) AS level"
-    ).withColumn("half", F.expr("shiftright(sequence - start, level)"))
     sides = halves.groupBy("basket", "level", F.shiftright("half", 1).alias("cut"), "item").agg(
         F.count_if(F.col("half") % 2 == 0).alias("before"),
         F.count_if(F.col("half") % 2 == 1).alias("after"),
@@ -42,16 +57,20 @@ def ordered_pair_counts(lines: DataFrame) -> DataFrame:
     return pairs.agg(F.sum(F.col("before") * F.col("after")).alias("pair_count"))
 
 
-def top_pairs(lines: DataFrame, k: int, directed: bool = True) -> DataFrame:
-    """Exactly the ``k`` most frequent pairs, with their ``position``; ties go by item.
+def _extents(lines: DataFrame) -> DataFrame:
+    start = F.min("sequence")
+    return lines.groupBy("basket").agg(
+        start.alias("start"), (F.max("sequence") - start).alias("span"), F.count("*").alias("size")
+    )
 
-    Unless ``directed``, both orders of two items count as one pair, which names the lower first.
-    """
-    size = F.col("count").cast("double")
-    crowding = lines.groupBy("basket").count().agg(F.sum(size * size) / F.sum(size)).first()[0]
-    if crowding and crowding > CROWDED_BASKET:
-        lines = keep_matching(lines, _contenders(lines, k, directed))
-    return _count_and_rank(lines, k, directed)
+
+def _basket_shape(lines: DataFrame) -> tuple[float, float]:
+    """For the average line, the size of its basket and the cuts that gaps in it add."""
+    size = F.col("size").cast("double")
+    extra_cuts = F.log2((F.col("span") + 1) / size)
+    per_line = (F.sum(size * measure) / F.sum(size) for measure in (size, extra_cuts))
+    crowding, wasted_cuts = _extents(lines).agg(*per_line).first()
+    return crowding or 0.0, wasted_cuts or 0.0
 
 
 def _count_and_rank(lines: DataFrame, k: int, directed: bool) -> DataFrame:
@@ -65,9 +84,9 @@ def _count_and_rank(lines: DataFrame, k: int, directed: bool) -> DataFrame:
 def _contenders(lines: DataFrame, k: int, directed: bool) -> DataFrame:
     """The items that cannot be proven to be absent from the top ``k`` pairs.
 
-    In one basket, an item pairs with any partner at most as often as with the basket's commonest
-    item. Summed over its baskets, that is its ceiling. The pairs among the ``k`` items with the
-    highest ceilings give a count that the top ``k`` are sure to reach.
+    In one basket, an item's lines pair with at most as many lines of any partner as the basket's
+    commonest item has. Summed over its baskets, that is its ceiling. The pairs among the ``k``
+    items with the highest ceilings give a count that the top ``k`` are sure to reach.
     """
     per_basket = materialize(lines.groupBy("basket", "item").count())
     commonest = per_basket.groupBy("basket").agg(F.max("count").alias("most"))

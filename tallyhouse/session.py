@@ -1,4 +1,4 @@
-"""Starting a Spark session, and running independent steps side by side in it."""
+"""Starting a Spark session, reading its limits, and running steps side by side in it."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -32,6 +32,16 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle is cut before Spark merges the small ones."""
+    return spark._jconf.numShufflePartitions()
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing may be broadcast."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps at the same time and return their results in order.
 

@@ -1,6 +1,7 @@
 """Tables and queries in an operational database, reached over JDBC.
 
-The database's connector jar must be on Spark's class path. Credentials go in ``options``.
+The database's connector jar must be on Spark's class path. Credentials go in ``options`` or in
+the URL, so a table's ``repr`` shows neither.
 """
 
 import uuid
@@ -28,7 +29,7 @@ class JdbcTable:
     """
 
     spark: SparkSession
-    url: str
+    url: str = field(repr=False)
     name: str
     key: str | None = None
     connections: int = 8
@@ -104,7 +105,7 @@ class JdbcTable:
         return tuple(self._load(f"({query}) bounds").first())
 
     def _load(self, table: str, **options: object) -> DataFrame:
-        settings = {"fetchsize": 10_000, **self.options, **options}
+        settings = {"fetchsize": 10_000, "preferTimestampNTZ": True, **self.options, **options}
         return self.spark.read.format("jdbc").load(url=self.url, dbtable=table, **settings)
 
     def _save(self, rows: DataFrame, table: str, mode: str, **options: object) -> None:

@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the folders of tables that they run on."""
 
 import os
+import uuid
 
 import pytest
 
@@ -48,6 +49,13 @@ def tiny_splits(spark):
         yield
 
 
+@pytest.fixture
+def database(spark, tmp_path):
+    """The URL of a new Derby database that lives inside Spark's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

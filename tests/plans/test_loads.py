@@ -29,6 +29,7 @@ from tallyhouse.plans.warehouse.product_dimension import load_product_dimension
 from tallyhouse.plans.warehouse.queries import warehouse_describe
 from tallyhouse.sources.datasets import read_table, table_path
 from tallyhouse.sources.files import write_csv
+from tallyhouse.sources.jdbc import JdbcTable
 from tallyhouse.sources.lines import read_lines
 from tallyhouse.sources.tables import ParquetTable
 from tests import awkward_tables
@@ -183,6 +184,21 @@ def test_finance_warehouse_from_folders(spark, awkward_dir, landed, target, shee
     assert spark.read.parquet(f"{target}/rejected_rates").count() == (2 if sheet else 3)
 
 
+def test_finance_warehouse_from_a_database_query(spark, awkward_dir, landed, target, database):
+    booked = read_table(spark, awkward_dir, "financial_transactions")
+    narrow_ids = booked.withColumn("transaction_id", booked.transaction_id.cast("int"))
+    JdbcTable(spark, database, "payments").replace(narrow_ids)
+    stored = load_finance_warehouse(
+        spark,
+        f"{database}#(SELECT * FROM payments) booked",
+        table_path(awkward_dir, "dim_customers"),
+        table_path(awkward_dir, "rate_responses"),
+        f"{landed}/suppliers",
+        target,
+    )
+    assert_matches_sql(stored, awkward_dir, finance_sql.FINANCE_WAREHOUSE_LOAD)
+
+
 def test_quotes_are_recorded_before_inversion(spark, target):
     response = (1, date(2024, 1, 6), '{"base":"USD","rates":{"EUR":0.8}}')
     responses = frame(spark, [response], "rate_responses")

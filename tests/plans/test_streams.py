@@ -21,6 +21,7 @@ from tallyhouse.plans.toll.streams import hourly_table, passage_table, read_reje
 from tallyhouse.plans.toll.trips import read_trips
 from tallyhouse.sources.datasets import read_table, table_path
 from tallyhouse.sources.filesystem import Location
+from tallyhouse.sources.jdbc import JdbcTable
 from tallyhouse.streaming.sources import decode_records
 from tests.awkward_tables import title
 from tests.support import (
@@ -73,6 +74,15 @@ def test_delivery_to_a_shared_table(spark, sample_dir, feed, target):
     assert_matches_sql(spark.read.parquet(target), sample_dir, toll_sql.TOLL_STREAM_INGEST)
 
 
+def test_delivery_to_a_database(spark, sample_dir, feed, target, database):
+    table = JdbcTable(spark, database, "traffic")
+    table.replace(frame(spark, [], "message_id BIGINT, vehicle_type STRING, plaza_id BIGINT"))
+    location = f"{database}#traffic"
+    feed("toll_messages", lambda source: deliver_tolls(spark, source, location, target), False)
+    columns = f"SELECT message_id, vehicle_type, plaza_id FROM ({toll_sql.TOLL_STREAM_INGEST})"
+    assert_matches_sql(table.read(), sample_dir, columns)
+
+
 def test_hourly_traffic(spark, sample_dir, feed, target):
     feed("toll_messages", lambda source: stream_tolls(spark, source, target, "hourly"))
     stored = hourly_table(spark, target).read().drop("month")

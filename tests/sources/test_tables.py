@@ -1,7 +1,7 @@
 """Stored tables end up the same wherever a job that changes them is stopped."""
 
 import os
-import uuid
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,16 +18,6 @@ OLD = [(1, 1), (2, 2), (3, None)]
 NEW = [(n, n % 3 + 1) for n in range(10, 40)]
 
 
-def in_process_database():
-    """The URL of a new Derby database that lives inside Spark's own process."""
-    return f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true"
-
-
-@pytest.fixture(autouse=True)
-def derby_log(spark, tmp_path):
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-
-
 @pytest.fixture
 def folder_table(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path / "table"), SCHEMA, partition_by="day")
@@ -36,8 +26,8 @@ def folder_table(spark, tmp_path):
 
 
 @pytest.fixture
-def database_table(spark):
-    table = JdbcTable(spark, in_process_database(), "items", key="id", connections=3)
+def database_table(spark, database):
+    table = JdbcTable(spark, database, "items", key="id", connections=3)
     table.replace(frame(spark, OLD, SCHEMA))
     return table
 
@@ -109,6 +99,14 @@ def test_rows_staged_twice_never_reach_a_database_table(spark, database_table, m
     assert_rows(database_table.read(), OLD)
 
 
+def test_zoneless_times_are_not_shifted_on_their_way_to_a_database(spark, database):
+    noon = frame(spark, [(datetime(2024, 3, 1, 12),)], "moment TIMESTAMP_NTZ")
+    table = JdbcTable(spark, database, "moments")
+    table.replace(noon)
+    table.append(noon)
+    assert_rows(table.read(), [(datetime(2024, 3, 1, 12),)] * 2)
+
+
 def test_a_database_query_is_read_in_parallel(spark, database_table):
     database_table.append(frame(spark, NEW, SCHEMA))
     location = f'{database_table.url}#(SELECT * FROM items WHERE "day" = 2) second_day'
@@ -121,8 +119,8 @@ def test_the_mark_is_pushed_down_to_the_source(table):
     assert "GreaterThan" in physical_plan(table.rows_above("id", 1)).partition("PushedFilters")[2]
 
 
-def test_sync_copies_only_rows_above_the_mark(spark, table):
-    source = JdbcTable(spark, in_process_database(), "source")
+def test_sync_copies_only_rows_above_the_mark(spark, database, table):
+    source = JdbcTable(spark, database, "source")
     source.replace(frame(spark, [(0, 9), (3, 9), *NEW], SCHEMA))
     assert high_water_sync(source, table, "id") == SyncReport(3, len(NEW))
     assert high_water_sync(source, table, "id") == SyncReport(39, 0)
