@@ -7,6 +7,7 @@ whose docstring gives the help.
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -127,6 +128,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, function in sorted(all_queries().items()):
             print(f"{name:32}{_summary(function)}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     result = job(build_session(), **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -5,6 +5,8 @@ never paired with each other, so the work grows with the memberships however lar
 Every pass is written to the shared folder, which keeps plans short and survives lost executors.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from tallyhouse.operators.lookups import (
 from tallyhouse.operators.routing import union_by_name
 from tallyhouse.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Each ``member`` with a ``component``: one member that stands for all those connected to it.
@@ -30,6 +34,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     edges = _stored_edges(enrich(memberships, Lookup(leaders, ["group"])))
     merges = [memberships.select("member").distinct().withColumn("into", F.col("member"))]
     while not edges.isEmpty():
+        log.info("contraction pass %d", len(merges))
         merge = materialize(_merge_targets(edges, seed=len(merges)))
         merges.append(merge)
         both_ends = enrich(
@@ -76,6 +81,7 @@ def steps_from(memberships: DataFrame, start: DataFrame) -> DataFrame:
     by_member, by_group = hot_key_copies(memberships, ["member"], ["group"])
     levels = [materialize(start.select("member").distinct())]
     while not levels[-1].isEmpty():
+        log.info("searching at %d steps", len(levels))
         groups = keep_matching(memberships, levels[-1], by_member).select("group").distinct()
         fellows = keep_matching(memberships, with_known_size(groups), by_group)
         neighbours = fellows.select("member").distinct()

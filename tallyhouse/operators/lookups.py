@@ -5,6 +5,7 @@ shuffled: the rows of each hot key are then salted over several tasks, and only
 for that key are copied to each of them.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -16,6 +17,8 @@ from pyspark.sql.types import DateType, IntegralType, StringType
 from tallyhouse.session import broadcast_limit, shuffle_tasks
 from tallyhouse.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # Over how many tasks a key's rows are spread: one number for all keys, or an expression per key.
 Copies = Column | int
 
@@ -60,6 +63,7 @@ def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     measured = dict(zip(unmeasured, hot_key_copies(rows, *unmeasured)))
     for lookup, small in sized:
         table = lookup.table.withColumn(_MATCHED, F.lit(True)) if lookup.defaults else lookup.table
+        log.debug("the lookup on %s is %s", lookup.on, "broadcast" if small else "shuffled")
         if small:
             table, salt = F.broadcast(table), []
         else:

@@ -1,5 +1,6 @@
 """Parquet folders that a job can change safely, although it may be stopped at any moment."""
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources.filesystem import Location
 
+log = logging.getLogger(__name__)
+
 Change = Callable[[DataFrame], DataFrame]
 
 # How staged rows reach the table. The last two are Spark's partition overwrite modes.
@@ -50,6 +53,7 @@ def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Drop and recreate a Parquet folder with the rows' own schema, and return the stored rows."""
+    log.info("replacing %s", path)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -88,6 +92,7 @@ class ParquetTable:
     def replace(self, rows: DataFrame) -> None:
         """Store rows that were not computed from this table in place of all present ones."""
         self.recover()
+        log.info("replacing %s", self.path)
         self._write(conform(rows, self.schema), self.path, _ALL_ROWS)
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> None:
@@ -131,13 +136,16 @@ class ParquetTable:
         staging = self._changes("staged")
         for name in staging.names():
             if (staging / name / _COMPLETE).exists() and not self._receipt(name).exists():
+                log.warning("finishing the interrupted change %s of %s", name, self.path)
                 self._publish(name)
 
     def _apply(self, mode: str, change: Change, change_id: str | None) -> None:
         self.recover()
         name = f"{mode}-{change_id or uuid.uuid4().hex}"
         if self._receipt(name).exists():
+            log.info("%s already has the change %s", self.path, name)
             return
+        log.info("applying the change %s to %s", name, self.path)
         staged = self._changes("staged") / name
         rows = conform(change(self.read()), self.schema)
         if mode == _APPEND:
