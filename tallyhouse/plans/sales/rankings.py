@@ -14,9 +14,11 @@ def revenue_by_product_name(star: Star) -> DataFrame:
     return star.product_totals("sales_amount", "total_revenue", ["product_name"])
 
 
-def top_products(star: Star, k: int = 5) -> DataFrame:
-    """The product names ranked up to ``k`` by revenue; ties can make them more than ``k``."""
+def top_products(star: Star, k: int = 5, ties: bool = True) -> DataFrame:
+    """The product names ranked up to ``k`` by revenue; with ``ties``, possibly more of them."""
     best = top_k_with_ties(revenue_by_product_name(star), "total_revenue", k, "revenue_rank")
+    if not ties:
+        return top_k(best, ["revenue_rank", "product_name"], k)
     numbered = with_position(best, ["revenue_rank", "product_name"])
     return numbered.withColumn("position", F.col("position").cast("int"))
 

@@ -43,6 +43,7 @@ def load_star_schema(
     namespace: str = "gold",
     target: str | None = None,
     multiline: bool = False,
+    check_first: bool = False,
 ) -> Star:
     """Create the star schema if it is missing and refresh its three tables from CSV files.
 
@@ -53,16 +54,23 @@ def load_star_schema(
         namespace: the catalog namespace of the tables.
         target: where a new namespace is stored; by default in Spark's warehouse folder.
         multiline: allow quoted line breaks, which stops large files from being split.
+        check_first: read all files an extra time, so that a bad one leaves every table as it was.
     """
 
-    def refresh(table: str) -> None:
+    def rows_of(table: str) -> DataFrame:
         strict = {"mode": "FAILFAST", "dateFormat": "yyyy-MM-dd"}
         path = f"{source}/{table}.csv"
-        rows = read_csv(spark, path, SCHEMAS[table], multiline=multiline, **strict)
-        metastore.truncate_and_load(rows, f"{namespace}.{table}")
+        return read_csv(spark, path, SCHEMAS[table], multiline=multiline, **strict)
+
+    def check(table: str) -> None:
+        rows_of(table).write.format("noop").mode("append").save()
+
+    def refresh(table: str) -> None:
+        metastore.truncate_and_load(rows_of(table), f"{namespace}.{table}")
 
     open_star_schema(spark, namespace, target)
-    run_together(spark, *(partial(refresh, table) for table in TABLES))
+    for step in (check, refresh) if check_first else (refresh,):
+        run_together(spark, *(partial(step, table) for table in TABLES))
     return Star.from_catalog(spark, namespace)
 
 

@@ -5,7 +5,7 @@ the URL, so a table's ``repr`` shows neither.
 """
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -57,41 +57,45 @@ class JdbcTable:
         return rows.where(F.col(key).between(lowest, highest))
 
     def replace(self, rows: DataFrame) -> None:
-        """Empty the table, keeping its definition, and load the rows. A missing one is created."""
-        self._save(rows, self.name, "overwrite", truncate=True)
+        """Swap all rows in one transaction. The table is created only if it is missing."""
+        self._save(rows.limit(0), self.name, "ignore")
+        self._insert(rows, after=f"DELETE FROM {self.name}")
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> None:
-        """Add all rows or none, and none if ``change_id`` has been applied before.
-
-        Spark commits task by task, so the tasks fill a staging table. One transaction then copies
-        it over and notes the change in ``<name>_applied``.
-        """
-        if change_id and self._was_applied(change_id):
-            return
+        """Add all rows or none, and none if ``change_id`` is noted in ``<name>_applied``."""
+        if change_id is None:
+            self._insert(rows)
+        elif not self._was_applied(change_id):
+            self._insert(rows, f"INSERT INTO {self.name}_applied VALUES (?)", [change_id])
+
+    def _insert(self, rows: DataFrame, after: str = "", values: Sequence[str] = ()) -> None:
+        """Insert the rows in one transaction with the statement ``after`` and its ``values``."""
         rows = conform(rows, self._load(self.name).schema)
+        columns = ", ".join(map(self._quoted, rows.columns))
+        with self._staged(rows) as (staging, count), self._transaction() as connection:
+            if after:
+                statement = connection.prepareStatement(after)
+                for place, value in enumerate(values, start=1):
+                    statement.setString(place, value)
+                statement.executeUpdate()
+            copy = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
+            # A task that is retried after its commit has staged its rows twice.
+            if connection.createStatement().executeLargeUpdate(copy) != count:
+                raise RuntimeError(f"rows for {self.name} were staged twice; nothing was changed")
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[tuple[str, int]]:
+        """A new table that the tasks fill, each with a commit of its own, and its due row count."""
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
         self._save(rows.limit(0), staging, "errorifexists")
         try:
             with materialized(rows) as fixed:
                 self._save(fixed, staging, "append")
-                self._publish(staging, fixed, change_id)
+                yield staging, fixed.count()
         finally:
             with self._transaction() as connection:
                 connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
 
-    def _publish(self, staging: str, rows: DataFrame, change_id: str | None) -> None:
-        expected = rows.count()
-        columns = ", ".join(map(self._quoted, rows.columns))
-        copy = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
-        with self._transaction() as connection:
-            # A task that is retried after its commit has staged its rows twice.
-            if connection.createStatement().executeLargeUpdate(copy) != expected:
-                raise RuntimeError(f"rows for {self.name} were staged twice; nothing was added")
-            if change_id:
-                note = connection.prepareStatement(f"INSERT INTO {self.name}_applied VALUES (?)")
-                note.setString(1, change_id)
-                note.executeUpdate()
-
     def _was_applied(self, change_id: str) -> bool:
         receipts = f"{self.name}_applied"
         none = self.spark.range(0).select(F.col("id").cast("string").alias("change_id"))

@@ -112,6 +112,14 @@ def test_star_schema_load_fails_on_a_misfit(spark, exported, namespace, target,
         load_star_schema(spark, exported, namespace, target, multiline=True)
 
 
+def test_a_checked_load_that_fails_keeps_the_old_rows(spark, exported, namespace, target):
+    load_star_schema(spark, exported, namespace, target, multiline=True, check_first=True)
+    write_files(exported, {"fact_sales.csv/more.csv": "another,header\n1,2\n"})
+    with pytest.raises((Py4JJavaError, PySparkException), match="more.csv"):
+        load_star_schema(spark, exported, namespace, target, multiline=True, check_first=True)
+    assert_rows(spark.table(f"{namespace}.fact_sales"), awkward_tables.SALES)
+
+
 def test_dashboard_views_follow_their_tables(spark, exported, namespace, target):
     def total_sales():
         metrics = spark.table(f"{namespace}.key_metrics")

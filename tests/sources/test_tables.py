@@ -94,8 +94,9 @@ def test_rows_staged_twice_never_reach_a_database_table(spark, database_table, m
         save(self, rows.union(rows), name, mode, **options)
 
     monkeypatch.setattr(JdbcTable, "_save", save_with_a_retried_task)
-    with pytest.raises(RuntimeError, match="staged twice"):
-        database_table.append(frame(spark, NEW, SCHEMA))
+    for write in (database_table.append, database_table.replace):
+        with pytest.raises(RuntimeError, match="staged twice"):
+            write(frame(spark, NEW, SCHEMA))
     assert_rows(database_table.read(), OLD)
 
 
