@@ -26,11 +26,12 @@ def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a small table of long texts out by a unique key; a large one is left where it is.
+    """Deal a small table of long texts out by a unique key; others are left as they are.
 
-    A scan cannot split a Parquet row group, so a few megabytes would be parsed by a single core.
+    A scan cannot split a Parquet row group, so a few small files would keep only a few cores busy.
     """
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    if not WORTH_A_TASK < size < cores * FILLS_A_CORE:
+    tasks = min(cores, math.ceil(size / WORTH_A_TASK))
+    if tasks < 2 or size >= cores * FILLS_A_CORE or 2 * len(rows.inputFiles()) > tasks:
         return rows
-    return rows.repartition(min(cores, math.ceil(size / WORTH_A_TASK)), key)
+    return rows.repartition(tasks, key)

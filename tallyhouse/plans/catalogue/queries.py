@@ -4,6 +4,7 @@ The jobs store their tables in a new folder. The reports need no load: they work
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.routing import stack
 from tallyhouse.plans.catalogue import cast_network, reports, streams
@@ -103,4 +104,6 @@ def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _parsed_once(spark: SparkSession, data_dir: str) -> Catalogue:
     """The model for a report that reads many of its tables, each of which would parse again."""
-    return Catalogue.of_records(materialize(_accepted(spark, data_dir)))
+    # Descriptions make up most of the export, and no report shows them.
+    accepted = _accepted(spark, data_dir).withColumn("description", F.lit(None).cast("string"))
+    return Catalogue.of_records(materialize(accepted))

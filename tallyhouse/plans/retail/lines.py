@@ -44,12 +44,17 @@ def missing_value_audit(raw: DataFrame) -> DataFrame:
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:
-    """Typed order lines with sales, time parts and city, without blank rows and stray headers.
+    """The typed lines without the blank rows."""
+    return typed_lines(raw.dropna(how="all", subset=FIELDS))
 
-    An unreadable number, time or address becomes null; its line stays.
+
+def typed_lines(raw: DataFrame) -> DataFrame:
+    """Order lines with sales, time parts and city, without hidden files and stray headers.
+
+    An unreadable number, time or address becomes null; its line stays. So do blank rows: every
+    report skips them for lack of its key, and telling them apart would mean reading all columns.
     """
-    filled = visible(raw).dropna(how="all", subset=FIELDS)
-    typed = drop_repeated_headers(filled, "order_date", "Or").withColumns(
+    typed = drop_repeated_headers(visible(raw), "order_date", "Or").withColumns(
         {
             "quantity": parse_integer(F.col("quantity_ordered"), "int"),
             "price_each": parse_finite(F.col("price_each")),

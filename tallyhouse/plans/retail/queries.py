@@ -20,48 +20,48 @@ def retail_missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and quantity per month of the year, all years pooled."""
-    return reports.sales_by(_clean_lines(spark, data_dir), "order_month")
+    return reports.sales_by(_order_lines(spark, data_dir), "order_month")
 
 
 def retail_sales_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and quantity per city and state."""
-    return reports.sales_by(_clean_lines(spark, data_dir), "city")
+    return reports.sales_by(_order_lines(spark, data_dir), "city")
 
 
 def retail_lines_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines per hour of the day, which shows when advertising pays."""
-    return reports.lines_by_hour(_clean_lines(spark, data_dir))
+    return reports.lines_by_hour(_order_lines(spark, data_dir))
 
 
 def retail_product_volume_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity sold and mean price per product."""
-    return reports.product_volume_and_price(_clean_lines(spark, data_dir))
+    return reports.product_volume_and_price(_order_lines(spark, data_dir))
 
 
 def retail_price_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each product's quantity per line changes with its price."""
-    return reports.price_response(_clean_lines(spark, data_dir))
+    return reports.price_response(_order_lines(spark, data_dir))
 
 
 def retail_multi_line_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines of all orders that have more than one."""
-    return baskets.lines_of_larger_orders(_clean_lines(spark, data_dir))
+    return baskets.lines_of_larger_orders(_order_lines(spark, data_dir))
 
 
 def retail_order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product list of each order with several lines."""
-    return baskets.order_baskets(_clean_lines(spark, data_dir))
+    return baskets.order_baskets(_order_lines(spark, data_dir))
 
 
 def retail_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten product pairs most often sold in one order."""
-    return baskets.bought_together(_clean_lines(spark, data_dir))
+    return baskets.bought_together(_order_lines(spark, data_dir))
 
 
 def retail_frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All product sets that are in at least three orders and in at least one of a thousand."""
-    return baskets.frequent_product_sets(_clean_lines(spark, data_dir))
+    return baskets.frequent_product_sets(_order_lines(spark, data_dir))
 
 
-def _clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines.clean_lines(read_table(spark, data_dir, "retail_lines"))
+def _order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.typed_lines(read_table(spark, data_dir, "retail_lines"))

@@ -103,7 +103,9 @@ def product_sales_by_year(star: Star) -> DataFrame:
         .join(star.products, "product_key", "left")
         .select("order_year", "product_key", "product_name", "yearly_sales")
     )
-    return _with_ranked_total(yearly, "product_name")
+    totals = yearly.groupBy("product_name").agg(F.sum("yearly_sales").alias("total_sales"))
+    ranked = with_dense_rank(totals, "total_sales", "sales_rank")
+    return enrich(yearly, summary_lookup(ranked, ["product_name"]))
 
 
 def category_sales_by_year(star: Star) -> DataFrame:
@@ -111,13 +113,11 @@ def category_sales_by_year(star: Star) -> DataFrame:
     yearly = star.dated().product_totals(
         "sales_amount", "yearly_sales", ["category"], order_year=F.year("order_date")
     )
-    return _with_ranked_total(yearly.where(F.col("category").isNotNull()), "category")
-
-
-def _with_ranked_total(yearly: DataFrame, subject: str) -> DataFrame:
-    totals = yearly.groupBy(subject).agg(F.sum("yearly_sales").alias("total_sales"))
-    ranked = with_dense_rank(totals, "total_sales", "sales_rank")
-    return enrich(yearly, summary_lookup(ranked, [subject]))
+    # Unlike the products, the categories are few enough for plain windows.
+    total = F.sum("yearly_sales").over(Window.partitionBy("category"))
+    rank = F.dense_rank().over(Window.orderBy(F.desc("total_sales"))).cast("bigint")
+    named = yearly.where(F.col("category").isNotNull())
+    return named.withColumn("total_sales", total).withColumn("sales_rank", rank)
 
 
 def approx_customers_by_period(star: Star) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import rounded_quotient
 from tallyhouse.operators.aggregates import with_totals
-from tallyhouse.operators.lookups import enrich, summary_lookup
+from tallyhouse.operators.lookups import enrich, summary_lookup, with_known_size
 from tallyhouse.operators.ordering import with_dense_rank, with_position, with_running_sum
+from tallyhouse.sources.workspace import materialize
 
 MONEY = "decimal(14,2)"
 
@@ -46,13 +47,18 @@ def standings(employees: DataFrame, group: str = "gender") -> DataFrame:
     summed = with_running_sum(staff, "salary", ["employee_id"], "running_salary", [group])
     placed = with_position(summed, [F.desc("salary"), "employee_id"], "salary_position", [group])
     # A salary's rank is the position of the first person who earns it.
-    levels = placed.groupBy(group, "salary").agg(F.min("salary_position").alias("salary_rank"))
-    ranks = with_dense_rank(levels, "salary", "salary_dense_rank", [group])
-    averages = staff.groupBy(group).agg(F.avg("salary").alias(f"{group}_avg_salary"))
-    compared = enrich(
-        placed, summary_lookup(ranks, [group, "salary"]), summary_lookup(averages, [group])
+    levels = materialize(
+        placed.groupBy(group, "salary").agg(
+            F.min("salary_position").alias("salary_rank"), F.count("salary").alias("earners")
+        )
+    )
+    mean = F.try_divide(F.sum(F.col("salary") * F.col("earners")), F.sum("earners"))
+    per_level = enrich(
+        with_dense_rank(levels, "salary", "salary_dense_rank", [group]),
+        summary_lookup(levels.groupBy(group).agg(mean.alias(f"{group}_avg_salary")), [group]),
     )
-    return with_totals(compared, staff.agg(F.avg("salary").alias("overall_avg_salary"))).select(
+    compared = enrich(placed, summary_lookup(with_known_size(per_level), [group, "salary"]))
+    return with_totals(compared, levels.agg(mean.alias("overall_avg_salary"))).select(
         *staff.columns,
         "overall_avg_salary",
         f"{group}_avg_salary",

@@ -32,6 +32,7 @@ def columns_read(plan, table):
         ("category_share", "dim_products", {"product_key", "category"}),
         ("age_group_spending", "fact_sales", {"customer_key", "order_date", "sales_amount"}),
         ("age_group_spending", "dim_customers", {"customer_key", "birthdate"}),
+        ("retail_lines_by_hour", "retail_lines", {"file_name", "order_date"}),
         ("approx_frequent_vehicles", "toll_messages", {"message_text"}),
     ],
 )
