@@ -5,6 +5,7 @@ Every output is replaced as a whole, so a refresh that was stopped is simply run
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,12 +76,8 @@ class FinanceWarehouse:
         if self.strict and quotes.accepted.isEmpty():
             raise RejectedInput("the responses hold no usable quote")
         inverted = Screened(rates.inverted(quotes.accepted), quotes.rejected)
-        loaded, _ = run_together(
-            responses.sparkSession,
-            lambda: self._store(inverted, "rates"),
-            lambda: write_csv(quotes.accepted, f"{self.folder}/quotes_csv"),
-        )
-        return loaded
+        record = partial(write_csv, quotes.accepted, f"{self.folder}/quotes_csv")
+        return self._store(inverted, "rates", record)
 
     def load_sheet_rates(self, lines: DataFrame) -> DataFrame:
         """Replace the rate table from the lines of a spreadsheet export."""
@@ -140,13 +137,14 @@ class FinanceWarehouse:
         self.report_missing_suppliers(stored, rate)
         return stored
 
-    def _store(self, screened: Screened, table: str) -> DataFrame:
+    def _store(self, screened: Screened, table: str, *also: Callable[[], object]) -> DataFrame:
         if self.strict:
             screened.require_clean(table)
-        stored, _ = run_together(
+        stored, *_ = run_together(
             screened.accepted.sparkSession,
             lambda: replace_table(screened.accepted, f"{self.folder}/{table}"),
             lambda: replace_table(screened.rejected, f"{self.folder}/rejected_{table}"),
+            *also,
         )
         return stored
 

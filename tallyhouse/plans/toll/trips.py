@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.routing import union_by_name
+from tallyhouse.operators.lookups import Lookup, enrich
+from tallyhouse.operators.routing import split_rows, union_by_name
 from tallyhouse.operators.sessions import gap_slot, with_session
 from tallyhouse.plans.toll.messages import valid_passages
 from tallyhouse.sources.tables import ParquetTable
@@ -46,10 +47,9 @@ def keep_trips(
     def apply(batch: DataFrame, change_id: str) -> None:
         table.recover()
         with materialized(_legs(batch, pause)) as legs:
-            first_day = legs.agg(F.to_date(F.min("trip_start") - F.lit(pause))).first()[0]
-            within_reach = _stored_trips(table).where(F.col("end_day") >= first_day)
-            with materialized(_merged(within_reach, legs, pause)) as trips:
-                table.rewrite_partitions(lambda _: _changed_days(table, trips), change_id)
+            near, apart = _split_by_reach(_stored_trips(table), legs, pause)
+            with materialized(_merged(near, legs, pause)) as merged:
+                table.rewrite_partitions(lambda _: _changed_days(table, merged, apart), change_id)
 
     passages = valid_passages(messages).select("vehicle_id", "passed_at", "plaza_id")
     return for_each_batch(passages, apply, progress)
@@ -70,6 +70,20 @@ def _legs(passages: DataFrame, pause: timedelta) -> DataFrame:
     ).drop("slot")
 
 
+def _split_by_reach(
+    stored: DataFrame, legs: DataFrame, pause: timedelta
+) -> tuple[DataFrame, DataFrame]:
+    """From the first day that the legs reach: the trips that they may join, and the others."""
+    earliest, latest = F.min("trip_start") - F.lit(pause), F.max("trip_end") + F.lit(pause)
+    recent = stored.where(F.col("end_day") >= legs.agg(F.to_date(earliest)).first()[0])
+    reach = legs.groupBy("vehicle_id").agg(earliest.alias("earliest"), latest.alias("latest"))
+    is_near = (F.col("trip_end") >= F.col("earliest")) & (F.col("trip_start") <= F.col("latest"))
+    # The pauses between them leave no vehicle with enough trips to need spreading.
+    marked = enrich(recent, Lookup(reach, ["vehicle_id"], copies=1))
+    routes = split_rows(marked, {"near": is_near}, default="apart")
+    return routes["near"], routes["apart"]
+
+
 def _merged(stored: DataFrame, legs: DataFrame, pause: timedelta) -> DataFrame:
     """The trips that both form together, each with the days under which its parts are stored."""
     pieces = union_by_name([stored, legs])
@@ -85,9 +99,9 @@ def _merged(stored: DataFrame, legs: DataFrame, pause: timedelta) -> DataFrame:
     )
 
 
-def _changed_days(table: ParquetTable, trips: DataFrame) -> DataFrame:
+def _changed_days(table: ParquetTable, merged: DataFrame, apart: DataFrame) -> DataFrame:
     """All rows for the days on which a trip is added, changed or removed."""
-    changed = trips.where("has_new_leg")
+    changed = merged.where("has_new_leg")
     placeholders = changed.select(F.explode("former_days").alias("end_day")).distinct()
     touched = table.partitions_of(placeholders.union(changed.select("end_day")))
-    return union_by_name([trips.where(touched), placeholders])
+    return union_by_name([merged, apart, placeholders]).where(touched)

@@ -59,7 +59,10 @@ class JdbcTable:
     def replace(self, rows: DataFrame) -> None:
         """Swap all rows in one transaction. The table is created only if it is missing."""
         self._save(rows.limit(0), self.name, "ignore")
-        self._insert(rows, after=f"DELETE FROM {self.name}")
+        columns = {column.lower() for column in self._load(self.name).columns}
+        if lost := [column for column in rows.columns if column.lower() not in columns]:
+            raise ValueError(f"{self.name} lacks the columns {', '.join(lost)}")
+        self._insert(rows, first=f"DELETE FROM {self.name}")
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Add all rows or none, and none if ``change_id`` is noted in ``<name>_applied``."""
@@ -68,13 +71,13 @@ class JdbcTable:
         elif not self._was_applied(change_id):
             self._insert(rows, f"INSERT INTO {self.name}_applied VALUES (?)", [change_id])
 
-    def _insert(self, rows: DataFrame, after: str = "", values: Sequence[str] = ()) -> None:
-        """Insert the rows in one transaction with the statement ``after`` and its ``values``."""
+    def _insert(self, rows: DataFrame, first: str = "", values: Sequence[str] = ()) -> None:
+        """In one transaction, run the statement ``first`` with its ``values`` and add the rows."""
         rows = conform(rows, self._load(self.name).schema)
         columns = ", ".join(map(self._quoted, rows.columns))
         with self._staged(rows) as (staging, count), self._transaction() as connection:
-            if after:
-                statement = connection.prepareStatement(after)
+            if first:
+                statement = connection.prepareStatement(first)
                 for place, value in enumerate(values, start=1):
                     statement.setString(place, value)
                 statement.executeUpdate()

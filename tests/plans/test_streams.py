@@ -2,7 +2,7 @@
 
 import os
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -32,6 +32,7 @@ from tests.support import (
     rows_of,
     stopping_at,
     write_parquet,
+    write_tables,
 )
 
 
@@ -100,6 +101,22 @@ def test_trips(spark, sample_dir, feed, target):
     assert_matches_sql(read_trips(spark, target), sample_dir, toll_sql.TOLL_STREAM_VEHICLE_TRIPS)
 
 
+def test_trips_from_many_small_batches_with_stragglers(spark, tmp_path, target):
+    # These messages are made up for the test: three vehicles around two midnights.
+    pick = random.Random(7)
+    moments = [
+        datetime(2024, 3, pick.choice([2, 3])) + timedelta(minutes=10 * pick.randint(-15, 15))
+        for _ in range(60)
+    ]
+    moments.sort(key=lambda moment: moment + timedelta(days=pick.choice([0, 0, 0, 2])))
+    rows = [(n, at, f"{at.ctime()},{n % 3},car,{n % 4}") for n, at in enumerate(moments)]
+    for start in range(0, len(rows), 10):
+        write_parquet(tmp_path / "source" / str(start), rows[start : start + 10], "toll_messages")
+        stream_tolls(spark, str(tmp_path / "source"), target, "trips").awaitTermination()
+    everything = write_tables(tmp_path / "all", {"toll_messages": rows})
+    assert_matches_sql(read_trips(spark, target), everything, toll_sql.TOLL_STREAM_VEHICLE_TRIPS)
+
+
 def test_a_late_message_joins_two_trips_across_midnight(spark, tmp_path, target):
     def arrive(name, *moments):
         # These messages are made up for the test.

@@ -100,6 +100,12 @@ def test_rows_staged_twice_never_reach_a_database_table(spark, database_table, m
     assert_rows(database_table.read(), OLD)
 
 
+def test_a_database_table_is_not_replaced_by_rows_that_it_cannot_hold(spark, database_table):
+    with pytest.raises(ValueError, match="lacks the columns note"):
+        database_table.replace(frame(spark, [(1, "x")], "id BIGINT, note STRING"))
+    assert_rows(database_table.read(), OLD)
+
+
 def test_zoneless_times_are_not_shifted_on_their_way_to_a_database(spark, database):
     noon = frame(spark, [(datetime(2024, 3, 1, 12),)], "moment TIMESTAMP_NTZ")
     table = JdbcTable(spark, database, "moments")
