@@ -5,22 +5,33 @@ from collections import defaultdict
 
 def distances(memberships, start):
     """The least number of shared groups from ``start`` to each member that it can reach."""
+    return _search(*_index(memberships), start)
+
+
+def components(memberships):
+    """The sets of members that are connected to each other."""
+    members, groups = _index(memberships)
+    left = set(groups)
+    while left:
+        component = frozenset(_search(members, groups, left.pop()))
+        left -= component
+        yield component
+
+
+def _index(memberships):
     members, groups = defaultdict(set), defaultdict(set)
     for group, member in memberships:
         members[group].add(member)
         groups[member].add(group)
+    return members, groups
+
+
+def _search(members, groups, start):
     found, queue = {start: 0}, [start]
     for member in queue:
         for group in groups[member]:
-            for other in members.pop(group, set()) - found.keys():
-                found[other] = found[member] + 1
-                queue.append(other)
+            for other in members.pop(group, ()):
+                if other not in found:
+                    found[other] = found[member] + 1
+                    queue.append(other)
     return found
-
-
-def components(memberships):
-    left = {member for _, member in memberships}
-    while left:
-        component = frozenset(distances(memberships, left.pop()))
-        left -= component
-        yield component

@@ -119,8 +119,8 @@ def cast_of(data_dir):
 
 
 def test_collaboration_groups(spark, data_dir):
-    groups = components(cast_of(data_dir))
-    expected = [(name, min(group), len(group)) for group in groups for name in group]
+    groups = {min(group): group for group in components(cast_of(data_dir))}
+    expected = [(name, first, len(group)) for first, group in groups.items() for name in group]
     assert_rows(queries.cast_collaboration_groups(spark, data_dir), expected)
 
 
