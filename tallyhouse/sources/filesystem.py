@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import copy
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,11 @@ class Location:
         """Create an empty file here."""
         self._files.create(self._path).close()
 
+    def write(self, content: bytes) -> None:
+        """Create a small file here."""
+        with closing(self._files.create(self._path)) as file:
+            file.write(content)
+
     def names(self) -> list[str]:
         """The sorted names in this folder that Spark does not treat as hidden."""
         if not self.exists():

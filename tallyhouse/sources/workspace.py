@@ -50,13 +50,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result can be read column by column, and Spark knows its true size
     when it plans a join.
     """
-    return _stored(rows, _scratch_folder(rows.sparkSession))
+    return _stored(rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but only for a block, so that a stream leaves nothing behind."""
-    folder = _scratch_folder(rows.sparkSession)
+    folder = scratch_folder(rows.sparkSession)
     try:
         yield _stored(rows, folder)
     finally:
@@ -68,7 +68,8 @@ def _stored(rows: DataFrame, folder: Location) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 
-def _scratch_folder(spark: SparkSession) -> Location:
+def scratch_folder(spark: SparkSession) -> Location:
+    """An unused path in the shared folder. What is written there goes when the process ends."""
     shared, unused = shared_folder(spark), new_folder(spark, "scratch")
     with _choosing_folder:
         if shared not in _scratch_roots:
