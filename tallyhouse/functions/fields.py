@@ -9,10 +9,14 @@ from tallyhouse.functions.text import empty_to_null
 
 # Where Spark's JSON parser puts a text that it cannot read.
 CORRUPT_RECORD = "_corrupt_record"
-STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT_RECORD}
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": CORRUPT_RECORD,
+}
 VERBATIM_XML = {"ignoreSurroundingSpaces": "false"}
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # A doubled quote reads as two quoted runs that touch. Possessive quantifiers keep matching linear
 # and off the stack however long a field is.
@@ -42,7 +46,7 @@ def characters(line: Column, first: int, last: int) -> Column:
 
 def csv_records(text: Column) -> Column:
     """The non-blank records of a whole CSV text; a quoted line break does not end a record."""
-    record = rf"(?:\A{_BYTE_ORDER_MARK})?({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)"
+    record = rf"(?:\A{BYTE_ORDER_MARK})?({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)"
     return F.filter(F.regexp_extract_all(text, F.lit(record)), lambda found: F.trim(found) != "")
 
 
@@ -64,31 +68,39 @@ def json_object(text: Column, schema: str) -> Column:
     """A struct if the text is exactly one well-formed JSON object that fits; otherwise null.
 
     ``from_json`` ignores whatever follows the first value, so the text is read as the first member
-    of a larger object, whose second member is reached only if nothing lies in between.
+    of a larger object whose last member must be reached. Only further members could then lie in
+    between, and with those the text would not be the single element of an array.
     """
 
     def if_complete(outer: Column) -> Column:
-        return F.when(outer["ended"] & outer[CORRUPT_RECORD].isNull(), outer["value"])
+        alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+        return F.when(outer["ended"] & outer[CORRUPT_RECORD].isNull() & alone, outer["value"])
 
     wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}'))
     outer_schema = f"value STRUCT<{schema}>, ended BOOLEAN, {CORRUPT_RECORD} STRING"
     return _let(F.from_json(wrapped, outer_schema, STRICT_JSON), if_complete)
 
 
+def csv_values(record: Column) -> Column:
+    """The decoded fields of one CSV record."""
+    return F.transform(csv_fields(record), unquote)
+
+
+def by_heading(header: Column, values: Column, fields: Sequence[str]) -> Column:
+    """A struct of the values under the named headings; absent and empty ones are null."""
+    places = ((F.array_position(header, name) - 1).cast("int") for name in fields)
+    texts = (empty_to_null(F.get(values, place)) for place in places)
+    return F.struct(*(value.alias(name) for name, value in zip(fields, texts)))
+
+
 def csv_document(text: Column, fields: Sequence[str]) -> Column:
     """A whole CSV text as an array of structs, with ``fields`` found by the header's names."""
 
-    def named(header: Column, values: Column) -> Column:
-        places = ((F.array_position(header, name) - 1).cast("int") for name in fields)
-        texts = (empty_to_null(F.get(values, place)) for place in places)
-        return F.struct(*(value.alias(name) for name, value in zip(fields, texts)))
-
     def after_header(records: Column) -> Column:
         rest = F.slice(records, 2, F.array_size(records))
-        return F.transform(rest, lambda values: named(records[0], values))
+        return F.transform(rest, lambda values: by_heading(records[0], values, fields))
 
-    decoded = F.transform(csv_records(text), lambda line: F.transform(csv_fields(line), unquote))
-    return _let(decoded, after_header)
+    return _let(F.transform(csv_records(text), csv_values), after_header)
 
 
 def json_lines_document(text: Column, fields: Sequence[str]) -> Column:

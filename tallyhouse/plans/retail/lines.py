@@ -10,7 +10,7 @@ from tallyhouse.functions.text import address_city
 from tallyhouse.operators.cleaning import drop_repeated_headers, rows_with_nulls
 from tallyhouse.operators.ordering import number_as_read
 from tallyhouse.session import run_together
-from tallyhouse.sources.files import read_csv, write_csv
+from tallyhouse.sources.files import read_csv, require_visible, write_csv
 from tallyhouse.sources.lines import file_split
 from tallyhouse.sources.tables import replace_table
 
@@ -28,7 +28,9 @@ FIELDS = list(HEADINGS)
 
 def read_shop_files(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
     """The raw rows of a folder's CSV files, with a ``line_no`` that runs through all of them."""
-    scan = read_csv(spark, folder, text_schema(list(HEADINGS.values())), multiline=multiline)
+    require_visible(spark, folder, ".csv", ".CSV")
+    schema = text_schema(list(HEADINGS.values()))
+    scan = read_csv(spark, folder, schema, multiline=multiline, pathGlobFilter="*.{csv,CSV}")
     fields = (F.col(heading).alias(name) for name, heading in HEADINGS.items())
     return number_as_read(scan.select("_metadata.file_name", *fields), file_split(), "line_no")
 
@@ -93,7 +95,7 @@ def load_shop_files(
     """Merge a folder of monthly shop files into one raw CSV and one clean table of order lines.
 
     Args:
-        source: a folder of CSV files; hidden ones are skipped.
+        source: a folder whose ``.csv`` files are read, but for those that start with a dot.
         output: the folder in which ``merged_csv`` and ``order_lines`` are overwritten.
         multiline: allow quoted line breaks, which stops large files from being split.
     """

@@ -3,30 +3,37 @@
 As everywhere in Spark, files whose names start with a dot or an underscore are not read.
 """
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.fields import (
-    CORRUPT_RECORD,
-    STRICT_JSON,
+    BYTE_ORDER_MARK,
     VERBATIM_XML,
+    by_heading,
     csv_document,
+    csv_values,
     json_lines_document,
+    json_object,
     text_schema,
     xml_document,
 )
+from tallyhouse.operators.lookups import Lookup, enrich
 from tallyhouse.operators.routing import union_by_name
+from tallyhouse.sources.filesystem import Location
+from tallyhouse.sources.lines import records_of, scan_lines
+from tallyhouse.sources.workspace import materialize
 
 # By default Spark reads a quoted empty field as null, and loses NUL characters in quoted fields.
-# Giving both roles to Unicode noncharacters, which no text holds, makes every value come back.
+# With a null marker that no file can foresee, only an unquoted empty field is null.
 _READ_CSV = {
     "escape": '"',
     "enforceSchema": False,
-    "nullValue": chr(0xFFFF),
-    "charToEscapeQuoteEscaping": chr(0xFFFE),
+    "nullValue": uuid.uuid4().hex,
+    "charToEscapeQuoteEscaping": '"',
 }
 _WRITE_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -64,11 +71,27 @@ def write_csv(
     return written.select(rows.columns)
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: str, **options: object) -> DataFrame:
-    """One row per line that is a JSON object; blank and malformed lines give none."""
-    reader = spark.read.schema(f"{schema}, {CORRUPT_RECORD} STRING")
-    rows = reader.options(**STRICT_JSON, **options).json(path)
-    return rows.where(F.col(CORRUPT_RECORD).isNull()).drop(CORRUPT_RECORD)
+def require_visible(spark: SparkSession, folder: str, *endings: str) -> None:
+    """Fail if Spark would silently skip a file with one of the endings for its leading underscore."""
+    names = Location(spark, folder).names(hidden=True)
+    if skipped := [name for name in names if name.startswith("_") and name.endswith(endings)]:
+        raise ValueError(f"Spark cannot read {', '.join(skipped)} in {folder}; drop the underscore")
+
+
+def csv_rows_by_header(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The text ``fields`` of scanned CSV files, each of which may order its columns differently."""
+    record = F.regexp_replace("raw_record", rf"\A{BYTE_ORDER_MARK}", "")
+    filled = records_of(lines).where(F.trim(record) != "")
+    records = materialize(filled.select("file_path", "record_no", csv_values(record).alias("values")))
+    headers = records.groupBy("file_path").agg(F.min(F.struct("record_no", "values")).alias("header"))
+    data = enrich(records, Lookup(headers, ["file_path"])).where("record_no > header.record_no")
+    named = by_heading(F.col("header.values"), F.col("values"), fields)
+    return data.select(named.alias("row")).select("row.*")
+
+
+def json_rows(lines: DataFrame, schema: str) -> DataFrame:
+    """One row per scanned line that is exactly one JSON object; other lines give none."""
+    return lines.select(F.inline(F.array_compact(F.array(json_object(F.col("line"), schema)))))
 
 
 def read_xml(
@@ -90,14 +113,19 @@ def read_mixed_folder(
 
     Files with other endings, or with a name in ``exclude``, are never opened.
     """
-    schema = text_schema(fields)
-    formats = [
-        read_csv(spark, folder, schema, multiline=True, pathGlobFilter="*.csv"),
-        read_json_lines(spark, folder, schema, pathGlobFilter="*.json"),
-        read_xml(spark, folder, schema, row_tag, pathGlobFilter="*.xml"),
-    ]
-    wanted = ~F.col("_metadata.file_name").isin(list(exclude))
-    return union_by_name(rows.where(wanted) for rows in formats)
+    require_visible(spark, folder, ".csv", ".json", ".xml")
+    schema, name = text_schema(fields), F.col("_metadata.file_name")
+
+    def wanted(ending: str) -> Column:
+        return name.endswith(ending) & ~name.isin(list(exclude))
+
+    return union_by_name(
+        [
+            csv_rows_by_header(scan_lines(spark, folder, files=wanted(".csv")), fields),
+            json_rows(scan_lines(spark, folder, files=wanted(".json")), schema),
+            read_xml(spark, folder, schema, row_tag).where(wanted(".xml")),
+        ]
+    )
 
 
 def parse_mixed_files(files: DataFrame, fields: Sequence[str], row_tag: str) -> DataFrame:

@@ -40,12 +40,12 @@ class Location:
         with closing(self._files.create(self._path)) as file:
             file.write(content)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder that Spark does not treat as hidden."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """The sorted names in this folder; those that Spark skips only if ``hidden``."""
         if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder."""

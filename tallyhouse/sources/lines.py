@@ -32,21 +32,36 @@ def lines_of(files: DataFrame) -> DataFrame:
     return lines.select("file_path", line_no.alias("line_no"), F.col("col").alias("line"))
 
 
-def read_lines(
-    spark: SparkSession, path: str, encoding: str = "UTF-8", partitions: str | None = None
+def scan_lines(
+    spark: SparkSession,
+    path: str,
+    encoding: str = "UTF-8",
+    files: Column | None = None,
+    nested: bool = False,
 ) -> DataFrame:
-    """``line_no``, ``file_path`` and ``line`` of the files under ``path``.
-
-    Lines end in LF or CRLF and count from 1 in each file, though many tasks may read one file.
+    """``file_path`` and ``line`` of the files under ``path``; lines end in LF or CRLF.
 
     Args:
         encoding: ``UTF-8``, ``ISO-8859-1`` or ``windows-1252``.
-        partitions: the columns that ``name=value`` folders add, as DDL.
+        files: a condition on ``_metadata``. Files that fail it are never opened.
+        nested: read all subfolders too.
     """
-    lines = _scan_lines(spark, path, encoding, partitions)
+    scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=nested)
+    line = F.regexp_replace(_decode(F.col("value"), encoding), r"\r\z", "")
+    chosen = scan if files is None else scan.where(files)
+    return chosen.select("_metadata.file_path", line.alias("line"))
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """Scanned lines with a ``line_no`` from 1 in each file, though many tasks may read one file."""
     return number_as_read(lines, file_split(), "line_no", ["file_path"])
 
 
+def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """``line_no``, ``file_path`` and ``line`` of the files under ``path``."""
+    return numbered(scan_lines(spark, path, encoding))
+
+
 def unquoted_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The data lines of comma-separated files in which quotes mean nothing, cut into text columns.
 
@@ -65,26 +80,32 @@ def unquoted_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def read_csv_records(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Each ``raw_record`` of CSV files whose quoted fields may hold line breaks.
+    """``record_no`` and ``raw_record`` of the CSV files under ``path``, as ``records_of`` has them."""
+    return records_of(scan_lines(spark, path, encoding)).drop("file_path")
+
 
-    Its ``record_no`` is the line on which it starts, counted through all files in path order.
+def records_of(scanned: DataFrame) -> DataFrame:
+    """``file_path`` and each ``raw_record`` of CSV files whose quoted fields may hold line breaks.
+
+    Its ``record_no`` is the line on which it starts, counted through all files in path order. A
+    quote that is still open at the end of a file joins nothing: each of its lines is a record.
 
     Spark's multi-line CSV reader gives each file to one task. This reads lines in parallel, works
     out from two flags per line which of them belong together, and regroups only those.
     """
-    lines = number_as_read(_scan_lines(spark, path, encoding), file_split(), "line_no")
+    lines = number_as_read(scanned, file_split(), "line_no")
     left_open = with_position(_lines_left_open(lines), ["line_no"], "nth")
     runs = left_open.groupBy("file_path", F.col("line_no") - F.col("nth")).agg(
-        F.min("line_no").alias("record_no"), (F.max("line_no") + 1).alias("closing_line")
+        F.min("line_no").alias("record_no"), (F.max("line_no") + 1).alias("line_no")
     )
-    its_lines = F.explode(F.sequence("record_no", "closing_line")).alias("line_no")
-    parts = materialize(runs.select("file_path", its_lines, "record_no"))
     place = ["file_path", "line_no"]
-    whole = lines.join(parts, place, "left_anti").select("line_no", "line")
-    rejoined = concat_in_order(
-        lines.join(parts, place), ["record_no"], "line", "line_no", "\n", "raw_record"
-    )
-    return rejoined.select("record_no", "raw_record").union(whole)
+    closed = runs.join(lines, place, "left_semi")
+    its_lines = F.explode(F.sequence("record_no", "line_no")).alias("line_no")
+    parts = materialize(closed.select("file_path", its_lines, "record_no"))
+    whole = lines.join(parts, place, "left_anti").select(*place, "line")
+    record = ["file_path", "record_no"]
+    joined = concat_in_order(lines.join(parts, place), record, "line", "line_no", "\n", "raw_record")
+    return joined.select(*record, "raw_record").union(whole)
 
 
 def _lines_left_open(lines: DataFrame) -> DataFrame:
@@ -103,15 +124,6 @@ def _lines_left_open(lines: DataFrame) -> DataFrame:
     return flipped.where(F.col("flipped") % 2 == 1).select("file_path", "line_no")
 
 
-def _scan_lines(
-    spark: SparkSession, path: str, encoding: str, partitions: str | None = None
-) -> DataFrame:
-    schema = f"value STRING, {partitions}" if partitions else "value STRING"
-    scan = spark.read.schema(schema).text(path, lineSep="\n")
-    line = F.regexp_replace(_decode(F.col("value"), encoding), r"\r\z", "")
-    return scan.withColumns({"file_path": F.col("_metadata.file_path"), "line": line}).drop("value")
-
-
 def _decode(text: Column, encoding: str) -> Column:
     if encoding == "UTF-8":
         return F.make_valid_utf8(text)

@@ -127,7 +127,8 @@ def test_first_label_takes_the_first_rule_that_is_true(spark):
 
 
 def test_only_one_whole_json_object_counts(spark):
-    good = {' {"a": 1, "b": [2]}\r': {"a": "1"}, '{"b": NaN}': {"a": None}}
+    good = {' {"a": 1, "b": [2]}\r': {"a": "1"}, '{"b": "NaN"}': {"a": None}}
+    good |= nulls('{"b": NaN}', '{"a": 1},"x":1', '{"a": 1},"ended":true}', '{"a": 1}]')
     bad = nulls('{"a": 1} x', '{"a": 1}{}', '{"a": 1}}', '{"a": 1', "{'a': 1}", "[{}]", "1", "null")
     check(spark, lambda body: fields.json_object(body, "a STRING"), good | bad)
 

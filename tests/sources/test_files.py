@@ -11,6 +11,7 @@ from tallyhouse.sources.lines import lines_of, read_csv_records, read_lines
 from tests.support import assert_rows, frame, rows_of, write_files
 
 TEXTS = [None, "", " x ", "a,\0", '"', '""', "a\nb", "a\r\nb", "\r", '\\"', "#c", "null", "é😀"]
+TEXTS += ["\uffff", 'a\ufffe"b', '\0"\0', '"""']
 FILE_TEXTS = "file_path STRING, file_text STRING"
 
 
@@ -29,7 +30,9 @@ def test_csv_options_reach_the_reader(spark, tmp_path):
 
 def test_mixed_formats_read_alike_from_a_folder_and_from_a_table(spark, tmp_path):
     texts = {
-        "a.csv": 'x,y\n" 1,\n1",2\n\n,3\n',
+        "a.csv": 'x,y\n" 1,\n1",2\n\n',
+        "reordered.csv": "y,other,x\n3,0,\n",
+        "bad.json": '{"x":1} junk\n{"x":1}{"x":2}\n[{"x":1}]\n{"x":1},"y":1\n{"x":NaN}',
         "b.json": '{"x":" 1,\\n1","y":2}\n{"x":\n\n{"y":3,"z":0}\n',
         "c.xml": "<all><row><x> 1,\n1</x><y>2</y></row><row><y>3</y></row></all>",
         "d.csv.bak": "x,y\nold,0\n",
@@ -72,9 +75,17 @@ def test_records_end_where_pythons_csv_reader_ends_them(spark, tmp_path, seed):
     texts = {name: "".join(pick.choices('ab,,""\n', k=1500)) + "z" for name in ("a.csv", "b.csv")}
     expected, lines_before = [], 0
     for text in texts.values():
-        lines, reader, start = text.split("\n"), csv.reader(io.StringIO(text)), 0
+        lines, reader, start = text.split("\n"), csv.reader(io.StringIO(text + "\nbeyond")), 0
         for _ in reader:
-            expected.append((lines_before + start + 1, "\n".join(lines[start : reader.line_num])))
+            own = lines[start : reader.line_num]
+            never_closed = reader.line_num > len(lines)
+            expected += enumerate(own if never_closed else ["\n".join(own)], lines_before + start + 1)
             start = reader.line_num
         lines_before += len(lines)
     assert_rows(read_csv_records(spark, write_files(tmp_path, texts)), expected)
+
+
+def test_a_quote_that_never_closes_swallows_no_later_record(spark, tmp_path, tiny_splits):
+    records = ['1,"two\nlines"', '2,"cut off', *(f"{n},good" for n in range(3, 200))]
+    folder = write_files(tmp_path, {"a.csv": "\n".join(records), "b.csv": 'x,"y"'})
+    assert_rows(read_csv_records(spark, folder).select("raw_record"), zip([*records, 'x,"y"']))
