@@ -11,11 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import first_label
-from tallyhouse.operators.lookups import enrich, fits_broadcast, summary_lookup
-from tallyhouse.session import broadcast_limit
-
-# The size of a broadcast row that holds one integer.
-_KEY_ROW_BYTES = 16
 
 
 def key_faults(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,19 +25,3 @@ def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Each non-null ``key_value`` of the children that the parents lack, and its ``row_count``."""
     counted = children.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("row_count"))
     return counted.join(parents.select(key), key, "left_anti").withColumnRenamed(key, "key_value")
-
-
-def rows_without_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The child rows whose integer ``key`` is null or unknown to the parents.
-
-    The children are not shuffled as long as either the parents' keys or the stray ones, which are
-    counted to find out, are few enough to broadcast.
-    """
-    known = parents.select(key)
-    if fits_broadcast(known):
-        return children.join(F.broadcast(known), key, "left_anti")
-    strays = children.select(key).distinct().join(known, key, "left_anti")
-    if strays.count() * _KEY_ROW_BYTES <= broadcast_limit(children.sparkSession):
-        is_stray = F.col(key).eqNullSafe(F.col("_stray"))
-        return children.join(F.broadcast(strays.toDF("_stray")), is_stray, "left_semi")
-    return enrich(children, summary_lookup(strays, [key], required=True))

@@ -26,9 +26,6 @@ Copies = Column | int
 # and Spark's adaptive execution splits what skew remains.
 HOT_KEYS_TRACKED = 256
 
-# Copies of a summary that is joined back to the far more numerous rows it was computed from.
-SUMMARY_COPIES = 16
-
 _MATCHED = "_matched"
 
 
@@ -75,8 +72,12 @@ def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 
 
 def summary_lookup(summary: DataFrame, on: Sequence[str], required: bool = False) -> Lookup:
-    """The lookup that puts a per-group summary beside the rows of its groups, null groups too."""
-    return Lookup(summary, on, required, nulls_match=True, copies=SUMMARY_COPIES)
+    """The lookup that puts a per-group summary beside the rows of its groups, null groups too.
+
+    Measuring hot keys would compute the rows a second time, so adaptive execution splits them: it
+    sees the shuffle's true sizes and copies only the summary rows of the oversized partitions.
+    """
+    return Lookup(summary, on, required, nulls_match=True, copies=1)
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame, copies: Copies | None = None) -> DataFrame:

@@ -7,14 +7,12 @@ keep such rows, together in one group whose dimension columns are null.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import months_crossed
-from tallyhouse.operators.integrity import rows_without_parent
-from tallyhouse.operators.routing import union_by_name
+from tallyhouse.operators.lookups import Lookup, enrich
 from tallyhouse.sources.datasets import read_table
 
 TABLES = ("fact_sales", "dim_customers", "dim_products")
@@ -63,17 +61,12 @@ def per_member(
 ) -> DataFrame:
     """``totals`` and named ``distinct`` counts per dimension member, with its attributes.
 
-    Each distinct count is a narrow aggregation of its own. Asked for together, they would make
-    Spark copy every line once per count and shuffle all totals along with each distinct value.
-    The counts cannot be added up either, so the unknown keys' group is made from its own lines.
+    Distinct counts cannot be added up, so unknown keys become null before the one aggregation.
     """
+    known = Lookup(dimension.select(key, F.col(key).alias("member")), [key])
     counts = [F.count_distinct(column).alias(name) for name, column in distinct.items()]
-    members = sales.groupBy(key)
-    parts = [members.agg(*totals)] if totals else []
-    parts += [members.agg(count) for count in counts]
-    known = reduce(lambda left, right: left.join(right, key, "left"), parts).join(dimension, key)
-    unknown = rows_without_parent(sales, dimension, key).groupBy(F.lit(None).alias(key))
-    return union_by_name([known, unknown.agg(*totals, *counts)])
+    members = enrich(sales, known).groupBy(F.col("member").alias(key)).agg(*totals, *counts)
+    return members.join(dimension, key, "left")
 
 
 def lifespan_months() -> Column:

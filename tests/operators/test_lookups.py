@@ -5,7 +5,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.integrity import rows_without_parent
 from tallyhouse.operators.lookups import Lookup, enrich, join_many, keep_matching, summary_lookup
 from tests.support import assert_rows, frame, physical_plan, rows_of, settings
 
@@ -76,12 +75,3 @@ def test_keys_may_be_hot_on_either_side_or_both(spark, either_strategy, names):
     right = frame(spark, enumerate([6] * 90 + [4] * 40 + [2, 7, None]), "b INT, key INT")
     expected = left.join(names, "key").join(right, "key")
     assert_rows(join_many(left, right, Lookup(names, ["key"])), rows_of(expected))
-
-
-@pytest.mark.parametrize(
-    "limit", ["-1", "1k", "10m"], ids=["shuffled", "few strays", "few parents"]
-)
-def test_rows_without_a_parent(spark, names, limit):
-    rows = frame(spark, zip([2] * 50 + [3, 3, None]), "key INT")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-        assert_rows(rows_without_parent(rows, names, "key"), [(3,), (3,), (None,)])

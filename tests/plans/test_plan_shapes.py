@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.cli import all_queries
+from tallyhouse.operators import lookups
 from tallyhouse.operators.lookups import Lookup, enrich
 from tallyhouse.plans.toll.streams import passage_table
 from tests.support import frame, physical_plan, settings
@@ -82,3 +83,14 @@ def test_salted_rows_go_the_same_way_after_shuffle_output_is_lost(spark, at_scal
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert sorted(placed.collect()) == before
+
+
+@pytest.mark.parametrize("name", ["customer_report", "product_report", "fewest_order_customers"])
+def test_member_reports_scan_the_fact_once_after_one_sketch(plan_of, at_scale, monkeypatch, name):
+    measure, sketched = lookups.hot_key_copies, []
+    monkeypatch.setattr(lookups, "hot_key_copies", lambda *a: sketched.append(a) or measure(*a))
+    assert len(re.findall("FileScan .*fact_sales", plan_of(name))) == len(sketched) == 1
+
+
+def test_summaries_are_joined_back_without_copies(plan_of, at_scale):
+    assert "Generate" not in plan_of("product_sales_by_year")
