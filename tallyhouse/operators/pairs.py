@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.lookups import Lookup, enrich, keep_matching
 from tallyhouse.operators.ordering import with_position
 from tallyhouse.operators.selection import top_k
+from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.workspace import materialize
 
 # Pruning pays once the average line shares its basket with more lines than this.
@@ -17,6 +18,9 @@ CROWDED_BASKET = 64
 # Renumbering pays once the gaps in the sequence cost the average line more cuts than this.
 WASTED_CUTS = 2
 
+# A cut with more lines than this on a side is spread over several tasks by its first item.
+LINES_PER_SHARE = 256
+
 
 def top_pairs(lines: DataFrame, k: int, directed: bool = True) -> DataFrame:
     """Exactly the ``k`` most frequent pairs, with their ``position``; ties go by item.
@@ -28,32 +32,47 @@ def top_pairs(lines: DataFrame, k: int, directed: bool = True) -> DataFrame:
         numbered = with_position(lines, ["basket", "sequence"])
         lines = numbered.select("basket", "item", F.col("position").alias("sequence"))
     if crowding > CROWDED_BASKET:
-        lines = keep_matching(lines, _contenders(lines, k, directed))
+        lines = enrich(lines, Lookup(_contenders(lines, k, directed), ["item"], required=True))
     return _count_and_rank(lines, k, directed)
 
 
-def ordered_pair_counts(lines: DataFrame) -> DataFrame:
+def ordered_pair_counts(lines: DataFrame, either_leads: bool = False) -> DataFrame:
     """For items ``first`` and ``second``, the ``pair_count`` of lines holding them in that order.
 
     A basket is halved, its halves are halved, and so on; any two lines part at exactly one of
     these cuts. Each cut only needs how often each item occurs on either side, and these counts
     are partial aggregates. So a huge basket spreads over the cluster, and its cost grows with its
     lines times its distinct items, not with the square of its lines.
+
+    If the lines have a column ``leads``, only the pairs are counted whose first item has it set, or
+    with ``either_leads`` also those whose second has.
     """
+    leads = F.col("leads") if "leads" in lines.columns else F.lit(True).alias("leads")
     extents = Lookup(_extents(lines).where("span > 0").drop("size"), ["basket"], required=True)
     halves = (
         enrich(lines, extents)
         .withColumn("level", F.expr("explode(sequence(0, length(bin(span)) - 1))"))
         .withColumn("half", F.expr("shiftright(sequence - start, level)"))
     )
-    sides = halves.groupBy("basket", "level", F.shiftright("half", 1).alias("cut"), "item").agg(
+    cuts = halves.withColumn("cut", F.shiftright("half", 1))
+    sides = cuts.groupBy("basket", "level", "cut", "item", leads).agg(
         F.count_if(F.col("half") % 2 == 0).alias("before"),
         F.count_if(F.col("half") % 2 == 1).alias("after"),
     )
-    cut = ["basket", "level", "cut"]
-    before = sides.where("before > 0").select(*cut, F.col("item").alias("first"), "before")
-    after = sides.where("after > 0").select(*cut, F.col("item").alias("second"), "after")
-    pairs = before.join(after, cut).groupBy("first", "second")
+    needed = F.ceil(F.pow(2, "level") / LINES_PER_SHARE)
+    shares = F.least(needed, F.lit(shuffle_tasks(lines.sparkSession))).cast("int")
+    before = sides.where("before > 0").withColumn("share", F.pmod(F.hash("item"), shares))
+    after = sides.where("after > 0").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+
+    def met(left: DataFrame, right: DataFrame) -> DataFrame:
+        cut = ["basket", "level", "cut", "share"]
+        firsts = left.select(*cut, F.col("item").alias("first"), "before")
+        return firsts.join(right.select(*cut, F.col("item").alias("second"), "after"), cut)
+
+    found = met(before.where("leads"), after)
+    if either_leads:
+        found = found.union(met(before.where("NOT leads"), after.where("leads")))
+    pairs = found.groupBy("first", "second")
     return pairs.agg(F.sum(F.col("before") * F.col("after")).alias("pair_count"))
 
 
@@ -74,7 +93,7 @@ def _basket_shape(lines: DataFrame) -> tuple[float, float]:
 
 
 def _count_and_rank(lines: DataFrame, k: int, directed: bool) -> DataFrame:
-    pairs, ends = ordered_pair_counts(lines), ("first", "second")
+    pairs, ends = ordered_pair_counts(lines, either_leads=not directed), ("first", "second")
     if not directed:
         merged = pairs.groupBy(F.least(*ends).alias("first"), F.greatest(*ends).alias("second"))
         pairs = merged.agg(F.sum("pair_count").alias("pair_count"))
@@ -85,15 +104,19 @@ def _contenders(lines: DataFrame, k: int, directed: bool) -> DataFrame:
     """The items that cannot be proven to be absent from the top ``k`` pairs.
 
     In one basket, an item's lines pair with at most as many lines of any partner as the basket's
-    commonest item has. Summed over its baskets, that is its ceiling. The pairs among the ``k``
-    items with the highest ceilings give a count that the top ``k`` are sure to reach.
+    commonest item has. Summed over its baskets, that is its ceiling. The pairs among the ``k + 1``
+    items with the highest ceilings give a count that the top ``k`` are sure to reach. An item
+    that can only tie with it ``leads`` a pair only if its name would win that tie.
     """
     per_basket = materialize(lines.groupBy("basket", "item").count())
     commonest = per_basket.groupBy("basket").agg(F.max("count").alias("most"))
     ceiling = F.sum(F.col("count").cast("decimal(19,0)") * F.col("most")).alias("ceiling")
     bounded = enrich(per_basket, Lookup(commonest, ["basket"]))
     items = materialize(bounded.groupBy("item").agg(ceiling))
-    likeliest = items.orderBy(F.desc("ceiling"), "item").limit(k).select("item")
+    likeliest = items.orderBy(F.desc("ceiling"), "item").limit(k + 1).select("item")
     trial = _count_and_rank(keep_matching(lines, likeliest), k, directed)
     last = trial.where(F.col("position") == k).first()
-    return items.where(F.col("ceiling") >= (last.pair_count if last else 0)).select("item")
+    if last is None:
+        return items.select("item")
+    leads = (F.col("ceiling") > last.pair_count) | (F.col("item") <= last.first)
+    return items.where(F.col("ceiling") >= last.pair_count).select("item", leads.alias("leads"))

@@ -97,3 +97,9 @@ def test_frequent_sets_with_a_basket_that_holds_everything(spark):
     pairs = [(basket, item, 0) for basket in (-2, -3) for item in (items[5], items[-1])]
     found = frequent_sets(frame(spark, everything + singles + pairs, LINES), 3, Fraction(0))
     assert_rows(found.drop("support"), [([items[5], items[-1]], 3)])
+
+
+@pytest.mark.parametrize("directed", [True, False])
+def test_ties_among_the_items_of_one_huge_basket_are_pruned_by_name(spark, directed):
+    lines = spark.range(20_000).selectExpr("0 AS basket", "id AS item", "id AS sequence")
+    assert_rows(top_pairs(lines, 10, directed), [(n, 0, n, 1) for n in range(1, 11)])
