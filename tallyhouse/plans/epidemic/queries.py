@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.epidemic import reports
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.metastore import publish_view, session_table
+from tallyhouse.sources.workspace import materialize
 
 
 def epidemic_country_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,21 +40,21 @@ def epidemic_global_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epidemic_vaccination_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session table: running vaccinations for every location, whole regions included."""
-    rolling = reports.rolling_vaccinations(_deaths(spark, data_dir), _vaccinations(spark, data_dir))
+    rolling = reports.rolling_vaccinations(_matched(spark, data_dir), regions=True)
     return session_table(rolling, "epidemic_vaccination_snapshot")
 
 
 def epidemic_rolling_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """View: running vaccinations per country. Also refills the session table with all locations."""
-    epidemic_vaccination_snapshot(spark, data_dir)
-    deaths = reports.countries(_deaths(spark, data_dir))
-    rolling = reports.rolling_vaccinations(deaths, _vaccinations(spark, data_dir))
-    return publish_view(rolling, "epidemic_rolling_vaccinations")
+    matched = materialize(_matched(spark, data_dir))
+    publish_view(reports.rolling_vaccinations(matched, True), "epidemic_vaccination_snapshot")
+    return publish_view(reports.rolling_vaccinations(matched), "epidemic_rolling_vaccinations")
 
 
 def _deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.deaths_sheet(read_table(spark, data_dir, "epidemic_days"))
 
 
-def _vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.vaccinations_sheet(read_table(spark, data_dir, "epidemic_days"))
+def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    vaccinations = reports.vaccinations_sheet(read_table(spark, data_dir, "epidemic_days"))
+    return reports.matched_days(_deaths(spark, data_dir), vaccinations)

@@ -72,21 +72,36 @@ def global_fatality(deaths: DataFrame) -> DataFrame:
     return totals.withColumn("death_percentage", percentage("total_deaths", "total_cases"))
 
 
-def rolling_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """The two sheets matched by location and date, with running vaccinations and their share.
+def matched_days(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """The two sheets matched by location and date, with two running sums of the vaccinations.
 
-    The running sum is taken over one row per location and day, worked out from each sheet's daily
-    totals. However many rows a location has, its window is no longer than the calendar.
+    ``rolling_all`` sums over all pairs, ``rolling_countries`` over those with a continent. They are
+    taken over one row per location and day, worked out from each sheet's daily totals. However many
+    rows a location has, its window is no longer than the calendar.
     """
     reported = deaths.select("continent", *DAY, "population")
-    reports = reported.groupBy(*DAY).agg(F.count("*").alias("reports"))
+    reports = reported.groupBy(*DAY).agg(
+        F.count("*").alias("all"), F.nullif(F.count("continent"), F.lit(0)).alias("countries")
+    )
     given = vaccinations.groupBy(*DAY).agg(F.sum("new_vaccinations").alias("given"))
     so_far = Window.partitionBy("location_name").orderBy("report_date")
     # Each repeated deaths row meets all of the day's vaccinations again.
-    running = F.sum(F.col("reports") * F.col("given")).over(so_far)
-    rolling = reports.join(given, DAY).select(*DAY, running.alias("rolling_vaccinations"))
-    return (
-        join_many(reported, vaccinations, Lookup(rolling, DAY))
-        .select(*reported.columns, "new_vaccinations", "rolling_vaccinations")
-        .withColumn("percent_vaccinated", percentage("rolling_vaccinations", "population"))
+    sums = (
+        F.sum(F.col(rows) * F.col("given")).over(so_far).alias(f"rolling_{rows}")
+        for rows in ("all", "countries")
+    )
+    rolling = reports.join(given, DAY).select(*DAY, *sums)
+    return join_many(reported, vaccinations, Lookup(rolling, DAY))
+
+
+def rolling_vaccinations(matched: DataFrame, regions: bool = False) -> DataFrame:
+    """Running vaccinations and their share of the population, from the ``matched_days``."""
+    rows, rolling = (matched, "rolling_all") if regions else (countries(matched), "rolling_countries")
+    return rows.select(
+        "continent",
+        *DAY,
+        "population",
+        "new_vaccinations",
+        F.col(rolling).alias("rolling_vaccinations"),
+        percentage(rolling, "population").alias("percent_vaccinated"),
     )
