@@ -35,12 +35,15 @@ DIMENSIONS = ("director", "cast_member", "country", "genre")
 MOVIE = "Movie"
 SERIES = "TV Show"
 
+# The other form in which the export writes dates.
+LONG_DATE = "MMMM d, yyyy"
 
-def screen_records(records: DataFrame) -> Screened:
+
+def screen_records(records: DataFrame, whole_export: bool = True) -> Screened:
     """The stripped fields of the usable records, and the bad records with the reason.
 
     A usable record has at least the twelve fields and an integer release year. Null and empty
-    records, and a header that comes first, are in neither part.
+    records, and a header that comes first in a ``whole_export``, are in neither part.
     """
     filled = spread_if_small(records.where(F.col("raw_record") != ""), "record_no")
     parsed = with_parsed(filled, fields=csv_fields(F.col("raw_record")))
@@ -52,16 +55,20 @@ def screen_records(records: DataFrame) -> Screened:
         "bad_release_year": values["release_year"].isNull(),
     }
     accepted, rejected = screen(parsed, faults)
-    comes_first = F.col("record_no") == records.agg(F.min("record_no")).scalar()
-    is_header = comes_first & values["show_id"].rlike("(?i)show_id")
+    rejects = rejected.select("record_no", "reason", field_count.alias("field_count"), "raw_record")
     return Screened(
         accepted.select("record_no", *(value.alias(name) for name, value in values.items())),
-        rejected.where(~is_header).select(
-            "record_no", "reason", field_count.alias("field_count"), "raw_record"
-        ),
+        without_header(rejects, records) if whole_export else rejects,
     )
 
 
+def without_header(rejects: DataFrame, records: DataFrame) -> DataFrame:
+    """The rejects less a header, which must have the lowest ``record_no`` of the ``records``."""
+    comes_first = F.col("record_no") == records.agg(F.min("record_no")).scalar()
+    first_field = F.get(csv_fields(F.col("raw_record")), 0)
+    return rejects.where(~(comes_first & first_field.rlike("(?i)show_id")))
+
+
 def latest_shows(accepted: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """One row per show, from its last record, whose ``record_no`` is kept.
 

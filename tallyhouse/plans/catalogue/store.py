@@ -128,6 +128,8 @@ class CatalogueStore:
     def delete_shows(self, condition: Column) -> None:
         """Delete the shows for which the condition is true, and all their links. Names stay."""
         self.shows.recover()
+        if self.shows.read().where(condition).isEmpty():
+            return
         staying = delete_where(self.shows.read(), condition).select("show_id")
         cascade = partial(keep_matching, keys=staying)
         self._each_dimension(lambda name: self.links(name).rewrite(cascade))
@@ -154,7 +156,12 @@ def _add_unseen(table: ParquetTable, rows: DataFrame) -> None:
 
 
 def load_catalogue(
-    spark: SparkSession, source: str, target: str, load_no: int = 1, encoding: str = "ISO-8859-1"
+    spark: SparkSession,
+    source: str,
+    target: str,
+    load_no: int = 1,
+    encoding: str = "ISO-8859-1",
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Load a flat title export into the normalized catalogue, and return its shows.
 
@@ -162,8 +169,9 @@ def load_catalogue(
         source: a CSV file, with or without a header, or a folder with the parts of one.
         target: the catalogue's folder. Missing tables are created; known names keep their ids.
         load_no: recorded with the names that this load adds.
+        date_formats: Spark patterns such as "MMMM d, yyyy" to read dates in, besides yyyy-M-d.
     """
-    store = CatalogueStore(spark, target)
+    store = CatalogueStore(spark, target, date_formats)
     store.load(read_csv_records(spark, source, encoding), load_no)
     return store.shows.read().drop("record_no")
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.plans.catalogue.records import latest_shows, screen_records
+from tallyhouse.plans.catalogue.records import latest_shows, screen_records, without_header
 from tallyhouse.plans.catalogue.store import REJECTS_SCHEMA, SHOWS_SCHEMA
 from tallyhouse.session import run_together
 from tallyhouse.sources.datasets import SCHEMAS
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.streaming.sinks import Progress, for_each_batch, upsert_batch
-from tallyhouse.streaming.sources import stream_parquet
+from tallyhouse.streaming.sources import BATCH_BYTES, stream_parquet
 
 
 def live_shows(spark: SparkSession, folder: str) -> ParquetTable:
@@ -18,29 +18,47 @@ def live_shows(spark: SparkSession, folder: str) -> ParquetTable:
     return ParquetTable(spark, f"{folder}/live_shows", schema, "segment").create_if_missing()
 
 
-def live_rejects(spark: SparkSession, folder: str) -> ParquetTable:
-    """The bad records that have arrived."""
+def live_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The bad records that have arrived.
+
+    No batch can know whether it holds the export's first record, so a header is stored like any
+    other reject and left out only here.
+    """
+    return without_header(_quarantine(spark, folder).read(), _batch_starts(spark, folder).read())
+
+
+def _quarantine(spark: SparkSession, folder: str) -> ParquetTable:
     return ParquetTable(spark, f"{folder}/live_rejects", REJECTS_SCHEMA).create_if_missing()
 
 
+def _batch_starts(spark: SparkSession, folder: str) -> ParquetTable:
+    return ParquetTable(spark, f"{folder}/batch_starts", "record_no BIGINT").create_if_missing()
+
+
 def upsert_shows(records: DataFrame, folder: str, progress: Progress) -> StreamingQuery:
     """Merge arriving records into the shows. The highest ``record_no`` wins, whenever it comes."""
     spark = records.sparkSession
-    shows, quarantine = live_shows(spark, folder), live_rejects(spark, folder)
+    shows, quarantine = live_shows(spark, folder), _quarantine(spark, folder)
 
     def apply(batch: DataFrame, change_id: str) -> None:
-        accepted, rejected = screen_records(batch)
+        accepted, rejected = screen_records(batch, whole_export=False)
+        start = batch.selectExpr("min(record_no) AS record_no")
         run_together(
             spark,
             lambda: upsert_batch(shows, latest_shows(accepted), "show_id", "record_no", change_id),
             lambda: quarantine.append(rejected, change_id),
+            lambda: _batch_starts(spark, folder).append(start, change_id),
         )
 
     return for_each_batch(records, apply, progress)
 
 
 def stream_titles(
-    spark: SparkSession, source: str, target: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Keep a shows table current from the title records that arrive in a folder.
 
@@ -48,6 +66,7 @@ def stream_titles(
         source: the Parquet folder to which ``record_no`` and ``raw_record`` rows are added.
         target: the folder of the shows, the rejects and the stream's progress.
         every: how often to look for more, as in "30 seconds"; by default, only once.
+        batch_bytes: about how much of a backlog one micro-batch takes.
     """
-    arriving = stream_parquet(spark, source, SCHEMAS["title_records"])
+    arriving = stream_parquet(spark, source, SCHEMAS["title_records"], batch_bytes)
     return upsert_shows(arriving, target, Progress(f"{target}/progress", every))

@@ -11,7 +11,7 @@ from tallyhouse.sources.datasets import SCHEMAS
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.workspace import materialize
 from tallyhouse.streaming.sinks import Progress, add_batch_totals, for_each_batch
-from tallyhouse.streaming.sources import stream_parquet
+from tallyhouse.streaming.sources import BATCH_BYTES, stream_parquet
 
 TOTALS_SCHEMA = """
     transaction_date DATE, currency STRING, transactions BIGINT, defaulted BIGINT,
@@ -37,7 +37,11 @@ def keep_daily_totals(
 
 
 def stream_daily_totals(
-    spark: SparkSession, source: str, target: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Keep the warehouse's daily dollar totals current, at the rates loaded when this starts.
 
@@ -45,9 +49,10 @@ def stream_daily_totals(
         source: the Parquet folder to which transactions are added.
         target: the financial warehouse's folder.
         every: how often to look for more, as in "30 seconds"; by default, only once.
+        batch_bytes: about how much of a backlog one micro-batch takes.
     """
     # A copy of the rates, since the next refresh replaces their table under the running stream.
     rate = rate_of_the_day(materialize(spark.read.parquet(f"{target}/rates")))
-    arriving = stream_parquet(spark, source, SCHEMAS["financial_transactions"])
+    arriving = stream_parquet(spark, source, SCHEMAS["financial_transactions"], batch_bytes)
     table = totals_table(spark, f"{target}/daily_totals")
     return keep_daily_totals(arriving, rate, table, Progress(f"{target}/progress", every))

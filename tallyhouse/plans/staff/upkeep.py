@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.routing import split_rows
 from tallyhouse.plans.staff.directory import PERSON
 from tallyhouse.sources.datasets import SCHEMAS
 from tallyhouse.sources.locations import open_table
 from tallyhouse.sources.tables import ParquetTable, Table
 from tallyhouse.streaming.sinks import Progress, append_to_table
-from tallyhouse.streaming.sources import stream_parquet
+from tallyhouse.streaming.sources import BATCH_BYTES, stream_parquet
 
 DEMOGRAPHICS_SCHEMA = """
     employee_id BIGINT, first_name STRING, last_name STRING, age INT, gender STRING,
@@ -28,11 +27,6 @@ class PurgeReport:
     deleted: int
 
 
-def split_retired(staff: DataFrame, age_limit: int = RETIREMENT_AGE) -> dict[str, DataFrame]:
-    """The staff who are ``retired`` by their age, and those ``kept``, unknown ages among them."""
-    return split_rows(staff, {"retired": F.col("age") >= age_limit}, default="kept")
-
-
 def purge_retired_staff(
     spark: SparkSession, table: str, age_limit: int = RETIREMENT_AGE
 ) -> PurgeReport:
@@ -41,13 +35,9 @@ def purge_retired_staff(
     The purge can be stopped and repeated at will, and rewrites nothing when nobody is due.
 
     Args:
-        table: an unpartitioned Parquet folder with an ``age`` column.
+        table: a Parquet folder with an ``age`` column. Partitions without anybody due stay as is.
     """
-    staff = ParquetTable.existing(spark, table)
-    due = split_retired(staff.read(), age_limit)["retired"].count()
-    if due:
-        staff.rewrite(lambda stored: split_retired(stored, age_limit)["kept"])
-    return PurgeReport(due)
+    return PurgeReport(ParquetTable.existing(spark, table).delete(F.col("age") >= age_limit))
 
 
 def propagate_inserts(
@@ -58,7 +48,12 @@ def propagate_inserts(
 
 
 def propagate_new_staff(
-    spark: SparkSession, source: str, table: str, progress: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    table: str,
+    progress: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Add a demographics stub for every pay record that arrives in a folder.
 
@@ -67,7 +62,8 @@ def propagate_new_staff(
         table: the demographics table, as a Parquet folder or ``<jdbc url>#<table>``.
         progress: the stream's checkpoint folder.
         every: how often to look for more, as in "30 seconds"; by default, only once.
+        batch_bytes: about how much of a backlog one micro-batch takes.
     """
-    new_pay = stream_parquet(spark, source, SCHEMAS["employees"])
+    new_pay = stream_parquet(spark, source, SCHEMAS["employees"], batch_bytes)
     demographics = open_table(spark, table, DEMOGRAPHICS_SCHEMA)
     return propagate_inserts(new_pay, demographics, Progress(progress, every))

@@ -7,7 +7,7 @@ from tallyhouse.plans.toll import streams, trips
 from tallyhouse.plans.toll.messages import valid_passages
 from tallyhouse.sources.locations import open_table
 from tallyhouse.streaming.sinks import Progress, append_to_table
-from tallyhouse.streaming.sources import stream_messages
+from tallyhouse.streaming.sources import BATCH_BYTES, stream_messages
 
 STREAMS = {
     "traffic": streams.ingest,
@@ -18,7 +18,12 @@ STREAMS = {
 
 
 def stream_tolls(
-    spark: SparkSession, source: str, target: str, table: str = "traffic", every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    table: str = "traffic",
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Keep one of the toll tables current from the message stream.
 
@@ -27,15 +32,21 @@ def stream_tolls(
         target: the folder of the toll tables and of their streams' progress.
         table: ``traffic`` (with its rejects), ``hourly``, ``passages`` or ``trips``.
         every: how often to look for more, as in "30 seconds"; by default, only once.
+        batch_bytes: about how much of a backlog one micro-batch takes.
     """
     if table not in STREAMS:
         raise ValueError(f"table must be one of {', '.join(STREAMS)}")
     progress = Progress(f"{target}/progress/{table}", every)
-    return STREAMS[table](stream_messages(spark, source), target, progress)
+    return STREAMS[table](stream_messages(spark, source, batch_bytes), target, progress)
 
 
 def deliver_tolls(
-    spark: SparkSession, source: str, table: str, progress: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    table: str,
+    progress: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Append every valid toll message exactly once to a table that other systems use.
 
@@ -44,7 +55,8 @@ def deliver_tolls(
         table: ``<jdbc url>#<table>``, or a Parquet folder.
         progress: the stream's checkpoint folder.
         every: how often to look for more, as in "30 seconds"; by default, only once.
+        batch_bytes: about how much of a backlog one micro-batch takes.
     """
     target = open_table(spark, table, f"message_id BIGINT, {streams.PASSAGE_SCHEMA}")
-    passages = valid_passages(stream_messages(spark, source))
+    passages = valid_passages(stream_messages(spark, source, batch_bytes))
     return append_to_table(passages, target, Progress(progress, every))

@@ -23,18 +23,14 @@ TRIPS_SCHEMA = """
 
 
 def trip_table(spark: SparkSession, folder: str) -> ParquetTable:
-    """The stored trips, by the day on which they end.
-
-    A day can only be overwritten with at least one row, so one that has lost a trip also holds a
-    row without a vehicle. ``read_trips`` leaves these out.
-    """
+    """The stored trips, by the day on which they end."""
     return ParquetTable(spark, f"{folder}/trips", TRIPS_SCHEMA, "end_day").create_if_missing()
 
 
 def read_trips(spark: SparkSession, folder: str) -> DataFrame:
     """All trips so far, open ones too, with their numbers of passages and of distinct plazas."""
     plazas = F.size("plaza_ids").cast("bigint").alias("plazas")
-    trips = _stored_trips(trip_table(spark, folder))
+    trips = trip_table(spark, folder).read()
     return trips.select("vehicle_id", "trip_start", "trip_end", "passages", plazas)
 
 
@@ -43,22 +39,23 @@ def keep_trips(
 ) -> StreamingQuery:
     """Fold each valid message into its vehicle's trips. A late one can join two stored trips."""
     table = trip_table(messages.sparkSession, folder)
+    # For each batch, over how many midnights its longest trip runs.
+    spans = ParquetTable(messages.sparkSession, f"{folder}/trip_spans", "days INT")
 
     def apply(batch: DataFrame, change_id: str) -> None:
         table.recover()
         with materialized(_legs(batch, pause)) as legs:
-            near, apart = _split_by_reach(_stored_trips(table), legs, pause)
+            days = _days_in_reach(legs, pause, spans.highest("days") or 0)
+            near, apart = _split_by_reach(table.read().where(table.partitions_of(days)), legs, pause)
             with materialized(_merged(near, legs, pause)) as merged:
-                table.rewrite_partitions(lambda _: _changed_days(table, merged, apart), change_id)
+                longest = F.max(F.date_diff("end_day", F.to_date("trip_start"))).alias("days")
+                spans.append(merged.agg(longest), change_id)
+                _store_changed_days(table, merged, apart, change_id)
 
     passages = valid_passages(messages).select("vehicle_id", "passed_at", "plaza_id")
     return for_each_batch(passages, apply, progress)
 
 
-def _stored_trips(table: ParquetTable) -> DataFrame:
-    return table.read().where(F.col("vehicle_id").isNotNull())
-
-
 def _legs(passages: DataFrame, pause: timedelta) -> DataFrame:
     """Short trips that cover the passages, a few per vehicle and hour at most."""
     slots = passages.groupBy("vehicle_id", gap_slot(F.col("passed_at"), pause).alias("slot"))
@@ -70,16 +67,22 @@ def _legs(passages: DataFrame, pause: timedelta) -> DataFrame:
     ).drop("slot")
 
 
+def _days_in_reach(legs: DataFrame, pause: timedelta, longest_trip_days: int) -> DataFrame:
+    """Each ``end_day`` that a stored trip within a pause of some leg can have."""
+    first = F.to_date(F.col("trip_start") - F.lit(pause))
+    last = F.to_date(F.col("trip_end") + F.lit(pause)) + longest_trip_days
+    return legs.select(F.explode(F.sequence(first, last)).alias("end_day"))
+
+
 def _split_by_reach(
     stored: DataFrame, legs: DataFrame, pause: timedelta
 ) -> tuple[DataFrame, DataFrame]:
-    """From the first day that the legs reach: the trips that they may join, and the others."""
+    """The stored trips that the legs may join, and the others."""
     earliest, latest = F.min("trip_start") - F.lit(pause), F.max("trip_end") + F.lit(pause)
-    recent = stored.where(F.col("end_day") >= legs.agg(F.to_date(earliest)).first()[0])
     reach = legs.groupBy("vehicle_id").agg(earliest.alias("earliest"), latest.alias("latest"))
     is_near = (F.col("trip_end") >= F.col("earliest")) & (F.col("trip_start") <= F.col("latest"))
     # The pauses between them leave no vehicle with enough trips to need spreading.
-    marked = enrich(recent, Lookup(reach, ["vehicle_id"], copies=1))
+    marked = enrich(stored, Lookup(reach, ["vehicle_id"], copies=1))
     routes = split_rows(marked, {"near": is_near}, default="apart")
     return routes["near"], routes["apart"]
 
@@ -99,9 +102,12 @@ def _merged(stored: DataFrame, legs: DataFrame, pause: timedelta) -> DataFrame:
     )
 
 
-def _changed_days(table: ParquetTable, merged: DataFrame, apart: DataFrame) -> DataFrame:
-    """All rows for the days on which a trip is added, changed or removed."""
+def _store_changed_days(
+    table: ParquetTable, merged: DataFrame, apart: DataFrame, change_id: str
+) -> None:
+    """Rewrite the days on which a trip is added, changed or removed."""
     changed = merged.where("has_new_leg")
-    placeholders = changed.select(F.explode("former_days").alias("end_day")).distinct()
-    touched = table.partitions_of(placeholders.union(changed.select("end_day")))
-    return union_by_name([merged, apart, placeholders]).where(touched)
+    left = changed.select(F.explode("former_days").alias("end_day"))
+    touched = table.partitions_of(left.union(changed.select("end_day")))
+    rows = union_by_name([merged, apart]).where(touched)
+    table.rewrite_partitions(lambda _: rows, change_id, emptied=left)

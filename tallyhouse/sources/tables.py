@@ -3,13 +3,14 @@
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.changes import delete_where
 from tallyhouse.sources.filesystem import Location
 
 log = logging.getLogger(__name__)
@@ -20,6 +21,9 @@ Change = Callable[[DataFrame], DataFrame]
 _APPEND, _ALL_ROWS, _SOME_PARTITIONS = "append", "static", "dynamic"
 _COMPLETE = "_COMPLETE"
 
+# Beside its rows, a staged change names the partition column and the partitions that it empties.
+_PARTITION_COLUMN, _EMPTIED = "_partition_column", "_emptied"
+
 
 class Table(Protocol):
     """What the jobs need of a stored table, be it a folder or a table in a database."""
@@ -74,11 +78,14 @@ class ParquetTable:
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> "ParquetTable":
-        """An unpartitioned table with whatever columns it was stored with."""
+        """A table with whatever columns it was stored with, and at most one partition column."""
+        folder = Location(spark, path)
         cls(spark, path, schema="").recover()
-        if any(map(_is_partition, Location(spark, path).names())):
-            raise ValueError(f"{path} is partitioned")
-        return cls(spark, path, spark.read.parquet(path).schema.toDDL())
+        partition = next(filter(_is_partition, folder.names()), None)
+        if partition and any(map(_is_partition, (folder / partition).names())):
+            raise ValueError(f"{path} is partitioned by several columns")
+        column = partition and partition.partition("=")[0]
+        return cls(spark, path, spark.read.parquet(path).schema.toDDL(), column)
 
     def create_if_missing(self) -> "ParquetTable":
         """Make the table readable, as an empty one if it is new."""
@@ -107,9 +114,31 @@ class ParquetTable:
         """Replace all rows with those that ``change`` works out from them."""
         self._apply(_ALL_ROWS, change, None)
 
-    def rewrite_partitions(self, change: Change, change_id: str | None = None) -> None:
-        """Replace the partitions for which ``change`` returns rows, and leave the others alone."""
-        self._apply(_SOME_PARTITIONS, change, change_id)
+    def rewrite_partitions(
+        self, change: Change, change_id: str | None = None, emptied: DataFrame | None = None
+    ) -> None:
+        """Replace the partitions for which ``change`` returns rows, and leave the others alone.
+
+        ``emptied`` lists partitions that are to be left without rows if it returns none for them.
+        """
+        self._apply(_SOME_PARTITIONS, change, change_id, emptied)
+
+    def delete(self, condition: Column) -> int:
+        """Delete the rows for which the condition is true, and return how many they were.
+
+        Only partitions with such rows are rewritten, and nothing is if there are none.
+        """
+        self.recover()
+        matching = self.read().where(condition)
+        count = matching.count()
+        if count and self.partition_by:
+            touched = self.partitions_of(matching)
+            self.rewrite_partitions(
+                lambda stored: delete_where(stored.where(touched), condition), emptied=matching
+            )
+        elif count:
+            self.rewrite(lambda stored: delete_where(stored, condition))
+        return count
 
     def partitions_of(self, rows: DataFrame) -> Column:
         """A filter for the partitions that ``rows`` fall in, which prunes a scan to their folders.
@@ -139,7 +168,9 @@ class ParquetTable:
                 log.warning("finishing the interrupted change %s of %s", name, self.path)
                 self._publish(name)
 
-    def _apply(self, mode: str, change: Change, change_id: str | None) -> None:
+    def _apply(
+        self, mode: str, change: Change, change_id: str | None, emptied: DataFrame | None = None
+    ) -> None:
         self.recover()
         name = f"{mode}-{change_id or uuid.uuid4().hex}"
         if self._receipt(name).exists():
@@ -152,6 +183,12 @@ class ParquetTable:
             self._write(rows, str(staged), _ALL_ROWS)
         else:
             rows.write.parquet(str(staged), mode="overwrite")
+        if self.partition_by:
+            (staged / _PARTITION_COLUMN / self.partition_by).make_folder()
+        if emptied is not None:
+            filled = self.spark.read.parquet(str(staged)).select(self.partition_by)
+            bare = emptied.select(self.partition_by).subtract(filled).withColumn("rows", F.lit(0))
+            bare.write.parquet(str(staged / _EMPTIED), partitionBy=self.partition_by)
         (staged / _COMPLETE).touch()
         self._publish(name)
         staged.remove()
@@ -162,7 +199,11 @@ class ParquetTable:
         if mode == _APPEND:
             _move_files(staged, Location(self.spark, self.path))
         else:
-            self._write(self.spark.read.parquet(str(staged)), self.path, mode)
+            rows = self.spark.read.parquet(str(staged))
+            column = next(iter((staged / _PARTITION_COLUMN).names()), self.partition_by)
+            replace(self, partition_by=column)._write(rows, self.path, mode)
+            for partition in (staged / _EMPTIED).names():
+                rows.drop(column).limit(0).write.parquet(f"{self.path}/{partition}", "overwrite")
         self._receipt(name).touch()
 
     def _write(self, rows: DataFrame, folder: str, overwrite_mode: str) -> None:

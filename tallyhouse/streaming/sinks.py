@@ -96,12 +96,13 @@ def upsert_batch(
     with materialized(batch) as arrived:
         share = F.pmod(F.hash(key), F.lit(arrived.count() // ROWS_PER_SEGMENT + 1))
         new_segment = F.concat_ws("-", F.lit(change_id), share)
-
-        def merged(stored: DataFrame) -> DataFrame:
-            known = stored.select(key, segment).join(arrived, key, "left_semi")
+        table.recover()
+        homes = table.read().select(key, segment).join(arrived, key, "left_semi")
+        with materialized(homes) as known:
             placed = arrived.join(known, key, "left")
             incoming = placed.withColumn(segment, F.coalesce(segment, new_segment))
-            touched = stored.where(table.partitions_of(known))
-            return upsert_latest(touched, incoming, [key], sequence)
-
-        table.rewrite_partitions(merged, change_id)
+            touched = table.partitions_of(known)
+            table.rewrite_partitions(
+                lambda stored: upsert_latest(stored.where(touched), incoming, [key], sequence),
+                change_id,
+            )

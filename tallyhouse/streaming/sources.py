@@ -12,17 +12,26 @@ from tallyhouse.sources.filesystem import Location
 # A message id holds the topic partition above this many bits of offset.
 OFFSET_BITS = 48
 
+# A backlog is worked off in micro-batches of about this size, so a failure repeats only one.
+BATCH_BYTES = 8 * 2**30
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, **options: object) -> DataFrame:
+# Kafka limits a micro-batch by its number of messages, which are about this long.
+MESSAGE_BYTES = 64
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The rows of a Parquet file, or of a folder's files as they appear.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds a micro-batch.
+    A micro-batch takes whole files: at least one, and no more than fit into ``batch_bytes``.
     """
     if not Location(spark, path).exists():
         raise FileNotFoundError(path)
     # The file source takes a folder or a pattern but no plain file. A pattern serves for both.
     path = path.rstrip("/")
-    return spark.readStream.schema(schema).options(**options).parquet(f"{path[:-1]}[{path[-1]}]")
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,12 +39,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def stream_messages(spark: SparkSession, source: str) -> DataFrame:
+def stream_messages(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The messages at ``kafka://<servers>/<topic>``, or else in a Parquet folder."""
     if source.startswith("kafka://"):
         servers, _, topic = source.removeprefix("kafka://").partition("/")
-        return stream_topic(spark, servers, topic)
-    return stream_parquet(spark, source, SCHEMAS["toll_messages"])
+        messages = max(batch_bytes // MESSAGE_BYTES, 1)
+        return stream_topic(spark, servers, topic, maxOffsetsPerTrigger=messages)
+    return stream_parquet(spark, source, SCHEMAS["toll_messages"], batch_bytes)
 
 
 def stream_topic(spark: SparkSession, servers: str, topic: str, **options: object) -> DataFrame:

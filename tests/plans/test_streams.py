@@ -132,6 +132,11 @@ def test_a_late_message_joins_two_trips_across_midnight(spark, tmp_path, target)
     untouched = os.listdir(f"{target}/trips/end_day=2024-03-09")
     assert_rows(arrive("late", midnight), [(7, before, after, 3, 2), alone[2]])
     assert os.listdir(f"{target}/trips/end_day=2024-03-09") == untouched
+    assert spark.read.parquet(f"{target}/trips").count() == 2
+
+    long_haul = [datetime(2024, 4, 1) + timedelta(minutes=30 * n) for n in range(200)]
+    arrive("long", *long_haul[1:])
+    assert (7, long_haul[0], long_haul[-1], 200, 2) in rows_of(arrive("its start", long_haul[0]))
 
 
 def test_daily_totals(spark, sample_dir, feed, target):
@@ -146,7 +151,7 @@ def test_show_upserts(spark, sample_dir, feed, target):
     stored = live_shows(spark, target).read().drop("segment")
     assert_matches_sql(stored, sample_dir, catalogue_sql.CATALOGUE_STREAM_UPSERT)
     _, rejects = duckdb_result(sample_dir, catalogue_sql.CATALOGUE_REJECTS)
-    assert_rows(live_rejects(spark, target).read(), rejects)
+    assert_rows(live_rejects(spark, target), rejects)
 
 
 def test_an_upsert_rewrites_only_the_segments_of_known_shows(spark, tmp_path, target):
@@ -189,3 +194,30 @@ def test_topic_records_become_messages_with_distinct_ids(spark):
     given = frame(spark, records, "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY")
     messages = rows_of(decode_records(given).select("message_id", "message_text"))
     assert messages == [(5, "é"), (2**48 + 5, "\N{REPLACEMENT CHARACTER}"), (2**48 + 6, None)]
+
+
+@pytest.mark.parametrize("batch_bytes, batches", [(1, 2), (10**6, 1)])
+def test_a_backlog_is_split_into_batches_with_the_same_rejects(
+    spark, tmp_path, target, batch_bytes, batches
+):
+    for first in (3, 1):
+        records = [(first, "show_id,type"), (first + 1, title("s1"))]
+        write_parquet(tmp_path / "source" / str(first), records, "title_records")
+    stream_titles(spark, str(tmp_path / "source"), target, None, batch_bytes).awaitTermination()
+    assert len(Location(spark, f"{target}/progress/commits").names()) == batches
+    assert_rows(live_rejects(spark, target).select("record_no"), [(3,)])
+
+
+def test_ingest_that_fails_midway_repeats_and_loses_nothing(spark, sample_dir, tmp_path, target):
+    rows, source = pq.read_table(table_path(sample_dir, "toll_messages")), tmp_path / "source"
+    source.mkdir()
+    pq.write_table(rows[100:], source / "whole")
+    # A made-up unreadable file fails the batch after other tasks may have written theirs.
+    pq.write_table(rows[:100], source / "damaged")
+    content = (source / "damaged").read_bytes()
+    (source / "damaged").write_bytes(bytes(len(content)))
+    with pytest.raises(StreamingQueryException):
+        stream_tolls(spark, str(source), target).awaitTermination()
+    (source / "damaged").write_bytes(content)
+    stream_tolls(spark, str(source), target).awaitTermination()
+    assert_matches_sql(read_traffic(spark, target), sample_dir, toll_sql.TOLL_STREAM_INGEST)

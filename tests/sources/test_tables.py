@@ -141,3 +141,14 @@ def test_a_stopped_sync_into_a_new_folder_leaves_no_gap(spark, tmp_path):
         sync_table(spark, source, target, "id", SCHEMA)
     sync_table(spark, source, target, "id", SCHEMA)
     assert_rows(spark.read.parquet(target), NEW)
+
+
+def test_a_delete_touches_only_partitions_with_matches_even_if_it_is_stopped(spark, folder_table):
+    folder_table.append(frame(spark, [(4, 1)], SCHEMA))
+    files = set(folder_table.read().inputFiles())
+    assert folder_table.delete(F.col("id") > 9) == 0
+    assert set(folder_table.read().inputFiles()) == files
+    with stopping_at(ParquetTable, "_publish"), pytest.raises(Stopped):
+        ParquetTable.existing(spark, folder_table.path).delete(F.col("id") > 2)
+    assert_rows(ParquetTable.existing(spark, folder_table.path).read(), OLD[:2])
+    assert files & set(folder_table.read().inputFiles()) == {f for f in files if "day=2" in f}
