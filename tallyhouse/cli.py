@@ -23,7 +23,7 @@ from tallyhouse.plans.finance.sync import sync_table
 from tallyhouse.plans.measurements.convert import load_measurements
 from tallyhouse.plans.retail.lines import load_shop_files
 from tallyhouse.plans.staff.upkeep import propagate_new_staff, purge_retired_staff
-from tallyhouse.plans.toll.deliveries import consolidate_deliveries
+from tallyhouse.plans.toll.daily import consolidate_deliveries
 from tallyhouse.plans.toll.jobs import deliver_tolls, stream_tolls
 from tallyhouse.plans.warehouse.gold import (
     load_star_schema,
@@ -31,6 +31,8 @@ from tallyhouse.plans.warehouse.gold import (
     refresh_report_tables,
 )
 from tallyhouse.plans.warehouse.product_dimension import load_product_dimension
+from tallyhouse.plans.warehouse.report_views import publish_report_views
+from tallyhouse.plans.warehouse.silver import cleanse_sales_lines
 from tallyhouse.session import build_session
 
 
@@ -66,7 +68,9 @@ JOBS = (
     query,
     load_star_schema,
     publish_dashboard_views,
+    publish_report_views,
     refresh_report_tables,
+    cleanse_sales_lines,
     load_product_dimension,
     load_finance_warehouse,
     sync_table,
@@ -108,6 +112,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.annotation is bool:
         command.add_argument(flag, action="store_true")
         return
+    if parameter.annotation == Sequence[str]:
+        command.add_argument(flag, action="append", default=[], help="may be repeated")
+        return
     kind = int if parameter.annotation is int else str
     if parameter.default is parameter.empty:
         command.add_argument(flag, type=kind, required=True)

@@ -4,6 +4,7 @@ Times are ``timestamp_ntz`` and are assembled from their parts, so no result dep
 session's time zone or its daylight-saving gaps.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -14,6 +15,14 @@ WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 _YEAR = r"(?!0000)\d{4}"
+_SHAPES = {
+    "yyyy": _YEAR,
+    "MMMM": "(?:january|february|march|april|may|june|july|august|september|october|november"
+    "|december)",
+    "MMM": f"(?:{'|'.join(MONTHS)})",
+    **dict.fromkeys(["yy", "MM", "dd"], r"\d\d"),
+    **dict.fromkeys(["M", "d"], r"\d\d?"),
+}
 _CTIME = (
     rf"(?i)\A(?:{'|'.join(WEEKDAYS)}) +"
     rf"((?:{'|'.join(MONTHS)}) +\d\d? +\d\d:[0-5]\d:[0-5]\d +{_YEAR})\z"
@@ -53,7 +62,14 @@ def parse_date(text: Column, padded: bool = True, other_formats: Sequence[str] =
     """
     part = r"\d\d" if padded else r"\d\d?"
     iso = F.when(text.rlike(rf"\A{_YEAR}-{part}-{part}\z"), text.try_cast("date"))
-    return F.coalesce(iso, *(F.try_to_date(text, pattern) for pattern in other_formats))
+    return F.coalesce(iso, *(_date_written(text, pattern) for pattern in other_formats))
+
+
+def _date_written(text: Column, pattern: str) -> Column:
+    """Spark fails on a text that only its old, lenient parser reads, so the shape is checked first."""
+    parts = re.findall("[A-Za-z]+|.", pattern)
+    shape = "".join(_SHAPES.get(part, ".+") if part.isalpha() else re.escape(part) for part in parts)
+    return F.try_to_date(F.when(text.rlike(rf"(?i)\A{shape}\z"), text), pattern)
 
 
 def parse_ctime(text: Column) -> Column:

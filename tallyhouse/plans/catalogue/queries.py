@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.routing import stack
 from tallyhouse.plans.catalogue import cast_network, reports, streams
 from tallyhouse.plans.catalogue.model import Catalogue
-from tallyhouse.plans.catalogue.records import DIMENSIONS, screen_records
+from tallyhouse.plans.catalogue.records import DIMENSIONS, LONG_DATE, latest_shows, screen_records
 from tallyhouse.plans.catalogue.store import CatalogueStore, delete_old_shows
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.workspace import materialize, new_folder
@@ -54,6 +54,11 @@ def catalogue_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.live_shows(spark, folder).read().drop("segment")
 
 
+def catalogue_additions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue's growth per year and type, with dates read in both of the export's forms."""
+    return reports.additions_by_year(latest_shows(_accepted(spark, data_dir), [LONG_DATE]))
+
+
 def movies_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of movies released from 1991 to 2000."""
     return reports.movies_in_period(Catalogue.of_records(_accepted(spark, data_dir)))

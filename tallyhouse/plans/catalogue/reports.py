@@ -1,6 +1,6 @@
 """Questions about the catalogue's shows and people."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import concat_distinct
@@ -17,6 +17,14 @@ def movies_in_period(catalogue: Catalogue, first: int = 1991, last: int = 2000)
     return catalogue.shows.where(in_period).agg(F.count("*").alias("movies"))
 
 
+def additions_by_year(shows: DataFrame) -> DataFrame:
+    """The titles added per year and type, and up to that year. Undated ones have no running total."""
+    year = F.col("date_added_year")
+    so_far = F.sum(F.when(year.isNotNull(), F.col("titles")))
+    added = shows.groupBy(year, "type").agg(F.count("*").alias("titles"))
+    return added.withColumn("titles_to_date", so_far.over(Window.partitionBy("type").orderBy(year)))
+
+
 def longest_running_shows(catalogue: Catalogue) -> DataFrame:
     """All series tied at the most seasons, with their lists of countries and genres."""
     series = catalogue.shows.where(F.col("type") == SERIES).select("show_id", "title", "seasons")

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import months_crossed, years_crossed
-from tallyhouse.functions.numbers import truncated_quotient
+from tallyhouse.functions.numbers import percentage, truncated_quotient
 from tallyhouse.functions.text import first_label, full_name, locate_any_case
 from tallyhouse.plans.sales.star import REPORT_DATE, Star, lifespan_months, per_member
 
@@ -83,6 +83,31 @@ def segment_counts(star: Star, vip_spend: int = VIP_SPEND) -> DataFrame:
     )
 
 
+def cohort_retention(star: Star) -> DataFrame:
+    """For each month's new customers, how many buy in each later month and what they spend.
+
+    Order lines are summed per customer and month first, so no window is longer than the calendar.
+    """
+    buyers = star.dated().sales.groupBy("customer_key", F.trunc("order_date", "month").alias("month"))
+    monthly = buyers.agg(F.sum("sales_amount").alias("sales"))
+    first = F.min("month").over(Window.partitionBy("customer_key"))
+    known = monthly.join(star.customers, "customer_key", "left_semi").withColumn("cohort_month", first)
+    since = months_crossed(F.col("cohort_month"), F.col("month")).alias("months_since")
+    active = known.groupBy("cohort_month", since).agg(
+        F.count("*").alias("active_customers"), F.sum("sales").alias("total_sales")
+    )
+    # All of a cohort is active in its first month.
+    size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return active.select(
+        "cohort_month",
+        "months_since",
+        size.alias("cohort_customers"),
+        "active_customers",
+        percentage("active_customers", size).alias("retention_percent"),
+        "total_sales",
+    )
+
+
 def name_fields(customers: DataFrame) -> DataFrame:
     """Cleaned, cut and searchable forms of each customer's name."""
     name = F.col("first_name")

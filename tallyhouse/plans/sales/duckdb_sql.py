@@ -280,3 +280,14 @@ SELECT grain, CASE WHEN grain = 'month' THEN date_trunc('month', order_date)::DA
        count(DISTINCT order_number) AS orders
 FROM (SELECT *, unnest(['month', 'year', 'all']) AS grain FROM fact_sales)
 WHERE order_date IS NOT NULL GROUP BY ALL"""
+
+CUSTOMER_COHORT_RETENTION = """
+WITH cohorts AS (
+    SELECT customer_key, date_trunc('month', min(order_date))::DATE AS cohort_month,
+           count(*) OVER (PARTITION BY cohort_month) AS cohort_customers
+    FROM fact_sales SEMI JOIN dim_customers USING (customer_key) GROUP BY customer_key)
+SELECT cohort_month, date_diff('month', cohort_month, order_date)::INT AS months_since,
+       cohort_customers, count(DISTINCT customer_key) AS active_customers,
+       active_customers / cohort_customers * 100 AS retention_percent,
+       sum(sales_amount)::BIGINT AS total_sales
+FROM fact_sales JOIN cohorts USING (customer_key) WHERE order_date IS NOT NULL GROUP BY 1, 2, 3"""

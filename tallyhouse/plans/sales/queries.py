@@ -153,6 +153,11 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.segment_counts(Star.read(spark, data_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers buy again in later months, and what they spend."""
+    return customers.cohort_retention(Star.read(spark, data_dir))
+
+
 def customer_name_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, cut and searchable forms of the customers' names."""
     return customers.name_fields(read_table(spark, data_dir, "dim_customers"))

@@ -81,3 +81,27 @@ EMPLOYEE_INSERT_PROPAGATION = """
 SELECT employee_id, first_name, last_name, NULL::INT AS age, NULL::VARCHAR AS gender,
        NULL::DATE AS birth_date
 FROM employees"""
+
+STAFF_ROSTERS = """
+WITH everyone AS (
+    SELECT employee_id, occupation, salary, dept_id, d.* EXCLUDE (employee_id), department_name
+    FROM staff_payroll FULL JOIN staff_demographics d USING (employee_id)
+    LEFT JOIN staff_departments ON dept_id = department_id),
+paid AS (SELECT * FROM everyone SEMI JOIN staff_payroll USING (employee_id))
+SELECT 'complete' AS roster, * FROM paid SEMI JOIN staff_demographics USING (employee_id)
+WHERE department_name IS NOT NULL
+UNION ALL SELECT 'payroll', * FROM paid
+UNION ALL SELECT 'demographics', * FROM everyone SEMI JOIN staff_demographics USING (employee_id)"""
+
+DEPARTMENT_MEMBERS = """
+SELECT * FROM staff_demographics WHERE employee_id IN (
+    SELECT employee_id FROM staff_payroll QUALIFY dept_id = min(dept_id) OVER ())"""
+
+YOUNGER_STAFF_PAY = """
+SELECT d.employee_id, gender, birth_date, salary FROM staff_demographics d
+LEFT JOIN staff_payroll p ON d.employee_id = p.employee_id AND salary >= 50000
+WHERE birth_date > DATE '1985-01-01'"""
+
+STAFF_NAME_ROLL = """
+SELECT first_name, last_name FROM staff_demographics
+UNION SELECT first_name, last_name FROM staff_payroll"""

@@ -1,4 +1,4 @@
-"""The staff reports and jobs, run on a folder with the table ``employees``."""
+"""The staff reports and jobs, run on a folder with ``employees`` and the ``staff_*`` tables."""
 
 from datetime import date
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.routing import stack
-from tallyhouse.plans.staff import directory, pay, upkeep
+from tallyhouse.plans.staff import directory, pay, rosters, upkeep
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.workspace import new_folder
@@ -92,3 +92,36 @@ def employee_insert_propagation(spark: SparkSession, data_dir: str) -> DataFrame
     progress = Progress(f"{folder}/progress")
     upkeep.propagate_inserts(new_pay, table.create_if_missing(), progress).awaitTermination()
     return table.read()
+
+
+def staff_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staff known to all three tables, to the payroll, and to the demographics table."""
+    demographics, payroll = _workforce(spark, data_dir)
+    departments = read_table(spark, data_dir, "staff_departments")
+    tables = (payroll, demographics, departments.withColumnRenamed("department_id", "dept_id"))
+    lists = {
+        "complete": rosters.roster(*tables, department_required=True),
+        "payroll": rosters.roster(*tables, listed_in="payroll"),
+        "demographics": rosters.roster(*tables, listed_in="demographics"),
+    }
+    return stack(lists, "roster")
+
+
+def department_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal details of those on the payroll of the department with the lowest id."""
+    demographics, payroll = _workforce(spark, data_dir)
+    return rosters.department_members(demographics, payroll, payroll.agg(F.min("dept_id")).scalar())
+
+
+def younger_staff_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those born after the start of 1985, with each of their salaries of at least 50,000."""
+    return rosters.younger_staff_with_pay(*_workforce(spark, data_dir))
+
+
+def staff_name_roll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name on the payroll or in the demographics table, once."""
+    return rosters.name_roll(*_workforce(spark, data_dir))
+
+
+def _workforce(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("staff_demographics", "staff_payroll")]

@@ -1,12 +1,12 @@
 """Reports for staff data that is kept in separate tables.
 
-``demographics`` and ``payroll`` have at most one row per ``employee_id``, and either may list
+``demographics`` has one row per ``employee_id`` and ``payroll`` one per post, and either may list
 people whom the other lacks. ``departments`` has one ``department_name`` per ``dept_id``.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookups import Lookup, enrich
@@ -30,7 +30,9 @@ def roster(
     return enrich(people, Lookup(departments, ["dept_id"], required=department_required))
 
 
-def department_members(demographics: DataFrame, payroll: DataFrame, dept_id: int) -> DataFrame:
+def department_members(
+    demographics: DataFrame, payroll: DataFrame, dept_id: int | Column
+) -> DataFrame:
     """The personal details of those on one department's payroll."""
     return demographics.join(payroll.where(F.col("dept_id") == dept_id), "employee_id", "left_semi")
 

@@ -3,18 +3,17 @@
 Lines come as ``batch_id``, ``batch_date``, ``file_kind``, ``line_no`` and ``raw_line``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import characters, fields_at
 from tallyhouse.functions.text import empty_to_null, first_label
 from tallyhouse.sources.files import write_csv
-from tallyhouse.sources.lines import read_lines
 
 POSITION = ["batch_id", "line_no"]
 
-# The layout of the three files: their endings, and where the consolidated fields are found.
-FILE_ENDINGS = {"vehicle": ".csv", "plaza": ".tsv", "payment": ".txt"}
+# The three files, and where the consolidated fields are found in them.
+FILE_KINDS = ("vehicle", "plaza", "payment")
 VEHICLE_FIELDS = {"row_id": 1, "passed_at": 2, "vehicle_number": 3, "vehicle_type": 4}
 PLAZA_FIELDS = {"axles": 5, "plaza_id": 6, "plaza_code": 7}
 PAYMENT_ROW_ID = (1, 10)
@@ -22,23 +21,14 @@ PAYMENT_CODES = (59, 67)
 PAYMENT_FIELDS = {"payment_code": 1, "vehicle_code": 2}
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the deliveries in the folders ``batch_date=<day>/batch_id=<number>``."""
-    path = F.col("file_path")
-    kind = first_label({kind: path.endswith(ending) for kind, ending in FILE_ENDINGS.items()})
-    lines = read_lines(spark, folder, partitions="batch_date DATE, batch_id BIGINT")
-    labelled = lines.withColumn("file_kind", kind).withColumnRenamed("line", "raw_line")
-    return labelled.select("batch_id", "batch_date", "file_kind", "line_no", "raw_line")
-
-
 def side_by_side(lines: DataFrame) -> DataFrame:
     """One row per position with its ``vehicle``, ``plaza`` and ``payment`` line, null if absent.
 
     One grouping does the work of two full outer joins, and spreads a delivery of any size.
     """
     kind = F.col("file_kind")
-    texts = (F.max(F.when(kind == name, F.col("raw_line"))).alias(name) for name in FILE_ENDINGS)
-    known = lines.where(kind.isin(*FILE_ENDINGS))
+    texts = (F.max(F.when(kind == name, F.col("raw_line"))).alias(name) for name in FILE_KINDS)
+    known = lines.where(kind.isin(*FILE_KINDS))
     return known.groupBy(*POSITION).agg(F.min("batch_date").alias("batch_date"), *texts)
 
 
@@ -50,7 +40,7 @@ def consolidated(lines: DataFrame) -> DataFrame:
         **fields_at(characters(F.col("payment"), *PAYMENT_CODES), " ", PAYMENT_FIELDS),
     }
     fields["vehicle_type"] = F.upper(fields["vehicle_type"])
-    return side_by_side(lines).withColumns(fields).drop(*FILE_ENDINGS)
+    return side_by_side(lines).withColumns(fields).drop(*FILE_KINDS)
 
 
 def write_consolidated(lines: DataFrame, output: str) -> DataFrame:
@@ -61,17 +51,6 @@ def write_consolidated(lines: DataFrame, output: str) -> DataFrame:
     return write_csv(ordered, f"{output}/consolidated_csv", partition_by=["batch_id"])
 
 
-def consolidate_deliveries(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Consolidate each delivery's three toll files into CSV rows of nine fields.
-
-    Args:
-        source: holds ``batch_date=<day>/batch_id=<number>`` folders, each with one ``.csv`` file
-            of vehicles, one ``.tsv`` file of plazas and one fixed-width ``.txt`` file of payments.
-        output: a retry replaces a delivery's rows here and leaves the other deliveries alone.
-    """
-    return write_consolidated(read_deliveries(spark, source), output)
-
-
 def mismatches(lines: DataFrame) -> DataFrame:
     """The positions at which a row id is ``missing`` from a file or the three are ``different``."""
     texts = {

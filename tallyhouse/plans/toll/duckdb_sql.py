@@ -80,3 +80,18 @@ FROM numbered GROUP BY vehicle_id, trip"""
 # The exact figures that the frequent-vehicle sketch estimates.
 PASSAGES_BY_VEHICLE = f"""
 WITH {_MESSAGES} SELECT vehicle_id, count(*) AS passages FROM traffic GROUP BY ALL"""
+
+TOLL_DAILY_LOAD = f"""
+WITH received AS (
+    SELECT batch_id, min(batch_date) AS delivery_date,
+           if(delivery_date = max(delivery_date) OVER (), 'daily', 'backfill') AS loaded_by,
+           count(*) FILTER (file_kind = 'vehicle') AS vehicle_lines,
+           count(*) FILTER (file_kind = 'plaza') AS plaza_lines,
+           count(*) FILTER (file_kind = 'payment') AS payment_lines,
+           count(*) - vehicle_lines - plaza_lines - payment_lines AS stray_lines
+    FROM toll_lines GROUP BY batch_id),
+stored AS ({TOLL_FILES_CONSOLIDATE}),
+complete AS (SELECT * FROM stored WHERE COLUMNS(*) IS NOT NULL)
+SELECT *, (SELECT count(*) FROM stored WHERE batch_id = received.batch_id) AS stored_rows,
+       (SELECT count(*) FROM complete WHERE batch_id = received.batch_id) AS complete_rows
+FROM received"""

@@ -4,11 +4,14 @@ The streaming jobs take the messages that have arrived, store their table in a n
 """
 
 from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.plans.toll import deliveries, messages, streams, trips
+from tallyhouse.operators.routing import stack
+from tallyhouse.plans.toll import daily, deliveries, messages, streams, trips
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.workspace import new_folder
 from tallyhouse.streaming.sinks import Progress
@@ -21,6 +24,18 @@ def toll_files_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.write_consolidated(lines, new_folder(spark, "toll"))
 
 
+def toll_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the backlog of toll deliveries and then the latest day, and report on each delivery."""
+    lines, output = read_table(spark, data_dir, "toll_lines"), new_folder(spark, "toll")
+    latest = daily.delivery_dates(lines).agg(F.max("delivery_date")).first()[0] or date.max
+    runs = {
+        "backfill": daily.load_days(lines, output, last=latest - timedelta(days=1)),
+        "daily": daily.load_days(lines, output, latest, latest),
+    }
+    batch_id, delivery_date, *counts = runs["daily"].columns
+    return stack(runs, "loaded_by").select(batch_id, delivery_date, "loaded_by", *counts)
+
+
 def toll_file_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line positions at which a delivery's files disagree on the row id."""
     return deliveries.mismatches(read_table(spark, data_dir, "toll_lines"))

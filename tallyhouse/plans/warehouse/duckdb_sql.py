@@ -63,3 +63,13 @@ SELECT row_number() OVER (ORDER BY source_key) AS product_key, source_key, produ
            AS product_line,
        start_date
 FROM crm LEFT JOIN erp USING (category_id)"""
+
+SALES_LINES_CLEANSE = """
+SELECT *, CASE
+    WHEN order_number IS NULL OR product_key IS NULL OR customer_key IS NULL OR order_date IS NULL
+        OR sales_amount IS NULL OR quantity IS NULL OR price IS NULL THEN 'missing_value'
+    WHEN customer_key NOT IN (SELECT customer_key FROM dim_customers) THEN 'unknown_customer'
+    WHEN product_key NOT IN (SELECT product_key FROM dim_products) THEN 'unknown_product'
+    WHEN shipping_date < order_date OR due_date < order_date THEN 'date_order'
+    WHEN sales_amount <> quantity::BIGINT * price THEN 'amount_mismatch' END AS reason
+FROM (SELECT *, count(*) AS copies FROM fact_sales GROUP BY ALL)"""

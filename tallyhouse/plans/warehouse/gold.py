@@ -1,5 +1,6 @@
 """The star schema in the catalog: its tables, their full refresh, and what dashboards read."""
 
+from contextlib import ExitStack
 from datetime import date
 from functools import partial
 
@@ -13,6 +14,7 @@ from tallyhouse.session import run_together
 from tallyhouse.sources import metastore
 from tallyhouse.sources.datasets import SCHEMAS, table_path
 from tallyhouse.sources.files import read_csv
+from tallyhouse.sources.workspace import materialized
 
 # Views with one label and one figure per row, as a bar chart needs them.
 CHART_VIEWS = {
@@ -43,34 +45,29 @@ def load_star_schema(
     namespace: str = "gold",
     target: str | None = None,
     multiline: bool = False,
-    check_first: bool = False,
 ) -> Star:
     """Create the star schema if it is missing and refresh its three tables from CSV files.
 
-    A value that does not fit its column fails the load. Running it again is always safe.
+    A value that does not fit its column fails the load. All files are staged first, so every table
+    then keeps its rows. Running it again is always safe.
 
     Args:
         source: a folder with ``<table>.csv`` for each table, be that a file or a folder of files.
         namespace: the catalog namespace of the tables.
         target: where a new namespace is stored; by default in Spark's warehouse folder.
         multiline: allow quoted line breaks, which stops large files from being split.
-        check_first: read all files an extra time, so that a bad one leaves every table as it was.
     """
 
-    def rows_of(table: str) -> DataFrame:
+    def staged(table: str) -> DataFrame:
         strict = {"mode": "FAILFAST", "dateFormat": "yyyy-MM-dd"}
-        path = f"{source}/{table}.csv"
-        return read_csv(spark, path, SCHEMAS[table], multiline=multiline, **strict)
-
-    def check(table: str) -> None:
-        rows_of(table).write.format("noop").mode("append").save()
-
-    def refresh(table: str) -> None:
-        metastore.truncate_and_load(rows_of(table), f"{namespace}.{table}")
+        rows = read_csv(spark, f"{source}/{table}.csv", SCHEMAS[table], True, multiline, **strict)
+        return staging.enter_context(materialized(rows))
 
     open_star_schema(spark, namespace, target)
-    for step in (check, refresh) if check_first else (refresh,):
-        run_together(spark, *(partial(step, table) for table in TABLES))
+    with ExitStack() as staging:
+        parsed = run_together(spark, *(partial(staged, table) for table in TABLES))
+        loads = zip(parsed, (f"{namespace}.{table}" for table in TABLES))
+        run_together(spark, *(partial(metastore.truncate_and_load, *load) for load in loads))
     return Star.from_catalog(spark, namespace)
 
 
@@ -81,7 +78,7 @@ def register_star_schema(
     metastore.create_namespace(spark, namespace, folder)
     for table in TABLES:
         path = table_path(data_dir, table)
-        metastore.register_table(spark, f"{namespace}.{table}", path, SCHEMAS[table])
+        metastore.register_table(spark, f"{namespace}.{table}", path)
 
 
 def publish_dashboard_views(spark: SparkSession, namespace: str = "gold") -> None:
@@ -103,7 +100,7 @@ def refresh_report_tables(
     target: str | None = None,
     as_of: str | None = None,
 ) -> None:
-    """Store the heavier reports as tables, so that dashboards need not compute them.
+    """Store the heavier reports as ``snapshot_*`` tables, so dashboards need not compute them.
 
     Args:
         target: where the star schema was loaded; needed only without a lasting catalog.
@@ -111,7 +108,7 @@ def refresh_report_tables(
     """
 
     def store(name: str, report: DataFrame) -> DataFrame:
-        return metastore.recreate_table(report, namespace, f"report_{name}")
+        return metastore.recreate_table(report, namespace, f"snapshot_{name}")
 
     star = open_star_schema(spark, namespace, target)
     day = date.fromisoformat(as_of) if as_of else date.today()

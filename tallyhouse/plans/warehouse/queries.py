@@ -5,7 +5,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.sales.star import Star
-from tallyhouse.plans.warehouse import gold, keys
+from tallyhouse.plans.warehouse import gold, keys, silver
 from tallyhouse.plans.warehouse.product_dimension import build_product_dimension
 from tallyhouse.sources.datasets import landed_files, read_table
 from tallyhouse.sources.filesystem import Location
@@ -32,6 +32,12 @@ def warehouse_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.key_violations(Star.read(spark, data_dir), transactions)
 
 
+def sales_lines_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sound order lines and quarantine the faulty ones, and return both."""
+    folder = new_folder(spark, "silver")
+    return silver.store_cleansed(Star.read(spark, data_dir), f"{folder}/clean", f"{folder}/faulty")
+
+
 def product_dimension_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the product dimension from the landed CRM and ERP files."""
     crm, erp = (lines_of(landed_files(spark, data_dir, folder)) for folder in ("crm", "erp"))

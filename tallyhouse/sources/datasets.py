@@ -36,6 +36,13 @@ SCHEMAS = {
     "employees": """
         employee_id BIGINT, first_name STRING, last_name STRING, age INT, gender STRING,
         birth_date DATE, occupation STRING, salary INT, dept_id BIGINT""",
+    "staff_demographics": """
+        employee_id BIGINT, first_name STRING, last_name STRING, age INT, gender STRING,
+        birth_date DATE""",
+    "staff_payroll": """
+        employee_id BIGINT, first_name STRING, last_name STRING, occupation STRING, salary INT,
+        dept_id BIGINT""",
+    "staff_departments": "department_id BIGINT, department_name STRING",
 }
 
 

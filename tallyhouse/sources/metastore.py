@@ -4,7 +4,6 @@ from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.tables import conform
@@ -41,13 +40,16 @@ def create_tables(spark: SparkSession, namespace: str, schemas: Mapping[str, str
         spark.sql(statement + " LOCATION {folder}", folder=_table_folder(spark, namespace, name))
 
 
-def register_table(spark: SparkSession, table: str, path: str, schema: str) -> None:
-    """Make Parquet data known to the catalog where it lies, or refresh it if it is known."""
+def register_table(spark: SparkSession, table: str, path: str) -> None:
+    """Make Parquet data known to the catalog where it lies, with the columns that it has now."""
     if spark.catalog.tableExists(table):
-        spark.catalog.refreshTable(table)
-    else:
-        location = str(Location(spark, path))
-        spark.catalog.createTable(table, location, "parquet", StructType.fromDDL(schema))
+        if spark.table(table).dtypes == spark.read.parquet(path).dtypes:
+            spark.catalog.refreshTable(table)
+            return
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} has data of its own, which registering anew would drop")
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, str(Location(spark, path)), "parquet")
 
 
 def truncate_and_load(rows: DataFrame, table: str) -> None:

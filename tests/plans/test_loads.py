@@ -18,7 +18,7 @@ from tallyhouse.plans.retail.lines import HEADINGS, load_shop_files
 from tallyhouse.plans.sales import duckdb_sql as sales_sql
 from tallyhouse.plans.sales.star import TABLES
 from tallyhouse.plans.staff.upkeep import DEMOGRAPHICS_SCHEMA, PurgeReport, purge_retired_staff
-from tallyhouse.plans.toll.deliveries import consolidate_deliveries
+from tallyhouse.plans.toll.daily import consolidate_deliveries
 from tallyhouse.plans.warehouse import duckdb_sql as warehouse_sql
 from tallyhouse.plans.warehouse.gold import (
     load_star_schema,
@@ -42,6 +42,7 @@ from tests.support import (
     stopping_at,
     write_files,
     write_parquet,
+    write_tables,
 )
 
 MEASUREMENTS = [
@@ -112,11 +113,11 @@ def test_star_schema_load_fails_on_a_misfit(spark, exported, namespace, target,
         load_star_schema(spark, exported, namespace, target, multiline=True)
 
 
-def test_a_checked_load_that_fails_keeps_the_old_rows(spark, exported, namespace, target):
-    load_star_schema(spark, exported, namespace, target, multiline=True, check_first=True)
+def test_a_load_that_fails_keeps_the_old_rows(spark, exported, namespace, target):
+    load_star_schema(spark, exported, namespace, target, multiline=True)
     write_files(exported, {"fact_sales.csv/more.csv": "another,header\n1,2\n"})
     with pytest.raises((Py4JJavaError, PySparkException), match="more.csv"):
-        load_star_schema(spark, exported, namespace, target, multiline=True, check_first=True)
+        load_star_schema(spark, exported, namespace, target, multiline=True)
     assert_rows(spark.table(f"{namespace}.fact_sales"), awkward_tables.SALES)
 
 
@@ -140,8 +141,8 @@ def test_report_tables_are_replaced(spark, awkward_dir, exported, namespace, tar
     for day in ("2040-06-01", "2025-01-01"):
         refresh_report_tables(spark, namespace, as_of=day)
     statements = {
-        "report_customers": sales_sql.CUSTOMER_REPORT,
-        "report_age_group_products": sales_sql.AGE_GROUP_PRODUCTS,
+        "snapshot_customers": sales_sql.CUSTOMER_REPORT,
+        "snapshot_age_group_products": sales_sql.AGE_GROUP_PRODUCTS,
     }
     for table, statement in statements.items():
         assert_matches_sql(spark.table(f"{namespace}.{table}"), awkward_dir, statement)
@@ -158,6 +159,14 @@ def test_the_warehouse_is_described_from_the_catalog(spark, empty_dir):
     assert_rows(warehouse_describe(spark, empty_dir), expected)
 
 
+def test_an_added_column_shows_in_the_description(spark, tmp_path):
+    folder = write_tables(tmp_path, {})
+    warehouse_describe(spark, folder)
+    write_parquet(table_path(folder, "dim_products"), [], "product_key BIGINT, colour STRING")
+    described = warehouse_describe(spark, folder).where("table_name = 'dim_products'")
+    assert_rows(described.select("column_name"), [("product_key",), ("colour",)])
+
+
 def test_product_dimension_from_folders(spark, awkward_dir, landed, target):
     for _ in range(2):
         products = load_product_dimension(spark, f"{landed}/crm", f"{landed}/erp", target)
@@ -252,6 +261,7 @@ def test_shop_files_are_merged_in_order(spark, tmp_path, target, tiny_splits):
         "01.csv": "\n".join([header, *map(line, range(1, 21))]),
         "02.csv": "\r\n".join([header, ",,,,,", line(22)]),
         ".03.csv": "\n".join([header, line(0)]),
+        "README.txt": "not data",
     }
     lines = load_shop_files(spark, write_files(tmp_path / "shops", texts), target)
     assert_rows(
@@ -260,25 +270,46 @@ def test_shop_files_are_merged_in_order(spark, tmp_path, target, tiny_splits):
     )
     merged = csv_rows(f"{target}/merged_csv")
     assert merged[0] == list(HEADINGS.values()) and [""] * 6 in merged
+    with pytest.raises(ValueError, match="_04.csv"):
+        load_shop_files(spark, write_files(tmp_path / "shops", {"_04.csv": header}), target)
+
+
+def deliver(source, day, batch, vehicle_type):
+    texts = {
+        "vehicles.csv": f"1,noon,42,{vehicle_type},2,KC200\n2,later\n",
+        "plazas.tsv": "1\tnoon\t42\tcar\t2\t4000\tPZ1\r\n",
+        "payments.txt": f"{awkward_tables.PAID}TAG KC200\n",
+        "notes.txt": "three\nstray\nlines\n",
+    }
+    return write_files(source / f"batch_date=2024-03-0{day}/batch_id={batch}", texts)
 
 
 def test_a_retried_toll_delivery_replaces_only_itself(spark, tmp_path, target):
-    def deliver(name, batch, vehicle_type):
-        folder = f"batch_date=2024-03-01/batch_id={batch}"
-        texts = {
-            f"{folder}/vehicles.csv": f"1,noon,42,{vehicle_type},2,KC200\n2,later\n",
-            f"{folder}/plazas.tsv": "1\tnoon\t42\tcar\t2\t4000\tPZ1\r\n",
-            f"{folder}/payments.txt": f"{awkward_tables.PAID}TAG KC200\n",
-        }
-        return consolidate_deliveries(spark, write_files(tmp_path / name, texts), target)
-
-    def rows(batch, vehicle_type):
-        first = ("1", "noon", "42", vehicle_type, "2", "4000", "PZ1", "TAG", "KC200")
-        return [(batch, 1, *first), (batch, 2, "2", "later", *[None] * 7)]
-
-    deliver("first", 1, "car")
-    deliver("second", 2, "bus")
-    assert_rows(deliver("retry", 2, "van"), rows(1, "CAR") + rows(2, "VAN"))
+    def stored(batch):
+        lines = csv_rows(f"{target}/consolidated_csv/batch_id={batch}")
+        return [line for line in lines if line[0] != "line_no"]
+
+    def rows(vehicle_type):
+        first = ["1", "1", "noon", "42", vehicle_type, "2", "4000", "PZ1", "TAG", "KC200"]
+        return [first, ["2", "2", "later", *[""] * 7]]
+
+    for batch, vehicle_type in [(1, "car"), (2, "bus"), (2, "van")]:
+        report = consolidate_deliveries(spark, deliver(tmp_path, 1, batch, vehicle_type), target)
+        assert_rows(report, [(batch, date(2024, 3, 1), 2, 1, 1, 3, 2, 1)])
+    assert [stored(1), stored(2)] == [rows("CAR"), rows("VAN")]
+
+
+def test_a_toll_run_keeps_to_its_days_and_refuses_two_files_of_a_kind(spark, tmp_path, target):
+    def loaded(*days):
+        return consolidate_deliveries(spark, str(tmp_path / "in"), target, *days).select("batch_id")
+
+    folders = [deliver(tmp_path / "in", day, 10 + day, "car") for day in (1, 2, 3)]
+    write_files(folders[2], {"payments-again.txt": "x"})
+    assert_rows(loaded("2024-03-01", "2024-03-02"), [(11,), (12,)])
+    assert_rows(loaded("2024-03-09"), [])
+    assert len(list(Path(target).glob("consolidated_csv/batch_id=*"))) == 2
+    with pytest.raises(ValueError, match="payments-again.txt"):
+        loaded("2024-03-03")
 
 
 def test_a_stopped_purge_loses_nobody(spark, target):
