@@ -37,7 +37,7 @@ PAGE_VECTORS = 4096
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """All usable ``rows``, and each of their ``distinct`` vectors under its smallest id.
+    """All usable ``rows``, and each of their ``size`` ``distinct`` vectors under its smallest id.
 
     ``postings`` has the distinct vectors once for each ``list`` they are in, and ``sizes`` the
     lengths of the lists. ``graph`` holds the centroids.
@@ -45,6 +45,7 @@ class VectorIndex:
 
     rows: DataFrame
     distinct: DataFrame
+    size: int
     postings: DataFrame
     sizes: np.ndarray
     replicas: int
@@ -93,7 +94,7 @@ def build_index(
     sizes = np.zeros(len(centroids), int)
     for number, size in postings.groupBy("list").count().collect():
         sizes[number] = size
-    return VectorIndex(rows, distinct, postings, sizes, replicas, graph)
+    return VectorIndex(rows, distinct, total, postings, sizes, replicas, graph)
 
 
 def nearest_neighbours(
@@ -166,20 +167,26 @@ def _per_list(vectors: DataFrame, lists_of: Callable[[list[float]], list[int]])
 
 
 def _scored_against_all(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
-    probes, postings = (side.withColumn("list", F.lit(0)) for side in (queries, index.distinct))
-    return _scored(probes, postings, index.width, k)
+    blocks = F.lit(queries.count() // BLOCK_QUERIES + 1)
+    grid = {"list": F.lit(0), "block": blocks, "page": F.lit(index.size // PAGE_VECTORS + 1)}
+    return _scored_tiles(queries.withColumns(grid), index.distinct.withColumns(grid), index.width, k)
 
 
 def _scored(probes: DataFrame, postings: DataFrame, width: int, k: int) -> DataFrame:
     """Each probe's best ``k + 1`` in each page of its list, down to its ``floor`` if it has one."""
-    prepare_workers(probes.sparkSession)
     blocks = probes.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("block"))
     pages = postings.groupBy("list").agg(F.ceil(F.count("*") / PAGE_VECTORS).alias("page"))
     # One row per list, and their number is bounded.
     grids = F.broadcast(materialize(blocks.join(pages, "list")))
+    return _scored_tiles(probes.join(grids, "list"), postings.join(grids, "list"), width, k)
+
+
+def _scored_tiles(probes: DataFrame, postings: DataFrame, width: int, k: int) -> DataFrame:
+    """Both sides come with their list's number of blocks in ``block`` and of pages in ``page``."""
+    prepare_workers(probes.sparkSession)
 
     def tiled(side: DataFrame, split: str, copied: str) -> DataFrame:
-        own = side.join(grids, "list").withColumn(split, F.pmod(F.xxhash64("vec_id"), split))
+        own = side.withColumn(split, F.pmod(F.xxhash64("vec_id"), split))
         return own.withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
 
     tile = ["list", "block", "page"]
