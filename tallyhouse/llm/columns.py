@@ -1,6 +1,7 @@
 """Adding columns to tables whose other columns may have any name, and identifying their rows."""
 
 from collections.abc import Callable, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """A-Z in lower case. Unlike ``lower``, this needs no Unicode tables built on each executor."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def document_key() -> Column:
     """Tells documents apart even if ids repeat or are null. It sorts by id, null last."""
     unnamed = F.isnull("doc_id").alias("unnamed")

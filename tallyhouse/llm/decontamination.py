@@ -7,7 +7,6 @@ reads each document once however many keys there are. Hits are mapped back to th
 
 import math
 import re
-import string
 from collections.abc import Iterable, Sequence
 from functools import partial
 from itertools import islice
@@ -16,7 +15,7 @@ from ahocorasick import Automaton
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import text_or_empty, with_lookup
+from tallyhouse.llm.columns import ascii_lower, text_or_empty, with_lookup
 from tallyhouse.llm.workers import with_computed
 from tallyhouse.operators.routing import union_by_name
 from tallyhouse.sources.workspace import materialize
@@ -84,7 +83,7 @@ def _windows(benchmark: DataFrame, fields: Sequence[str], width: int) -> DataFra
         raise ValueError("a window needs at least one word")
     item_id = F.col("item_id").cast("string")
     texts = benchmark.select(item_id, F.explode(F.array(*fields)).alias("text"))
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    lowered = ascii_lower("text")
     items = texts.select("item_id", F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
 
     def window(first: Column) -> Column:

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import document_key, let, with_fields, with_lookup
+from tallyhouse.functions.text import first_label
+from tallyhouse.llm.columns import ascii_lower, document_key, let, with_fields, with_lookup
 from tallyhouse.llm.entities import ENTITIES, entity_spans, is_entity
 from tallyhouse.llm.spans import matches, replaced
 from tallyhouse.operators.lookups import Lookup, enrich, keep_matching
@@ -80,9 +81,7 @@ def learn_patterns(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFr
 def redact_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     """All documents, with ``[EMAIL]`` and the like in ``text`` for each span. Null stays null."""
     packed = docs.select(F.struct("*").alias("row"), "doc_id", "text")
-    redacted = replaced(
-        F.col("text"), F.col("spans"), lambda span: F.format_string("[%s]", F.upper(span["kind"]))
-    )
+    redacted = replaced(F.col("text"), F.col("spans"), _placeholder)
     found = find_personal_data(packed, settings)
     return found.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
 
@@ -113,6 +112,10 @@ def _bootstrap(
     return trusted, reliable
 
 
+def _placeholder(span: Column) -> Column:
+    return first_label({f"[{kind.upper()}]": span["kind"] == kind for kind in KINDS})
+
+
 def _may_hold_identifiers() -> Column:
     return F.col("text").rlike("[0-9@]")
 
@@ -128,7 +131,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
             named = F.struct(F.lit(side).alias("side"), phrase.alias("phrase"))
             return F.when(F.size(words) >= width, named)
 
-        words = F.array_remove(F.split(F.lower(side), _NOT_LETTERS), "")
+        words = F.array_remove(F.split(ascii_lower(side), _NOT_LETTERS), "")
         return let(words, lambda near: F.array(*(pattern(near, width) for width in widths)))
 
     around = F.array_compact(F.concat(patterns("before", (1, 2)), patterns("after", (2,))))
@@ -136,7 +139,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
         "key",
         "start",
         "end",
-        F.md5(F.lower("value")).alias("instance"),
+        F.md5(ascii_lower("value")).alias("instance"),
         is_entity(F.col("value")).alias("seed"),
         around.alias("patterns"),
     )
@@ -168,7 +171,7 @@ def _occurrences(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     slot = F.pmod(F.shiftright("hash", 6), F.lit(_BITMAP_WORDS)).alias("slot")
     bit = F.expr("shiftleft(1L, int(hash & 63))")
     bitmap = materialize(phrases.groupBy(slot).agg(F.bit_or(bit).alias("bits")))
-    texts = docs.select(F.split(F.lower("text"), _NOT_LETTERS).alias("words"))
+    texts = docs.select(F.split(ascii_lower("text"), _NOT_LETTERS).alias("words"))
     following = F.slice("words", 2, F.size("words"))
     pairs = texts.select(F.inline(F.arrays_zip("words", following)).alias("word", "next"))
     both = F.xxhash64("word", F.coalesce("next", F.lit("")))
