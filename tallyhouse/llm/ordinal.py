@@ -6,7 +6,7 @@ logarithms.
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,14 +16,29 @@ THRESHOLD_RIDGE = 1e-3
 
 CURVATURE_PAIRS = 10
 
+BLOCK_ROWS = 512
+
 
 class SparseRows(NamedTuple):
-    """The non-zero ``values`` of a matrix and their ``columns``, row after row of given ``sizes``."""
+    """The non-zero ``values`` of a matrix and their ``columns``, in rows of given ``sizes``."""
 
     sizes: np.ndarray
     columns: np.ndarray
     values: np.ndarray
 
+    def blocks(self) -> Iterator[tuple[slice, "SparseRows"]]:
+        """Runs of rows as views, so that no step needs a copy of the whole matrix."""
+        end = 0
+        for first in range(0, len(self.sizes), BLOCK_ROWS):
+            rows = slice(first, first + BLOCK_ROWS)
+            entries = slice(end, end := end + self.sizes[rows].sum())
+            yield rows, SparseRows(self.sizes[rows], self.columns[entries], self.values[entries])
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's inner product with the weights."""
+        starts = np.cumsum(self.sizes) - self.sizes
+        return np.add.reduceat(weights.take(self.columns) * self.values, starts)
+
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
@@ -38,20 +53,14 @@ def fit_cumulative_link(
     Every example needs at least one entry.
     """
     width = examples.columns.max() + 1
-    starts = np.cumsum(examples.sizes) - examples.sizes
-    rows = np.repeat(np.arange(len(starts)), examples.sizes)
-    products = np.empty(len(rows))
-
-    def times_values(factors: np.ndarray, places: np.ndarray) -> np.ndarray:
-        np.take(factors, places, out=products, mode="clip")
-        return np.multiply(products, examples.values, out=products)
+    blocks = list(examples.blocks())
 
     def thresholds(free: np.ndarray) -> np.ndarray:
         return np.cumsum([free[0], *np.exp(free[1:].clip(-20, 20))])
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, free = parameters[:width], parameters[width:]
-        scores = np.add.reduceat(times_values(weights, examples.columns), starts)
+        scores = np.concatenate([block.times(weights) for _, block in blocks])
         cuts = np.array([-np.inf, *thresholds(free), np.inf])
         lower, upper, gaps = cuts[grades] - scores, cuts[grades + 1] - scores, np.diff(cuts)
         # sigmoid(upper) - sigmoid(lower) is this times sigmoid(upper) times sigmoid(-lower).
@@ -59,11 +68,14 @@ def fit_cumulative_link(
         loss = np.sum(np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(spread))
         by_lower, by_upper = sigmoid(lower) + 1 / spread - 1, sigmoid(upper) - 1 / spread
 
-        by_entry = times_values(-by_lower - by_upper, rows)
+        by_weight = np.zeros(width)
+        for rows, block in blocks:
+            by_entry = np.repeat(-by_lower[rows] - by_upper[rows], block.sizes) * block.values
+            by_weight += np.bincount(block.columns, by_entry, width)
         by_cut = np.bincount(grades, by_lower, levels)[1:]
         by_cut += np.bincount(grades, by_upper, levels)[:-1]
         by_free = np.cumsum(by_cut[::-1])[::-1] * [1, *gaps[1:-1]] + THRESHOLD_RIDGE * free
-        gradient = np.concatenate([np.bincount(examples.columns, by_entry, width), by_free])
+        gradient = np.concatenate([by_weight, by_free])
         return loss + THRESHOLD_RIDGE * (free @ free) / 2, gradient
 
     penalties = np.concatenate([np.full(width, penalty), np.zeros(levels - 1)])
@@ -83,7 +95,8 @@ def _minimise(
         slope = np.where(x == 0, from_zero, gradient + penalties * np.sign(x))
         moving = np.flatnonzero(slope)
         direction = np.zeros(len(x))
-        direction[moving] = _newton_step(slope[moving], [(s[moving], y[moving]) for s, y in history])
+        pairs = [(step[moving], change[moving]) for step, change in history]
+        direction[moving] = _newton_step(slope[moving], pairs)
         side = np.where(x == 0, -slope, x) * penalties
         for length in 0.5 ** np.arange(30):
             trial = x + length * direction

@@ -14,6 +14,7 @@ from operator import eq
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ _SHAPE_BYTES = bytes.maketrans(
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The non-zero ``weights`` with their ``buckets``, and the rising ``thresholds`` of the grades."""
+    """The non-zero ``weights`` with their ``buckets``, and the grades' rising ``thresholds``."""
 
     buckets: np.ndarray
     weights: np.ndarray
@@ -92,16 +93,10 @@ def fit_quality_model(
     if not table.num_rows:
         return QualityModel(np.zeros(0, int), np.zeros(0), np.full(levels - 1, -np.inf))
 
-    buckets, values = table["buckets"].combine_chunks(), table["values"].combine_chunks()
-    hashed = buckets.flatten().to_numpy()
-    # A feature of a single example could only memorise it, so it gets no weight of its own.
-    seen = np.bincount(hashed) >= min(2, table.num_rows)
-    places = (np.cumsum(seen) - 1).clip(0)[hashed]
-    sizes = buckets.value_lengths().to_numpy()
-    rows = SparseRows(sizes, places, values.flatten().to_numpy() * seen[hashed])
+    buckets, rows = _renumbered(table)
     grades = table["grade"].to_numpy()
     weights, thresholds = fit_cumulative_link(rows, grades, levels, penalty, iterations)
-    return QualityModel(np.flatnonzero(seen)[weights != 0], weights[weights != 0], thresholds)
+    return QualityModel(buckets[weights != 0], weights[weights != 0], thresholds)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, min_grade: int | None = None) -> DataFrame:
@@ -133,6 +128,26 @@ def keep_good(
     return scored.where(F.col("tail_probability") >= min_probability).select("row.*")
 
 
+def _renumbered(examples: pa.Table) -> tuple[np.ndarray, SparseRows]:
+    """The buckets that get a weight, and the examples with places among those as their columns.
+
+    A feature of a single example could only memorise it, so its value becomes zero.
+    """
+    chunks = examples["buckets"].chunks
+    sizes = np.concatenate([chunk.value_lengths() for chunk in chunks])
+    values = np.concatenate([chunk.flatten() for chunk in examples["values"].chunks])
+    rows = SparseRows(sizes, np.concatenate([chunk.flatten() for chunk in chunks]), values)
+    counts = np.zeros(WORD_BUCKETS + SHAPE_BUCKETS, np.int32)
+    for _, block in rows.blocks():
+        np.add.at(counts, block.columns, np.int32(1))
+    seen = counts >= min(2, examples.num_rows)
+    places = np.cumsum(seen, dtype=np.int32, out=counts)
+    for _, block in rows.blocks():
+        block.values[~seen[block.columns]] = 0
+        block.columns[:] = (places[block.columns] - 1).clip(0)
+    return np.flatnonzero(seen), rows
+
+
 def _features(text: str) -> tuple[np.ndarray, np.ndarray]:
     words = set(text.lower().encode().translate(_WORD_BYTES).split())
     present = np.sort(np.fromiter(map(crc32, words), np.int64, len(words)) % WORD_BUCKETS)
