@@ -64,7 +64,9 @@ def drop_near_duplicates(
     """One unchanged row of each of the ``near_duplicate_groups``: one with the smallest id."""
     grouped = _with_first_of_group(docs, shingle_words, max_distance)
     dropped = grouped.where(F.col("key") != F.col("first")).select("key").distinct()
-    packed = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
+    # With exactly the stored keys' type, the window and the join share one shuffle.
+    key = document_key().cast(dropped.schema["key"].dataType)
+    packed = docs.select(F.struct("*").alias("row"), key.alias("key"))
     single = first_per_key(packed, ["key"], ["key"])
     return single.join(dropped, "key", "left_anti").select("row.*")
 
