@@ -28,7 +28,7 @@ SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 # alike when given only so many of its last characters.
 SPLIT_LOOKAHEAD = 4
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 
 _NO_MERGE = sys.maxsize
 
