@@ -4,7 +4,7 @@ E-mail addresses, phone numbers and the like are the seeds. The words around the
 patterns, such as "reach me" before an identifier. Patterns and identifiers form a graph that is
 scored back and forth (Agichtein and Gravano, 2000): a pattern is as reliable as the identifiers it
 introduces, and an identifier as the reliable patterns around it. This finds customer numbers, local
-phone formats and other identifiers for which nobody wrote a rule. Everything is DataFrame functions.
+phone formats and other identifiers for which nobody wrote a rule. It is all DataFrame functions.
 """
 
 from dataclasses import dataclass

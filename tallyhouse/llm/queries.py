@@ -117,7 +117,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Store the documents' token ids as ORC and list each one's place and checksum from the files."""
+    """Store the token ids as ORC, and list each document's place and checksum from the files."""
     docs, path = read_corpus_table(spark, data_dir, "documents"), str(scratch_folder(spark))
     write_token_store(docs, path, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
     checksum = ids_crc32(F.col("token_ids")).alias("ids_crc32")

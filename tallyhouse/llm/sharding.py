@@ -54,7 +54,7 @@ def even_tree(shards: int, shards_per_rack: int = 4, racks_per_region: int = 4)
 
 
 def placement(key: Column, tree: Tree) -> Column:
-    """The struct of the ``region``, ``rack`` and ``shard`` of a key. Null is a key like any other."""
+    """A struct of the key's ``region``, ``rack`` and ``shard``. Null is a key like any other."""
     regions = F.from_json(F.lit(json.dumps(_described(tree))), _REGIONS)
 
     def in_region(region: Column) -> Column:

@@ -40,7 +40,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def replaced(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
-    """The text with its spans, which are sorted by ``start``, replaced. Overlapping ones go as one."""
+    """The text with its spans, sorted by ``start``, replaced. Overlapping ones go as one."""
 
     def rewritten(parts: Column) -> Column:
         blocks, reaches = parts["blocks"], parts["reaches"]
