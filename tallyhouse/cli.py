@@ -120,7 +120,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=kind, required=True)
     else:
         default = parameter.default
-        command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
+        command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
 
 
 def _summary(function: Callable) -> str:
