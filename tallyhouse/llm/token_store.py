@@ -6,71 +6,25 @@ tasks read; stripe statistics, row indexes and a Bloom filter on ``doc_id`` let
 all but the row groups that match.
 """
 
-import json
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
-from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from tallyhouse.llm.batch_tokenizer import BatchTokenizer
 from tallyhouse.llm.columns import text_or_empty
-from tallyhouse.llm.vocabulary import ID_BYTES, WordCache, pack_ids, spelled
 from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.operators.lookups import Lookup, enrich
 
 DOCUMENTS = "doc_id BIGINT, part INT, offset BIGINT, n_tokens BIGINT, token_ids ARRAY<INT>"
 PARTS = "part INT, first_doc_id BIGINT, last_doc_id BIGINT, part_tokens BIGINT, part_start BIGINT"
 
-CACHED_WORDS = 500_000
-
-
-class CachedTokenizer:
-    """A tokenizer of the tokenizers library that encodes each frequent word only once.
-
-    The byte-level splitter always ends a piece at the space after a word, and between letters and
-    the punctuation after them. Tokenizers that split otherwise get whole texts.
-    """
-
-    _SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
-
-    def __init__(self, description: str):
-        self._tokenizer = Tokenizer.from_str(description)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenize = self._tokenizer.model.tokenize
-        self._by_word = _splits_at_spaces(json.loads(description))
-        self._words = WordCache(self._word_after_space, CACHED_WORDS)
-        self._pieces = WordCache(self._whole, CACHED_WORDS // 10)
-
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a text, with no special tokens added."""
-        if not self._by_word:
-            return self._whole(text)
-        words = iter(self._SPACE_AFTER_WORD.split(text))
-        return self._pieces[next(words)] + b"".join(map(self._words.__getitem__, words))
-
-    def _whole(self, text: str) -> bytes:
-        return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _word_after_space(self, word: str) -> bytes:
-        if word.isalpha():
-            return pack_ids([token.id for token in self._tokenize(spelled(" " + word))])
-        letters = word.rstrip(punctuation)
-        if letters.isalpha():
-            return self._words[letters] + self._pieces[word[len(letters) :]]
-        line, _, following = word.partition("\n")
-        if line[-1:].strip() and following[:1].isalpha():
-            return self._words[line] + self._pieces["\n"] + self._pieces[following]
-        return self._whole(" " + word)
-
 
 def write_token_store(
     docs: DataFrame,
@@ -93,11 +47,10 @@ def write_token_store(
     description = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end, written = _worker_tokenizer(description.value), pack_ids([end_id]), 0
+        tokenizer, written = _worker_tokenizer(description.value), 0
         for batch in batches:
-            packed = [tokenizer.encode(text) + end for text in batch["text"].to_pylist()]
-            bounds = np.cumsum([0, *map(len, packed)]) // ID_BYTES
-            ids = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), "<i4"))
+            ids = _ended(tokenizer.encode(batch["text"]), end_id)
+            bounds = ids.offsets.to_numpy().astype(np.int64)
             columns = [batch["doc_id"], batch["part"], written + bounds[:-1], np.diff(bounds), ids]
             yield pa.record_batch(columns, ["doc_id", "part", "offset", "n_tokens", "token_ids"])
             written += bounds[-1]
@@ -144,8 +97,14 @@ def ids_crc32(token_ids: Column) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _worker_tokenizer(description: str) -> CachedTokenizer:
-    return CachedTokenizer(description)
+def _worker_tokenizer(description: str) -> BatchTokenizer:
+    return BatchTokenizer(description)
+
+
+def _ended(lists: pa.LargeListArray, end_id: int) -> pa.ListArray:
+    bounds = lists.offsets.to_numpy()
+    ids = np.insert(lists.values.to_numpy(), bounds[1:], end_id)
+    return pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), ids)
 
 
 def _documents(spark: SparkSession, path: str) -> DataFrame:
@@ -161,14 +120,3 @@ def _parts(documents: DataFrame) -> DataFrame:
     # There is one row per shuffle partition, whatever the data's size.
     through = F.sum("part_tokens").over(Window.orderBy("part"))
     return parts.withColumn("part_start", through - F.col("part_tokens"))
-
-
-def _splits_at_spaces(settings: dict) -> bool:
-    splitter = settings["pre_tokenizer"] or {}
-    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    bracketed = all(
-        re.fullmatch(r"<\S*[A-Za-z]\S*>", token["content"])
-        and not (token["lstrip"] or token["rstrip"] or token["single_word"])
-        for token in settings["added_tokens"]
-    )
-    return plain.items() <= splitter.items() and bracketed and not settings["normalizer"]

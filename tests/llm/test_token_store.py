@@ -2,17 +2,20 @@
 
 import zlib
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyarrow import orc
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tallyhouse.llm.batch_tokenizer import BatchTokenizer
 from tallyhouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, stored_tokens
 from tallyhouse.llm.tables import tokenizer_path
-from tallyhouse.llm.token_store import CachedTokenizer, read_token_store, write_token_store
+from tallyhouse.llm.token_store import read_token_store, write_token_store
 from tallyhouse.llm.vocabulary import pack_ids
 from tests import support
 from tests.llm.corpus import ODD_TEXTS, TRICKY_TEXTS, documents, prose, sample_rows, tokenizer_json
@@ -21,7 +24,8 @@ from tests.support import assert_rows, physical_plan, rows_of
 
 @cache
 def loaded(name):
-    return CachedTokenizer(tokenizer_json(name)), Tokenizer.from_str(tokenizer_json(name))
+    description = tokenizer_json(name)
+    return BatchTokenizer(description, known_words=64), Tokenizer.from_str(description)
 
 
 def ids_of(text, name=BYTE_TOKENIZER):
@@ -30,9 +34,18 @@ def ids_of(text, name=BYTE_TOKENIZER):
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
 @settings(max_examples=500, deadline=None)
-@given(text=TRICKY_TEXTS)
-def test_caching_words_changes_no_id(name, text):
-    assert loaded(name)[0].encode(text) == pack_ids(ids_of(text, name))
+@given(texts=st.lists(TRICKY_TEXTS, max_size=4))
+def test_caching_words_changes_no_id(name, texts):
+    batch = pa.array(["outside the slice", *texts], pa.string())[1:]
+    assert loaded(name)[0].encode(batch).to_pylist() == [ids_of(text, name) for text in texts]
+
+
+def test_no_cut_changes_an_id_in_any_short_text():
+    letters = [*" \n\u00a0\u2003s1.'é\0", "<|endoftext|>"]
+    texts = ["".join(text) for size in range(6) for text in product(letters, repeat=size)]
+    batched, library = loaded(BYTE_TOKENIZER)
+    expected = library.encode_batch_fast(texts, add_special_tokens=False)
+    assert batched.encode(pa.array(texts)).to_pylist() == [text.ids for text in expected]
 
 
 @pytest.mark.parametrize("rows", [ODD_TEXTS, []], ids=["odd", "empty"])
