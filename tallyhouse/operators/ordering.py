@@ -5,12 +5,13 @@ group with a third of the rows. Here the order is cut into blocks. The window ru
 block, and a second, small window over one row per block supplies what came before.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookups import enrich, summary_lookup
+from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -53,7 +54,28 @@ def with_running_sum(
     ranged = rows.repartitionByRange(*partition_by, *order)
     # Range bounds come from a sample, so the slices are fixed before they are read twice.
     sliced = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
-    return _running_sum(sliced, F.col(value), F.col(_SLICE), order, name, partition_by).drop(_SLICE)
+    summed = _running_sums(sliced, {name: F.col(value)}, F.col(_SLICE), order, partition_by)
+    return summed.drop(_SLICE)
+
+
+def range_number(rows: DataFrame, key: str) -> Column:
+    """Which of about equally full ranges, one per shuffle task, an integer key falls in.
+
+    The bounds come from one sketch of the key and are part of the expression. So every pass over
+    the rows finds the same ranges, and the rows need not be stored. Null is in the first range.
+    """
+    tasks = max(shuffle_tasks(rows.sparkSession), 2)
+    shares = ", ".join(f"{n / tasks}D" for n in range(1, tasks))
+    sketch = f"percentile_approx(`{key}`, array({shares}), {100 * tasks})"
+    cuts = sorted(set(rows.selectExpr(sketch).first()[0] or [0]))
+    bounds = F.expr(f"array({', '.join(f'{cut}L' for cut in cuts)})")
+
+    def advanced(passed: Column, stride: Column) -> Column:
+        beyond = F.get(bounds, passed + stride - 1) < F.col(key)
+        return F.when(beyond, passed + stride).otherwise(passed)
+
+    halving = [2**bit for bit in reversed(range(len(cuts).bit_length()))]
+    return F.aggregate(F.lit(halving), F.lit(0), advanced)
 
 
 def dense_ranks(
@@ -66,9 +88,17 @@ def dense_ranks(
     up to some n**2 * 2**19, totals whose sum fits a bigint fill only a few million blocks.
     """
     levels = rows.select(*partition_by, total).distinct()
-    high_bits = F.shiftright(F.col(total).cast("bigint"), RANK_BLOCK_BITS)
-    block = F.coalesce(-high_bits, F.lit(2**62))
-    return _running_sum(levels, F.lit(1), block, [F.desc(total)], name, partition_by)
+    return _sums_from_highest(levels, {name: F.lit(1)}, total, partition_by)
+
+
+def ranks_from_counts(
+    counts: DataFrame, total: str, count: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``dense_ranks``, with ``rank`` and ``dense_rank``, for rows that stand for ``count``."""
+    levels = counts.groupBy(*partition_by, total).agg(F.sum(count).alias(count))
+    sums = {"rank": F.col(count), "dense_rank": F.lit(1)}
+    through = _sums_from_highest(levels, sums, total, partition_by)
+    return through.withColumn("rank", F.col("rank") - F.col(count) + 1).drop(count)
 
 
 def with_dense_rank(
@@ -95,22 +125,34 @@ def _numbered(marked: DataFrame, shifts: DataFrame, name: str) -> DataFrame:
     return marked.join(shifts, _BLOCK).select(number, "*").drop(_BLOCK, _ROW, _BEFORE)
 
 
-def _running_sum(
+def _sums_from_highest(
+    levels: DataFrame, values: Mapping[str, Column], total: str, partition_by: Sequence[str]
+) -> DataFrame:
+    high_bits = F.shiftright(F.col(total).cast("bigint"), RANK_BLOCK_BITS)
+    block = F.coalesce(-high_bits, F.lit(2**62))
+    return _running_sums(levels, values, block, [F.desc(total)], partition_by)
+
+
+def _running_sums(
     rows: DataFrame,
-    value: Column,
+    values: Mapping[str, Column],
     block: Column,
     order: Order,
-    name: str,
     partition_by: Sequence[str],
 ) -> DataFrame:
-    """The running sum, given a ``block`` number that never falls along ``order``."""
+    """The named running sums, given a ``block`` number that never falls along ``order``."""
     blocked = rows.withColumn(_BLOCK, _block_key(partition_by, block))
-    totals = blocked.groupBy(_BLOCK).agg(F.sum(value).alias("total"))
-    carried = totals.select(_BLOCK, _sum_of_earlier_blocks("total", partition_by).alias(_BEFORE))
-    joined = blocked.join(carried, _BLOCK)
-    summed = joined.withColumn(name, F.sum(value).over(Window.partitionBy(_BLOCK).orderBy(*order)))
-    running = F.coalesce(F.col(_BEFORE) + F.col(name), _BEFORE, name)
-    return summed.select(*rows.columns, running.alias(name))
+    totals = blocked.groupBy(_BLOCK).agg(*(F.sum(values[name]).alias(name) for name in values))
+    earlier = (_sum_of_earlier_blocks(name, partition_by).alias(name) for name in values)
+    joined = blocked.join(totals.select(_BLOCK, F.struct(*earlier).alias(_BEFORE)), _BLOCK)
+    in_block = Window.partitionBy(_BLOCK).orderBy(*order)
+    summed = joined.withColumns({name: F.sum(values[name]).over(in_block) for name in values})
+
+    def running(name: str) -> Column:
+        before = F.col(_BEFORE)[name]
+        return F.coalesce(before + F.col(name), before, name).alias(name)
+
+    return summed.select(*rows.columns, *map(running, values))
 
 
 def _block_key(partition_by: Sequence[str], block: Column) -> Column:

@@ -3,13 +3,13 @@
 from collections.abc import Iterable
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import rounded_quotient
 from tallyhouse.operators.aggregates import with_totals
-from tallyhouse.operators.lookups import enrich, summary_lookup, with_known_size
-from tallyhouse.operators.ordering import with_dense_rank, with_position, with_running_sum
+from tallyhouse.operators.lookups import enrich, summary_lookup
+from tallyhouse.operators.ordering import range_number, ranks_from_counts
 from tallyhouse.sources.workspace import materialize
 
 MONEY = "decimal(14,2)"
@@ -41,31 +41,42 @@ def adjustments(employees: DataFrame) -> DataFrame:
 def standings(employees: DataFrame, group: str = "gender") -> DataFrame:
     """Each salary beside the overall and group averages, a running total and its ranks.
 
-    A group may be half of all staff, so none of this is a window over the group.
+    A group may be half of all staff, so the employees' windows cover one block of ids each. All
+    that lies outside a block comes from the head counts per group, block and salary.
     """
     staff = employees.select("employee_id", group, "salary")
-    summed = with_running_sum(staff, "salary", ["employee_id"], "running_salary", [group])
-    placed = with_position(summed, [F.desc("salary"), "employee_id"], "salary_position", [group])
-    # A salary's rank is the position of the first person who earns it.
-    levels = materialize(
-        placed.groupBy(group, "salary").agg(
-            F.min("salary_position").alias("salary_rank"), F.count("salary").alias("earners")
-        )
-    )
-    mean = F.try_divide(F.sum(F.col("salary") * F.col("earners")), F.sum("earners"))
-    per_level = enrich(
-        with_dense_rank(levels, "salary", "salary_dense_rank", [group]),
-        summary_lookup(levels.groupBy(group).agg(mean.alias(f"{group}_avg_salary")), [group]),
+    blocked = staff.withColumn("block", range_number(staff, "employee_id"))
+    block, level, cell = [group, "block"], [group, "salary"], [group, "block", "salary"]
+    cells = materialize(blocked.groupBy(*cell).agg(F.count("*").alias("heads")))
+    pay = F.sum(F.col("salary") * F.col("heads"))
+    earners = F.sum(F.when(F.col("salary").isNotNull(), F.col("heads")))
+
+    def before(total: str, *keys: str) -> Column:
+        blocks = Window.partitionBy(*keys).orderBy("block")
+        return F.sum(total).over(blocks.rowsBetween(Window.unboundedPreceding, -1))
+
+    whole = Window.partitionBy(group)
+    mean = F.try_divide(F.sum("pay").over(whole), F.sum("earners").over(whole))
+    totals = cells.groupBy(*block).agg(pay.alias("pay"), earners.alias("earners"))
+    carried = totals.select(*block, before("pay", group).alias("paid"), mean.alias("mean"))
+    outside = enrich(
+        cells.withColumn("tied", F.coalesce(before("heads", *level), F.lit(0))),
+        summary_lookup(ranks_from_counts(cells, "salary", "heads", [group]), level),
+        summary_lookup(carried, block),
     )
-    compared = enrich(placed, summary_lookup(with_known_size(per_level), [group, "salary"]))
-    return with_totals(compared, levels.agg(mean.alias("overall_avg_salary"))).select(
+    own_pay = F.sum("salary").over(Window.partitionBy(*block).orderBy("employee_id"))
+    own_ties = F.row_number().over(Window.partitionBy(*cell).orderBy("employee_id")) - 1
+    inside = blocked.withColumn("own_pay", own_pay).withColumn("own_ties", own_ties)
+    joined = enrich(inside, summary_lookup(outside, cell))
+    overall = cells.agg(F.try_divide(pay, earners).alias("overall_avg_salary"))
+    return with_totals(joined, overall).select(
         *staff.columns,
         "overall_avg_salary",
-        f"{group}_avg_salary",
-        "running_salary",
-        "salary_position",
-        "salary_rank",
-        "salary_dense_rank",
+        F.col("mean").alias(f"{group}_avg_salary"),
+        F.coalesce(F.col("paid") + F.col("own_pay"), "paid", "own_pay").alias("running_salary"),
+        (F.col("rank") + F.col("tied") + F.col("own_ties")).alias("salary_position"),
+        F.col("rank").alias("salary_rank"),
+        F.col("dense_rank").alias("salary_dense_rank"),
     )
 
 

@@ -7,7 +7,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import selection
-from tallyhouse.operators.ordering import with_dense_rank, with_position, with_running_sum
+from tallyhouse.operators.ordering import (
+    range_number,
+    ranks_from_counts,
+    with_dense_rank,
+    with_position,
+    with_running_sum,
+)
 from tests.support import assert_rows, frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("at_scale")
@@ -46,6 +52,21 @@ def test_dense_rank(scores, groups):
     assert_rows(with_dense_rank(scores, "score", "rank", groups), rows_of(scores.select("*", rank)))
 
 
+@GROUPINGS
+def test_ranks_from_counts(scores, groups):
+    order = Window.partitionBy(*groups).orderBy(F.desc("score"))
+    expected = scores.select(*groups, "score", F.rank().over(order), F.dense_rank().over(order))
+    ranks = ranks_from_counts(scores.groupBy("team", "score").count(), "score", "count", groups)
+    assert_rows(ranks, rows_of(expected.distinct()))
+
+
+def test_ranges_follow_the_key_and_are_even_however_it_is_spread(spark):
+    keys = spark.range(-4000, 4000).selectExpr("id * id * id * id * id AS key")
+    numbers = [n for _, n in sorted(rows_of(keys.select("key", range_number(keys, "key"))))]
+    assert numbers == sorted(numbers)
+    assert all(950 < numbers.count(number) < 1050 for number in range(8))
+
+
 @pytest.mark.parametrize("k", [1, 40, 5000])
 def test_top_k_with_ties(scores, k):
     ranked = scores.withColumn("rank", F.rank().over(Window.orderBy(F.desc("score"))))

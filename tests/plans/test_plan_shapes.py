@@ -94,3 +94,9 @@ def test_member_reports_scan_the_fact_once_after_one_sketch(plan_of, at_scale, m
 
 def test_summaries_are_joined_back_without_copies(plan_of, at_scale):
     assert "Generate" not in plan_of("product_sales_by_year")
+
+
+def test_standings_scan_the_employees_once_and_checkpoint_nothing(plan_of, at_scale):
+    plan = plan_of("salary_standings")
+    assert len(re.findall("FileScan .*employees", plan)) == 1
+    assert "ExistingRDD" not in plan and "rangepartitioning" not in plan
