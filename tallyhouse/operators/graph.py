@@ -6,6 +6,7 @@ Every pass is written to the shared folder, which keeps plans short and survives
 """
 
 import logging
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from tallyhouse.operators.lookups import (
     keep_matching,
     with_known_size,
 )
-from tallyhouse.operators.routing import union_by_name
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.sources.tables import conform
+from tallyhouse.sources.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -76,16 +77,40 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 def steps_from(memberships: DataFrame, start: DataFrame) -> DataFrame:
     """The least number of ``steps`` from a ``member`` of ``start`` to each one it can reach.
 
-    Two members of one group are a step apart. This is a breadth-first search, one pass per step.
+    Two members of one group are a step apart. This is a breadth-first search, one pass per step,
+    that adds each level to one table. Whenever half of the memberships belong to members it has
+    left behind, it goes on with a copy of the others. All copies together are no larger than the
+    input, and the late passes read little.
     """
     by_member, by_group = hot_key_copies(memberships, ["member"], ["group"])
-    levels = [materialize(start.select("member").distinct())]
-    while not levels[-1].isEmpty():
-        log.info("searching at %d steps", len(levels))
-        groups = keep_matching(memberships, levels[-1], by_member).select("group").distinct()
-        fellows = keep_matching(memberships, with_known_size(groups), by_group)
-        neighbours = fellows.select("member").distinct()
-        # Steps work both ways, so a neighbour that is not new lies in one of the last two levels.
-        new = neighbours.join(union_by_name(levels[-2:]), "member", "left_anti")
-        levels.append(materialize(new))
-    return union_by_name(level.withColumn("steps", F.lit(n)) for n, level in enumerate(levels))
+    spark, members = start.sparkSession, start.select("member").distinct()
+    folder, schema = scratch_folder(spark), f"{members.schema.toDDL()}, steps INT"
+
+    def added(level: DataFrame, steps: int) -> DataFrame:
+        path = str(folder / f"steps={steps}")
+        conform(level, members.schema).write.parquet(path)
+        return spark.read.schema(members.schema).parquet(path)
+
+    def reached() -> DataFrame:
+        return spark.read.schema(schema).parquet(str(folder))
+
+    frontier = previous = added(members, 0)
+    stored = unsettled = memberships.count()
+    for steps in count(1):
+        touched = keep_matching(memberships, frontier, by_member)
+        groups = materialize(touched.groupBy("group").count())
+        settled = groups.agg(F.sum("count")).first()[0]
+        if not settled:
+            return reached()
+        unsettled -= settled
+        log.info("searching at %d steps among %d memberships", steps, unsettled)
+        if 2 * unsettled <= stored:
+            marked = enrich(memberships, Lookup(reached(), ["member"], copies=by_member))
+            memberships = materialize(marked.where("steps IS NULL").drop("steps"))
+            stored = unsettled
+        fellows = keep_matching(memberships, groups.select("group"), by_group)
+        new = fellows.select("member").distinct()
+        if unsettled < stored:
+            # Steps work both ways, so a fellow that is not new lies in one of the last two levels.
+            new = new.join(frontier.union(previous), "member", "left_anti")
+        previous, frontier = frontier, added(new, steps)

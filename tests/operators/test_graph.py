@@ -5,9 +5,10 @@ from collections import defaultdict
 
 import pytest
 
+from tallyhouse.operators import graph
 from tallyhouse.operators.graph import connected_components, steps_from
 from tests.brute_force import components, distances
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, physical_plan, rows_of
 
 MEMBERSHIPS = "group BIGINT, member BIGINT"
 
@@ -56,3 +57,14 @@ def test_steps_along_a_chain(spark):
 def test_steps_through_hubs(spark, at_scale):
     start = frame(spark, [(2,)], "member BIGINT")
     assert_rows(steps_from(frame(spark, hubs(), MEMBERSHIPS), start), distances(hubs(), 2).items())
+
+
+def test_late_steps_read_only_the_unsettled_memberships(spark, monkeypatch):
+    memberships = [*((-1, -n) for n in range(1000)), *chain(6)]
+    matching, searched = graph.keep_matching, []
+    monkeypatch.setattr(graph, "keep_matching", lambda *a: searched.append(a[0]) or matching(*a))
+    start = frame(spark, [(-5,)], "member BIGINT")
+    found = steps_from(frame(spark, memberships, MEMBERSHIPS), start)
+    assert_rows(found, distances(memberships, -5).items())
+    assert max(rows.count() for rows in searched[3:]) < len(chain(6))
+    assert physical_plan(found).count("FileScan") == 1
