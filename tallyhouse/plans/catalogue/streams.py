@@ -8,7 +8,7 @@ from tallyhouse.plans.catalogue.store import REJECTS_SCHEMA, SHOWS_SCHEMA
 from tallyhouse.session import run_together
 from tallyhouse.sources.datasets import SCHEMAS
 from tallyhouse.sources.tables import ParquetTable
-from tallyhouse.streaming.sinks import Progress, for_each_batch, upsert_batch
+from tallyhouse.streaming.sinks import SEGMENTS, Progress, for_each_batch, upsert_batch
 from tallyhouse.streaming.sources import BATCH_BYTES, stream_parquet
 
 
@@ -35,17 +35,19 @@ def _batch_starts(spark: SparkSession, folder: str) -> ParquetTable:
     return ParquetTable(spark, f"{folder}/batch_starts", "record_no BIGINT").create_if_missing()
 
 
-def upsert_shows(records: DataFrame, folder: str, progress: Progress) -> StreamingQuery:
+def upsert_shows(
+    records: DataFrame, folder: str, progress: Progress, segments: int = SEGMENTS
+) -> StreamingQuery:
     """Merge arriving records into the shows. The highest ``record_no`` wins, whenever it comes."""
     spark = records.sparkSession
     shows, quarantine = live_shows(spark, folder), _quarantine(spark, folder)
 
     def apply(batch: DataFrame, change_id: str) -> None:
         accepted, rejected = screen_records(batch, whole_export=False)
-        start = batch.selectExpr("min(record_no) AS record_no")
+        latest, start = latest_shows(accepted), batch.selectExpr("min(record_no) AS record_no")
         run_together(
             spark,
-            lambda: upsert_batch(shows, latest_shows(accepted), "show_id", "record_no", change_id),
+            lambda: upsert_batch(shows, latest, "show_id", "record_no", change_id, segments),
             lambda: quarantine.append(rejected, change_id),
             lambda: _batch_starts(spark, folder).append(start, change_id),
         )
@@ -59,6 +61,7 @@ def stream_titles(
     target: str,
     every: str | None = None,
     batch_bytes: int = BATCH_BYTES,
+    segments: int = SEGMENTS,
 ) -> StreamingQuery:
     """Keep a shows table current from the title records that arrive in a folder.
 
@@ -67,6 +70,7 @@ def stream_titles(
         target: the folder of the shows, the rejects and the stream's progress.
         every: how often to look for more, as in "30 seconds"; by default, only once.
         batch_bytes: about how much of a backlog one micro-batch takes.
+        segments: the partitions of a new table; about one per million shows that it will hold.
     """
     arriving = stream_parquet(spark, source, SCHEMAS["title_records"], batch_bytes)
-    return upsert_shows(arriving, target, Progress(f"{target}/progress", every))
+    return upsert_shows(arriving, target, Progress(f"{target}/progress", every), segments)

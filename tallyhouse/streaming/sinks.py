@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.operators.changes import add_totals, unseen_rows, upsert_latest
+from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.tables import ParquetTable, Table
 from tallyhouse.sources.workspace import materialized
 
-# New keys are stored in partitions of at most about this many rows: what one later update rewrites.
-ROWS_PER_SEGMENT = 1_000_000
+# Over how many partitions a new table spreads its keys. An update rewrites one of them.
+SEGMENTS = 32
 
 
 @dataclass(frozen=True)
@@ -85,24 +86,35 @@ def append_unseen(table: ParquetTable, batch: DataFrame, change_id: str) -> None
 
 
 def upsert_batch(
-    table: ParquetTable, batch: DataFrame, key: str, sequence: str, change_id: str
+    table: ParquetTable,
+    batch: DataFrame,
+    key: str,
+    sequence: str,
+    change_id: str,
+    segments: int = SEGMENTS,
 ) -> None:
-    """Insert or overwrite by a non-null key; the highest ``sequence`` wins.
+    """Insert or overwrite by a non-null key, unique in the batch; the highest ``sequence`` wins.
 
-    The table's partitions are segments, and a key stays in the one it first went to. New keys open
-    new segments, so only those that hold a key which comes again are rewritten.
+    The table's partitions are segments, chosen by a hash of the key, so a batch reads only those
+    that its keys fall in. It rewrites, and thereby compacts, the segments in which a key comes
+    again, and appends to the others. A table keeps the number of ``segments`` that it began with.
     """
-    segment = table.partition_by
-    with materialized(batch) as arrived:
-        share = F.pmod(F.hash(key), F.lit(arrived.count() // ROWS_PER_SEGMENT + 1))
-        new_segment = F.concat_ws("-", F.lit(change_id), share)
-        table.recover()
-        homes = table.read().select(key, segment).join(arrived, key, "left_semi")
-        with materialized(homes) as known:
-            placed = arrived.join(known, key, "left")
-            incoming = placed.withColumn(segment, F.coalesce(segment, new_segment))
-            touched = table.partitions_of(known)
-            table.rewrite_partitions(
-                lambda stored: upsert_latest(stored.where(touched), incoming, [key], sequence),
-                change_id,
-            )
+    table.recover()
+    count = F.lit(_stored_segments(table) or segments)
+    home = F.concat_ws("-of-", F.pmod(F.xxhash64(key), count), count)
+    with materialized(batch.withColumn(table.partition_by, home)) as arrived:
+        nearby = table.read().where(table.partitions_of(arrived))
+        updated = table.partitions_of(nearby.join(arrived, key, "left_semi"))
+        updates = arrived.where(updated)
+        # A replay between these two changes finds the same segments updated.
+        table.rewrite_partitions(
+            lambda stored: upsert_latest(stored.where(updated), updates, [key], sequence), change_id
+        )
+        table.append(arrived.where(~updated), change_id)
+
+
+def _stored_segments(table: ParquetTable) -> int | None:
+    counts = {name.partition("-of-")[2] for name in Location(table.spark, table.path).names()}
+    if len(counts) > 1 or "" in counts:
+        raise ValueError(f"{table.path} is not segmented by one hash of its keys")
+    return int(counts.pop()) if counts else None

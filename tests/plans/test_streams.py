@@ -3,6 +3,7 @@
 import os
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,9 +23,12 @@ from tallyhouse.plans.toll.trips import read_trips
 from tallyhouse.sources.datasets import read_table, table_path
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.jdbc import JdbcTable
+from tallyhouse.sources.tables import ParquetTable
+from tallyhouse.streaming.sinks import upsert_batch
 from tallyhouse.streaming.sources import decode_records
 from tests.awkward_tables import title
 from tests.support import (
+    Stopped,
     assert_matches_sql,
     assert_rows,
     duckdb_result,
@@ -168,6 +172,37 @@ def test_an_upsert_rewrites_only_the_segments_of_known_shows(spark, tmp_path, ta
     assert_rows(shows, [("s1", "Record 1"), ("s2", "Record 4")])
 
 
+def keyed_table(spark, target):
+    return ParquetTable(spark, target, "key BIGINT, version INT, segment STRING", "segment")
+
+
+def upsert(table, keys, version, segments=8):
+    batch = frame(table.spark, [(key, version) for key in keys], "key BIGINT, version INT")
+    upsert_batch(table, batch, "key", "version", f"batch-{version}", segments)
+
+
+def test_an_upsert_reads_only_the_segments_of_its_keys(spark, target):
+    table = keyed_table(spark, target)
+    upsert(table, range(50), 1)
+    [(home,)] = table.read().where("key = 7").select("segment").collect()
+    # The damage is made up for the test: reading any other segment would fail.
+    for file in Path(target).glob("*/*.parquet"):
+        if file.parent.name != f"segment={home}":
+            file.write_bytes(b"unreadable")
+    upsert(table, [7], 2, segments=3)
+    assert_rows(table.read().where(f"segment = '{home}' AND key = 7"), [(7, 2, home)])
+
+
+def test_an_upsert_resumes_between_its_updates_and_its_inserts(spark, target):
+    table = keyed_table(spark, target)
+    upsert(table, [0], 1)
+    with stopping_at(ParquetTable, "append"), pytest.raises(Stopped):
+        upsert(table, range(50), 2)
+    for _ in range(2):
+        upsert(table, range(50), 2)
+        assert_rows(table.read().drop("segment"), [(key, 2) for key in range(50)])
+
+
 def test_insert_propagation(spark, sample_dir, feed, target):
     progress = f"{target}-progress"
     feed("employees", lambda source: propagate_new_staff(spark, source, target, progress))
