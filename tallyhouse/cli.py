@@ -10,6 +10,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -47,23 +48,47 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return found
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
+def query(
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    output: str | None = None,
+    param: Sequence[str] = (),
+) -> DataFrame:
     """Run a named query on a folder of Parquet tables.
 
     Args:
         name: one of those that ``list-queries`` prints.
         output: a new folder in which to store the result as Parquet.
+        param: a value for one of the query's parameters, as in "k=20" or "as_of=2025-06-30".
     """
     queries = all_queries()
     if name not in queries:
         raise ValueError(f"there is no query named {name!r}; see list-queries")
-    result = queries[name](spark, data_dir)
+    result = queries[name](spark, data_dir, **_parsed(queries[name], param))
     if output is None:
         return result
     result.write.parquet(output)
     return spark.read.parquet(output)
 
 
+def _parameters(function: Callable) -> dict[str, inspect.Parameter]:
+    """What a query takes besides the session and the folder."""
+    return dict(list(inspect.signature(function).parameters.items())[2:])
+
+
+def _parsed(function: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    known, values = _parameters(function), {}
+    for assignment in assignments:
+        name, equals, text = assignment.partition("=")
+        if name not in known or not equals:
+            offered = ", ".join(f"{other}=..." for other in known) or "no parameters"
+            raise ValueError(f"{function.__name__} takes {offered}, not {assignment!r}")
+        kind = known[name].annotation
+        values[name] = date.fromisoformat(text) if kind is date else kind(text)
+    return values
+
+
 JOBS = (
     query,
     load_star_schema,
@@ -134,6 +159,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if job is None:
         for name, function in sorted(all_queries().items()):
             print(f"{name:32}{_summary(function)}")
+            for parameter in _parameters(function).values():
+                print(f"{'':34}--param {parameter.name}={parameter.default}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -59,9 +59,11 @@ def catalogue_additions_by_year(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.additions_by_year(latest_shows(_accepted(spark, data_dir), [LONG_DATE]))
 
 
-def movies_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def movies_in_period(
+    spark: SparkSession, data_dir: str, first: int = 1991, last: int = 2000
+) -> DataFrame:
     """The number of movies released from 1991 to 2000."""
-    return reports.movies_in_period(Catalogue.of_records(_accepted(spark, data_dir)))
+    return reports.movies_in_period(Catalogue.of_records(_accepted(spark, data_dir)), first, last)
 
 
 def longest_running_shows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +71,10 @@ def longest_running_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.longest_running_shows(_parsed_once(spark, data_dir))
 
 
-def top_cast_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_cast_members(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten cast members with the most titles."""
     catalogue = Catalogue.of_records(_accepted(spark, data_dir))
-    return reports.most_prolific(catalogue, 10).drop("entity_id")
+    return reports.most_prolific(catalogue, k).drop("entity_id")
 
 
 def directors_in_own_cast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,25 @@
 """The models, trained on a folder with ``fact_sales``, ``dim_customers`` and ``dim_products``."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.models import clusters, forecast, recommendations
-from tallyhouse.plans.sales.star import Star
+from tallyhouse.plans.sales.star import REPORT_DATE, Star
 
 
-def category_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_sales_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
     """Each category's monthly trend and its expected sales in the next three months."""
-    return forecast.category_forecast(Star.read(spark, data_dir))
+    return forecast.category_forecast(Star.read(spark, data_dir), horizon)
 
 
-def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_clusters(
+    spark: SparkSession, data_dir: str, k: int = 4, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Four customer segments learned from recency, order count and spend."""
-    return clusters.customer_clusters(Star.read(spark, data_dir))
+    return clusters.customer_clusters(Star.read(spark, data_dir), k, as_of)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Five products to offer each customer, none of which they have bought."""
-    return recommendations.recommend(Star.read(spark, data_dir))
+    return recommendations.recommend(Star.read(spark, data_dir), k)

@@ -53,9 +53,9 @@ def retail_order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.order_baskets(_order_lines(spark, data_dir))
 
 
-def retail_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_bought_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten product pairs most often sold in one order."""
-    return baskets.bought_together(_order_lines(spark, data_dir))
+    return baskets.bought_together(_order_lines(spark, data_dir), k)
 
 
 def retail_frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ Reports that dashboards and other reports build on are also published as session
 its function's name.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.sales import (
@@ -16,14 +18,14 @@ from tallyhouse.plans.sales import (
     trends,
 )
 from tallyhouse.plans.sales.magnitudes import run_report
-from tallyhouse.plans.sales.star import Star
+from tallyhouse.plans.sales.star import REPORT_DATE, Star
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.metastore import publish_view
 
 
-def warehouse_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_overview(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Order date range, overall measures and customer age range, in one row."""
-    return exploration.overview(Star.read(spark, data_dir))
+    return exploration.overview(Star.read(spark, data_dir), as_of)
 
 
 def dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,24 +88,24 @@ def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return magnitudes.category_share(Star.read(spark, data_dir))
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The five best product names by revenue, with all ties."""
-    return rankings.top_products(Star.read(spark, data_dir))
+    return rankings.top_products(Star.read(spark, data_dir), k)
 
 
-def bottom_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def bottom_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The five sold product names with the least revenue."""
-    return rankings.bottom_products(Star.read(spark, data_dir))
+    return rankings.bottom_products(Star.read(spark, data_dir), k)
 
 
-def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten customers with the most revenue."""
-    return rankings.top_customers(Star.read(spark, data_dir))
+    return rankings.top_customers(Star.read(spark, data_dir), k)
 
 
-def fewest_order_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def fewest_order_customers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The three buying customers with the fewest orders."""
-    return rankings.fewest_order_customers(Star.read(spark, data_dir))
+    return rankings.fewest_order_customers(Star.read(spark, data_dir), k)
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +113,9 @@ def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_trend(Star.read(spark, data_dir))
 
 
-def cumulative_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_sales(spark: SparkSession, data_dir: str, grain: str = "year") -> DataFrame:
     """Yearly sales with a running total and a running average price."""
-    return trends.cumulative_sales(Star.read(spark, data_dir))
+    return trends.cumulative_sales(Star.read(spark, data_dir), grain)
 
 
 def product_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +123,9 @@ def product_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.year_over_year(Star.read(spark, data_dir))
 
 
-def quarter_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarter_top_products(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The most sought-after products of each quarter."""
-    return trends.quarter_top_products(Star.read(spark, data_dir))
+    return trends.quarter_top_products(Star.read(spark, data_dir), k)
 
 
 def approx_customers_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,14 +145,22 @@ def category_sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_view(report, "category_sales_by_year")
 
 
-def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_report(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORT_DATE,
+    vip_spend: int = customers.VIP_SPEND,
+) -> DataFrame:
     """View: every buying customer with age group, segment, recency, totals and average spend."""
-    return publish_view(customers.customer_report(Star.read(spark, data_dir)), "customer_report")
+    report = customers.customer_report(Star.read(spark, data_dir), as_of, vip_spend)
+    return publish_view(report, "customer_report")
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, vip_spend: int = customers.VIP_SPEND
+) -> DataFrame:
     """The number of VIP, regular and new customers."""
-    return customers.segment_counts(Star.read(spark, data_dir))
+    return customers.segment_counts(Star.read(spark, data_dir), vip_spend)
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,9 +173,9 @@ def customer_name_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.name_fields(read_table(spark, data_dir, "dim_customers"))
 
 
-def product_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_report(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """View: every sold product with revenue segment, recency, totals and average prices."""
-    return publish_view(products.product_report(Star.read(spark, data_dir)), "product_report")
+    return publish_view(products.product_report(Star.read(spark, data_dir), as_of), "product_report")
 
 
 def product_cost_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,18 +183,18 @@ def product_cost_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.cost_segments(read_table(spark, data_dir, "dim_products"))
 
 
-def age_group_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_group_spending(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """View over the customer report: what each age group spends."""
     sales = read_table(spark, data_dir, "fact_sales")
-    report = age_groups.spending(sales, customer_report(spark, data_dir))
+    report = age_groups.spending(sales, customer_report(spark, data_dir, as_of))
     return publish_view(report, "age_group_spending")
 
 
-def age_group_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_group_products(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """View over the customer and product reports: what each age group buys."""
     report = age_groups.purchases(
         read_table(spark, data_dir, "fact_sales"),
-        customer_report(spark, data_dir),
-        product_report(spark, data_dir),
+        customer_report(spark, data_dir, as_of),
+        product_report(spark, data_dir, as_of),
     )
     return publish_view(report, "age_group_products")

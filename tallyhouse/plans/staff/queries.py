@@ -24,18 +24,20 @@ def salary_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.standings(read_table(spark, data_dir, "employees"))
 
 
-def salary_threshold_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_threshold_lists(
+    spark: SparkSession, data_dir: str, high: int = 60_000, low: int = 50_000
+) -> DataFrame:
     """Those earning at least 60,000, those earning at least 50,000, and the first of the former."""
     employees = read_table(spark, data_dir, "employees")
-    lists = pay.high_earner_lists(employees, [60_000, 50_000])
-    first_id = lists["at_least_60000"].agg(F.min("employee_id")).scalar()
-    lists["one_employee"] = pay.high_earners(employees, 60_000, first_id)
+    lists = pay.high_earner_lists(employees, [high, low])
+    first_id = lists[f"at_least_{high}"].agg(F.min("employee_id")).scalar()
+    lists["one_employee"] = pay.high_earners(employees, high, first_id)
     return stack(lists, "result_set")
 
 
-def occupation_pay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def occupation_pay_stats(spark: SparkSession, data_dir: str, older_than: float = 40) -> DataFrame:
     """Age and pay figures for the occupation and gender groups that average above 40 years."""
-    return pay.occupation_stats(read_table(spark, data_dir, "employees"), older_than=40)
+    return pay.occupation_stats(read_table(spark, data_dir, "employees"), older_than)
 
 
 def gender_pay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +80,12 @@ def employee_directory_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory.sorted_directory(read_table(spark, data_dir, "employees"), order)
 
 
-def employee_directory_page(spark: SparkSession, data_dir: str) -> DataFrame:
+def employee_directory_page(
+    spark: SparkSession, data_dir: str, size: int = 2, offset: int = 3
+) -> DataFrame:
     """The fourth and fifth employee by first name."""
     employees = read_table(spark, data_dir, "employees")
-    return directory.directory_page(employees, size=2, offset=3, order=["first_name"])
+    return directory.directory_page(employees, size, offset, order=["first_name"])
 
 
 def employee_insert_propagation(spark: SparkSession, data_dir: str) -> DataFrame:

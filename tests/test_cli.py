@@ -6,7 +6,7 @@ from tallyhouse import cli
 from tallyhouse.plans.staff.upkeep import DEMOGRAPHICS_SCHEMA
 from tallyhouse.plans.toll.streams import read_traffic
 from tallyhouse.sources.datasets import table_path
-from tests.support import assert_rows, write_parquet
+from tests.support import assert_rows, rows_of, write_parquet
 
 
 @pytest.fixture
@@ -30,6 +30,24 @@ def test_a_query_result_can_be_stored(spark, run, awkward_dir, tmp_path):
     assert_rows(spark.read.parquet(output), [(4,)])
 
 
+def test_parameters_reach_a_named_query(spark, run, sample_dir, tmp_path):
+    assert "--param as_of=2025-01-01" in run("list-queries")
+    where = ["--data-dir", sample_dir, "--output", tmp_path / "top"]
+    run("query", "--name", "top_customers", "--param", "k=4", *where)
+    assert spark.read.parquet(str(tmp_path / "top")).count() == 4
+
+    def ages(*param):
+        return cli.query(spark, "customer_report", sample_dir, param=param).select("age")
+
+    assert_rows(ages("as_of=2035-01-01").selectExpr("age - 10"), rows_of(ages()))
+
+
+@pytest.mark.parametrize("param", ["rows=4", "k", "k=four"])
+def test_a_bad_parameter_is_refused(spark, sample_dir, param):
+    with pytest.raises(ValueError):
+        cli.query(spark, "top_customers", sample_dir, param=[param])
+
+
 def test_numeric_options_reach_the_job(run, tmp_path):
     table = tmp_path / "staff"
     write_parquet(table / "rows", [(1, "A", "B", 50)], DEMOGRAPHICS_SCHEMA)
