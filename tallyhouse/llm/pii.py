@@ -54,16 +54,24 @@ class Bootstrap:
     min_specificity: float = 0.1
 
 
-def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, settings: Bootstrap = Bootstrap(), known: DataFrame | None = None
+) -> DataFrame:
     """Add the ``spans`` of personal data: ``start``, ``end`` and ``kind``, by start and then kind.
 
     They are the seed entities and, of the kind ``identifier``, every mention of what trusted
     patterns discover. Null and empty texts have none, and long ones are searched whole. Repeated
     rows get equal spans, and copies of an identifier lend a pattern no further support.
+
+    Args:
+        known: further seeds in a column ``value``, such as the numbers in a customer database.
+            Case is ignored, and so are nulls, repeats and values that are no ``CANDIDATE``.
     """
-    mentions = materialize(_mentions(docs))
+    mentions = _seeded_mentions(docs, known)
     _, reliable = _bootstrap(docs, mentions, settings)
     found = keep_matching(mentions.where(~F.col("seed")), reliable.select("instance"))
+    if known is not None:
+        found = found.unionByName(mentions.where("seed AND NOT entity"))
     span = F.struct("start", "end", F.lit(DISCOVERED).alias("kind"))
     discovered = materialize(found.groupBy("key").agg(F.collect_set(span).alias("spans")))
     joined = with_lookup(docs, document_key(), discovered, copies=1)
@@ -72,17 +80,21 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
     return with_fields(joined, F.struct(spans), ["spans"])
 
 
-def learn_patterns(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
+def learn_patterns(
+    docs: DataFrame, settings: Bootstrap = Bootstrap(), known: DataFrame | None = None
+) -> DataFrame:
     """The trusted patterns: a ``phrase``, its ``side`` of the identifier and its ``confidence``."""
-    trusted, _ = _bootstrap(docs, materialize(_mentions(docs)), settings)
+    trusted, _ = _bootstrap(docs, _seeded_mentions(docs, known), settings)
     return trusted
 
 
-def redact_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, settings: Bootstrap = Bootstrap(), known: DataFrame | None = None
+) -> DataFrame:
     """All documents, with ``[EMAIL]`` and the like in ``text`` for each span. Null stays null."""
     packed = docs.select(F.struct("*").alias("row"), "doc_id", "text")
     redacted = replaced(F.col("text"), F.col("spans"), _placeholder)
-    found = find_personal_data(packed, settings)
+    found = find_personal_data(packed, settings, known)
     return found.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
 
 
@@ -120,6 +132,20 @@ def _may_hold_identifiers() -> Column:
     return F.col("text").rlike("[0-9@]")
 
 
+def _instance() -> Column:
+    return F.md5(ascii_lower(F.col("value").cast("string"))).alias("instance")
+
+
+def _seeded_mentions(docs: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The stored mentions, of which each ``entity`` and each known value is a ``seed``."""
+    mentions = materialize(_mentions(docs))
+    if known is None:
+        return mentions.withColumn("seed", F.col("entity"))
+    listed = known.select(_instance(), F.lit(True).alias("seed")).distinct()
+    marked = enrich(mentions, Lookup(listed, ["instance"]))
+    return materialize(marked.withColumn("seed", F.coalesce("seed", "entity")))
+
+
 def _mentions(docs: DataFrame) -> DataFrame:
     """Every candidate with its document, place and ``patterns``. Its value is kept only hashed."""
     located = F.inline(matches(F.col("text"), CANDIDATE))
@@ -139,8 +165,8 @@ def _mentions(docs: DataFrame) -> DataFrame:
         "key",
         "start",
         "end",
-        F.md5(ascii_lower("value")).alias("instance"),
-        is_entity(F.col("value")).alias("seed"),
+        _instance(),
+        is_entity(F.col("value")).alias("entity"),
         around.alias("patterns"),
     )
 

@@ -7,7 +7,7 @@ import re
 from tallyhouse.llm.pii import Bootstrap, find_personal_data, learn_patterns, redact_personal_data
 from tallyhouse.llm.queries import personal_data_spans
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows
-from tests.support import assert_rows, physical_plan, rows_of
+from tests.support import assert_rows, frame, physical_plan, rows_of
 
 
 def digits_of(value):
@@ -89,6 +89,16 @@ def test_patterns_discover_identifiers_and_those_discover_patterns(spark):
     assert_rows(first, [("before", "me", 0.6), ("before", "reach me", 0.6)])
 
 
+def test_known_values_seed_patterns_and_are_redacted_anywhere(spark, at_scale):
+    phrases = [*(f"policy no PN-4400{n}" for n in range(5)), "PN-44009", "ISO-8601"]
+    texts = [f"{prose(n, 3)} {phrase} {prose(-n - 99, 3)}" for n, phrase in enumerate(phrases)]
+    values = [None, "pn-44000", "PN-44000", "PN-44001", "PN-44002", "PN-44009"]
+    known = frame(spark, [(value,) for value in values], "value STRING")
+    redacted = redact_personal_data(documents(spark, list(enumerate(texts))), known=known)
+    expected = [(re.sub(r"PN-\d+", "[IDENTIFIER]", text),) for text in texts]
+    assert_rows(redacted.select("text"), expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(redact_personal_data(documents(spark, []))) == []
 
