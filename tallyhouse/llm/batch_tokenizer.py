@@ -7,6 +7,7 @@ that are not known from earlier batches, and Arrow gathers their ids back into t
 
 import json
 import re
+from collections.abc import Callable
 from string import ascii_letters, digits
 
 import numpy as np
@@ -14,13 +15,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.vocabulary import ALPHABET, LONGEST_CACHED_WORD, token_bytes
+from tallyhouse.llm.vocabulary import ALPHABET, LONGEST_CACHED_WORD, spelled, token_bytes
 
 KNOWN_WORDS = 300_000
 
 # The library gets the new words in runs of so many, to spread its cost per text.
 WORDS_PER_RUN = 64
 
+# A space and Latin or Cyrillic letters, on which all versions of Unicode agree, are a single piece.
+_ONE_PIECE = "^ [A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+
 _IDS = pa.large_list(pa.int32())
 
 # What a byte may be, as flags. All white space beyond ASCII starts with one of four UTF-8 bytes.
@@ -48,6 +52,7 @@ class BatchTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_into_words(json.loads(description))
+        self._merger = Tokenizer(self._tokenizer.model)
         vocabulary = self._tokenizer.get_vocab()
         self._token_sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_sizes[list(vocabulary.values())] = [len(token_bytes(t)) for t in vocabulary]
@@ -58,7 +63,7 @@ class BatchTokenizer:
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The ids of each text, none of which may be null."""
         if not self._by_word or not len(texts):
-            return self._each(texts)
+            return _each(self._whole, texts)
         data, bounds = _bytes_and_bounds(texts)
         starts = _word_starts(data, bounds)
         words = pa.concat_arrays([self._words, _strings(data, starts)]).dictionary_encode()
@@ -69,24 +74,27 @@ class BatchTokenizer:
         firsts = gathered.offsets.take(np.searchsorted(starts, bounds))
         return pa.LargeListArray.from_arrays(firsts, gathered.values)
 
-    def _each(self, texts: pa.Array) -> pa.LargeListArray:
-        def ids(text: str) -> list[int]:
-            return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-        return pa.array(map(ids, texts.to_pylist()), _IDS, size=len(texts))
+    def _unsplit(self, pieces: str) -> list[int]:
+        """No token spans two words, so a run of single pieces needs only the merges."""
+        return self._merger.encode_batch_fast([spelled(pieces)])[0].ids
 
     def _new_words(self, words: pa.Array) -> pa.LargeListArray:
         """Words that open with a space and a letter split alike wherever they stand in a run."""
-        spaced = pc.match_substring_regex(words, r"^ \pL")
-        others = self._each(words.filter(pc.invert(spaced)))
-        ids = pa.concat_arrays([others, self._in_runs(words.filter(spaced))])
-        return ids.take(pc.sort_indices(pc.sort_indices(spaced)))
-
-    def _in_runs(self, words: pa.Array) -> pa.LargeListArray:
+        tests = (pc.match_substring_regex(words, pattern) for pattern in (r"^ \pL", _ONE_PIECE))
+        kinds = sum(test.to_numpy(zero_copy_only=False).astype(np.int8) for test in tests)
+        others, spaced, single = (words.filter(kinds == kind) for kind in range(3))
+        runs = [self._in_runs(self._whole, spaced), self._in_runs(self._unsplit, single)]
+        ids = pa.concat_arrays([_each(self._whole, others), *runs])
+        return ids.take(pc.sort_indices(pc.sort_indices(kinds)))
+
+    def _in_runs(self, encode: Callable[[str], list[int]], words: pa.Array) -> pa.LargeListArray:
         """A word's ids end where the tokens' sizes add up to its last byte."""
         data, bounds = _bytes_and_bounds(words)
         runs = _strings(data, np.append(bounds[::WORDS_PER_RUN], len(data)))
-        ids = self._each(runs).flatten()
+        ids = _each(encode, runs).flatten()
         reached = np.cumsum(self._token_sizes[ids.to_numpy()])
         return pa.LargeListArray.from_arrays(np.searchsorted(reached, bounds, side="right"), ids)
 
@@ -101,6 +109,10 @@ class BatchTokenizer:
         self._words, self._ids, self._counts = words.filter(kept), ids.filter(kept), counts[kept]
 
 
+def _each(encode: Callable[[str], list[int]], texts: pa.Array) -> pa.LargeListArray:
+    return pa.array(map(encode, texts.to_pylist()), _IDS, size=len(texts))
+
+
 def _bytes_and_bounds(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     _, offsets, data = texts.cast(pa.large_string()).take(np.arange(len(texts))).buffers()
     bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
@@ -128,7 +140,7 @@ def _word_starts(data: bytes, bounds: np.ndarray) -> np.ndarray:
 
 
 def _splits_into_words(settings: dict) -> bool:
-    """Whether every byte has a token, and neither a piece nor an added token spans a cut."""
+    """Whether every byte has a token, and no piece, token or added token spans two words."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     affixes = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
@@ -138,6 +150,11 @@ def _splits_into_words(settings: dict) -> bool:
         and model["type"] == "BPE"
         and not any(map(model.get, affixes))
         and all(letter in model["vocab"] for letter in ALPHABET)
+        and all(
+            token_bytes(token).decode(errors="replace").isspace()
+            for token in model["vocab"]
+            if spelled(" ") in token[1:]
+        )
         and all(
             re.fullmatch(r"<[\w|/-]+>", token["content"], re.ASCII)
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])

@@ -48,6 +48,12 @@ def test_no_cut_changes_an_id_in_any_short_text():
     assert batched.encode(pa.array(texts)).to_pylist() == [text.ids for text in expected]
 
 
+def test_words_of_every_script_get_the_ids_of_the_library():
+    texts = [f"a b{letter}c {letter} {letter}," for letter in map(chr, range(0x3100))]
+    found = loaded(BYTE_TOKENIZER)[0].encode(pa.array(texts))
+    assert found.to_pylist() == [ids_of(text) for text in texts]
+
+
 @pytest.mark.parametrize("rows", [ODD_TEXTS, []], ids=["odd", "empty"])
 def test_documents_come_back_in_id_order_without_gaps(spark, tmp_path, at_scale, rows):
     path = str(tmp_path / "store")
