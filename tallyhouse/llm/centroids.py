@@ -80,20 +80,27 @@ class CentroidGraph:
                 links[other].add(number)
         return cls(centroids, [np.array(sorted(others)) for others in links])
 
-    def closure(self, point: np.ndarray, replicas: int, ratio: float) -> list[int]:
-        """The lists of a point: the nearest, and others at most ``ratio`` times as far.
+    def closure(self, points: np.ndarray, replicas: int, ratio: float) -> np.ndarray:
+        """Each point's lists: the nearest, others at most ``ratio`` times as far, and then -1.
 
         A centroid that is nearer to a chosen one than to the point is left out, since the queries
         that visit it tend to visit that one too.
         """
-        apart = distances(self.centroids @ point)
-        near = np.argpartition(apart, min(4 * replicas, len(apart)) - 1)[: 4 * replicas]
-        near = near[np.argsort(apart[near])]
-        near, chosen = near[apart[near] <= ratio * apart[near[0]]], []
-        while len(near) and len(chosen) < replicas:
-            chosen.append(near[0])
-            from_chosen = distances(self.centroids[near[1:]] @ self.centroids[near[0]])
-            near = near[1:][from_chosen >= apart[near[1:]]]
+        blocks = np.array_split(points, len(points) // _BLOCK_ROWS + 1)
+        return np.concatenate([self._block_closure(block, replicas, ratio) for block in blocks])
+
+    def _block_closure(self, points: np.ndarray, replicas: int, ratio: float) -> np.ndarray:
+        products, rows = points @ self.centroids.T, np.arange(len(points))
+        considered = min(4 * replicas, len(self.centroids))
+        near = np.argpartition(products, -considered, axis=1)[:, -considered:]
+        apart, candidates = distances(products[rows[:, None], near]), self.centroids[near]
+        eligible = apart <= ratio * apart.min(axis=1, keepdims=True)
+        chosen = np.empty((len(points), replicas), np.int32)
+        for place in range(replicas):
+            best = np.where(eligible, apart, np.inf).argmin(axis=1)
+            chosen[:, place] = np.where(eligible[rows, best], near[rows, best], -1)
+            eligible &= distances(np.vecdot(candidates, candidates[rows, best, None])) >= apart
+            eligible[rows, best] = False
         return chosen
 
     def search(

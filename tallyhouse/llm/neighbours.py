@@ -12,9 +12,8 @@ Repeated rows count once; queries that share an id share one list of results.
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +73,9 @@ def build_index(
         replicas: in how many lists a vector may be.
         closure_ratio: how many times as far as the nearest a further list's centroid may be.
     """
+    if replicas < 1 or closure_ratio < 1:
+        raise ValueError("every vector must be allowed into its nearest list")
+    prepare_workers(vectors.sparkSession)
     rows = _usable(vectors)
     distinct = materialize(rows.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")))
     length = F.aggregate("embedding", F.lit(0.0), lambda total, x: F.hypot(total, x))
@@ -87,10 +89,13 @@ def build_index(
         centroids = balanced_centroids(_lifted(_matrix(sample, width), radius), lists)
     graph = vectors.sparkSession.sparkContext.broadcast(CentroidGraph.over(centroids))
 
-    def lists_of(vector: list[float]) -> list[int]:
-        return graph.value.closure(_lifted(_padded(vector, width), radius), replicas, closure_ratio)
+    def posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = _lifted(_matrix(pa.table(batch), width), radius)
+            lists = graph.value.closure(points, replicas, closure_ratio)
+            yield batch.take(np.nonzero(lists >= 0)[0]).append_column("list", lists[lists >= 0])
 
-    postings = materialize(_per_list(distinct, lists_of).drop("place"))
+    postings = materialize(distinct.mapInArrow(posted, f"{distinct.schema.toDDL()}, list INT"))
     sizes = np.zeros(len(centroids), int)
     for number, size in postings.groupBy("list").count().collect():
         sizes[number] = size

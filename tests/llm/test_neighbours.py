@@ -49,10 +49,22 @@ def test_centroids_are_balanced_and_the_graph_finds_those_within_the_ratio():
         within = [n for n in np.argsort(apart) if apart[n] <= 1.3 * apart.min()]
         assert graph.search(point, 1.3, lambda lists: True) == within
         assert len(graph.search(point, 1.0, lambda lists: len(lists) >= 50)) == 50
-    replicas = [len(graph.closure(point, 4, 1.2)) for point in points[:500]]
+    replicas = (graph.closure(points[:500], 4, 1.2) >= 0).sum(axis=1)
     assert min(replicas) == 1 < max(replicas) <= 4
 
 
+def test_boundary_points_get_the_lists_that_a_plain_loop_chooses():
+    points = unit(clustered(1500))
+    graph = CentroidGraph.over(balanced_centroids(points, 40))
+    for point, lists in zip(points, graph.closure(points, 4, 1.3).tolist(), strict=True):
+        apart, chosen = np.linalg.norm(graph.centroids - point, axis=1), []
+        for n in np.argsort(apart)[:16]:
+            between = np.linalg.norm(graph.centroids[chosen] - graph.centroids[n], axis=1)
+            if apart[n] <= 1.3 * apart.min() and all(between >= apart[n]):
+                chosen.append(n)
+        assert lists == (chosen + [-1] * 4)[:4]
+
+
 def test_recall_with_unequal_lengths_a_hot_vector_and_split_lists(spark, at_scale, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 16)
     monkeypatch.setattr(neighbours, "PAGE_VECTORS", 50)
