@@ -4,6 +4,7 @@ All points here have unit length, so the largest inner product is the smallest d
 """
 
 import heapq
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -47,15 +48,34 @@ def balanced_centroids(points: np.ndarray, count: int) -> np.ndarray:
     return centroids
 
 
+def shelves(centroids: np.ndarray, sizes: np.ndarray, capacity: int) -> np.ndarray:
+    """Each list's shelf, which it shares with near ones while their sizes fit the ``capacity``."""
+    shelf, pending = np.zeros(len(centroids), int), [np.arange(len(centroids))]
+    while pending:
+        lists = pending.pop()
+        needed = min(math.ceil(sizes[lists].sum() / capacity), len(lists))
+        if needed <= 1:
+            shelf[lists] = lists[0]
+        else:
+            pending += [lists[half] for half in _halves(centroids[lists], needed)]
+    return shelf
+
+
 def _bisected(points: np.ndarray, count: int) -> list[np.ndarray]:
     if count == 1:
         return [unit(points.sum(axis=0))]
-    cut = len(points) * (count // 2) // count
+    low, high = _halves(points, count)
+    return _bisected(points[low], count // 2) + _bisected(points[high], count - count // 2)
+
+
+def _halves(points: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of two clusters of the points, sized for half of the ``parts`` and the rest."""
+    cut = len(points) * (parts // 2) // parts
     direction = points[0] - points[np.argmin(points @ points[0])]
     for _ in range(_ITERATIONS):
-        low, high = np.split(points[np.argpartition(points @ direction, cut)], [cut])
-        direction = high.mean(axis=0) - low.mean(axis=0)
-    return _bisected(low, count // 2) + _bisected(high, count - count // 2)
+        low, high = np.split(np.argpartition(points @ direction, cut), [cut])
+        direction = points[high].mean(axis=0) - points[low].mean(axis=0)
+    return low, high
 
 
 @dataclass(frozen=True)

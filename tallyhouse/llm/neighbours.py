@@ -3,7 +3,10 @@
 Centroids fitted on a bounded sample stay in memory as a graph. Every vector is posted to the list
 of its nearest centroid, and one near a boundary to several. A query walks the graph, keeps the
 lists whose centroids are within a ratio of the nearest one's distance, and is scored exactly
-against their vectors in blocks of bounded size.
+against their vectors in tiles of bounded size.
+
+Near lists share a shelf. A vector or query is shuffled once per shelf, however many of the lists on
+it are its own, and a tile returns only each query's best.
 
 Tables have ``vec_id`` and ``embedding``. A row with a null id, or whose vector is null, empty, zero
 or has a null or non-finite component, takes no part. Shorter vectors count as padded with zeros.
@@ -12,41 +15,46 @@ Repeated rows count once; queries that share an id share one list of results.
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.centroids import CentroidGraph, balanced_centroids, distances, unit
+from tallyhouse.llm.centroids import CentroidGraph, balanced_centroids, distances, shelves, unit
 from tallyhouse.llm.columns import bounded_sample
+from tallyhouse.llm.list_scoring import SCORES, as_matrix, best_scores
 from tallyhouse.llm.workers import prepare_workers, with_computed
 from tallyhouse.operators.lookups import Lookup, enrich
 from tallyhouse.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# One group of work scores about so many queries against about so many vectors.
-BLOCK_QUERIES = 512
-PAGE_VECTORS = 4096
+# A tile has about so many queries and vectors; fewer if a side would have more components than this.
+BLOCK_QUERIES = 32_768
+PAGE_VECTORS = 65_536
+SIDE_COMPONENTS = 2**22
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """All usable ``rows``, and each of their ``size`` ``distinct`` vectors under its smallest id.
+    """Posting lists over all usable ``rows``.
 
-    ``postings`` has the distinct vectors once for each ``list`` they are in, and ``sizes`` the
-    lengths of the lists. ``graph`` holds the centroids.
+    Attributes:
+        distinct: each different vector, under its smallest id, with the ``lists`` that it is in.
+        sizes: the length of each list.
+        shelves: the shelf of each list.
+        graph: the ``CentroidGraph``.
     """
 
     rows: DataFrame
     distinct: DataFrame
-    size: int
-    postings: DataFrame
     sizes: np.ndarray
+    shelves: list[int]
     replicas: int
     graph: Broadcast
 
@@ -55,6 +63,13 @@ class VectorIndex:
         """The length of the longest vector."""
         return self.graph.value.centroids.shape[1] - 1
 
+    @property
+    def postings(self) -> DataFrame:
+        """The distinct vectors, replicated to each ``shelf`` that has one of their lists."""
+        shelf_of = f"array({', '.join(map(str, self.shelves))})"
+        own = F.expr(f"array_distinct(transform(lists, list -> {shelf_of}[list]))")
+        return self.distinct.withColumn("shelf", F.explode(own))
+
 
 def build_index(
     vectors: DataFrame,
@@ -86,20 +101,22 @@ def build_index(
     if total:
         sample = bounded_sample(distinct, "vec_id", sample_rows).toArrow()
         lists = min(math.ceil(total / list_vectors), max_lists, sample.num_rows)
-        centroids = balanced_centroids(_lifted(_matrix(sample, width), radius), lists)
+        centroids = balanced_centroids(_lifted(as_matrix(sample, width), radius), lists)
     graph = vectors.sparkSession.sparkContext.broadcast(CentroidGraph.over(centroids))
 
     def posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = _lifted(_matrix(pa.table(batch), width), radius)
-            lists = graph.value.closure(points, replicas, closure_ratio)
-            yield batch.take(np.nonzero(lists >= 0)[0]).append_column("list", lists[lists >= 0])
+            points = _lifted(as_matrix(pa.table(batch), width), radius)
+            chosen = graph.value.closure(points, replicas, closure_ratio)
+            bounds = np.cumsum([0, *(chosen >= 0).sum(axis=1)])
+            yield batch.append_column("lists", pa.ListArray.from_arrays(bounds, chosen[chosen >= 0]))
 
-    postings = materialize(distinct.mapInArrow(posted, f"{distinct.schema.toDDL()}, list INT"))
+    listed = materialize(distinct.mapInArrow(posted, f"{distinct.schema.toDDL()}, lists ARRAY<INT>"))
     sizes = np.zeros(len(centroids), int)
-    for number, size in postings.groupBy("list").count().collect():
+    for number, size in listed.select(F.explode("lists")).groupBy("col").count().collect():
         sizes[number] = size
-    return VectorIndex(rows, distinct, total, postings, sizes, replicas, graph)
+    shelved = shelves(graph.value.centroids, sizes, _side(PAGE_VECTORS, width))
+    return VectorIndex(rows, listed, sizes, shelved.tolist(), replicas, graph)
 
 
 def nearest_neighbours(
@@ -111,26 +128,14 @@ def nearest_neighbours(
     smaller id. By default the pruning ``ratio`` is the one that ``calibrated_ratio`` measures.
     """
     ratio = ratio or calibrated_ratio(index, queries, k)
-    graph, sizes, replicas, width = index.graph, index.sizes, index.replicas, index.width
-
-    def enough(lists: list[int]) -> bool:
-        return max(sizes[lists].max(), sizes[lists].sum() / replicas) > k
-
-    def lists_of(query: list[float]) -> list[int]:
-        return graph.value.search(np.append(unit(_padded(query, width)), 0), ratio, enough)
-
-    probes = materialize(_per_list(_usable(queries), lists_of))
-    # What the nearest list gives is a floor, so the other lists return only what can still count.
-    first = materialize(_best(_scored(probes.where("place = 0"), index.postings, width, k), k))
-    floors = first.where(F.col("rank") == k + 1).selectExpr("query_id AS vec_id", "score AS floor")
-    further = enrich(probes.where("place > 0"), Lookup(floors, ["vec_id"], copies=1))
-    found = first.drop("rank").unionByName(_scored(further, index.postings, width, k))
-    return _ranked_rows(index, found, k)
+    probes = _probes(index, _usable(queries), k, ratio)
+    return _ranked_rows(index, _scored(probes, index.postings, index.width, k), k)
 
 
 def exact_neighbours(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
-    """Like ``nearest_neighbours``, but scoring the queries against all vectors, block by block."""
-    return _ranked_rows(index, _scored_against_all(index, _usable(queries), k), k)
+    """Like ``nearest_neighbours``, but scoring the queries against all vectors, tile by tile."""
+    scored = _scored(_in_one_list(_usable(queries)), _in_one_list(index.distinct), index.width, k)
+    return _ranked_rows(index, scored, k)
 
 
 def calibrated_ratio(
@@ -140,19 +145,16 @@ def calibrated_ratio(
 
     Their true neighbours come from brute force over all vectors.
     """
-    sample = materialize(bounded_sample(_usable(queries), "vec_id", sample_queries, seed=1))
-    truth = _best(_scored_against_all(index, sample, k), k).select("query_id", "vec_id")
-    homes = index.postings.select("vec_id", "list").join(F.broadcast(materialize(truth)), "vec_id")
+    sample = _in_one_list(bounded_sample(_usable(queries), "vec_id", sample_queries, 1)).toArrow()
+    truth = _best(_scored_in_place(index, sample, k), k).select("query_id", "vec_id")
+    homes = index.distinct.select("vec_id", "lists").join(F.broadcast(materialize(truth)), "vec_id")
     centroids = index.graph.value.centroids[:, :-1]
     apart = {
         vec_id: distances(centroids @ unit(_padded(query, index.width)))
-        for vec_id, query in sample.collect()
+        for vec_id, query in zip(sample["vec_id"].to_pylist(), sample["embedding"].to_pylist())
     }
-    needed: dict[tuple[int, int], float] = {}
-    for vec_id, number, query_id in homes.collect():
-        stretch = apart[query_id][number] / apart[query_id].min()
-        needed[query_id, vec_id] = min(stretch, needed.get((query_id, vec_id), math.inf))
-    ratio = float(np.quantile([1.0, *needed.values()], recall, method="higher")) * (1 + 1e-9)
+    needed = [apart[query][lists].min() / apart[query].min() for _, lists, query in homes.collect()]
+    ratio = float(np.quantile([1.0, *needed], recall, method="higher")) * (1 + 1e-9)
     log.info("a distance ratio of %.4f reaches a recall of %.2f on the sample", ratio, recall)
     return ratio
 
@@ -163,63 +165,65 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(usable).select(F.col("vec_id").cast("bigint"), "embedding")
 
 
-def _per_list(vectors: DataFrame, lists_of: Callable[[list[float]], list[int]]) -> DataFrame:
-    """Each vector once for each of its lists, with the ``place`` of that ``list`` among them."""
-    routed = with_computed(
-        vectors, ["embedding"], "lists ARRAY<INT>", lambda: lambda vector: (lists_of(vector),)
-    )
-    return routed.select("vec_id", "embedding", F.posexplode("lists").alias("place", "list"))
+def _probes(index: VectorIndex, queries: DataFrame, k: int, ratio: float) -> DataFrame:
+    """Each query once for each ``shelf`` on which pruning leaves it some ``lists``."""
+    graph, sizes, replicas, width = index.graph, index.sizes, index.replicas, index.width
+    shelf_of = index.shelves
+
+    def enough(lists: list[int]) -> bool:
+        return max(sizes[lists].max(), sizes[lists].sum() / replicas) > k
+
+    def visits(query: list[float]) -> tuple[list[tuple[int, list[int]]]]:
+        by_shelf = defaultdict(list)
+        for number in graph.value.search(np.append(unit(_padded(query, width)), 0), ratio, enough):
+            by_shelf[shelf_of[number]].append(number)
+        return (list(by_shelf.items()),)
+
+    columns = "visits ARRAY<STRUCT<shelf INT, lists ARRAY<INT>>>"
+    routed = materialize(with_computed(queries, ["embedding"], columns, lambda: visits))
+    return routed.select("vec_id", "embedding", F.inline("visits"))
 
 
-def _scored_against_all(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
-    blocks = F.lit(queries.count() // BLOCK_QUERIES + 1)
-    grid = {"list": F.lit(0), "block": blocks, "page": F.lit(index.size // PAGE_VECTORS + 1)}
-    return _scored_tiles(queries.withColumns(grid), index.distinct.withColumns(grid), index.width, k)
+def _in_one_list(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumns({"shelf": F.lit(0), "lists": F.array(F.lit(0))})
+
+
+def _side(rows: int, width: int | None) -> int:
+    return min(rows, math.ceil(SIDE_COMPONENTS / (width or 1)))
+
+
+def _scored_in_place(index: VectorIndex, sample: pa.Table, k: int) -> DataFrame:
+    """The best ``k + 1`` of each batch of all vectors, for a bounded sample that is sent to them."""
+    shared, width = index.distinct.sparkSession.sparkContext.broadcast(sample), index.width
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from best_scores(shared.value, pa.table(batch), width, k + 1).to_batches()
+
+    return _in_one_list(index.distinct).mapInArrow(scored, SCORES)
 
 
 def _scored(probes: DataFrame, postings: DataFrame, width: int, k: int) -> DataFrame:
-    """Each probe's best ``k + 1`` in each page of its list, down to its ``floor`` if it has one."""
-    blocks = probes.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("block"))
-    pages = postings.groupBy("list").agg(F.ceil(F.count("*") / PAGE_VECTORS).alias("page"))
-    # One row per list, and their number is bounded.
-    grids = F.broadcast(materialize(blocks.join(pages, "list")))
-    return _scored_tiles(probes.join(grids, "list"), postings.join(grids, "list"), width, k)
-
-
-def _scored_tiles(probes: DataFrame, postings: DataFrame, width: int, k: int) -> DataFrame:
-    """Both sides come with their list's number of blocks in ``block`` and of pages in ``page``."""
-    prepare_workers(probes.sparkSession)
-
-    def tiled(side: DataFrame, split: str, copied: str) -> DataFrame:
-        own = side.withColumn(split, F.pmod(F.xxhash64("vec_id"), split))
-        return own.withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
-
-    tile = ["list", "block", "page"]
-    left, right = tiled(probes, "block", "page"), tiled(postings, "page", "block")
-    tiles = left.groupBy(*tile).cogroup(right.groupBy(*tile))
-    schema = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
-    return tiles.applyInArrow(lambda block, page: _score_tile(block, page, width, k + 1), schema)
-
-
-def _score_tile(block: pa.Table, page: pa.Table, width: int, keep: int) -> pa.Table:
-    queries, vectors, ids = _matrix(block, width), _matrix(page, width), page["vec_id"].to_numpy()
-    rough = queries @ vectors.T
-    floors = np.full(len(queries), -np.inf)
-    if len(vectors) > keep:
-        floors = np.partition(rough, -keep, axis=1)[:, -keep]
-    if "floor" in block.column_names:
-        floors = np.fmax(floors, block["floor"].to_numpy())
-    # A matrix product rounds differently from tile to tile. It only preselects, with room for that,
-    # and the scores are summed in the order of the components so that replicas agree to the bit.
-    slack = 1e-12 * np.abs(queries) @ np.abs(vectors).max(axis=0, initial=0)
-    query, vector = np.nonzero(rough >= (floors - slack)[:, None])
-    scores = np.zeros(len(query))
-    for axis in range(width):
-        scores += queries[query, axis] * vectors[vector, axis]
-    order = np.lexsort((ids[vector], -scores, query))
-    best = order[np.arange(len(query)) - np.searchsorted(query, query) < keep]
-    query_ids = block["vec_id"].to_numpy()[query[best]]
-    return pa.table({"query_id": query_ids, "vec_id": ids[vector[best]], "score": scores[best]})
+    """Each probe's best ``k + 1`` in each page of its shelf.
+
+    A shelf's queries are cut into blocks and its vectors into pages, and each block meets each page
+    in a tile of its own. So a list may be of any length and have any number of visitors.
+    """
+
+    def pieces(side: DataFrame, rows: int, name: str) -> DataFrame:
+        return side.groupBy("shelf").agg(F.ceil(F.count("*") / _side(rows, width)).alias(name))
+
+    blocks, pages = pieces(probes, BLOCK_QUERIES, "block"), pieces(postings, PAGE_VECTORS, "page")
+    # One row per shelf, and their number is bounded.
+    grids = F.broadcast(materialize(blocks.join(pages, "shelf")))
+
+    def tiled(side: DataFrame, split: str, copied: str) -> GroupedData:
+        own = side.join(grids, "shelf").withColumn(split, F.pmod(F.xxhash64("vec_id"), split))
+        every = own.withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
+        return every.groupBy("shelf", "block", "page")
+
+    tiles = tiled(probes, "block", "page").cogroup(tiled(postings, "page", "block"))
+    return tiles.applyInArrow(lambda block, page: best_scores(block, page, width, k + 1), SCORES)
 
 
 def _best(scored: DataFrame, k: int) -> DataFrame:
@@ -233,10 +237,12 @@ def _ranked_rows(index: VectorIndex, found: DataFrame, k: int) -> DataFrame:
     """The final ranks, with each distinct vector standing for the rows that have it.
 
     Ties go to the smaller id, so only the first ``k + 1`` of those can be among a query's results.
+    They are matched by a 128-bit hash, which spares the vectors another shuffle.
     """
-    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    firsts = index.rows.withColumn("place", place).where(F.col("place") <= k + 1)
-    equal = firsts.groupBy("embedding").agg(F.collect_set("vec_id").alias("ids"))
+    digest = F.struct(*(F.xxhash64(F.lit(seed), "embedding") for seed in range(2))).alias("digest")
+    place = F.dense_rank().over(Window.partitionBy("digest").orderBy("vec_id"))
+    firsts = index.rows.select("vec_id", digest).withColumn("place", place).where(f"place <= {k + 1}")
+    equal = firsts.groupBy("digest").agg(F.collect_set("vec_id").alias("ids"))
     shared = equal.where(F.size("ids") > 1).select(F.array_min("ids").alias("vec_id"), "ids")
     joined = enrich(_best(found, k), Lookup(materialize(shared), ["vec_id"], copies=1))
     rows = joined.withColumn("vec_id", F.explode(F.coalesce("ids", F.array("vec_id"))))
@@ -249,14 +255,6 @@ def _padded(vector: list[float], width: int) -> np.ndarray:
     return np.array(vector[:width] + [0.0] * (width - len(vector)), float)
 
 
-def _matrix(table: pa.Table, width: int) -> np.ndarray:
-    vectors = table["embedding"].combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=width)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix[:, :width]
-
-
 def _lifted(vectors: np.ndarray, radius: float) -> np.ndarray:
     """Vectors no longer than ``radius``, raised onto the unit sphere along one more axis.
 

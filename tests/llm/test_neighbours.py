@@ -3,10 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import neighbours
-from tallyhouse.llm.centroids import CentroidGraph, balanced_centroids, distances, unit
+from tallyhouse.llm import list_scoring, neighbours
+from tallyhouse.llm.centroids import CentroidGraph, balanced_centroids, distances, shelves, unit
+from tallyhouse.llm.list_scoring import best_scores
 from tallyhouse.llm.neighbours import build_index, exact_neighbours, nearest_neighbours
 from tallyhouse.llm.queries import embedding_neighbours
 from tests.llm.corpus import sample_rows, with_extras
@@ -65,6 +67,31 @@ def test_boundary_points_get_the_lists_that_a_plain_loop_chooses():
         assert lists == (chosen + [-1] * 4)[:4]
 
 
+def test_only_a_single_list_may_overfill_a_shelf():
+    sizes = np.array([5000, 0, *range(98)])
+    shelf = shelves(unit(clustered(100)), sizes, 400)
+    loads = np.bincount(shelf, sizes)
+    assert loads[shelf[0]] == 5000 and loads[shelf[1:]].max() <= 400 and len(set(shelf)) < 30
+
+
+def test_a_tile_scores_only_shared_lists_and_counts_a_replica_once(monkeypatch):
+    monkeypatch.setattr(list_scoring, "_PRODUCTS", 1000)
+    draw = np.random.default_rng(0)
+
+    def side(count):
+        lists = [draw.choice(12, 3, replace=False) for _ in range(count)]
+        vectors = list(draw.integers(-2, 3, (count, 4)).astype(float))
+        return pa.table({"vec_id": draw.permutation(count), "embedding": vectors, "lists": lists})
+
+    block, page, expected = side(30), side(200), []
+    for query in block.to_pylist():
+        met = (row for row in page.to_pylist() if set(row["lists"]) & set(query["lists"]))
+        best = sorted((-np.dot(query["embedding"], row["embedding"]), row["vec_id"]) for row in met)
+        expected += [(query["vec_id"], vec_id, -score) for score, vec_id in best[:5]]
+    assert [tuple(row.values()) for row in best_scores(block, page, 4, 5).to_pylist()] == expected
+    assert not best_scores(block, page[:0], 4, 5) and not best_scores(block[:0], page, 4, 5)
+
+
 def test_recall_with_unequal_lengths_a_hot_vector_and_split_lists(spark, at_scale, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 16)
     monkeypatch.setattr(neighbours, "PAGE_VECTORS", 50)
