@@ -48,6 +48,15 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return found
 
 
+def list_queries() -> str:
+    """List the named queries."""
+    lines = []
+    for name, function in sorted(all_queries().items()):
+        lines.append(f"{name:32}{_summary(function)}")
+        lines += (f"{'':34}--param {p.name}={p.default}" for p in _parameters(function).values())
+    return "\n".join(lines)
+
+
 def query(
     spark: SparkSession,
     name: str,
@@ -90,6 +99,7 @@ def _parsed(function: Callable, assignments: Sequence[str]) -> dict[str, object]
 
 
 JOBS = (
+    list_queries,
     query,
     load_star_schema,
     publish_dashboard_views,
@@ -114,12 +124,11 @@ JOBS = (
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(program: str, jobs: Sequence[Callable]) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="tallyhouse")
+    parser = argparse.ArgumentParser(prog=program)
     commands = parser.add_subparsers(required=True, metavar="job")
-    commands.add_parser("list-queries", help="List the named queries.").set_defaults(job=None)
-    for job in JOBS:
+    for job in jobs:
         command = commands.add_parser(
             job.__name__.replace("_", "-"),
             help=_summary(job),
@@ -127,8 +136,9 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_option(command, parameter)
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.name != "spark":
+                _add_option(command, parameter)
     return parser
 
 
@@ -140,7 +150,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.annotation == Sequence[str]:
         command.add_argument(flag, action="append", default=[], help="may be repeated")
         return
-    kind = int if parameter.annotation is int else str
+    kind = parameter.annotation if parameter.annotation in (int, float) else str
     if parameter.default is parameter.empty:
         command.add_argument(flag, type=kind, required=True)
     else:
@@ -152,19 +162,19 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    program: str = "tallyhouse",
+    jobs: Sequence[Callable] = JOBS,
+) -> None:
     """Run one job to its end, and print its report or the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(program, jobs).parse_args(arguments))
     job = options.pop("job")
-    if job is None:
-        for name, function in sorted(all_queries().items()):
-            print(f"{name:32}{_summary(function)}")
-            for parameter in _parameters(function).values():
-                print(f"{'':34}--param {parameter.name}={parameter.default}")
-        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    if "spark" in inspect.signature(job).parameters:
+        options["spark"] = build_session()
+    result = job(**options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame):
