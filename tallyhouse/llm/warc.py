@@ -7,6 +7,7 @@ shared disk, HDFS, S3 or GCS.
 import gzip
 import io
 import logging
+import math
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
@@ -18,7 +19,7 @@ from urllib.parse import quote, urlsplit
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +27,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.llm.warc_format import Gap, Record, format_record, salvage, sha1_label
 from tallyhouse.llm.workers import BATCH_BYTES, prepare_workers
 from tallyhouse.operators.lookups import Lookup, enrich
+from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.workspace import materialize
 
@@ -34,7 +36,7 @@ log = logging.getLogger(__name__)
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
 _ENTRIES = """
-    file STRING, start BIGINT, end BIGINT, fault STRING, fields MAP<STRING, STRING>,
+    file STRING, split BIGINT, start BIGINT, end BIGINT, fault STRING, fields MAP<STRING, STRING>,
     payload BINARY, payload_bytes BIGINT, payload_digest STRING"""
 
 
@@ -84,9 +86,13 @@ def write_archive(
 
 
 def read_archive(
-    spark: SparkSession, path: str, payloads: bool = True, max_record_bytes: int = 2**29
+    spark: SparkSession,
+    path: str,
+    payloads: bool = True,
+    max_record_bytes: int = 2**29,
+    split_bytes: int = 2**27,
 ) -> Salvaged:
-    """Salvage the ``.warc`` and ``.warc.gz`` files at a path, each read once by one task.
+    """Salvage the ``.warc`` and ``.warc.gz`` files at a path.
 
     A record is sound if its gzip checksum, version line, required fields, length and block digest
     all check out. Every other byte is logged and reported as a gap. An empty file gives nothing.
@@ -94,14 +100,24 @@ def read_archive(
     Args:
         payloads: whether to return the payloads, or only their sizes and digests.
         max_record_bytes: a record or member that unpacks to more is quarantined unread.
+        split_bytes: a larger file is read by several tasks, each of which finds its first record
+            as it would after damage. The result does not depend on it.
     """
     prepare_workers(spark)
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
+    files = listing.load(path).selectExpr("path AS file", "0L AS first", "length - 1 AS last")
     schema = StructType.fromDDL(_ENTRIES)
-    read = partial(_read_files, to_arrow_schema(schema), payloads, max_record_bytes)
-    entries = materialize(listing.load(path).select("path").mapInArrow(read, schema))
+    read = partial(_read_splits, to_arrow_schema(schema), payloads, max_record_bytes)
+    if files.where(F.col("last") >= split_bytes).isEmpty():
+        entries = materialize(files.mapInArrow(read, schema))
+    else:
+        tried = materialize(_splits(files, split_bytes).mapInArrow(read, schema))
+        misread = materialize(_overlapping_files(tried))
+        whole = files.join(misread, "file", "left_semi").repartition(shuffle_tasks(spark), "file")
+        again = materialize(whole.mapInArrow(read, schema))
+        entries = tried.join(misread, "file", "left_anti").unionByName(again)
     gaps = entries.where("fault IS NOT NULL").select("file", "start", "end", "fault")
-    return Salvaged(entries.where("fault IS NULL").drop("fault"), gaps)
+    return Salvaged(entries.where("fault IS NULL").drop("fault", "split"), gaps)
 
 
 def archived_pages(records: DataFrame) -> DataFrame:
@@ -184,15 +200,38 @@ def _write_files(
         yield pa.record_batch({"file": [name]})
 
 
-def _read_files(
+def _splits(files: DataFrame, split_bytes: int) -> DataFrame:
+    """The ``first`` and ``last`` byte of each split, with about a split's worth for each task."""
+    filled, cores = files.where("last >= 0"), files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(filled.agg(F.sum("last")).first()[0] / split_bytes), cores)
+    starts = filled.withColumn("first", F.explode(F.sequence("first", "last", F.lit(split_bytes))))
+    splits = starts.withColumn("last", F.least("last", F.col("first") + split_bytes - 1))
+    return splits.repartitionByRange(tasks, "file", "first")
+
+
+def _overlapping_files(entries: DataFrame) -> DataFrame:
+    """The files in which a split took part of a payload for a record, and which must be read whole.
+
+    That takes an archive stored uncompressed inside a record. Otherwise every split begins exactly
+    where the one before it ends, and so sees what a reader from the start of the file would.
+    """
+    read = entries.groupBy("file", "split").agg(
+        F.min("start").alias("start"), F.max("end").alias("end")
+    )
+    handed_over = F.lag("end", default=0).over(Window.partitionBy("file").orderBy("split"))
+    seams = read.withColumn("handed_over", handed_over)
+    return seams.where("start != handed_over").select("file").distinct()
+
+
+def _read_splits(
     schema: pa.Schema, payloads: bool, max_record_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    for location in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-        files, path = _file_system(location)
+    for split in chain.from_iterable(batch.to_pylist() for batch in batches):
+        files, path = _file_system(split["file"])
         with io.BufferedReader(files.open_input_file(path), BATCH_BYTES) as file:
-            for entry in salvage(file, max_record_bytes):
-                rows.append(_row(location, entry, payloads))
+            for entry in salvage(file, max_record_bytes, split["first"], split["last"]):
+                rows.append(_row(split["file"], entry, payloads) | {"split": split["first"]})
                 held += entry.end - entry.start + rows[-1].get("payload_bytes", 0)
                 if held >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)

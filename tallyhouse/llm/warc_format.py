@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import io
+import math
 import re
 import zlib
 from collections.abc import Iterator, Mapping
@@ -59,23 +60,33 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"".join([VERSION_LINES[-1], "\r\n".join(lines).encode(), BLANK_LINE, block, BLANK_LINE])
 
 
-def salvage(file: BinaryIO, max_record_bytes: int) -> Iterator[Record | Gap]:
+def salvage(
+    file: BinaryIO, max_record_bytes: int, first: int = 0, last: float = math.inf
+) -> Iterator[Record | Gap]:
     """The sound records of a seekable file and the gaps between them, which together cover it.
 
     Records may be plain or in gzip members. After a failed check, the search for the next member
     or version line starts one byte on, since the failed record's own length can't be trusted.
+
+    A split from byte ``first`` to byte ``last`` gives the records that start in it, each with the
+    whole gap after it. What comes before its first record is left to an earlier split.
     """
-    size, position, gap = file.seek(0, io.SEEK_END), 0, None
+    size, position, gap, own = file.seek(0, io.SEEK_END), first, None, first == 0
     while position < size:
         try:
             found = _read_at(file, position, max_record_bytes)
         except _Damage as damage:
-            gap = gap or Gap(position, size, str(damage))
-            position = _next_start(file, position + 1, size)
+            if own:
+                gap = gap or Gap(position, size, str(damage))
+            position = _next_start(file, position + 1, size if own else min(size, last + 1))
+            if position is None:
+                break
             continue
         if gap:
             yield gap._replace(end=position)
-        start, position, gap = position, file.tell(), None
+        if position > last:
+            return
+        start, position, gap, own = position, file.tell(), None, True
         yield from (Record(start, position, fields, block) for fields, block in found)
     if gap:
         yield gap
@@ -150,9 +161,10 @@ def _read_header(file: BinaryIO) -> dict[str, str]:
     return fields
 
 
-def _next_start(file: BinaryIO, position: int, size: int) -> int:
-    for start in range(position, size, _CHUNK):
+def _next_start(file: BinaryIO, position: int, end: int) -> int | None:
+    for start in range(position, end, _CHUNK):
         file.seek(start)
-        if found := _RECORD_START.search(file.read(_CHUNK + len(VERSION_LINES[0]))):
+        found = _RECORD_START.search(file.read(_CHUNK + len(VERSION_LINES[0])))
+        if found and start + found.start() < end:
             return start + found.start()
-    return size
+    return None

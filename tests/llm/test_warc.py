@@ -77,6 +77,27 @@ def test_sound_files_of_other_makes_have_no_gaps():
     assert salvaged(b"") == []
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(st.booleans(), st.sampled_from([0, 0, 7, 90]))), st.integers(1, 900))
+def test_splits_together_give_what_one_reader_does(shapes, width):
+    parts = (gzip.compress(record(BLOCKS[0])) if packed else record(BLOCKS[1]) for packed, _ in shapes)
+    data = b"".join(part[:30] + part[30 + lost :] for part, (_, lost) in zip(parts, shapes))
+    file, firsts = io.BytesIO(data), range(0, len(data), width)
+    split = [entry for at in firsts for entry in salvage(file, 10**6, at, at + width - 1)]
+    assert split == list(salvage(file, 10**6))
+
+
+def test_large_files_are_split_without_mistaking_a_payload_for_records(spark, tmp_path):
+    members = b"".join(gzip.compress(record(block)) for block in BLOCKS)
+    (tmp_path / "damaged.warc.gz").write_bytes(bytes(500) + members[:-9] + bytes(700) + members)
+    (tmp_path / "nested.warc").write_bytes(record(members) + record(b"after"))
+    (tmp_path / "empty.warc").touch()
+    whole, split = (read_archive(spark, str(tmp_path), split_bytes=n) for n in (10**6, 300))
+    assert (whole.records.count(), whole.gaps.count()) == (9, 2)
+    assert_rows(split.records, rows_of(whole.records))
+    assert_rows(split.gaps, rows_of(whole.gaps))
+
+
 @pytest.mark.parametrize("min_bytes", [0, 1])
 def test_odd_pages_make_a_round_trip(spark, tmp_path, at_scale, min_bytes):
     rows = [
