@@ -126,9 +126,12 @@ def _furniture(page: Outline, everything: bytearray) -> list[Element]:
 
 
 def _without(kept: bytearray, elements: Iterable[Element]) -> bytearray:
-    rest = kept.copy()
-    for element in elements:
-        rest[element.first : element.end] = bytes(element.end - element.first)
+    """Elements come in closing order, so going backwards skips those inside a deleted one."""
+    rest, deleted_from = kept.copy(), len(kept)
+    for element in reversed(list(elements)):
+        if element.first < deleted_from:
+            rest[element.first : element.end] = bytes(element.end - element.first)
+            deleted_from = element.first
     return rest
 
 

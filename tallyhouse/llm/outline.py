@@ -56,6 +56,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 
+# Python refuses to read very long numbers. Eight significant digits are already beyond Unicode.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(slots=True)
 class Element:
@@ -107,7 +110,8 @@ class Outline:
             self._close()
 
     def _text(self, raw: str) -> None:
-        text = unescape(raw).replace(BREAK, " ")
+        decoded = unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+        text = decoded.replace(BREAK, " ")
         self.pieces.append(text)
         if squeezed := "".join(text.split()):
             self._open[-1].absorb(squeezed, len(squeezed))

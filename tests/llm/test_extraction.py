@@ -22,6 +22,8 @@ SINGLE_PAGES = {
     '<article>post</article><div id="comments"><article>a longer reply</article></div>': "post",
     "<form><nav>n</nav><main><p>wrapped text</main></form>": "wrapped text",
     '<div class="cookie-notice">ok?</div><div class="shadow">read</div><p>cut <a hr': "read\ncut",
+    f"&#{'0' * 5000}65;&#{'9' * 5000};": "A\ufffd",
+    "kept" + "<div class=ad>x" * 20_000: "kept",
     "<div>" * 20_000 + "deep": "deep",
     "<p>long" * 50_000: "\n".join(["long"] * 50_000),
 }
