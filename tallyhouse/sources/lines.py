@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import concat_in_order
-from tallyhouse.operators.ordering import number_as_read, with_position, with_running_sum
+from tallyhouse.operators.ordering import number_as_read, with_position
 from tallyhouse.operators.parsing import with_parsed
 from tallyhouse.sources.workspace import materialize
 
@@ -19,6 +19,9 @@ _AS_CP1252 = _CONTROL_BYTES.decode("cp1252", errors="replace")
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _LEAVES_QUOTE_OPEN = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
 
+# Lines whose numbers agree in all but this many low bits have their quotes followed by one task.
+QUOTE_BLOCK_BITS = 16
+
 
 def file_split() -> Column:
     """The split of a file that a scanned row came from; sorts by path, then by offset."""
@@ -113,15 +116,32 @@ def _lines_left_open(lines: DataFrame) -> DataFrame:
 
     Each line is tried both ways, as if a quote were open before it and as if not. If both agree,
     the line settles the state by itself. Otherwise it keeps the state or flips it, so the state
-    follows from the number of flips since the last line that settled it.
+    follows from the number of flips since the last line that settled it. A block of lines acts
+    like one such line, so one row per block carries the state through a file.
     """
     from_closed = F.col("line").rlike(_LEAVES_QUOTE_OPEN)
     from_open = F.concat(F.lit('"'), "line").rlike(_LEAVES_QUOTE_OPEN)
-    flags = {"settles": (from_closed == from_open).cast("int"), "flips": from_closed.cast("int")}
+    block = F.shiftright("line_no", QUOTE_BLOCK_BITS)
+    flags = {"block": block, "settles": from_closed == from_open, "flips": from_closed}
+    in_block = Window.partitionBy("file_path", "block").orderBy("line_no")
     flagged = lines.withColumns(flags).drop("line")
-    stretches = with_running_sum(flagged, "settles", ["line_no"], "stretch")
-    flipped = with_running_sum(stretches, "flips", ["line_no"], "flipped", ["file_path", "stretch"])
-    return flipped.where(F.col("flipped") % 2 == 1).select("file_path", "line_no")
+    local = _composed(flagged, in_block).withColumn("last", F.lead("block").over(in_block).isNull())
+    notable = materialize(local.where("flips OR NOT settles OR last"))
+
+    through = _composed(notable.where("last"), Window.partitionBy("file_path").orderBy("block"))
+    entered_open = through.where("flips").selectExpr("file_path", "block + 1 AS block", "1 AS open")
+    carried = ~F.col("settles") & F.col("open").isNotNull()
+    joined = notable.join(entered_open, ["file_path", "block"], "left")
+    return joined.where(F.col("flips") != carried).select("file_path", "line_no")
+
+
+def _composed(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """``settles`` and ``flips`` of all steps up to each, taken together as one step."""
+    own = F.col("flips").cast("int")
+    counted = steps.withColumn("total", F.sum(own).over(order))
+    forgotten = F.max(F.when(F.col("settles"), F.col("total") - own)).over(order)
+    odd = (F.col("total") - F.coalesce(forgotten, F.lit(0))) % 2 == 1
+    return counted.withColumns({"settles": forgotten.isNotNull(), "flips": odd}).drop("total")
 
 
 def _decode(text: Column, encoding: str) -> Column:

@@ -68,9 +68,10 @@ def test_lines_are_decoded(spark, tmp_path, encoding, text):
     assert_rows(read_lines(spark, folder, encoding).select("line"), [(text,)])
 
 
-@pytest.mark.parametrize("seed", range(3))
+@pytest.mark.parametrize("seed, block_bits", enumerate([1, 3, 16]))
 @pytest.mark.usefixtures("tiny_splits", "at_scale")
-def test_records_end_where_pythons_csv_reader_ends_them(spark, tmp_path, seed):
+def test_records_end_where_pythons_csv_reader_ends_them(spark, tmp_path, monkeypatch, seed, block_bits):
+    monkeypatch.setattr("tallyhouse.sources.lines.QUOTE_BLOCK_BITS", block_bits)
     pick = random.Random(seed)
     texts = {name: "".join(pick.choices('ab,,""\n', k=1500)) + "z" for name in ("a.csv", "b.csv")}
     expected, lines_before = [], 0
