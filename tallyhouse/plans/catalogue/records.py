@@ -12,6 +12,7 @@ from tallyhouse.functions.text import list_items, strip
 from tallyhouse.operators.parsing import spread_if_small, with_parsed
 from tallyhouse.operators.routing import Screened, screen
 from tallyhouse.operators.selection import first_per_key
+from tallyhouse.sources.workspace import materialize
 
 # The export's fields, in order. It calls the genres ``listed_in``.
 FIELDS = (
@@ -39,25 +40,32 @@ SERIES = "TV Show"
 LONG_DATE = "MMMM d, yyyy"
 
 
-def screen_records(records: DataFrame, whole_export: bool = True) -> Screened:
+def screen_records(records: DataFrame, whole_export: bool = True, store: bool = False) -> Screened:
     """The stripped fields of the usable records, and the bad records with the reason.
 
     A usable record has at least the twelve fields and an integer release year. Null and empty
     records, and a header that comes first in a ``whole_export``, are in neither part.
+
+    Args:
+        store: parse the records once, into the shared folder, for a job that reads both parts.
     """
     filled = spread_if_small(records.where(F.col("raw_record") != ""), "record_no")
     parsed = with_parsed(filled, fields=csv_fields(F.col("raw_record")))
     values = {name: strip(unquote(F.get("fields", index))) for index, name in enumerate(FIELDS)}
     values["release_year"] = parse_integer(values["release_year"], "int")
-    field_count = F.size("fields")
+    values["field_count"] = F.size("fields")
+    typed = parsed.withColumns(values).select("record_no", "raw_record", *values)
     faults = {
-        "too_few_fields": field_count < len(FIELDS),
-        "bad_release_year": values["release_year"].isNull(),
+        "too_few_fields": F.col("field_count") < len(FIELDS),
+        "bad_release_year": F.col("release_year").isNull(),
     }
-    accepted, rejected = screen(parsed, faults)
-    rejects = rejected.select("record_no", "reason", field_count.alias("field_count"), "raw_record")
+    if store:
+        only_if_faulty = F.when(F.greatest(*faults.values()), F.col("raw_record"))
+        typed = materialize(typed.withColumn("raw_record", only_if_faulty))
+    accepted, rejected = screen(typed, faults)
+    rejects = rejected.select("record_no", "reason", "field_count", "raw_record")
     return Screened(
-        accepted.select("record_no", *(value.alias(name) for name, value in values.items())),
+        accepted.select("record_no", *FIELDS),
         without_header(rejects, records) if whole_export else rejects,
     )
 

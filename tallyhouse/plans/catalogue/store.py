@@ -23,7 +23,6 @@ from tallyhouse.plans.catalogue.records import (
 from tallyhouse.session import run_together
 from tallyhouse.sources.lines import read_csv_records
 from tallyhouse.sources.tables import ParquetTable
-from tallyhouse.sources.workspace import materialize
 
 SHOWS_SCHEMA = """
     show_id STRING, type STRING, title STRING, date_added_day STRING, date_added_year INT,
@@ -83,11 +82,10 @@ class CatalogueStore:
 
     def load(self, records: DataFrame, load_no: int = 1) -> None:
         """Replace shows and links with those of a whole export, and add its new names."""
-        screened = screen_records(records)
-        accepted = materialize(screened.accepted)
+        accepted, rejected = screen_records(records, store=True)
         run_together(
             self.spark,
-            lambda: self.quarantine.replace(screened.rejected),
+            lambda: self.quarantine.replace(rejected),
             lambda: self.shows.replace(latest_shows(accepted, self.date_formats)),
             lambda: self.add_names(accepted, load_no),
         )
@@ -95,8 +93,7 @@ class CatalogueStore:
 
     def add(self, records: DataFrame, load_no: int = 1) -> None:
         """Merge further records in: a later one overwrites its show, and new links are added."""
-        screened = screen_records(records)
-        accepted = materialize(screened.accepted)
+        accepted, rejected = screen_records(records, store=True)
 
         def upsert(stored: DataFrame) -> DataFrame:
             incoming = latest_shows(accepted, self.date_formats)
@@ -104,7 +101,7 @@ class CatalogueStore:
 
         run_together(
             self.spark,
-            lambda: _add_unseen(self.quarantine, screened.rejected),
+            lambda: _add_unseen(self.quarantine, rejected),
             lambda: self.shows.rewrite(upsert),
             lambda: self.add_names(accepted, load_no),
         )
