@@ -28,6 +28,9 @@ SHAPE_BUCKETS = 2**14
 # Shares are below one; scaled up, they pay no more penalty than a word for the same evidence.
 SHARE_SCALE = 8.0
 
+# Longer tokens, such as inlined images, never recur and would fill a worker's memory.
+LONGEST_CACHED_SHAPE = 64
+
 _ASCII = bytes(range(128))
 _WORD_BYTES = bytes.maketrans(_ASCII, re.sub(rb"[^a-z0-9]", b" ", _ASCII))
 _SHAPE_BYTES = bytes.maketrans(
@@ -156,19 +159,22 @@ def _features(text: str) -> tuple[np.ndarray, np.ndarray]:
     tokens = data.split()
     counts = Counter({WORD_BUCKETS: sum(map(eq, tokens, tokens[1:]))})
     for shape, times in Counter(data.translate(_SHAPE_BYTES).split()).items():
-        counts[_shape_bucket(shape)] += times
+        bucket_of = _cached_shape_bucket if len(shape) <= LONGEST_CACHED_SHAPE else _shape_bucket
+        counts[bucket_of(shape)] += times
     shares = np.fromiter(counts.values(), float) / max(len(tokens), 1)
 
     buckets = np.concatenate([present, list(counts)], dtype=np.int32)
     return buckets, np.concatenate([np.ones(len(present)), SHARE_SCALE * shares], dtype=np.float32)
 
 
-@lru_cache(maxsize=4096)
 def _shape_bucket(shape: bytes) -> int:
     """The bucket of a token's runs of like characters. The first shape bucket counts repeats."""
     return WORD_BUCKETS + 1 + crc32(re.sub(rb"(.)(?=\1)", b"", shape)) % (SHAPE_BUCKETS - 1)
 
 
+_cached_shape_bucket = lru_cache(maxsize=4096)(_shape_bucket)
+
+
 def _scores(
     weights: np.ndarray, thresholds: np.ndarray, min_grade: int, text: str
 ) -> tuple[float, float]:
