@@ -104,6 +104,15 @@ def test_recall_with_unequal_lengths_a_hot_vector_and_split_lists(spark, at_scal
     assert_recall(nearest_neighbours(index, vectors.where("vec_id % 20 = 0"), 10), rows, 10)
 
 
+def test_every_block_meets_every_page_in_the_exact_search(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 4)
+    monkeypatch.setattr(neighbours, "PAGE_VECTORS", 30)
+    rows = list(enumerate(clustered(200).astype("f4").tolist()))
+    vectors = with_extras(spark, rows, VECTORS)
+    found = exact_neighbours(build_index(vectors), vectors.where("vec_id < 12"), 5)
+    assert_rows(found, by_brute_force(rows, range(12), 5))
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 0]), (5, [1, 0]), (3, [1, 0]), (4, [1, 7]), (-2, [-1, 0]), (6, [2, 0])]
     given = usable[:-1] + [(6, [2]), (5, [1, 0]), (None, [1, 1])]
