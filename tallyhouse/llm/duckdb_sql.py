@@ -36,3 +36,43 @@ BENCHMARK_CONTAMINATION = r"""
         n_hit IS NOT NULL AS contaminated
     FROM worded LEFT JOIN found USING (id) WHERE kind = 'document'
 """
+
+FILTER_INTERACTIONS = r"""
+    WITH RECURSIVE letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+    beginnings(filter_order) AS (
+        SELECT '' UNION ALL
+        SELECT filter_order || letter FROM beginnings JOIN letters ON NOT contains(filter_order, letter)),
+    steps AS (
+        SELECT filter_order, strpos(filter_order, letter)::INT AS step, letter
+        FROM beginnings JOIN letters ON length(filter_order) = 5),
+    texts AS (
+        SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+        FROM documents),
+    judged AS (
+        SELECT part, concat(
+                if(len(words) < 200, 'A', ''),
+                if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+                if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+                if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+                if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed,
+            doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+            doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+        FROM texts),
+    outcomes AS (
+        SELECT *, contains(failed, letter) AS fails,
+            translate(failed, left(filter_order, step - 1), '') = failed AS arrives
+        FROM judged, steps),
+    counted AS (
+        SELECT part, filter_order, step, letter,
+            count(*) FILTER (arrives AND NOT fails) AS kept,
+            count(*) FILTER (arrives AND fails) AS removed,
+            count(*) FILTER (NOT arrives AND fails) AS redundant,
+            count(*) FILTER (failed = letter) AS unique_fails,
+            count(*) FILTER (arrives AND fails AND good) AS good_lost,
+            count(*) FILTER (arrives AND fails AND toxic) AS toxic_lost
+        FROM outcomes GROUP BY ALL)
+    SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley,
+        letter AS "filter"
+    FROM counted
+"""

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.bpe import encode_texts
 from tallyhouse.llm.decontamination import drop_contaminated
+from tallyhouse.llm.embedding_dedup import drop_embedding_duplicates
 from tallyhouse.llm.extraction import extract_main_text
+from tallyhouse.llm.filter_audit import audit_filters, measure_documents, standard_filters
 from tallyhouse.llm.neighbours import build_index, calibrated_ratio, nearest_neighbours
 from tallyhouse.llm.pii import redact_personal_data
 from tallyhouse.llm.quality import fit_quality_model, keep_good, ratings_from_labels
+from tallyhouse.llm.resampling import HashedRuns, resample
 from tallyhouse.llm.sharding import even_tree, write_shards
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.token_store import write_token_store
@@ -141,6 +144,54 @@ def find_neighbours(
     return Kept(asked.count(), _store(found, target))
 
 
+def draw_sample(
+    spark: SparkSession,
+    source: str,
+    examples: str,
+    target: str,
+    percent: int = 10,
+    min_words: int = 20,
+    run_words: int = 1,
+    seed: int = 2024,
+) -> Kept:
+    """Draw a share of the documents, favouring those that are worded like the examples.
+
+    Args:
+        examples: a table whose ``text`` shows what is wanted.
+        run_words: the longest run of words that counts as a feature.
+    """
+    docs, wanted = spark.read.parquet(source), spark.read.parquet(examples)
+    drawn = resample(docs, wanted, percent, min_words, HashedRuns(run_words), seed)
+    return Kept(docs.count(), _store(drawn, target))
+
+
+def audit(
+    spark: SparkSession,
+    source: str,
+    labels: str,
+    target: str,
+    part: str = "lang",
+    min_words: int = 200,
+) -> Kept:
+    """Store what the five standard filters would remove, in each of their orders.
+
+    Args:
+        labels: a table of ``doc_id`` with ``quality`` and ``toxic``, each 0 or 1.
+        part: the column for whose values the audit is made separately.
+    """
+    docs, filters = spark.read.parquet(source), standard_filters(min_words)
+    report = audit_filters(measure_documents(docs, part), filters, spark.read.parquet(labels))
+    return Kept(docs.count(), _store(report, target))
+
+
+def deduplicate_embeddings(
+    spark: SparkSession, source: str, target: str, threshold: float = 0.95
+) -> Kept:
+    """Keep one row of each group whose embeddings link by a cosine of at least ``threshold``."""
+    vectors = spark.read.parquet(source)
+    return Kept(vectors.count(), _store(drop_embedding_duplicates(vectors, threshold), target))
+
+
 def _store(rows: DataFrame, path: str) -> int:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).count()
@@ -157,4 +208,7 @@ JOBS = (
     store_tokens,
     shard,
     find_neighbours,
+    draw_sample,
+    audit,
+    deduplicate_embeddings,
 )

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.bpe import encode_and_decode
 from tallyhouse.llm.columns import text_or_empty
 from tallyhouse.llm.decontamination import find_contamination
+from tallyhouse.llm.embedding_dedup import embedding_groups
 from tallyhouse.llm.entities import ENTITIES
 from tallyhouse.llm.extraction import extract_main_text
+from tallyhouse.llm.filter_audit import audit_filters, measure_documents, standard_filters
 from tallyhouse.llm.neighbours import build_index, nearest_neighbours
 from tallyhouse.llm.pii import find_personal_data
 from tallyhouse.llm.quality import fit_quality_model, ratings_from_labels, score_quality
+from tallyhouse.llm.resampling import rank_winners, score_importance
 from tallyhouse.llm.sharding import assign_shards, even_tree, placement, with_slots
 from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.tables import read_corpus_table, tokenizer_path
@@ -122,3 +125,22 @@ def stored_tokens(
     write_token_store(docs, path, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
     checksum = ids_crc32(F.col("token_ids")).alias("ids_crc32")
     return read_token_store(spark, path).select("doc_id", "start", "n_tokens", checksum)
+
+
+def importance_ranks(spark: SparkSession, data_dir: str, percent: int = 10) -> DataFrame:
+    """Each document's weight towards the benchmark's wording, and its rank if it is drawn."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, n) for n in ("documents", "benchmark"))
+    scored = score_importance(docs.select("doc_id", "text"), benchmark).drop("text")
+    return rank_winners(scored, percent).drop("n_words")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the five standard filters removes per language, at every step of every order."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return audit_filters(measure_documents(docs), standard_filters(), labels)
+
+
+def embedding_components(spark: SparkSession, data_dir: str, threshold: float = 0.95) -> DataFrame:
+    """Each embedding's number of near duplicates, and the smallest id that they lead to."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return embedding_groups(vectors, threshold).drop("embedding")
