@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookups import fits_broadcast
+from tallyhouse.operators.key_sets import KeySet
+from tallyhouse.operators.lookups import estimated_bytes, fits_broadcast
 from tallyhouse.operators.ordering import Order, with_position
 from tallyhouse.operators.selection import first_per_key
 
@@ -23,12 +24,13 @@ def upsert_latest(
 def unseen_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The distinct incoming rows that are not stored yet, compared on all their columns.
 
-    If few rows come in, they are sent to the stored ones, which are then scanned but not shuffled.
+    Of a table that is larger than they are, only the rows that may be among them are shuffled.
     """
     seen = stored.select(incoming.columns)
-    if fits_broadcast(incoming) and not fits_broadcast(seen):
-        seen = seen.intersect(F.broadcast(incoming))
-    return incoming.distinct().subtract(seen)
+    if fits_broadcast(seen) or estimated_bytes(seen) <= estimated_bytes(incoming):
+        return incoming.distinct().subtract(seen)
+    arrived = KeySet.of(incoming)
+    return arrived.keys.subtract(arrived.matching(seen, copies=1))
 
 
 def delete_where(rows: DataFrame, condition: Column) -> DataFrame:

@@ -1,5 +1,7 @@
 """Building small inputs and comparing results."""
 
+import uuid
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -91,6 +93,31 @@ def assert_matches_sql(result, data_dir, statement):
     assert_rows(result, expected)
 
 
+def parquet_files(folder):
+    """Every Parquet file under a folder, with the time at which it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+@contextmanager
+def measured(spark):
+    """Counts the ``jobs`` that a block runs, and the rows ``read``, ``written`` and ``shuffled``."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setJobGroup(group, "measured")
+    try:
+        yield counts
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    counts["jobs"] = len(jobs)
+    for stage_id in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(stage_id):
+            stage = store.lastStageAttempt(stage_id)
+            counts.update(written=stage.outputRecords(), shuffled=stage.shuffleWriteRecords())
+            counts.update(read=stage.inputRecords())
+
+
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
