@@ -41,11 +41,11 @@ def split_rows(rows: DataFrame, routes: Mapping[str, Column], default: str) -> d
     return {name: rows.where(route == name) for name in [*routes, default]}
 
 
-def multicast(rows: DataFrame, *sinks: Callable[[DataFrame], object]) -> None:
-    """Compute the rows once and hand them to all sinks at the same time."""
+def multicast(rows: DataFrame, *sinks: Callable[[DataFrame], object]) -> list:
+    """Compute the rows once, hand them to all sinks at the same time, and return their results."""
     rows.persist()
     try:
-        run_together(rows.sparkSession, *(partial(sink, rows) for sink in sinks))
+        return run_together(rows.sparkSession, *(partial(sink, rows) for sink in sinks))
     finally:
         rows.unpersist()
 

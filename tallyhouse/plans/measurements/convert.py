@@ -48,10 +48,10 @@ def to_metric(people: DataFrame) -> DataFrame:
 
 def store_measurements(people: DataFrame, output: str, table: Table) -> LoadReport:
     """Convert the records once, overwrite the CSV in ``output`` and replace the table's rows."""
-    multicast(
+    stored, _ = multicast(
         to_metric(people), table.replace, lambda rows: write_csv(rows, f"{output}/{OUTPUT_NAME}")
     )
-    return LoadReport(table.read().count())
+    return LoadReport(stored)
 
 
 def load_measurements(spark: SparkSession, source: str, output: str, table: str) -> LoadReport:

@@ -32,6 +32,14 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with other settings, which leaves jobs in the original undisturbed."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """Into how many partitions a shuffle is cut before Spark merges the small ones."""
     return spark._jconf.numShufflePartitions()

@@ -1,7 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import copy
-from contextlib import closing
+from contextlib import AbstractContextManager, closing
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +23,17 @@ class Location:
         child._path = self._hadoop_path(self._path, name)
         return child
 
+    @property
+    def parent(self) -> "Location":
+        """The folder that this lies in."""
+        parent = copy.copy(self)
+        parent._path = self._path.getParent()
+        return parent
+
+    def size(self) -> int:
+        """The bytes of all files here."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._files.exists(self._path)
@@ -35,11 +46,20 @@ class Location:
         """Create an empty file here."""
         self._files.create(self._path).close()
 
+    def created(self) -> AbstractContextManager:
+        """A new file here, to which a block can ``write`` bytes."""
+        return closing(self._files.create(self._path))
+
     def write(self, content: bytes) -> None:
         """Create a small file here."""
-        with closing(self._files.create(self._path)) as file:
+        with self.created() as file:
             file.write(content)
 
+    def read(self) -> bytes:
+        """The content of a small file."""
+        with closing(self._files.open(self._path)) as file:
+            return bytes(file.readAllBytes())
+
     def names(self, hidden: bool = False) -> list[str]:
         """The sorted names in this folder; those that Spark skips only if ``hidden``."""
         if not self.exists():

@@ -56,13 +56,13 @@ class JdbcTable:
         rows = self._load(self.name, partitionColumn=key, **ranges)
         return rows.where(F.col(key).between(lowest, highest))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Swap all rows in one transaction. The table is created only if it is missing."""
+    def replace(self, rows: DataFrame) -> int:
+        """Swap all rows in one transaction, and count the new ones. A missing table is created."""
         self._save(rows.limit(0), self.name, "ignore")
         columns = {column.lower() for column in self._load(self.name).columns}
         if lost := [column for column in rows.columns if column.lower() not in columns]:
             raise ValueError(f"{self.name} lacks the columns {', '.join(lost)}")
-        self._insert(rows, first=f"DELETE FROM {self.name}")
+        return self._insert(rows, first=f"DELETE FROM {self.name}")
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Add all rows or none, and none if ``change_id`` is noted in ``<name>_applied``."""
@@ -71,7 +71,7 @@ class JdbcTable:
         elif not self._was_applied(change_id):
             self._insert(rows, f"INSERT INTO {self.name}_applied VALUES (?)", [change_id])
 
-    def _insert(self, rows: DataFrame, first: str = "", values: Sequence[str] = ()) -> None:
+    def _insert(self, rows: DataFrame, first: str = "", values: Sequence[str] = ()) -> int:
         """In one transaction, run the statement ``first`` with its ``values`` and add the rows."""
         rows = conform(rows, self._load(self.name).schema)
         columns = ", ".join(map(self._quoted, rows.columns))
@@ -85,6 +85,7 @@ class JdbcTable:
             # A task that is retried after its commit has staged its rows twice.
             if connection.createStatement().executeLargeUpdate(copy) != count:
                 raise RuntimeError(f"rows for {self.name} were staged twice; nothing was changed")
+        return count
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[tuple[str, int]]:

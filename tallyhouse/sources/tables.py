@@ -2,15 +2,28 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.changes import delete_where
+from tallyhouse.operators.key_sets import KeySet
+from tallyhouse.session import with_settings
+from tallyhouse.sources.file_rewrites import (
+    SOURCE_FILE,
+    publish_files,
+    stage_files,
+    with_source_file,
+    without_early_successors,
+)
 from tallyhouse.sources.filesystem import Location
 
 log = logging.getLogger(__name__)
@@ -18,12 +31,15 @@ log = logging.getLogger(__name__)
 Change = Callable[[DataFrame], DataFrame]
 
 # How staged rows reach the table. The last two are Spark's partition overwrite modes.
-_APPEND, _ALL_ROWS, _SOME_PARTITIONS = "append", "static", "dynamic"
+_APPEND, _SOME_FILES, _ALL_ROWS, _SOME_PARTITIONS = "append", "files", "static", "dynamic"
 _COMPLETE = "_COMPLETE"
 
 # Beside its rows, a staged change names the partition column and the partitions that it empties.
 _PARTITION_COLUMN, _EMPTIED = "_partition_column", "_emptied"
 
+# With these, Spark answers ``max`` from the statistics in the files' footers.
+_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 
 class Table(Protocol):
     """What the jobs need of a stored table, be it a folder or a table in a database."""
@@ -31,8 +47,8 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """The current rows."""
 
-    def replace(self, rows: DataFrame) -> None:
-        """Store these rows in place of all present ones."""
+    def replace(self, rows: DataFrame) -> int:
+        """Store these rows in place of all present ones, and return how many they are."""
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Add all rows or none, and none if ``change_id`` has been applied before."""
@@ -55,6 +71,18 @@ def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     return rows.selectExpr(*casts)
 
 
+def count_while(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
+    """Have ``write`` store the rows as they are, and return their number without a further job."""
+    written = Observation()
+    write(rows.observe(written, F.count("*").alias("rows")))
+    return written.get["rows"]
+
+
+def footer_maximum(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """One row with the highest value that the footers of a folder's files note for a column."""
+    return with_settings(spark, _FROM_FOOTERS).read.parquet(path).agg(F.max(column))
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Drop and recreate a Parquet folder with the rows' own schema, and return the stored rows."""
     log.info("replacing %s", path)
@@ -94,13 +122,19 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The current rows; the partition column comes last."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Store rows that were not computed from this table in place of all present ones."""
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        for name in self._unfinished():
+            if name.startswith(_SOME_FILES):
+                staged = self.changes("staged") / name
+                rows = without_early_successors(rows, staged, Location(self.spark, self.path))
+        return rows
+
+    def replace(self, rows: DataFrame) -> int:
+        """Store rows that were not computed from this table in its place, and count them."""
         self.recover()
         log.info("replacing %s", self.path)
-        self._write(conform(rows, self.schema), self.path, _ALL_ROWS)
+        arranged = self._arranged(conform(rows, self.schema))
+        return count_while(arranged, lambda counted: self._write(counted, self.path, _ALL_ROWS))
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Add all rows or none, and none if ``change_id`` has been applied before."""
@@ -126,19 +160,15 @@ class ParquetTable:
     def delete(self, condition: Column) -> int:
         """Delete the rows for which the condition is true, and return how many they were.
 
-        Only partitions with such rows are rewritten, and nothing is if there are none.
+        Only files with such rows are rewritten, without a shuffle, and each kept row is written once.
+        Their former versions are kept in ``<path>.changes/retired``.
         """
-        self.recover()
-        matching = self.read().where(condition)
-        count = matching.count()
-        if count and self.partition_by:
-            touched = self.partitions_of(matching)
-            self.rewrite_partitions(
-                lambda stored: delete_where(stored.where(touched), condition), emptied=matching
-            )
-        elif count:
-            self.rewrite(lambda stored: delete_where(stored, condition))
-        return count
+        kept = partial(delete_where, condition=condition)
+        return self._delete(lambda rows: rows.where(condition), kept)
+
+    def delete_keys(self, keys: KeySet) -> int:
+        """Like ``delete``, for the rows that have one of the keys."""
+        return self._delete(keys.matching, keys.others)
 
     def partitions_of(self, rows: DataFrame) -> Column:
         """A filter for the partitions that ``rows`` fall in, which prunes a scan to their folders.
@@ -151,9 +181,17 @@ class ParquetTable:
         return listed | column.isNull() if None in values else listed
 
     def highest(self, key: str) -> int | None:
-        """The highest value of an integer column once no change is half done."""
+        """The highest value of an integer column once no change is half done.
+
+        The footers propose it, and a scan that skips all lower row groups confirms it. The column is
+        read whole only if some file has no statistics, or has its columns in another order.
+        """
         self.recover()
-        return self.read().agg(F.max(key)).first()[0]
+        rows, confirmed = self.read(), None
+        with suppress(Py4JJavaError, PySparkException):
+            proposed = footer_maximum(self.spark, self.path, key).first()[0]
+            confirmed = rows.where(F.col(key) >= proposed).agg(F.max(key)).first()[0]
+        return rows.agg(F.max(key)).first()[0] if confirmed is None else confirmed
 
     def rows_above(self, key: str, mark: int | None) -> DataFrame:
         """The rows whose ``key`` exceeds ``mark``, which is pushed down to the scan."""
@@ -162,11 +200,33 @@ class ParquetTable:
     def recover(self) -> None:
         """Create the table if it is missing, and finish a change that a stopped job left staged."""
         self.create_if_missing()
-        staging = self._changes("staged")
-        for name in staging.names():
-            if (staging / name / _COMPLETE).exists() and not self._receipt(name).exists():
-                log.warning("finishing the interrupted change %s of %s", name, self.path)
-                self._publish(name)
+        for name in self._unfinished():
+            log.warning("finishing the interrupted change %s of %s", name, self.path)
+            self._publish(name)
+
+    def changes(self, part: str) -> Location:
+        """A folder in ``<path>.changes``."""
+        return Location(self.spark, f"{self.path.rstrip('/')}.changes/{part}")
+
+    def _unfinished(self) -> list[str]:
+        staging = self.changes("staged")
+        complete = (name for name in staging.names() if (staging / name / _COMPLETE).exists())
+        return [name for name in complete if not self._receipt(name).exists()]
+
+    def _delete(self, doomed: Change, kept: Change) -> int:
+        self.recover()
+        stored = with_source_file(self.read())
+        # One row per file, which is less than Spark lists to plan the scan.
+        files = dict(doomed(stored).groupBy(SOURCE_FILE).count().collect())
+        if files:
+            name = f"{_SOME_FILES}-{uuid.uuid4().hex}"
+            log.info("rewriting %d files of %s", len(files), self.path)
+            staged, table = self.changes("staged") / name, Location(self.spark, self.path)
+            in_files = [c for c in StructType.fromDDL(self.schema).names if c != self.partition_by]
+            rows = kept(stored.where(F.col(SOURCE_FILE).isin(list(files))))
+            stage_files(rows.select(*(f"`{c}`" for c in in_files), SOURCE_FILE), files, table, staged)
+            self._complete(name)
+        return sum(files.values())
 
     def _apply(
         self, mode: str, change: Change, change_id: str | None, emptied: DataFrame | None = None
@@ -177,10 +237,10 @@ class ParquetTable:
             log.info("%s already has the change %s", self.path, name)
             return
         log.info("applying the change %s to %s", name, self.path)
-        staged = self._changes("staged") / name
+        staged = self.changes("staged") / name
         rows = conform(change(self.read()), self.schema)
         if mode == _APPEND:
-            self._write(rows, str(staged), _ALL_ROWS)
+            self._write(self._arranged(rows), str(staged), _ALL_ROWS)
         else:
             rows.write.parquet(str(staged), mode="overwrite")
         if self.partition_by:
@@ -189,35 +249,41 @@ class ParquetTable:
             filled = self.spark.read.parquet(str(staged)).select(self.partition_by)
             bare = emptied.select(self.partition_by).subtract(filled).withColumn("rows", F.lit(0))
             bare.write.parquet(str(staged / _EMPTIED), partitionBy=self.partition_by)
+        self._complete(name)
+
+    def _complete(self, name: str) -> None:
+        """Publish a change that this run has just staged in full, and clear its staging folder."""
+        staged = self.changes("staged") / name
         (staged / _COMPLETE).touch()
         self._publish(name)
         staged.remove()
 
     def _publish(self, name: str) -> None:
         mode = name.partition("-")[0]
-        staged = self._changes("staged") / name
+        staged = self.changes("staged") / name
         if mode == _APPEND:
             _move_files(staged, Location(self.spark, self.path))
+        elif mode == _SOME_FILES:
+            publish_files(staged, Location(self.spark, self.path), self.changes("retired") / name)
         else:
             rows = self.spark.read.parquet(str(staged))
             column = next(iter((staged / _PARTITION_COLUMN).names()), self.partition_by)
-            replace(self, partition_by=column)._write(rows, self.path, mode)
+            table = replace(self, partition_by=column)
+            table._write(table._arranged(rows), self.path, mode)
             for partition in (staged / _EMPTIED).names():
                 rows.drop(column).limit(0).write.parquet(f"{self.path}/{partition}", "overwrite")
         self._receipt(name).touch()
 
-    def _write(self, rows: DataFrame, folder: str, overwrite_mode: str) -> None:
-        partitions: Sequence[str] = [self.partition_by] if self.partition_by else []
-        # Rebalancing gives a small partition one file and splits a large one over several tasks.
-        arranged = rows.hint("rebalance", *partitions) if partitions else rows
-        writer = arranged.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(folder, mode="overwrite", partitionBy=partitions)
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small partition one file and splits a large one over several tasks."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
-    def _changes(self, part: str) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}.changes/{part}")
+    def _write(self, rows: DataFrame, folder: str, overwrite_mode: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(folder, mode="overwrite", partitionBy=self.partition_by)
 
     def _receipt(self, name: str) -> Location:
-        return self._changes("applied") / name
+        return self.changes("applied") / name
 
 
 def _move_files(source: Location, target: Location) -> None:

@@ -3,6 +3,8 @@
 import os
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,8 +12,17 @@ from tallyhouse.plans.finance.sync import SyncReport, high_water_sync, sync_tabl
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.jdbc import JdbcTable
 from tallyhouse.sources.locations import open_table
-from tallyhouse.sources.tables import ParquetTable
-from tests.support import Stopped, assert_rows, frame, physical_plan, stopping_at
+from tallyhouse.sources.tables import ParquetTable, footer_maximum
+from tests.support import (
+    Stopped,
+    assert_rows,
+    frame,
+    measured,
+    parquet_files,
+    physical_plan,
+    settings,
+    stopping_at,
+)
 
 SCHEMA = "id BIGINT, day INT"
 OLD = [(1, 1), (2, 2), (3, None)]
@@ -143,12 +154,49 @@ def test_a_stopped_sync_into_a_new_folder_leaves_no_gap(spark, tmp_path):
     assert_rows(spark.read.parquet(target), NEW)
 
 
-def test_a_delete_touches_only_partitions_with_matches_even_if_it_is_stopped(spark, folder_table):
+def test_a_delete_touches_only_files_with_matches_even_if_it_is_stopped(spark, folder_table):
+    before = parquet_files(folder_table.path)
     folder_table.append(frame(spark, [(4, 1)], SCHEMA))
-    files = set(folder_table.read().inputFiles())
+    files = parquet_files(folder_table.path)
     assert folder_table.delete(F.col("id") > 9) == 0
-    assert set(folder_table.read().inputFiles()) == files
+    assert parquet_files(folder_table.path) == files
     with stopping_at(ParquetTable, "_publish"), pytest.raises(Stopped):
         ParquetTable.existing(spark, folder_table.path).delete(F.col("id") > 2)
     assert_rows(ParquetTable.existing(spark, folder_table.path).read(), OLD[:2])
-    assert files & set(folder_table.read().inputFiles()) == {f for f in files if "day=2" in f}
+    untouched = dict(files.items() & parquet_files(folder_table.path).items())
+    assert untouched.keys() == {file for file in before if file.parent.name in ("day=1", "day=2")}
+
+
+def test_a_replace_counts_its_rows_without_a_further_job(spark, tmp_path, table):
+    assert table.replace(frame(spark, NEW, SCHEMA)) == len(NEW)
+    assert table.replace(frame(spark, [], SCHEMA)) == 0
+    with measured(spark) as cost:
+        assert ParquetTable(spark, str(tmp_path / "plain"), SCHEMA).replace(spark.range(77)) == 77
+    assert cost["jobs"] == 1
+
+
+def test_the_mark_comes_from_the_footers(spark, tmp_path):
+    path = str(tmp_path / "ids")
+    spark.range(0, 100_000, 1, 20).write.parquet(path)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert "PushedAggregation: [MAX(id)]" in physical_plan(footer_maximum(spark, path, "id"))
+    with measured(spark) as cost:
+        assert ParquetTable(spark, path, "id BIGINT").highest("id") == 99_999
+    assert cost["read"] <= 100_000 / 20 + 20
+    assert spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
+
+
+@pytest.mark.parametrize(
+    "columns, statistics",
+    [
+        ({"id": [8], "other": [1]}, False),
+        ({"other": [99], "id": [8]}, True),
+        ({"other": [-9], "id": [8]}, True),
+        ({"id": [8, None], "other": [1, 1]}, True),
+    ],
+    ids=["no statistics", "too high", "too low", "a row group of nulls"],
+)
+def test_the_mark_is_right_where_the_footers_are_of_no_use(spark, tmp_path, columns, statistics):
+    pq.write_table(pa.table({"id": [5], "other": [1]}), tmp_path / "a.parquet")
+    pq.write_table(pa.table(columns), tmp_path / "b.parquet", 1, write_statistics=statistics)
+    assert ParquetTable(spark, str(tmp_path), "id BIGINT, other BIGINT").highest("id") == 8
