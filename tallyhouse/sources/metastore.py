@@ -1,12 +1,13 @@
-"""Namespaces, tables and views in Spark's catalog."""
+"""Namespaces, tables, views and functions in Spark's catalog."""
 
 from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.buckets import Buckets
 from tallyhouse.sources.filesystem import Location
-from tallyhouse.sources.tables import conform
+from tallyhouse.sources.reloads import Load, declared_types, table_folder
 from tallyhouse.sources.workspace import materialize
 
 DESCRIPTION = pa.schema(
@@ -20,9 +21,6 @@ DESCRIPTION = pa.schema(
     ]
 )
 
-# Where Spark notes the declared length of a CHAR or VARCHAR column, which it reads as a string.
-_DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
-
 
 def create_namespace(spark: SparkSession, namespace: str, folder: str | None = None) -> None:
     """Create a namespace if it is missing, stored in ``folder`` or in Spark's warehouse."""
@@ -34,10 +32,17 @@ def create_namespace(spark: SparkSession, namespace: str, folder: str | None = N
 
 
 def create_tables(spark: SparkSession, namespace: str, schemas: Mapping[str, str]) -> None:
-    """Create the typed Parquet tables that are missing from a namespace."""
+    """Create the typed Parquet tables that are missing from a namespace.
+
+    A session without a lasting catalog thereby takes over what an earlier one has loaded there.
+    """
     for name, schema in schemas.items():
-        statement = f"CREATE TABLE IF NOT EXISTS {namespace}.{name} ({schema}) USING parquet"
-        spark.sql(statement + " LOCATION {folder}", folder=_table_folder(spark, namespace, name))
+        table = f"{namespace}.{name}"
+        if latest := Load.latest(spark, table):
+            latest.declare(table, schema)
+        else:
+            statement = f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet"
+            spark.sql(statement + " LOCATION {folder}", folder=table_folder(spark, table))
 
 
 def register_table(spark: SparkSession, table: str, path: str) -> None:
@@ -52,15 +57,19 @@ def register_table(spark: SparkSession, table: str, path: str) -> None:
     spark.catalog.createTable(table, str(Location(spark, path)), "parquet")
 
 
-def truncate_and_load(rows: DataFrame, table: str) -> None:
-    """Replace the rows of a catalog table, keeping its declared schema."""
-    conform(rows, rows.sparkSession.table(table).schema).write.insertInto(table, overwrite=True)
+def truncate_and_load(rows: DataFrame, table: str, buckets: Buckets | None = None) -> None:
+    """Replace the rows of a catalog table at one stroke, keeping its declared schema.
+
+    The table also keeps its buckets, unless it is given others.
+    """
+    Load.staged(rows, table, buckets).publish()
 
 
 def recreate_table(rows: DataFrame, namespace: str, name: str) -> DataFrame:
     """Drop and recreate a catalog table with the rows' own schema, and return the stored rows."""
     spark, table = rows.sparkSession, f"{namespace}.{name}"
-    folder = _table_folder(spark, namespace, name)
+    # Spark refuses to create a table over an earlier session's files unless the folder is named.
+    folder = table_folder(spark, table)
     rows.write.saveAsTable(table, format="parquet", mode="overwrite", path=folder)
     return spark.table(table)
 
@@ -70,6 +79,11 @@ def create_view(spark: SparkSession, view: str, query: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
 
+def create_table_function(spark: SparkSession, function: str, parameters: str, query: str) -> None:
+    """Create or replace a lasting view with typed ``parameters``, which SQL calls in its FROM."""
+    spark.sql(f"CREATE OR REPLACE FUNCTION {function}({parameters}) RETURNS TABLE RETURN {query}")
+
+
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Create or replace a view for this session and return it. Nothing is computed or stored."""
     rows.createOrReplaceTempView(name)
@@ -86,15 +100,8 @@ def describe_namespace(spark: SparkSession, namespace: str) -> DataFrame:
     columns = []
     for listed in spark.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary").collect():
         table = f"{namespace}.`{listed.tableName}`"
-        kind = spark.catalog.getTable(table).tableType
-        for position, column in enumerate(spark.table(table).schema, start=1):
-            data_type = column.metadata.get(_DECLARED_TYPE, column.dataType.simpleString())
-            values = (listed.tableName, column.name, position, data_type, kind, column.nullable)
+        kind, schema = spark.catalog.getTable(table).tableType, spark.table(table).schema
+        for position, (name, data_type) in enumerate(declared_types(spark, table).items(), start=1):
+            values = (listed.tableName, name, position, data_type, kind, schema[name].nullable)
             columns.append(dict(zip(DESCRIPTION.names, values)))
     return spark.createDataFrame(pa.Table.from_pylist(columns, DESCRIPTION))
-
-
-def _table_folder(spark: SparkSession, namespace: str, name: str) -> str:
-    # Naming the usual folder lets a session without a lasting catalog take over an earlier one's
-    # files. Spark would otherwise refuse to create a table on top of them.
-    return f"{spark.catalog.getDatabase(namespace).locationUri}/{name}"
