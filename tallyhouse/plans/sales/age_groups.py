@@ -3,13 +3,19 @@
 The reports decide who and what is known; all order lines then count, undated ones too.
 """
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import truncated_quotient
-from tallyhouse.operators.lookups import Lookup, enrich, summary_lookup
+from tallyhouse.operators.lookups import Copies, Lookup, counted_key_copies, enrich, summary_lookup
 from tallyhouse.operators.ordering import dense_ranks
 from tallyhouse.operators.routing import union_by_name
+from tallyhouse.plans.sales import customers, products
+from tallyhouse.plans.sales.star import Star
+from tallyhouse.sources.workspace import materialize
 
 HIERARCHY = ("category", "subcategory", "product_name")
 
@@ -29,9 +35,42 @@ def spending(sales: DataFrame, customer_report: DataFrame) -> DataFrame:
     )
 
 
-def purchases(sales: DataFrame, customer_report: DataFrame, product_report: DataFrame) -> DataFrame:
-    """Quantities per age group and product, with subtotals and dense ranks at three levels."""
-    quantities = _quantities(sales, customer_report, product_report)
+def purchases_in(star: Star, as_of: date) -> DataFrame:
+    """``purchases`` where the reports are not stored, with two scans of the order lines.
+
+    The first sums them per customer and per product. That is enough for both reports to tell whom
+    and what they list, and it shows which customers are hot.
+    """
+    keys = ("customer_key", "product_key")
+    sums = (F.sum(name).alias(name) for name in ("sales_amount", "quantity"))
+    summed = materialize(
+        star.sales.groupingSets([[key] for key in keys], *keys).agg(
+            (F.grouping("product_key") == 1).alias("of_customer"),
+            F.max("order_date").alias("order_date"),
+            F.count("*").alias("lines"),
+            *sums,
+        )
+    )
+    of_customers, of_products = summed.where("of_customer"), summed.where("NOT of_customer")
+    return purchases(
+        star.sales,
+        customers.customer_report(replace(star, sales=of_customers), as_of, distinct_counts=False),
+        products.product_report(replace(star, sales=of_products), as_of, distinct_counts=False),
+        counted_key_copies(of_customers, "customer_key", "lines"),
+    )
+
+
+def purchases(
+    sales: DataFrame,
+    customer_report: DataFrame,
+    product_report: DataFrame,
+    copies: Copies | None = None,
+) -> DataFrame:
+    """Quantities per age group and product, with subtotals and dense ranks at three levels.
+
+    ``copies`` tells how to spread each customer's order lines. By default this is measured.
+    """
+    quantities = materialize(_quantities(sales, customer_report, product_report, copies))
     product_ranks = dense_ranks(quantities, "product_quantity", "product_rank", ["age_group"])
     ranked = enrich(
         quantities,
@@ -50,14 +89,16 @@ def purchases(sales: DataFrame, customer_report: DataFrame, product_report: Data
 
 
 def _quantities(
-    sales: DataFrame, customer_report: DataFrame, product_report: DataFrame
+    sales: DataFrame, customer_report: DataFrame, product_report: DataFrame, copies: Copies | None
 ) -> DataFrame:
     groups = customer_report.select("customer_key", "age_group")
-    lines = enrich(
+    aged = enrich(
         sales.select("customer_key", "product_key", "quantity"),
-        Lookup(groups, ["customer_key"], required=True),
-        Lookup(product_report.select("product_key", *HIERARCHY), ["product_key"]),
+        Lookup(groups, ["customer_key"], required=True, copies=copies),
     )
+    # Summed first, a best seller joins as one row per age group.
+    summed = aged.groupBy("age_group", "product_key").agg(F.sum("quantity").alias("quantity"))
+    lines = summed.join(product_report.select("product_key", *HIERARCHY), "product_key", "left")
     # The report's row for unknown customers matches no order line, yet its age group is shown.
     unknown_customers = groups.where(F.col("customer_key").isNull())
     grouped = union_by_name([lines, unknown_customers]).groupBy("age_group", *HIERARCHY)

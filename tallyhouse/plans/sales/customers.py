@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import months_crossed, years_crossed
 from tallyhouse.functions.numbers import percentage, truncated_quotient
 from tallyhouse.functions.text import first_label, full_name, locate_any_case
-from tallyhouse.plans.sales.star import REPORT_DATE, Star, lifespan_months, per_member
+from tallyhouse.plans.sales.star import REPORT_DATE, Star
 
 # Each age group with the first age that is too old for it. An unknown age counts as the oldest.
 AGE_LIMITS = {"Under 20": 20, "20-29": 30, "30-39": 40, "40-49": 50}
@@ -31,19 +31,14 @@ def segment(lifespan: Column, spend: Column, vip_spend: int = VIP_SPEND) -> Colu
     return first_label(rules, "New")
 
 
-def customer_report(star: Star, as_of: date = REPORT_DATE, vip_spend: int = VIP_SPEND) -> DataFrame:
-    """One row per customer with dated order lines: age group, segment, recency and spend."""
-    history = per_member(
-        star.dated().sales.drop("shipping_date", "due_date", "price"),
-        star.customers,
-        "customer_key",
-        F.max("order_date").alias("last_order_date"),
-        F.sum("sales_amount").alias("total_sales"),
-        F.sum("quantity").alias("total_quantity"),
-        lifespan_months().alias("lifespan"),
-        total_orders="order_number",
-        total_products="product_key",
-    )
+def customer_report(
+    star: Star, as_of: date = REPORT_DATE, vip_spend: int = VIP_SPEND, distinct_counts: bool = True
+) -> DataFrame:
+    """One row per customer with dated order lines: age group, segment, recency and spend.
+
+    Without ``distinct_counts``, the numbers of orders and products and the order value are null.
+    """
+    history = star.dated().order_history("customer_key", "product_key", distinct_counts)
     sales, lifespan = F.col("total_sales"), F.col("lifespan")
     age = years_crossed(F.col("birthdate"), F.lit(as_of))
     per_order = F.when(sales == 0, 0).otherwise(truncated_quotient(sales, F.col("total_orders")))
@@ -54,12 +49,12 @@ def customer_report(star: Star, as_of: date = REPORT_DATE, vip_spend: int = VIP_
         age.alias("age"),
         age_group(age).alias("age_group"),
         segment(lifespan, sales, vip_spend).alias("customer_segment"),
-        "last_order_date",
-        months_crossed(F.col("last_order_date"), F.lit(as_of)).alias("recency"),
+        F.col("last_date").alias("last_order_date"),
+        months_crossed(F.col("last_date"), F.lit(as_of)).alias("recency"),
         "total_orders",
         "total_sales",
         "total_quantity",
-        "total_products",
+        F.col("counterparts").alias("total_products"),
         "lifespan",
         per_order.alias("avg_order_value"),
         truncated_quotient(sales, F.greatest(lifespan, F.lit(1))).alias("avg_monthly_spend"),

@@ -291,3 +291,17 @@ SELECT cohort_month, date_diff('month', cohort_month, order_date)::INT AS months
        active_customers / cohort_customers * 100 AS retention_percent,
        sum(sales_amount)::BIGINT AS total_sales
 FROM fact_sales JOIN cohorts USING (customer_key) WHERE order_date IS NOT NULL GROUP BY 1, 2, 3"""
+
+CUSTOMER_FLOW_BY_PERIOD = """
+WITH grains(grain, months) AS (VALUES ('month', 1), ('quarter', 3), ('year', 12)),
+buyers AS (
+    SELECT DISTINCT grain, months, date_trunc(grain, order_date)::DATE AS period_start, customer_key
+    FROM fact_sales, grains WHERE order_date IS NOT NULL),
+pauses AS (
+    SELECT *, date_diff('month', lag(period_start) OVER in_time, period_start) AS pause
+    FROM buyers WINDOW in_time AS (PARTITION BY grain, customer_key ORDER BY period_start))
+SELECT grain, period_start, count(customer_key) AS customers,
+       count(customer_key) FILTER (pause IS NULL) AS new_customers,
+       count(customer_key) FILTER (pause = months) AS retained_customers,
+       count(customer_key) FILTER (pause > months) AS returning_customers
+FROM pauses GROUP BY ALL"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import years_crossed
 from tallyhouse.functions.numbers import truncated_mean
 from tallyhouse.operators.aggregates import with_totals
-from tallyhouse.operators.lookups import Lookup, enrich, keep_matching
+from tallyhouse.operators.lookups import Lookup, keep_matching
 from tallyhouse.operators.ordering import with_position
 from tallyhouse.operators.routing import stack
 from tallyhouse.plans.sales.star import REPORT_DATE, Star, lifespan_months
@@ -58,8 +58,8 @@ def enriched_lines(star: Star) -> DataFrame:
     customer = ["customer_key", "country", "gender"]
     product = ["product_key", "product_name", "category", "subcategory"]
     measures = ["sales_amount", "quantity"]
-    return enrich(
-        star.sales.select(*order, "customer_key", "product_key", *measures),
+    return star.sales_with(
+        [*order, "customer_key", "product_key", *measures],
         Lookup(star.customers.select(customer), ["customer_key"], required=True),
         Lookup(star.products.select(product), ["product_key"]),
     ).select(*order, *customer, *product, *measures)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import months_crossed
 from tallyhouse.functions.numbers import truncated_quotient
 from tallyhouse.functions.text import first_label
-from tallyhouse.plans.sales.star import REPORT_DATE, Star, lifespan_months, per_member
+from tallyhouse.plans.sales.star import REPORT_DATE, Star
 
 # A product performs highly above the first revenue, and is mid-range from the second.
 HIGH_REVENUE = 50_000
@@ -16,21 +16,17 @@ MID_REVENUE = 10_000
 
 
 def product_report(
-    star: Star, as_of: date = REPORT_DATE, high: int = HIGH_REVENUE, mid: int = MID_REVENUE
+    star: Star,
+    as_of: date = REPORT_DATE,
+    high: int = HIGH_REVENUE,
+    mid: int = MID_REVENUE,
+    distinct_counts: bool = True,
 ) -> DataFrame:
-    """One row per product with dated order lines: revenue segment, recency, totals and prices."""
-    history = per_member(
-        star.dated().sales.drop("shipping_date", "due_date", "price"),
-        star.products,
-        "product_key",
-        F.max("order_date").alias("last_sale_date"),
-        lifespan_months().alias("lifespan"),
-        F.sum("sales_amount").alias("total_sales"),
-        F.sum("quantity").alias("total_quantity"),
-        F.round(F.avg(F.try_divide("sales_amount", "quantity")), 1).alias("avg_selling_price"),
-        total_orders="order_number",
-        total_customers="customer_key",
-    )
+    """One row per product with dated order lines: revenue segment, recency, totals and prices.
+
+    Without ``distinct_counts``, the numbers of orders and customers and the order revenue are null.
+    """
+    history = star.dated().order_history("product_key", "customer_key", distinct_counts)
     sales, orders = F.col("total_sales"), F.col("total_orders")
     bands = {"High-Performer": sales > high, "Mid-Range": sales >= mid}
     per_order = F.when(orders == 0, 0).otherwise(truncated_quotient(sales, orders))
@@ -40,15 +36,15 @@ def product_report(
         "category",
         "subcategory",
         "cost",
-        "last_sale_date",
-        months_crossed(F.col("last_sale_date"), F.lit(as_of)).alias("recency_in_months"),
+        F.col("last_date").alias("last_sale_date"),
+        months_crossed(F.col("last_date"), F.lit(as_of)).alias("recency_in_months"),
         first_label(bands, "Low-Performer").alias("product_segment"),
         "lifespan",
         "total_orders",
         "total_sales",
         "total_quantity",
-        "total_customers",
-        "avg_selling_price",
+        F.col("counterparts").alias("total_customers"),
+        F.round("mean_price", 1).alias("avg_selling_price"),
         per_order.alias("avg_order_revenue"),
         truncated_quotient(sales, F.greatest("lifespan", F.lit(1))).alias("avg_monthly_revenue"),
     )

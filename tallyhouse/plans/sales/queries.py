@@ -133,6 +133,11 @@ def approx_customers_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.approx_customers_by_period(Star.read(spark, data_dir))
 
 
+def customer_flow_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly how many customers bought in each month, quarter and year, and how many were new."""
+    return trends.customer_flow(Star.read(spark, data_dir))
+
+
 def product_sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """View: yearly sales per product, with the all-time total and rank of its name."""
     report = trends.product_sales_by_year(Star.read(spark, data_dir))
@@ -185,16 +190,13 @@ def product_cost_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_group_spending(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """View over the customer report: what each age group spends."""
-    sales = read_table(spark, data_dir, "fact_sales")
-    report = age_groups.spending(sales, customer_report(spark, data_dir, as_of))
+    star = Star.read(spark, data_dir)
+    buyers = customers.customer_report(star, as_of, distinct_counts=False)
+    report = age_groups.spending(star.sales, buyers)
     return publish_view(report, "age_group_spending")
 
 
 def age_group_products(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """View over the customer and product reports: what each age group buys."""
-    report = age_groups.purchases(
-        read_table(spark, data_dir, "fact_sales"),
-        customer_report(spark, data_dir, as_of),
-        product_report(spark, data_dir, as_of),
-    )
+    report = age_groups.purchases_in(Star.read(spark, data_dir), as_of)
     return publish_view(report, "age_group_products")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.ordering import with_position
 from tallyhouse.operators.selection import top_k, top_k_with_ties
 from tallyhouse.plans.sales.magnitudes import REVENUE_BY_CUSTOMER, run_report
-from tallyhouse.plans.sales.star import Star, per_member
+from tallyhouse.plans.sales.star import Star
 
 
 def revenue_by_product_name(star: Star) -> DataFrame:
@@ -36,7 +36,6 @@ def top_customers(star: Star, k: int = 10) -> DataFrame:
 
 def fewest_order_customers(star: Star, k: int = 3) -> DataFrame:
     """The ``k`` buying customers with the fewest distinct orders."""
-    lines = star.sales.select("customer_key", "order_number")
-    buyers = per_member(lines, star.customers, "customer_key", total_orders="order_number")
+    buyers = star.order_counts("customer_key")
     listed = buyers.select("customer_key", "first_name", "last_name", "total_orders")
     return top_k(listed, ["total_orders", "customer_key"], k)

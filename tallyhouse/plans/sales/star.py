@@ -4,7 +4,7 @@ Nothing enforces its keys, so a fact row may name no customer or product, or an
 keep such rows, together in one group whose dimension columns are null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import months_crossed
+from tallyhouse.operators.bitmaps import totals_with_distinct_counts
 from tallyhouse.operators.lookups import Lookup, enrich
+from tallyhouse.sources.buckets import BucketedRows
 from tallyhouse.sources.datasets import read_table
 
 TABLES = ("fact_sales", "dim_customers", "dim_products")
@@ -23,11 +25,15 @@ REPORT_DATE = date(2025, 1, 1)
 
 @dataclass(frozen=True)
 class Star:
-    """Order lines with their two dimensions, each of which has one row per key."""
+    """Order lines with their two dimensions, each of which has one row per key.
+
+    ``bucketed`` holds the same order lines if they are stored in buckets of a key.
+    """
 
     sales: DataFrame
     customers: DataFrame
     products: DataFrame
+    bucketed: BucketedRows | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Star":
@@ -37,11 +43,68 @@ class Star:
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> "Star":
         """The schema stored in a namespace of the catalog."""
-        return cls(*(spark.table(f"{namespace}.{name}") for name in TABLES))
+        bucketed = BucketedRows.of(spark, f"{namespace}.fact_sales")
+        sales, *dimensions = (spark.table(f"{namespace}.{name}") for name in TABLES)
+        return cls(bucketed.by_split if bucketed else sales, *dimensions, bucketed)
+
+    @property
+    def tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The three tables, in the order of ``TABLES``."""
+        return self.sales, self.customers, self.products
+
+    def narrowed(self, step: Callable[[DataFrame], DataFrame]) -> "Star":
+        """The same schema with the order lines filtered, or cut down to some columns."""
+        if not self._is_bucketed:
+            return Star(step(self.sales), self.customers, self.products)
+        bucketed = self.bucketed.narrowed(step)
+        return replace(self, sales=bucketed.by_split, bucketed=bucketed)
 
     def dated(self) -> "Star":
         """The same schema without the order lines that lack a date."""
-        return replace(self, sales=self.sales.where(F.col("order_date").isNotNull()))
+        return self.narrowed(lambda sales: sales.where(F.col("order_date").isNotNull()))
+
+    def sales_with(self, columns: Sequence[str], *lookups: Lookup) -> DataFrame:
+        """Some columns of the order lines with those of the lookups. Buckets serve the first."""
+        star = self.narrowed(lambda sales: sales.select(*columns))
+        if star.bucketed is None:
+            return enrich(star.sales, *lookups)
+        return enrich(star.bucketed.enrich(lookups[0]), *lookups[1:])
+
+    def order_counts(self, key: str) -> DataFrame:
+        """The distinct ``total_orders`` per customer or product ``key``, with its attributes."""
+        counted = self._member_lines(key, ["order_number"]).groupBy(key)
+        orders = counted.agg(F.count_distinct("order_number").alias("total_orders"))
+        return orders.join(self._dimension(key), key, "left")
+
+    def order_history(self, key: str, counterpart: str, distinct_counts: bool = True) -> DataFrame:
+        """Dates, totals and the mean price per customer or product ``key``, with its attributes.
+
+        ``total_orders`` and the number of ``counterparts``, the other dimension's keys, are by far
+        the costliest part. They are null without ``distinct_counts``.
+        """
+        price = F.try_divide("sales_amount", "quantity")
+        totals = {
+            "first_date": (F.min, F.col("order_date")),
+            "last_date": (F.max, F.col("order_date")),
+            "total_sales": (F.sum, F.col("sales_amount")),
+            "total_quantity": (F.sum, F.col("quantity")),
+            "prices": (F.sum, price),
+            "priced_lines": (F.sum, price.isNotNull().cast("int")),
+        }
+        needed, counts = ["order_date", "sales_amount", "quantity"], ["total_orders", "counterparts"]
+        if distinct_counts:
+            lines = self._member_lines(key, [*needed, "order_number", counterpart])
+            members = totals_with_distinct_counts(lines, key, totals, "order_number", counterpart)
+        else:
+            grouped = self._member_lines(key, needed).groupBy(key)
+            summed = grouped.agg(*(total(value) for total, value in totals.values()))
+            members = summed.withColumns(dict.fromkeys(counts, F.lit(None).cast("bigint")))
+        derived = {
+            "lifespan": months_crossed(F.col("first_date"), F.col("last_date")),
+            "mean_price": F.try_divide("prices", "priced_lines"),
+        }
+        named = members.toDF(key, *totals, *counts).withColumns(derived)
+        return named.join(self._dimension(key), key, "left")
 
     def product_totals(
         self, measure: str, name: str, attributes: Sequence[str], **periods: Column
@@ -55,18 +118,18 @@ class Star:
         described = per_product.join(self.products, "product_key", "left")
         return described.groupBy(*periods, *attributes).agg(F.sum(name).alias(name))
 
+    @property
+    def _is_bucketed(self) -> bool:
+        # A copy of the schema that was given other order lines no longer has their buckets.
+        return self.bucketed is not None and self.bucketed.by_split is self.sales
 
-def per_member(
-    sales: DataFrame, dimension: DataFrame, key: str, *totals: Column, **distinct: str
-) -> DataFrame:
-    """``totals`` and named ``distinct`` counts per dimension member, with its attributes.
+    def _dimension(self, key: str) -> DataFrame:
+        return {"customer_key": self.customers, "product_key": self.products}[key]
 
-    Distinct counts cannot be added up, so unknown keys become null before the one aggregation.
-    """
-    known = Lookup(dimension.select(key, F.col(key).alias("member")), [key])
-    counts = [F.count_distinct(column).alias(name) for name, column in distinct.items()]
-    members = enrich(sales, known).groupBy(F.col("member").alias(key)).agg(*totals, *counts)
-    return members.join(dimension, key, "left")
+    def _member_lines(self, key: str, columns: Sequence[str]) -> DataFrame:
+        """Order lines with null for an unknown key, as distinct counts can't be added up later."""
+        known = Lookup(self._dimension(key).select(key, F.col(key).alias("member")), [key])
+        return self.sales_with([key, *columns], known).select(F.col("member").alias(key), *columns)
 
 
 def lifespan_months() -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import truncated_mean, truncated_quotient
 from tallyhouse.functions.text import first_label
+from tallyhouse.operators.bitmaps import bitmaps, cardinality, merged
 from tallyhouse.operators.lookups import enrich, summary_lookup
 from tallyhouse.operators.ordering import with_dense_rank
 from tallyhouse.operators.selection import top_k_per_group
@@ -13,6 +14,8 @@ from tallyhouse.plans.sales.star import Star
 # 2**14 registers per sketch give a standard error of about 0.8%.
 SKETCH_BITS = 14
 
+MONTHS_PER_GRAIN = {"month": 1, "quarter": 3, "year": 12}
+
 
 def monthly_trend(star: Star) -> DataFrame:
     """Sales, distinct customers and quantity per calendar month, which is named three ways."""
@@ -145,3 +148,33 @@ def approx_customers_by_period(star: Star) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
         F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
     )
+
+
+def customer_flow(star: Star) -> DataFrame:
+    """The distinct customer keys of each month, quarter and year with sales, from one scan.
+
+    They are ``new`` if they never bought before, ``retained`` if they did in the period just before,
+    and else ``returning``. Monthly bitmaps merge into the longer periods, and are compared word by
+    word, so no window is longer than the calendar.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    periods = F.array(
+        *(F.struct(F.lit(grain), F.lit(n), F.trunc("month", grain)) for grain, n in MONTHS_PER_GRAIN.items())
+    )
+    period = ["grain", "months", "period_start"]
+    monthly = bitmaps(star.dated().sales, [month], "customer_key")
+    sets = merged(monthly.select(F.inline(periods).alias(*period), "word", "bits"), period)
+
+    in_time = Window.partitionBy("grain", "word").orderBy("period_start")
+    adjacent = F.add_months(F.lag("period_start").over(in_time), F.col("months")) == F.col("period_start")
+    earlier = {
+        "ever": F.bit_or("bits").over(in_time.rowsBetween(Window.unboundedPreceding, -1)),
+        "lately": F.when(adjacent, F.lag("bits").over(in_time)),
+    }
+    compared = sets.withColumns(earlier).fillna(0, list(earlier))
+    return compared.groupBy("grain", "period_start").agg(
+        cardinality().alias("customers"),
+        cardinality(F.expr("bits & ~ever")).alias("new_customers"),
+        cardinality(F.expr("bits & lately")).alias("retained_customers"),
+        cardinality(F.expr("bits & ever & ~lately")).alias("returning_customers"),
+    )

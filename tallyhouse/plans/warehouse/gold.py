@@ -1,6 +1,5 @@
 """The star schema in the catalog: its tables, their full refresh, and what dashboards read."""
 
-from contextlib import ExitStack
 from datetime import date
 from functools import partial
 
@@ -12,9 +11,10 @@ from tallyhouse.plans.sales.magnitudes import known_categories
 from tallyhouse.plans.sales.star import TABLES, Star
 from tallyhouse.session import run_together
 from tallyhouse.sources import metastore
+from tallyhouse.sources.buckets import Buckets
 from tallyhouse.sources.datasets import SCHEMAS, table_path
 from tallyhouse.sources.files import read_csv
-from tallyhouse.sources.workspace import materialized
+from tallyhouse.sources.reloads import Load
 
 # Views with one label and one figure per row, as a bar chart needs them.
 CHART_VIEWS = {
@@ -39,36 +39,52 @@ def open_star_schema(spark: SparkSession, namespace: str, target: str | None = N
     return Star.from_catalog(spark, namespace)
 
 
+def store_star_schema(
+    star: Star, namespace: str, target: str | None = None, buckets: int = 0
+) -> Star:
+    """Replace the three tables of a namespace. None is switched until all are written.
+
+    Args:
+        buckets: into how many to deal the order lines and the customers by ``customer_key``. By
+            default the tables keep their layout.
+    """
+
+    def staged(table: str, rows: DataFrame) -> Load:
+        by_customer = buckets and "customer_key" in rows.columns
+        layout = Buckets("customer_key", buckets) if by_customer else None
+        return Load.staged(rows, f"{namespace}.{table}", layout)
+
+    spark, tables = star.sales.sparkSession, zip(TABLES, star.tables)
+    open_star_schema(spark, namespace, target)
+    for load in run_together(spark, *(partial(staged, *table) for table in tables)):
+        load.publish()
+    return Star.from_catalog(spark, namespace)
+
+
 def load_star_schema(
     spark: SparkSession,
     source: str,
     namespace: str = "gold",
     target: str | None = None,
     multiline: bool = False,
+    buckets: int = 0,
 ) -> Star:
     """Create the star schema if it is missing and refresh its three tables from CSV files.
 
-    A value that does not fit its column fails the load. All files are staged first, so every table
-    then keeps its rows. Running it again is always safe.
+    A value that does not fit its column fails the load, and every table then keeps its rows. A load
+    that is killed leaves each table whole, with its old rows or its new ones, and can be run again.
 
     Args:
         source: a folder with ``<table>.csv`` for each table, be that a file or a folder of files.
         namespace: the catalog namespace of the tables.
         target: where a new namespace is stored; by default in Spark's warehouse folder.
         multiline: allow quoted line breaks, which stops large files from being split.
+        buckets: store order lines and customers in so many sorted buckets of the customer, so that
+            reports join them without a shuffle; about one per 500 MB of order lines.
     """
-
-    def staged(table: str) -> DataFrame:
-        strict = {"mode": "FAILFAST", "dateFormat": "yyyy-MM-dd"}
-        rows = read_csv(spark, f"{source}/{table}.csv", SCHEMAS[table], True, multiline, **strict)
-        return staging.enter_context(materialized(rows))
-
-    open_star_schema(spark, namespace, target)
-    with ExitStack() as staging:
-        parsed = run_together(spark, *(partial(staged, table) for table in TABLES))
-        loads = zip(parsed, (f"{namespace}.{table}" for table in TABLES))
-        run_together(spark, *(partial(metastore.truncate_and_load, *load) for load in loads))
-    return Star.from_catalog(spark, namespace)
+    strict = {"mode": "FAILFAST", "dateFormat": "yyyy-MM-dd"}
+    files = (read_csv(spark, f"{source}/{n}.csv", SCHEMAS[n], True, multiline, **strict) for n in TABLES)
+    return store_star_schema(Star(*files), namespace, target, buckets)
 
 
 def register_star_schema(

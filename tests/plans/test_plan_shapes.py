@@ -1,6 +1,7 @@
 """What the plans must look like for the queries to hold up on large tables."""
 
 import re
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.cli import all_queries
 from tallyhouse.operators import lookups
 from tallyhouse.operators.lookups import Lookup, enrich
+from tallyhouse.plans.sales.age_groups import purchases_in
+from tallyhouse.plans.sales.star import REPORT_DATE, Star
 from tallyhouse.plans.toll.streams import passage_table
 from tests.support import frame, physical_plan, settings
 
@@ -92,6 +95,28 @@ def test_member_reports_scan_the_fact_once_after_one_sketch(plan_of, at_scale, m
     assert len(re.findall("FileScan .*fact_sales", plan_of(name))) == len(sketched) == 1
 
 
+@pytest.mark.parametrize("name", ["customer_report", "product_report"])
+def test_member_reports_count_their_integer_keys_in_bitmaps(plan_of, name):
+    plan = plan_of(name)
+    assert "partial_bit_or" in plan and "Expand" not in plan
+
+
+def test_age_group_products_read_the_fact_twice_and_its_quantities_once(
+    spark, sample_dir, at_scale
+):
+    star, passes = Star.read(spark, sample_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passes.add(len(batch))
+            yield batch
+
+    watched = replace(star, sales=star.sales.mapInArrow(counted, star.sales.schema))
+    report = purchases_in(watched, REPORT_DATE)
+    assert report.count() and "fact_sales" not in physical_plan(report)
+    assert passes.value == 2 * star.sales.count()
+
+
 def test_summaries_are_joined_back_without_copies(plan_of, at_scale):
     assert "Generate" not in plan_of("product_sales_by_year")
 
