@@ -1,6 +1,8 @@
 """Cleaning, joining and labelling text."""
 
 from collections.abc import Mapping
+from functools import cache
+from unicodedata import normalize
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +13,9 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # What the source systems write where they do not know a value.
 NOT_AVAILABLE = "n/a"
 
+# The block of combining diacritical marks. Every character composed with one lies below U+3000.
+ACCENTS = range(0x300, 0x370)
+
 
 def strip(text: Column) -> Column:
     """The text without white space of any kind around it."""
@@ -33,6 +38,26 @@ def full_name(first: Column | str, last: Column | str, nulls_as_empty: bool = Tr
     return F.concat_ws("", *parts) if nulls_as_empty else F.concat(*parts)
 
 
+def name_key(name: Column | str, ignore_accents: bool = False) -> Column:
+    """What the spellings of one name share: its lower case, and if asked, without accents.
+
+    Accents go whether they are precomposed or separate marks, and ``ø`` counts as ``o``. All else
+    stays. Unlike a collation, the key is plain text that can be stored, shown and searched with LIKE.
+    """
+    return F.translate(F.lower(name), *_accent_table()) if ignore_accents else F.lower(name)
+
+
+@cache
+def _accent_table() -> tuple[str, str]:
+    """The accented characters and their bare forms. The marks come last, with nothing in their place."""
+    unaccented = {**dict.fromkeys(ACCENTS), ord("ø"): "o"}
+    small = (letter for letter in map(chr, range(0x3000)) if letter == letter.lower())
+    parts = {letter: normalize("NFD", letter) for letter in small}
+    bare = {letter: own.translate(unaccented) for letter, own in parts.items()}
+    changed = sorted((letter for letter in bare if bare[letter] != parts[letter]), key=bare.get, reverse=True)
+    return "".join(changed), "".join(map(bare.get, changed))
+
+
 def locate_any_case(needle: str, text: Column) -> Column:
     """Where ``needle`` first occurs in either case, counted from 1; 0 if it does not.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import parse_date
 from tallyhouse.functions.fields import csv_fields, unquote
 from tallyhouse.functions.numbers import first_number, parse_integer
-from tallyhouse.functions.text import list_items, strip
+from tallyhouse.functions.text import list_items, name_key, strip
 from tallyhouse.operators.parsing import spread_if_small, with_parsed
 from tallyhouse.operators.routing import Screened, screen
 from tallyhouse.operators.selection import first_per_key
@@ -101,14 +101,14 @@ def latest_shows(accepted: DataFrame, date_formats: Sequence[str] = ()) -> DataF
     )
 
 
-def mentions(accepted: DataFrame, dimension: str) -> DataFrame:
+def mentions(accepted: DataFrame, dimension: str, ignore_accents: bool = False) -> DataFrame:
     """Every name in one list field of every record, superseded records too.
 
-    Names that are equal in lower case, their ``name_key``, mean the same person or thing.
+    Names with the same ``name_key``, by default their lower case, mean the same person or thing.
     """
     names = F.posexplode(list_items(F.col(dimension))).alias("list_position", "entity_name")
     listed = accepted.select("show_id", "record_no", names)
-    return listed.withColumn("name_key", F.lower("entity_name"))
+    return listed.withColumn("name_key", name_key("entity_name", ignore_accents))
 
 
 def first_mentions(mentioned: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import name_key
 from tallyhouse.operators.aggregates import concat_distinct
 from tallyhouse.operators.lookups import Lookup, enrich, keep_matching
 from tallyhouse.operators.selection import rows_at_max, top_k
@@ -50,11 +51,12 @@ def most_prolific(catalogue: Catalogue, k: int) -> DataFrame:
     return top_k(named, [F.desc("number_of_titles"), "cast_member"], k)
 
 
-def directors_in_own_cast(catalogue: Catalogue) -> DataFrame:
+def directors_in_own_cast(catalogue: Catalogue, ignore_accents: bool = False) -> DataFrame:
     """The movie titles in which a director also acts, with those directors."""
     directors = catalogue.names("director").toDF("director_id", "director")
     actors = catalogue.names("cast_member").toDF("actor_id", "actor")
-    same_person = directors.join(actors, F.lower("director") == F.lower("actor")).drop("actor")
+    same_name = name_key("director", ignore_accents) == name_key("actor", ignore_accents)
+    same_person = directors.join(actors, same_name).drop("actor")
     movies = catalogue.shows.where(F.col("type") == MOVIE).select("show_id", "title")
     directed = enrich(
         catalogue.links("director").toDF("show_id", "director_id"),

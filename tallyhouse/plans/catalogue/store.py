@@ -11,8 +11,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.changes import delete_where, new_members, unseen_rows, upsert_latest
-from tallyhouse.operators.lookups import Lookup, enrich, keep_matching
+from tallyhouse.functions.text import name_key
+from tallyhouse.operators.changes import new_members, unseen_rows, upsert_latest
+from tallyhouse.operators.key_sets import KeySet
+from tallyhouse.operators.lookups import Lookup, enrich
 from tallyhouse.plans.catalogue.model import Catalogue
 from tallyhouse.plans.catalogue.records import (
     first_mentions,
@@ -23,6 +25,7 @@ from tallyhouse.plans.catalogue.records import (
 from tallyhouse.session import run_together
 from tallyhouse.sources.lines import read_csv_records
 from tallyhouse.sources.tables import ParquetTable
+from tallyhouse.sources.workspace import materialized
 
 SHOWS_SCHEMA = """
     show_id STRING, type STRING, title STRING, date_added_day STRING, date_added_year INT,
@@ -42,12 +45,14 @@ DIMENSION_TABLES = {
 class CatalogueStore:
     """The nine tables and the quarantine under one folder. A missing table is created on first use.
 
-    ``date_formats`` are the formats besides ``yyyy-M-d`` in which the export writes dates.
+    ``date_formats`` are the formats besides ``yyyy-M-d`` in which the export writes dates. With
+    ``ignore_accents``, names that differ only in their accents get one id.
     """
 
     spark: SparkSession
     folder: str
     date_formats: Sequence[str] = ()
+    ignore_accents: bool = False
 
     @property
     def shows(self) -> ParquetTable:
@@ -113,8 +118,8 @@ class CatalogueStore:
         """Give the names that are new their dimension's next ids, in order of first mention."""
 
         def new_names(dimension: str, stored: DataFrame) -> DataFrame:
-            known, met = _ids(stored, dimension), first_mentions(mentions(accepted, dimension))
-            order = ["record_no", "list_position"]
+            met = first_mentions(mentions(accepted, dimension, self.ignore_accents))
+            known, order = self._ids(stored, dimension), ["record_no", "list_position"]
             new = new_members(known, met, "name_key", f"{dimension}_id", order)
             return new.withColumns(
                 {f"{dimension}_name": F.col("entity_name"), "first_load": F.lit(load_no)}
@@ -123,19 +128,28 @@ class CatalogueStore:
         self._each_dimension(lambda name: self.names(name).extend(partial(new_names, name)))
 
     def delete_shows(self, condition: Column) -> None:
-        """Delete the shows for which the condition is true, and all their links. Names stay."""
+        """Delete the shows for which the condition is true, and all their links. Names stay.
+
+        Only the files that hold such a show or link are rewritten.
+        """
         self.shows.recover()
-        if self.shows.read().where(condition).isEmpty():
-            return
-        staying = delete_where(self.shows.read(), condition).select("show_id")
-        cascade = partial(keep_matching, keys=staying)
-        self._each_dimension(lambda name: self.links(name).rewrite(cascade))
-        self.shows.rewrite(partial(delete_where, condition=condition))
+        with materialized(self.shows.read().where(condition).select("show_id")) as ids:
+            if not ids.isEmpty():
+                doomed = KeySet.of(ids)
+                self._each_dimension(lambda name: self.links(name).delete_keys(doomed))
+                self.shows.delete(condition)
 
     def _links_of(self, accepted: DataFrame, dimension: str) -> DataFrame:
-        ids = Lookup(_ids(self.names(dimension).read(), dimension), ["name_key"])
-        named = mentions(accepted, dimension).select("show_id", "name_key")
-        return enrich(named, ids).drop("name_key").distinct()
+        ids, id_column = self._ids(self.names(dimension).read(), dimension), f"{dimension}_id"
+        if self.ignore_accents:
+            # An earlier load that told accents apart may have given one name several ids.
+            ids = ids.groupBy("name_key").agg(F.min(id_column).alias(id_column))
+        named = mentions(accepted, dimension, self.ignore_accents).select("show_id", "name_key")
+        return enrich(named, Lookup(ids, ["name_key"])).drop("name_key").distinct()
+
+    def _ids(self, names: DataFrame, dimension: str) -> DataFrame:
+        key = name_key(f"{dimension}_name", self.ignore_accents)
+        return names.select(f"{dimension}_id", key.alias("name_key"))
 
     def _each_dimension(self, step: Callable[[str], None]) -> None:
         run_together(self.spark, *(partial(step, dimension) for dimension in DIMENSION_TABLES))
@@ -144,12 +158,9 @@ class CatalogueStore:
         return ParquetTable(self.spark, f"{self.folder}/{name}", schema)
 
 
-def _ids(names: DataFrame, dimension: str) -> DataFrame:
-    return names.select(f"{dimension}_id", F.lower(f"{dimension}_name").alias("name_key"))
-
-
 def _add_unseen(table: ParquetTable, rows: DataFrame) -> None:
-    table.extend(lambda stored: unseen_rows(stored, rows))
+    with materialized(rows) as arrived:
+        table.extend(lambda stored: unseen_rows(stored, arrived))
 
 
 def load_catalogue(
@@ -159,6 +170,7 @@ def load_catalogue(
     load_no: int = 1,
     encoding: str = "ISO-8859-1",
     date_formats: Sequence[str] = (),
+    ignore_accents: bool = False,
 ) -> DataFrame:
     """Load a flat title export into the normalized catalogue, and return its shows.
 
@@ -167,8 +179,9 @@ def load_catalogue(
         target: the catalogue's folder. Missing tables are created; known names keep their ids.
         load_no: recorded with the names that this load adds.
         date_formats: Spark patterns such as "MMMM d, yyyy" to read dates in, besides yyyy-M-d.
+        ignore_accents: give "José" and "Jose" one id.
     """
-    store = CatalogueStore(spark, target, date_formats)
+    store = CatalogueStore(spark, target, date_formats, ignore_accents)
     store.load(read_csv_records(spark, source, encoding), load_no)
     return store.shows.read().drop("record_no")
 

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import full_name
+from tallyhouse.functions.text import full_name, name_key
 from tallyhouse.operators.cleaning import convert_strict
 from tallyhouse.operators.lookups import Lookup, enrich
 from tallyhouse.operators.routing import RejectedInput, Screened
@@ -35,16 +35,21 @@ RESULT_COLUMNS = ("amount_usd", "supplier_contact_name", "supplier_phone")
 
 
 def enrich_transactions(
-    transactions: DataFrame, customers: DataFrame, rate: Lookup, suppliers: DataFrame
+    transactions: DataFrame,
+    customers: DataFrame,
+    rate: Lookup,
+    suppliers: DataFrame,
+    ignore_accents: bool = False,
 ) -> DataFrame:
     """Known customers' transactions with their details, dollar amount and supplier contact."""
     name = full_name("first_name", "last_name")
     details = customers.select("customer_id", name, "email", "phone")
+    supplier = name_key("supplier_name", ignore_accents).alias("supplier")
     enriched = enrich(
-        transactions.select(*SOURCE_TYPES, F.lower("supplier_name").alias("supplier")),
+        transactions.select(*SOURCE_TYPES, supplier),
         Lookup(details.toDF("customer_id", *CUSTOMER_COLUMNS), ["customer_id"], required=True),
         rate,
-        supplier_contacts(suppliers),
+        supplier_contacts(suppliers, ignore_accents),
     )
     converted = enriched.withColumn("amount_usd", F.col("amount") * F.col("exchange_rate"))
     return converted.select(*SOURCE_TYPES, *CUSTOMER_COLUMNS, *RESULT_COLUMNS)
@@ -64,11 +69,13 @@ def missing_suppliers(warehouse: DataFrame, rate: Lookup) -> DataFrame:
 class FinanceWarehouse:
     """The warehouse's tables, reports and quarantines under one folder.
 
-    With ``strict``, rejected input fails a load before it has replaced its table.
+    With ``strict``, rejected input fails a load before it has replaced its table. With
+    ``ignore_accents``, a supplier is found however its name is accented.
     """
 
     folder: str
     strict: bool = False
+    ignore_accents: bool = False
 
     def load_rates(self, responses: DataFrame) -> DataFrame:
         """Replace the rate table from landed responses, keeping the quotes as a CSV record."""
@@ -132,7 +139,7 @@ class FinanceWarehouse:
         rate, suppliers = run_together(
             transactions.sparkSession, load_rate_lookup, lambda: self.load_suppliers(supplier_lines)
         )
-        enriched = enrich_transactions(transactions, customers, rate, suppliers)
+        enriched = enrich_transactions(transactions, customers, rate, suppliers, self.ignore_accents)
         stored = replace_table(enriched, f"{self.folder}/transactions")
         self.report_missing_suppliers(stored, rate)
         return stored
@@ -159,6 +166,7 @@ def load_finance_warehouse(
     sheet: bool = False,
     strict: bool = False,
     encoding: str = "windows-1252",
+    ignore_accents: bool = False,
 ) -> DataFrame:
     """Refresh the rate, supplier and transaction tables, and the missing-supplier report.
 
@@ -171,8 +179,9 @@ def load_finance_warehouse(
         sheet: use one rate per currency from a spreadsheet, not the rate of the day.
         strict: fail on a rejected rate or supplier, and on an over-long currency code.
         encoding: that of the CSV files.
+        ignore_accents: match supplier names whatever their accents, not only whatever their case.
     """
-    warehouse = FinanceWarehouse(target, strict)
+    warehouse = FinanceWarehouse(target, strict, ignore_accents)
     booked = open_table(spark, transactions, "financial_transactions", "transaction_id").read()
     source = convert_strict(booked, SOURCE_TYPES, {"currency": rates.CODE_LENGTH} if strict else {})
     details = open_table(spark, customers, "dim_customers", "customer_id").read()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import parse_identifier
+from tallyhouse.functions.text import name_key
 from tallyhouse.operators.lookups import Lookup
 from tallyhouse.operators.routing import Screened, screen
 from tallyhouse.operators.selection import first_per_key
@@ -26,9 +27,9 @@ def screen_suppliers(lines: DataFrame) -> Screened:
     return Screened(typed.drop("line", "field_count"), rejected.drop(*COLUMNS, "field_count"))
 
 
-def supplier_contacts(suppliers: DataFrame) -> Lookup:
-    """Find contact and phone by ``supplier``, the name in lower case. The first listing wins."""
-    keyed = suppliers.withColumn("supplier", F.lower("supplier_name"))
+def supplier_contacts(suppliers: DataFrame, ignore_accents: bool = False) -> Lookup:
+    """Find contact and phone by ``supplier``, the ``name_key``. The first listing wins."""
+    keyed = suppliers.withColumn("supplier", name_key("supplier_name", ignore_accents))
     contacts = first_per_key(keyed, ["supplier"], ["file_path", "line_no"]).select(
         "supplier",
         F.col("contact_name").alias("supplier_contact_name"),
