@@ -91,3 +91,22 @@ SELECT c.entity_name AS country, g.entity_name AS genre, count(DISTINCT show_id)
        count(DISTINCT show_id) FILTER (type = 'TV Show') AS series
 FROM shows JOIN links c USING (show_id) JOIN links g USING (show_id)
 WHERE c.dimension = 'country' AND g.dimension = 'genre' GROUP BY ALL"""
+
+CATALOGUE_TITLE_CREDITS = f"""
+WITH {_LINKS}
+SELECT dimension, show_id, type, title, release_year, entity_name
+FROM links JOIN shows USING (show_id) WHERE dimension IN ('director', 'cast_member')"""
+
+CATALOGUE_PEOPLE_DIRECTORY = f"""
+WITH {MODEL},
+named AS (
+    SELECT replace(strip_accents(lower(name)), 'ø', 'o') AS search_name, name,
+           if(dimension = 'director', show_id, NULL) AS directed,
+           if(dimension = 'cast_member', show_id, NULL) AS acted,
+           row_number() OVER (ORDER BY record_no, dimension DESC, place) AS met
+    FROM mentions WHERE dimension IN ('director', 'cast_member'))
+SELECT row_number() OVER (ORDER BY min(met)) AS person_id, search_name,
+       arg_min(name, met) AS person_name, count(DISTINCT name) AS spellings,
+       count(DISTINCT directed) AS titles_directed, count(DISTINCT acted) AS titles_acted,
+       titles_directed + titles_acted - count(DISTINCT coalesce(directed, acted)) AS titles_both
+FROM named GROUP BY search_name"""

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.routing import stack
-from tallyhouse.plans.catalogue import cast_network, reports, streams
+from tallyhouse.plans.catalogue import cast_network, people, published, reports, streams
 from tallyhouse.plans.catalogue.model import Catalogue
 from tallyhouse.plans.catalogue.records import DIMENSIONS, LONG_DATE, latest_shows, screen_records
 from tallyhouse.plans.catalogue.store import CatalogueStore, delete_old_shows
+from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.workspace import materialize, new_folder
 from tallyhouse.streaming.sinks import Progress
@@ -51,7 +52,23 @@ def catalogue_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "shows")
     arriving = stream_table(spark, data_dir, "title_records")
     streams.upsert_shows(arriving, folder, Progress(f"{folder}/progress")).awaitTermination()
-    return streams.live_shows(spark, folder).read().drop("segment")
+    return streams.live_shows(spark, folder).read()
+
+
+def catalogue_people_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one directory of directors and cast, whatever their case or accents, and return it."""
+    records = read_table(spark, data_dir, "title_records")
+    return people.store_people(records, new_folder(spark, "people"))
+
+
+def catalogue_title_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the catalogue, publish it in buckets of the show, and list who directs or acts in what."""
+    store = _new_store(spark)
+    store.load(read_table(spark, data_dir, "title_records"))
+    namespace, target = f"catalogue_{store.folder[-12:]}", f"{store.folder}/published"
+    published.publish_catalogue(spark, store.folder, shuffle_tasks(spark), namespace, target)
+    credited = {role: published.title_credits(spark, role, namespace) for role in people.ROLES}
+    return stack(credited, "dimension")
 
 
 def catalogue_additions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

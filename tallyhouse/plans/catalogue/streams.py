@@ -7,15 +7,16 @@ from tallyhouse.plans.catalogue.records import latest_shows, screen_records, wit
 from tallyhouse.plans.catalogue.store import REJECTS_SCHEMA, SHOWS_SCHEMA
 from tallyhouse.session import run_together
 from tallyhouse.sources.datasets import SCHEMAS
+from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import ParquetTable
-from tallyhouse.streaming.sinks import SEGMENTS, Progress, for_each_batch, upsert_batch
+from tallyhouse.streaming.sinks import Progress, for_each_batch
 from tallyhouse.streaming.sources import BATCH_BYTES, stream_parquet
 
 
-def live_shows(spark: SparkSession, folder: str) -> ParquetTable:
-    """The shows, in segments that can be rewritten one by one."""
-    schema = f"{SHOWS_SCHEMA}, segment STRING"
-    return ParquetTable(spark, f"{folder}/live_shows", schema, "segment").create_if_missing()
+def live_shows(spark: SparkSession, folder: str) -> KeyedTable:
+    """The shows. A batch is stored as a delta, so it costs the same however large the table is."""
+    base = ParquetTable(spark, f"{folder}/live_shows", SHOWS_SCHEMA)
+    return KeyedTable(base, "show_id", sequence="record_no")
 
 
 def live_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,9 +36,7 @@ def _batch_starts(spark: SparkSession, folder: str) -> ParquetTable:
     return ParquetTable(spark, f"{folder}/batch_starts", "record_no BIGINT").create_if_missing()
 
 
-def upsert_shows(
-    records: DataFrame, folder: str, progress: Progress, segments: int = SEGMENTS
-) -> StreamingQuery:
+def upsert_shows(records: DataFrame, folder: str, progress: Progress) -> StreamingQuery:
     """Merge arriving records into the shows. The highest ``record_no`` wins, whenever it comes."""
     spark = records.sparkSession
     shows, quarantine = live_shows(spark, folder), _quarantine(spark, folder)
@@ -47,7 +46,7 @@ def upsert_shows(
         latest, start = latest_shows(accepted), batch.selectExpr("min(record_no) AS record_no")
         run_together(
             spark,
-            lambda: upsert_batch(shows, latest, "show_id", "record_no", change_id, segments),
+            lambda: shows.upsert(latest, change_id),
             lambda: quarantine.append(rejected, change_id),
             lambda: _batch_starts(spark, folder).append(start, change_id),
         )
@@ -61,7 +60,6 @@ def stream_titles(
     target: str,
     every: str | None = None,
     batch_bytes: int = BATCH_BYTES,
-    segments: int = SEGMENTS,
 ) -> StreamingQuery:
     """Keep a shows table current from the title records that arrive in a folder.
 
@@ -70,7 +68,6 @@ def stream_titles(
         target: the folder of the shows, the rejects and the stream's progress.
         every: how often to look for more, as in "30 seconds"; by default, only once.
         batch_bytes: about how much of a backlog one micro-batch takes.
-        segments: the partitions of a new table; about one per million shows that it will hold.
     """
     arriving = stream_parquet(spark, source, SCHEMAS["title_records"], batch_bytes)
-    return upsert_shows(arriving, target, Progress(f"{target}/progress", every), segments)
+    return upsert_shows(arriving, target, Progress(f"{target}/progress", every))

@@ -2,24 +2,19 @@
 
 No job here may drop a row for being late, which rules out watermarks, and Spark's state store
 without one only ever grows. So the stored table is the state: every micro-batch is merged into the
-partitions that it touches, under an id that makes a replayed batch a no-op.
+partitions that it touches or stored as a delta, under an id that makes a replayed batch a no-op.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.operators.changes import add_totals, unseen_rows, upsert_latest
-from tallyhouse.sources.filesystem import Location
+from tallyhouse.operators.changes import add_totals, unseen_rows
 from tallyhouse.sources.tables import ParquetTable, Table
 from tallyhouse.sources.workspace import materialized
 
-# Over how many partitions a new table spreads its keys. An update rewrites one of them.
-SEGMENTS = 32
-
 
 @dataclass(frozen=True)
 class Progress:
@@ -83,38 +78,3 @@ def append_unseen(table: ParquetTable, batch: DataFrame, change_id: str) -> None
     with materialized(batch) as arrived:
         touched = table.partitions_of(arrived)
         table.extend(lambda stored: unseen_rows(stored.where(touched), arrived), change_id)
-
-
-def upsert_batch(
-    table: ParquetTable,
-    batch: DataFrame,
-    key: str,
-    sequence: str,
-    change_id: str,
-    segments: int = SEGMENTS,
-) -> None:
-    """Insert or overwrite by a non-null key, unique in the batch; the highest ``sequence`` wins.
-
-    The table's partitions are segments, chosen by a hash of the key, so a batch reads only those
-    that its keys fall in. It rewrites, and thereby compacts, the segments in which a key comes
-    again, and appends to the others. A table keeps the number of ``segments`` that it began with.
-    """
-    table.recover()
-    count = F.lit(_stored_segments(table) or segments)
-    home = F.concat_ws("-of-", F.pmod(F.xxhash64(key), count), count)
-    with materialized(batch.withColumn(table.partition_by, home)) as arrived:
-        nearby = table.read().where(table.partitions_of(arrived))
-        updated = table.partitions_of(nearby.join(arrived, key, "left_semi"))
-        updates = arrived.where(updated)
-        # A replay between these two changes finds the same segments updated.
-        table.rewrite_partitions(
-            lambda stored: upsert_latest(stored.where(updated), updates, [key], sequence), change_id
-        )
-        table.append(arrived.where(~updated), change_id)
-
-
-def _stored_segments(table: ParquetTable) -> int | None:
-    counts = {name.partition("-of-")[2] for name in Location(table.spark, table.path).names()}
-    if len(counts) > 1 or "" in counts:
-        raise ValueError(f"{table.path} is not segmented by one hash of its keys")
-    return int(counts.pop()) if counts else None

@@ -3,7 +3,6 @@
 import os
 import random
 from datetime import datetime, timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.plans.catalogue import duckdb_sql as catalogue_sql
 from tallyhouse.plans.catalogue.streams import live_rejects, live_shows, stream_titles
 from tallyhouse.plans.finance import duckdb_sql as finance_sql
+from tallyhouse.plans.finance.corrections import compact_table
 from tallyhouse.plans.finance.loads import FinanceWarehouse
 from tallyhouse.plans.finance.streams import stream_daily_totals, totals_table
 from tallyhouse.plans.staff import duckdb_sql as staff_sql
@@ -23,16 +23,14 @@ from tallyhouse.plans.toll.trips import read_trips
 from tallyhouse.sources.datasets import read_table, table_path
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.jdbc import JdbcTable
-from tallyhouse.sources.tables import ParquetTable
-from tallyhouse.streaming.sinks import upsert_batch
 from tallyhouse.streaming.sources import decode_records
 from tests.awkward_tables import title
 from tests.support import (
-    Stopped,
     assert_matches_sql,
     assert_rows,
     duckdb_result,
     frame,
+    parquet_files,
     rows_of,
     stopping_at,
     write_parquet,
@@ -152,55 +150,26 @@ def test_daily_totals(spark, sample_dir, feed, target):
 
 def test_show_upserts(spark, sample_dir, feed, target):
     feed("title_records", lambda source: stream_titles(spark, source, target))
-    stored = live_shows(spark, target).read().drop("segment")
+    stored = live_shows(spark, target).read()
     assert_matches_sql(stored, sample_dir, catalogue_sql.CATALOGUE_STREAM_UPSERT)
     _, rejects = duckdb_result(sample_dir, catalogue_sql.CATALOGUE_REJECTS)
     assert_rows(live_rejects(spark, target), rejects)
 
 
-def test_an_upsert_rewrites_only_the_segments_of_known_shows(spark, tmp_path, target):
+def test_an_upsert_rewrites_no_stored_show(spark, tmp_path, target):
     def arrive(record_no, show_id):
         record = (record_no, title(show_id, name=f"Record {record_no}"))
         write_parquet(tmp_path / "source" / str(record_no), [record], "title_records")
         stream_titles(spark, str(tmp_path / "source"), target).awaitTermination()
-        return set(live_shows(spark, target).read().inputFiles())
+        return set(parquet_files(target).items())
 
     first_files = arrive(1, "s1")
     for record_no in (3, 4, 2):
         assert first_files < arrive(record_no, "s2")
-    shows = live_shows(spark, target).read().select("show_id", "title")
-    assert_rows(shows, [("s1", "Record 1"), ("s2", "Record 4")])
-
-
-def keyed_table(spark, target):
-    return ParquetTable(spark, target, "key BIGINT, version INT, segment STRING", "segment")
-
-
-def upsert(table, keys, version, segments=8):
-    batch = frame(table.spark, [(key, version) for key in keys], "key BIGINT, version INT")
-    upsert_batch(table, batch, "key", "version", f"batch-{version}", segments)
-
-
-def test_an_upsert_reads_only_the_segments_of_its_keys(spark, target):
-    table = keyed_table(spark, target)
-    upsert(table, range(50), 1)
-    [(home,)] = table.read().where("key = 7").select("segment").collect()
-    # The damage is made up for the test: reading any other segment would fail.
-    for file in Path(target).glob("*/*.parquet"):
-        if file.parent.name != f"segment={home}":
-            file.write_bytes(b"unreadable")
-    upsert(table, [7], 2, segments=3)
-    assert_rows(table.read().where(f"segment = '{home}' AND key = 7"), [(7, 2, home)])
-
-
-def test_an_upsert_resumes_between_its_updates_and_its_inserts(spark, target):
-    table = keyed_table(spark, target)
-    upsert(table, [0], 1)
-    with stopping_at(ParquetTable, "append"), pytest.raises(Stopped):
-        upsert(table, range(50), 2)
-    for _ in range(2):
-        upsert(table, range(50), 2)
-        assert_rows(table.read().drop("segment"), [(key, 2) for key in range(50)])
+    expected = [("s1", "Record 1"), ("s2", "Record 4")]
+    assert_rows(live_shows(spark, target).read().select("show_id", "title"), expected)
+    compact_table(spark, f"{target}/live_shows", "show_id", "record_no")
+    assert_rows(spark.read.parquet(f"{target}/live_shows").select("show_id", "title"), expected)
 
 
 def test_insert_propagation(spark, sample_dir, feed, target):
