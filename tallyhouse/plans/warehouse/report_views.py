@@ -2,7 +2,8 @@
 
 A catalog stores a view as SQL, so these restate the DataFrame reports. A view can't measure its hot
 keys beforehand: facts are summed before they are joined, or joined so that adaptive execution can
-split a hot key.
+split a hot key. It does that only where both sides are shuffled for that very join. So a join to a
+result that is already partitioned by the key compares with ``<=>``, which partitions differently.
 """
 
 from collections.abc import Sequence
@@ -129,7 +130,10 @@ AGE_GROUP_PRODUCTS = f"""
         SELECT age_group, product_key, sum(quantity) AS quantity
         FROM (
             SELECT age_group, product_key, quantity
-            FROM {{namespace}}.fact_sales JOIN {{namespace}}.report_customers USING (customer_key)
+            FROM (
+                SELECT customer_key AS buyer, product_key, sum(quantity) AS quantity
+                FROM {{namespace}}.fact_sales WHERE customer_key IS NOT NULL GROUP BY ALL)
+            JOIN {{namespace}}.report_customers ON buyer <=> customer_key
             UNION ALL SELECT age_group, NULL, NULL
             FROM {{namespace}}.report_customers WHERE customer_key IS NULL)
         GROUP BY ALL),
@@ -158,12 +162,12 @@ ROLLING_VACCINATIONS = r"""
         SELECT location_name, report_date, sum(new_vaccinations) AS doses
         FROM vaccinations GROUP BY ALL),
     rolling AS (
-        SELECT location_name, report_date, sum(reports * doses) OVER (
+        SELECT location_name AS place, report_date AS day, sum(reports * doses) OVER (
             PARTITION BY location_name ORDER BY report_date) AS rolling_vaccinations
         FROM reported JOIN given USING (location_name, report_date))
     SELECT continent, location_name, report_date, population, new_vaccinations,
         rolling_vaccinations, try_divide(rolling_vaccinations, population) * 100 AS percent_vaccinated
-    FROM deaths JOIN rolling USING (location_name, report_date)
+    FROM deaths JOIN rolling ON location_name <=> place AND report_date <=> day
     JOIN vaccinations USING (location_name, report_date)"""
 
 # In the order of creation: the age group views read the first two.

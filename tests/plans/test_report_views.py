@@ -8,7 +8,7 @@ from tallyhouse.plans.warehouse.report_views import REPORT_TABLES, REPORT_VIEWS,
 from tallyhouse.session import run_together
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.metastore import create_namespace, truncate_and_load
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 STATEMENTS = {
     "report_customers": sales_sql.CUSTOMER_REPORT,
@@ -32,3 +32,33 @@ def test_views_follow_reloads_in_other_sessions(spark, awkward_dir, sample_dir,
         for table in REPORT_TABLES:
             truncate_and_load(read_table(spark, data_dir, table), f"lasting.{table}")
         run_together(spark, *(partial(check, view, data_dir) for view in REPORT_VIEWS))
+
+
+def test_a_session_with_default_settings_splits_the_views_hot_keys(spark, tmp_path):
+    def load(table, *columns):
+        truncate_and_load(spark.range(0, 40_000, 1, 8).selectExpr(*columns), f"skewed.{table}")
+
+    def split_joins(view):
+        rows = reader.table(f"skewed.{view}").selectExpr("max(xxhash64(*))")
+        rows.collect()
+        final = physical_plan(rows).partition("== Initial Plan ==")[0]
+        return [line for line in final.splitlines() if "Join(skew=true)" in line]
+
+    create_namespace(spark, "skewed", str(tmp_path))
+    publish_report_views(spark, "skewed")
+    day, hot = "DATE '2021-01-01'", "if(id < 400, id div 2, 0)"
+    load("dim_customers", "id AS customer_key")
+    load("fact_sales", f"{hot} AS customer_key", "xxhash64(id) AS product_key", f"{day} AS order_date")
+    sheet = "if(id < 400 AND id % 2 = 0, 'vaccinations', 'deaths') AS sheet"
+    place = (f"{hot} AS location_name", f"{day} AS report_date", "'Here' AS continent")
+    load("epidemic_days", *place, sheet, "xxhash64(id) AS population")
+
+    # Only the sizes are scaled down to those of the test.
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    reader.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    reader.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
+    reader.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    reader.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    assert any("buyer" in join for join in split_joins("age_group_report"))
+    assert len(split_joins("PercentPopulationVaccinated")) == 2
