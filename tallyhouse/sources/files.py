@@ -3,6 +3,7 @@
 As everywhere in Spark, files whose names start with a dot or an underscore are not read.
 """
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -95,11 +96,32 @@ def json_rows(lines: DataFrame, schema: str) -> DataFrame:
 
 
 def read_xml(
-    spark: SparkSession, path: str, schema: str, row_tag: str, **options: object
+    spark: SparkSession, path: str, schema: str, row_tag: str, files: Column | None = None
 ) -> DataFrame:
-    """One row per ``row_tag`` element, its text kept as written."""
-    reader = spark.read.schema(schema).options(**VERBATIM_XML, **options)
-    return reader.xml(path, rowTag=row_tag)
+    """One row per ``row_tag`` element, its text kept as written.
+
+    Spark's XML reader gives each file to one task. This cuts the files at the rows' end tags instead,
+    so that many tasks share a large one. Only a file in which such a cut could mislead is left to
+    that reader: one with CDATA, a DTD, nested or commented-out rows, or an encoding other than UTF-8.
+
+    Args:
+        files: a condition on ``_metadata``. Files that fail it are never opened.
+    """
+    end_tag, tag, file = f"</{row_tag}>", re.escape(row_tag), F.col("_metadata.file_path")
+    start = rf"""<{tag}(?=[\s/>])(?:[^>"'/]++|"[^"]*+"|'[^']*+')*+"""
+    chosen = F.lit(True) if files is None else files
+    pieces = spark.read.text(path, lineSep=end_tag).where(chosen)
+    text = F.regexp_replace("value", "(?s)<!--.*?-->", "")
+
+    misleading = rf"""(?s)<!|\x00|</{tag}\s|{start}>.*{start}|<\?xml[^>]*encoding\s*=\s*["'](?!(?i:utf-8))"""
+    doubtful = pieces.where(text.rlike(misleading) | ~F.is_valid_utf8("value"))
+    # One path per file, which is less than Spark lists to plan the scan.
+    read_whole = file.isin([name for (name,) in doubtful.select(file).distinct().collect()])
+    whole = spark.read.schema(schema).options(**VERBATIM_XML).xml(path, rowTag=row_tag)
+
+    rows = F.regexp_extract_all(F.concat(text, F.lit(end_tag)), F.lit(f"(?s){start}(?:/>|>.*)"), 0)
+    parsed = F.transform(rows, lambda row: F.from_xml(row, schema, VERBATIM_XML))
+    return pieces.where(~read_whole).select(F.inline(parsed)).union(whole.where(read_whole))
 
 
 def read_mixed_folder(
@@ -123,7 +145,7 @@ def read_mixed_folder(
         [
             csv_rows_by_header(scan_lines(spark, folder, files=wanted(".csv")), fields),
             json_rows(scan_lines(spark, folder, files=wanted(".json")), schema),
-            read_xml(spark, folder, schema, row_tag).where(wanted(".xml")),
+            read_xml(spark, folder, schema, row_tag, files=wanted(".xml")),
         ]
     )
 
