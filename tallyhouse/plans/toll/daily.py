@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import first_label
-from tallyhouse.operators.lookups import Lookup, enrich
+from tallyhouse.operators.lookups import Lookup, enrich, keep_matching
 from tallyhouse.plans.toll.deliveries import FILE_KINDS, write_consolidated
 from tallyhouse.sources.lines import numbered, scan_lines
 from tallyhouse.sources.workspace import materialize
@@ -38,8 +38,7 @@ def load_days(
         (F.count("*") - F.count_if(kind.isin(*FILE_KINDS))).alias("stray_lines"),
     )
     written = write_consolidated(delivered, output)
-    # One id per folder, which keeps the scan from the output of other days.
-    own = written.where(F.col("batch_id").isin([row.batch_id for row in due.table.collect()]))
+    own = written.where(_in_range_of(F.col("batch_id"), due.table))
     complete = F.least(*map(F.isnotnull, written.columns))
     stored = own.groupBy("batch_id").agg(
         F.count("*").alias("stored_rows"), F.count_if(complete).alias("complete_rows")
@@ -50,24 +49,24 @@ def load_days(
 def read_deliveries(
     spark: SparkSession, folder: str, names: Mapping[str, str], first: date, last: date
 ) -> DataFrame:
-    """The lines of these days' deliveries. No file of another delivery is opened.
+    """The lines of these days' deliveries. No file outside the range of their ids is opened.
 
     Raises:
         ValueError: if two files of a delivery match the same of the ``names``.
     """
     listed = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     files = listed.select("path").withColumns(_labels(F.col("path"), names))
-    due = [row.batch_id for row in delivery_dates(files, first, last).collect()]
-    known = files.where(F.col("batch_id").isin(due) & F.col("file_kind").isin(*FILE_KINDS))
+    due = materialize(delivery_dates(files, first, last).select("batch_id"))
+    known = keep_matching(files.where(F.col("file_kind").isin(*FILE_KINDS)), due)
     paths = known.groupBy("batch_id", "file_kind").agg(
         F.min("path").alias("one"), F.max("path").alias("another")
     )
     if twice := paths.where("one != another").first():
         raise ValueError(f"two {twice.file_kind} files: {twice.one} and {twice.another}")
 
-    is_due = _labels(F.col("_metadata.file_path"), names)["batch_id"].isin(due)
+    is_due = _in_range_of(_labels(F.col("_metadata.file_path"), names)["batch_id"], due)
     lines = numbered(scan_lines(spark, folder, files=is_due, nested=True))
-    labelled = lines.withColumns(_labels(F.col("file_path"), names))
+    labelled = keep_matching(lines.withColumns(_labels(F.col("file_path"), names)), due)
     return labelled.withColumnRenamed("line", "raw_line").drop("file_path")
 
 
@@ -97,6 +96,11 @@ def consolidate_deliveries(
     return load_days(read_deliveries(spark, source, names, first, last), output, first, last)
 
 
+def _in_range_of(batch_id: Column, deliveries: DataFrame) -> Column:
+    """A filter that spares a scan most other deliveries, as ids rise with time. A join does the rest."""
+    return batch_id.between(*deliveries.agg(F.min("batch_id"), F.max("batch_id")).first())
+
+
 def _labels(path: Column, names: Mapping[str, str]) -> dict[str, Column]:
     name = F.substring_index(path, "/", -1)
     return {
