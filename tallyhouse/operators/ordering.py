@@ -47,17 +47,6 @@ def number_as_read(
     return _numbered(*_row_ids_and_shifts(rows, block, partition_by), name)
 
 
-def with_running_sum(
-    rows: DataFrame, value: str, order: Order, name: str, partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Sum ``value`` over a group's rows up to this one and its ties; null until there is one."""
-    ranged = rows.repartitionByRange(*partition_by, *order)
-    # Range bounds come from a sample, so the slices are fixed before they are read twice.
-    sliced = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
-    summed = _running_sums(sliced, {name: F.col(value)}, F.col(_SLICE), order, partition_by)
-    return summed.drop(_SLICE)
-
-
 def range_number(rows: DataFrame, key: str) -> Column:
     """Which of about equally full ranges, one per shuffle task, an integer key falls in.
 

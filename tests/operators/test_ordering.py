@@ -12,7 +12,6 @@ from tallyhouse.operators.ordering import (
     ranks_from_counts,
     with_dense_rank,
     with_position,
-    with_running_sum,
 )
 from tests.support import assert_rows, frame, rows_of
 
@@ -39,13 +38,6 @@ def test_position(scores, groups):
     assert_rows(with_position(scores, order, partition_by=groups), rows_of(expected))
 
 
-@GROUPINGS
-@pytest.mark.parametrize("order", ["id", "score"], ids=["unique", "tied"])
-def test_running_sum(scores, groups, order):
-    expected = scores.select("*", F.sum("score").over(Window.partitionBy(*groups).orderBy(order)))
-    assert_rows(with_running_sum(scores, "score", [order], "sum", groups), rows_of(expected))
-
-
 @GROUPINGS
 def test_dense_rank(scores, groups):
     rank = F.dense_rank().over(Window.partitionBy(*groups).orderBy(F.desc("score")))
