@@ -95,3 +95,16 @@ complete AS (SELECT * FROM stored WHERE COLUMNS(*) IS NOT NULL)
 SELECT *, (SELECT count(*) FROM stored WHERE batch_id = received.batch_id) AS stored_rows,
        (SELECT count(*) FROM complete WHERE batch_id = received.batch_id) AS complete_rows
 FROM received"""
+
+TOLL_PLAZA_TRAVEL_TIMES = f"""
+WITH {_MESSAGES},
+steps AS (
+    SELECT plaza_id AS from_plaza_id, lead(plaza_id) OVER in_time AS to_plaza_id,
+           hour(passed_at)::INT AS start_hour,
+           date_diff('second', passed_at, lead(passed_at) OVER in_time) AS seconds
+    FROM (SELECT DISTINCT vehicle_id, passed_at, plaza_id FROM traffic)
+    WINDOW in_time AS (PARTITION BY vehicle_id ORDER BY passed_at, plaza_id))
+SELECT from_plaza_id, to_plaza_id, start_hour, count(*) AS legs, avg(seconds) AS avg_seconds,
+       quantile_disc(seconds, 0.5)::INT AS median_seconds,
+       quantile_disc(seconds, 0.9)::INT AS p90_seconds
+FROM steps WHERE from_plaza_id <> to_plaza_id AND seconds BETWEEN 1 AND 1800 GROUP BY ALL"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.routing import stack
-from tallyhouse.plans.toll import daily, deliveries, messages, streams, trips
+from tallyhouse.plans.toll import daily, deliveries, messages, streams, travel, trips
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.workspace import new_folder
 from tallyhouse.streaming.sinks import Progress
@@ -52,6 +52,14 @@ def approx_frequent_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.frequent_vehicles(passages)
 
 
+def toll_plaza_travel_times(
+    spark: SparkSession, data_dir: str, longest: int = travel.LONGEST_LEG_SECONDS
+) -> DataFrame:
+    """Traffic and travel times in seconds between toll plazas, by hour of the day."""
+    passages = messages.valid_passages(read_table(spark, data_dir, "toll_messages"))
+    return travel.travel_times(passages, longest)
+
+
 def toll_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the message stream, and return the traffic table."""
     return streams.read_traffic(spark, _run(spark, data_dir, streams.ingest))

@@ -1,5 +1,9 @@
 """The warehouse jobs' results in plain DuckDB SQL. The tests compare both forms."""
 
+from tallyhouse.plans.sales.duckdb_sql import SALES_LINES_ENRICHED
+from tallyhouse.plans.sales.star import TABLES
+from tallyhouse.sources.datasets import SCHEMAS
+
 from tallyhouse.plans.sales import duckdb_sql as sales
 
 # Every landed line after its file's header, cut at each comma.
@@ -73,3 +77,21 @@ SELECT *, CASE
     WHEN shipping_date < order_date OR due_date < order_date THEN 'date_order'
     WHEN sales_amount <> quantity::BIGINT * price THEN 'amount_mismatch' END AS reason
 FROM (SELECT *, count(*) AS copies FROM fact_sales GROUP BY ALL)"""
+
+WAREHOUSE_BUCKETED_EXTRACT = SALES_LINES_ENRICHED
+
+WAREHOUSE_COLUMN_PROFILE = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
+           count(*) - count({name}) AS null_count,
+           count(*) FILTER ({name}::VARCHAR IN ('', 'n/a')) AS placeholder_count,
+           count(DISTINCT {name}) AS distinct_count,
+           min({name})::VARCHAR AS min_value, max({name})::VARCHAR AS max_value,
+           (SELECT {name}::VARCHAR FROM {table} GROUP BY {name}
+            ORDER BY count({name}) DESC, {name} LIMIT 1) AS top_value,
+           (SELECT coalesce(max(n), 0) FROM (SELECT count({name}) AS n FROM {table} GROUP BY {name}))
+               AS top_count
+    FROM {table}"""
+    for table in TABLES
+    for name in SCHEMAS[table].split()[::2]
+)

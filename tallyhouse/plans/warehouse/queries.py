@@ -4,9 +4,13 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.sales.star import Star
+from tallyhouse.operators.profiling import column_profile
+from tallyhouse.operators.routing import stack
+from tallyhouse.plans.sales.exploration import enriched_lines
+from tallyhouse.plans.sales.star import TABLES, Star
 from tallyhouse.plans.warehouse import gold, keys, silver
 from tallyhouse.plans.warehouse.product_dimension import build_product_dimension
+from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.datasets import landed_files, read_table
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.lines import lines_of
@@ -26,6 +30,19 @@ def warehouse_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_namespace(spark, _registered(spark, data_dir, "star"))
 
 
+def warehouse_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, placeholders, distinct values, range and commonest value of every star schema column."""
+    profiles = map(column_profile, Star.read(spark, data_dir).tables)
+    return stack(dict(zip(TABLES, profiles)), "table_name")
+
+
+def warehouse_bucketed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star schema in buckets of the customer, and extract the enriched lines from it."""
+    folder, star = new_folder(spark, "gold"), Star.read(spark, data_dir)
+    stored = gold.store_star_schema(star, f"gold_{folder[-12:]}", folder, shuffle_tasks(spark))
+    return enriched_lines(stored)
+
+
 def warehouse_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null or repeated order-line keys, and foreign keys without a dimension row."""
     transactions = read_table(spark, data_dir, "financial_transactions")

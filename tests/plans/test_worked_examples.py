@@ -6,8 +6,9 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.cli import all_queries
-from tests.awkward_tables import customer, payment, product, sale, title
-from tests.support import assert_rows, write_tables
+from tallyhouse.operators.profiling import column_profile
+from tests.awkward_tables import PAID, customer, payment, product, sale, title
+from tests.support import assert_rows, frame, write_tables
 
 JAN, FEB, MARCH, APRIL, MAY, JUNE = (date(2024, month, 1) for month in range(1, 7))
 DAY_1, DAY_2, DAY_3 = (date(2021, 1, day) for day in (1, 2, 3))
@@ -175,3 +176,173 @@ def test_dates_added(check):
     records += [title(f"s{n}", added=day) for n, day in enumerate(dates)]
     years = [(2020, "Movie", 1, 1), (2022, "Movie", 2, 3), (None, "Movie", 6, None)]
     check({"title_records": enumerate(records)}, catalogue_additions_by_year=years)
+
+
+def test_travel_times(check):
+    trips = {
+        # A resent passage, two plazas in one second, and a repeated plaza that is not skipped.
+        1: [("07:00:00", 1), ("07:00:00", 1), ("07:00:10", 3), ("07:00:10", 2), ("07:00:20", 3)],
+        2: [("07:59:59", 1), ("08:29:59", 2), ("09:00:00", 1)],
+        3: [("07:10:00", 1), ("07:10:20", 2), ("07:10:50", 1)],
+        4: [("07:10:00", 1), ("07:10:30", 2), ("23:59:59", 5)],
+    }
+    texts = [f"Tue Mar  5 {time} 2024,{n},car,{plaza}" for n in trips for time, plaza in trips[n]]
+    texts += ["Wed Mar  6 00:29:59 2024,4,van,6", "Wed Mar  6 00:30:00 2024,4,van,7", "no,passage"]
+    check(
+        {"toll_messages": [(n, None, text) for n, text in enumerate(reversed(texts))]},
+        toll_plaza_travel_times=[
+            (1, 2, 7, 4, 465.0, 20, 1800),
+            (2, 1, 7, 1, 30.0, 30, 30),
+            (5, 6, 23, 1, 1800.0, 1800, 1800),
+            (6, 7, 0, 1, 1.0, 1, 1),
+        ],
+    )
+
+
+def test_column_profile(spark):
+    rows = [(9, "n/a", FEB, None), (10, "", None, None), (10, "N/A", JAN, None), (9, "é", FEB, None)]
+    table = frame(spark, rows, "number INT, `a.text` STRING, day DATE, count BIGINT")
+    expected = [
+        ("number", 4, 0, 0, 2, "9", "10", "9", 2),
+        ("a.text", 4, 0, 2, 4, "", "é", "", 1),
+        ("day", 4, 1, 0, 2, "2024-01-01", "2024-02-01", "2024-02-01", 2),
+        ("count", 4, 4, 0, 0, None, None, None, 0),
+    ]
+    assert_rows(column_profile(table), expected)
+
+
+def test_customer_flow(check):
+    orders = {-1: ["01", "02", "02"], 63: ["01", "04"], 64: ["02"], None: ["05"]}
+    lines = [sale("A", 1, key, f"2024-{month}-28", 1) for key in orders for month in orders[key]]
+    check(
+        {"fact_sales": [*lines, sale("A", 1, 7, None, 1)]},
+        customer_flow_by_period=[
+            ("month", JAN, 2, 2, 0, 0),
+            ("month", FEB, 2, 1, 1, 0),
+            ("month", APRIL, 1, 0, 0, 1),
+            ("month", MAY, 0, 0, 0, 0),
+            ("quarter", JAN, 3, 3, 0, 0),
+            ("quarter", APRIL, 1, 0, 1, 0),
+            ("year", JAN, 3, 3, 0, 0),
+        ],
+    )
+
+
+def test_every_reason_for_quarantining_an_order_line(check):
+    judged = {
+        ("A", 1, 1, FEB, FEB, MARCH, 6, 2, 3): None,
+        ("B", 1, 1, FEB, None, None, 0, 0, 3): None,
+        (None, 9, 9, FEB, JAN, JAN, 7, 2, 3): "missing_value",
+        ("C", 1, 1, FEB, FEB, FEB, 6, 2, None): "missing_value",
+        ("D", 9, 9, FEB, JAN, JAN, 7, 2, 3): "unknown_customer",
+        ("E", 9, 1, FEB, JAN, JAN, 7, 2, 3): "unknown_product",
+        ("F", 1, 1, FEB, JAN, MARCH, 7, 2, 3): "date_order",
+        ("G", 1, 1, FEB, None, JAN, 6, 2, 3): "date_order",
+        ("H", 1, 1, FEB, FEB, FEB, -2, 2, 2**31 - 1): "amount_mismatch",
+    }
+    check(
+        {
+            "fact_sales": [*judged] * 2,
+            "dim_customers": [customer(1, "A", "B", None)],
+            "dim_products": [product(1, "P", None, None, 1)],
+        },
+        sales_lines_cleanse=[(*line, 2, reason) for line, reason in judged.items()],
+    )
+
+
+def test_cost_bands_and_buyers_of_serviced_products(check):
+    costs = [99, 100, 500, 501, 1000, 1001, None]
+    care = ["Yes", "yes", "No", None, "Yes", "No", "No"]
+    check(
+        {
+            "dim_products": [product(n, "P", None, None, *pair) for n, pair in enumerate(zip(costs, care))],
+            "dim_customers": [customer(key, "A", "B", None) for key in (1, 2, 3)],
+            "fact_sales": [sale("A", *keys, None, 1) for keys in [(0, 1), (4, 1), (1, 2), (3, 3), (0, 9)]],
+        },
+        product_cost_segments=[("Below 100", 1), ("100-500", 2), ("500-1000", 2), ("Above 1000", 2)],
+        maintenance_product_buyers=[(1, "C1", "Avaria", "c1@example.test")],
+    )
+
+
+def test_name_fields(check):
+    people = [customer(1, " áBa\t", "Oak", "0999-05-01"), customer(2, "Ada", None, None)]
+    cut = (" áBa", "áBa\t", " áBz\t", 4, False, False)
+    check(
+        {"dim_customers": [*people, customer(3, None, "Elm", None)]},
+        customer_name_fields=[
+            (1, 6, " ÁBA\t", " ába\t", "áBa\t", *cut, " áBa\t Oak", "0999"),
+            (2, 3, "ADA", "ada", "Ada", "Ada", "Ada", "Adz", 1, True, True, None, None),
+            (3, *[None] * 12),
+        ],
+    )
+
+
+def test_overview_members_and_trends(check):
+    kinds = {1: ("P", "n/a"), 2: ("P", "n/a"), 3: (None, "Z"), 4: ("Q", None), 5: ("R", "Y")}
+    tables = {
+        "dim_products": [product(key, *kind, None, 1) for key, kind in kinds.items()],
+        "dim_customers": [
+            customer(1, "A", "B", "1960-12-31", country="b"),
+            customer(2, "A", "B", "2000-01-01", country="C"),
+            customer(3, "A", "B", None, country=None),
+        ],
+        "fact_sales": [
+            sale("A", 1, 1, "2023-12-31", 4, price=-1),
+            sale("A", 2, 9, "2024-01-01", 6, price=-2),
+            sale("a", 3, None, "2024-01-31", 10, quantity=None),
+            sale(None, 4, 9, "2024-01-31", 99),
+            sale("B", 5, None, "2024-02-01", None, quantity=None),
+            sale("C", 3, 2, None, 1000),
+        ],
+    }
+    ages = (date(1960, 12, 31), date(2000, 1, 1), 65, 25)
+    check(
+        tables,
+        warehouse_overview=[(date(2023, 12, 31), FEB, 2, 1119, 4, -1, 5, 4, 3, 4, 3, *ages)],
+        monthly_sales_trend=[
+            (date(2023, 12, 1), 2023, 12, "2023-Dec", 4, 1, 1),
+            (JAN, 2024, 1, "2024-Jan", 115, 1, 2),
+            (FEB, 2024, 2, "2024-Feb", None, 0, None),
+        ],
+        category_sales_by_year=[
+            (2023, "n/a", 4, 10, 1),
+            (2024, "n/a", 6, 10, 1),
+            (2024, "Z", 10, 10, 1),
+            (2024, "Y", None, None, 2),
+        ],
+        dimension_members=[
+            *(("country", n, name, None, None, None) for n, name in enumerate([None, "C", "b"], 1)),
+            ("product", 1, None, None, None, "Q"),
+            ("product", 2, None, "Y", None, "R"),
+            ("product", 3, None, "Z", None, None),
+            ("product", 4, None, "n/a", None, "P"),
+        ],
+    )
+
+
+def test_neighbours_and_occupations(check):
+    staff = [(1, 40, None, 1), (2, 41, None, 2), (3, None, None, None), (5, 40, "cook", 9)]
+    staff += [(7, None, "Cook", 9), (8, 60, "cook ", None)]
+    check(
+        {"employees": [(n, "A", f"B{n}", age, None, None, *post, 1) for n, age, *post in staff]},
+        employee_neighbour_pairs=[(n, "A", f"B{n}", n + 1, "A", f"B{n + 1}") for n in (1, 2, 7)],
+        occupation_pay_stats=[
+            (None, None, 3, 40, 41, 40.5, 2, 1, 2, 3, Decimal("1.50")),
+            ("cook ", None, 1, 60, 60, 60.0, 0, None, None, None, None),
+        ],
+    )
+
+
+def test_plaza_summary_and_request_dates(check):
+    lines = [(1, FEB, "vehicle", n, f"{n},noon,42,{kind},2,K") for n, kind in [(1, "car"), (2, "CAR")]]
+    lines += [(1, JAN, "plaza", n, f"{n}\tnoon\t42\tcar\t2\t4000\tP") for n in (1, 2)]
+    lines += [(1, FEB, "payment", n, f"{PAID}TAG KC200") for n in (1, 2, 3)]
+    days = ["2024-01-06", "2024-01-06", None, "0999-02-03"]
+    check(
+        {
+            "toll_lines": lines,
+            "financial_transactions": [payment(n, 1, "S", days[n], None, None) for n in range(4)],
+        },
+        toll_plaza_payment_summary=[(JAN, "4000", "CAR", "TAG", 2, 1), (FEB, None, None, "TAG", 1, 0)],
+        rate_request_dates=[("2024-01-06",), ("0999-02-03",)],
+    )
