@@ -16,13 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse import plans
+from tallyhouse.plans.catalogue.people import load_people_directory
+from tallyhouse.plans.catalogue.published import publish_catalogue
 from tallyhouse.plans.catalogue.store import check_catalogue, delete_old_shows, load_catalogue
 from tallyhouse.plans.catalogue.streams import stream_titles
+from tallyhouse.plans.finance.corrections import apply_change, compact_table
 from tallyhouse.plans.finance.loads import load_finance_warehouse
 from tallyhouse.plans.finance.streams import stream_daily_totals
 from tallyhouse.plans.finance.sync import sync_table
 from tallyhouse.plans.measurements.convert import load_measurements
 from tallyhouse.plans.retail.lines import load_shop_files
+from tallyhouse.plans.staff.routines import publish_payroll_report
 from tallyhouse.plans.staff.upkeep import propagate_new_staff, purge_retired_staff
 from tallyhouse.plans.toll.daily import consolidate_deliveries
 from tallyhouse.plans.toll.jobs import deliver_tolls, stream_tolls
@@ -35,6 +39,7 @@ from tallyhouse.plans.warehouse.product_dimension import load_product_dimension
 from tallyhouse.plans.warehouse.report_views import publish_report_views
 from tallyhouse.plans.warehouse.silver import cleanse_sales_lines
 from tallyhouse.session import build_session
+from tallyhouse.sources.reloads import list_old_loads
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -102,6 +107,7 @@ JOBS = (
     list_queries,
     query,
     load_star_schema,
+    list_old_loads,
     publish_dashboard_views,
     publish_report_views,
     refresh_report_tables,
@@ -109,11 +115,15 @@ JOBS = (
     load_product_dimension,
     load_finance_warehouse,
     sync_table,
+    apply_change,
+    compact_table,
     stream_daily_totals,
     load_shop_files,
     load_catalogue,
     delete_old_shows,
     check_catalogue,
+    publish_catalogue,
+    load_people_directory,
     stream_titles,
     consolidate_deliveries,
     stream_tolls,
@@ -121,6 +131,7 @@ JOBS = (
     load_measurements,
     purge_retired_staff,
     propagate_new_staff,
+    publish_payroll_report,
 )
 
 
@@ -179,5 +190,7 @@ def main(
         result.awaitTermination()
     elif isinstance(result, DataFrame):
         result.show()
+    elif isinstance(result, list):
+        print(*result, sep="\n")
     elif result is not None:
         print(result)
