@@ -108,7 +108,7 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages as WARC and list what the files hold."""
     folder = str(scratch_folder(spark))
     write_archive(read_corpus_table(spark, data_dir, "pages"), folder)
-    return archived_pages(read_archive(spark, folder, payloads=False).records)
+    return archived_pages(read_archive(spark, folder, payloads=False).whole())
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

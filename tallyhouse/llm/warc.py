@@ -35,6 +35,9 @@ log = logging.getLogger(__name__)
 
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
+# About what a row takes in memory besides its payload.
+_ROW_BYTES = 1024
+
 _ENTRIES = """
     file STRING, split BIGINT, start BIGINT, end BIGINT, fault STRING, fields MAP<STRING, STRING>,
     payload BINARY, payload_bytes BIGINT, payload_digest STRING"""
@@ -52,6 +55,12 @@ class Salvaged(NamedTuple):
     records: DataFrame
     gaps: DataFrame
 
+    def whole(self) -> DataFrame:
+        """The records, for a caller that can do without none: any gap is an ``OSError``."""
+        if gap := self.gaps.first():
+            raise OSError(f"{gap.file} is damaged from byte {gap.start} to {gap.end}: {gap.fault}")
+        return self.records
+
 
 def write_archive(
     pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captured_at: datetime | None = None
@@ -61,7 +70,8 @@ def write_archive(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is
     a response and the others revisit it. Null html is the empty payload, a null url is
     ``about:blank``, and null ids come last and are left out of their records. An exactly repeated
-    row repeats its record. The folder must be new, and has a ``_SUCCESS`` file once it is complete.
+    row repeats its record, and further columns are not archived. The folder must be new, and has a
+    ``_SUCCESS`` file once it is complete.
     """
     spark = pages.sparkSession
     prepare_workers(spark)
@@ -86,20 +96,17 @@ def write_archive(
 
 
 def read_archive(
-    spark: SparkSession,
-    path: str,
-    payloads: bool = True,
-    max_record_bytes: int = 2**29,
-    split_bytes: int = 2**27,
+    spark: SparkSession, path: str, payloads: bool = True, split_bytes: int = 2**27
 ) -> Salvaged:
     """Salvage the ``.warc`` and ``.warc.gz`` files at a path.
 
-    A record is sound if its gzip checksum, version line, required fields, length and block digest
-    all check out. Every other byte is logged and reported as a gap. An empty file gives nothing.
+    A record of any size is sound if its version line, required fields, length and block digest all
+    check out. Every other byte is logged and reported as a gap, and so is a gzip member that is cut
+    off, fails its checksum or holds a bad record, though its sound records are saved. An empty file
+    gives nothing.
 
     Args:
         payloads: whether to return the payloads, or only their sizes and digests.
-        max_record_bytes: a record or member that unpacks to more is quarantined unread.
         split_bytes: a larger file is read by several tasks, each of which finds its first record
             as it would after damage. The result does not depend on it.
     """
@@ -107,7 +114,7 @@ def read_archive(
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     files = listing.load(path).selectExpr("path AS file", "0L AS first", "length - 1 AS last")
     schema = StructType.fromDDL(_ENTRIES)
-    read = partial(_read_splits, to_arrow_schema(schema), payloads, max_record_bytes)
+    read = partial(_read_splits, to_arrow_schema(schema), payloads)
     if files.where(F.col("last") >= split_bytes).isEmpty():
         entries = materialize(files.mapInArrow(read, schema))
     else:
@@ -224,30 +231,29 @@ def _overlapping_files(entries: DataFrame) -> DataFrame:
 
 
 def _read_splits(
-    schema: pa.Schema, payloads: bool, max_record_bytes: int, batches: Iterator[pa.RecordBatch]
+    schema: pa.Schema, payloads: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for split in chain.from_iterable(batch.to_pylist() for batch in batches):
         files, path = _file_system(split["file"])
         with io.BufferedReader(files.open_input_file(path), BATCH_BYTES) as file:
-            for entry in salvage(file, max_record_bytes, split["first"], split["last"]):
-                rows.append(_row(split["file"], entry, payloads) | {"split": split["first"]})
-                held += entry.end - entry.start + rows[-1].get("payload_bytes", 0)
+            for entry in salvage(file, payloads, split["first"], split["last"]):
+                rows.append(_row(split["file"], entry) | {"split": split["first"]})
+                held += _ROW_BYTES + rows[-1].get("payload_bytes", 0)
                 if held >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, held = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _row(location: str, entry: Record | Gap, payloads: bool) -> dict:
+def _row(location: str, entry: Record | Gap) -> dict:
     place = {"file": location, "start": entry.start, "end": entry.end}
     if isinstance(entry, Gap):
         log.warning("quarantined bytes %d to %d (%s) of %s", *entry, location)
         return place | {"fault": entry.fault}
-    payload = entry.payload
     return place | {
         "fields": entry.fields,
-        "payload": payload if payloads else None,
-        "payload_bytes": len(payload),
-        "payload_digest": sha1_label(payload).removeprefix("sha1:"),
+        "payload": entry.payload,
+        "payload_bytes": entry.payload_bytes,
+        "payload_digest": entry.payload_digest,
     }

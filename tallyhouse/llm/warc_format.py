@@ -5,35 +5,40 @@ import hashlib
 import io
 import math
 import re
-import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain
 from typing import BinaryIO, NamedTuple
 
+from tallyhouse.llm.gzip_member import CORRUPT, Member
+
 GZIP_MAGIC = b"\x1f\x8b\x08"
 VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 BLANK_LINE = b"\r\n\r\n"
 
 REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
-LONGEST_HEADER = 16 * 1024 * 1024
+DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 _RECORD_START = re.compile(b"|".join(map(re.escape, (GZIP_MAGIC, *VERSION_LINES))))
 _CHUNK = 16 * 1024
 
 
 class Record(NamedTuple):
-    """A sound record, with field names in lower case, and the bytes that it or its member takes."""
+    """A sound record, with field names in lower case, and the bytes that it or its member takes.
+
+    Its payload is the ``block`` without the head of the HTTP message that this may be.
+    """
 
     start: int
     end: int
     fields: dict[str, str]
-    block: bytes
+    block: bytes | None
+    payload_bytes: int
+    payload_digest: str
 
     @property
-    def payload(self) -> bytes:
-        """The block without the head of the HTTP message that it may be."""
-        if self.fields.get("content-type", "").startswith("application/http"):
-            return self.block.partition(BLANK_LINE)[2]
-        return self.block
+    def payload(self) -> bytes | None:
+        """The payload, if the block was kept."""
+        return self.block and self.block[len(self.block) - self.payload_bytes :]
 
 
 class Gap(NamedTuple):
@@ -61,90 +66,136 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 
 def salvage(
-    file: BinaryIO, max_record_bytes: int, first: int = 0, last: float = math.inf
+    file: BinaryIO, blocks: bool = True, first: int = 0, last: float = math.inf
 ) -> Iterator[Record | Gap]:
     """The sound records of a seekable file and the gaps between them, which together cover it.
 
     Records may be plain or in gzip members. After a failed check, the search for the next member
-    or version line starts one byte on, since the failed record's own length can't be trusted.
+    or version line starts one byte on, since the failed record's own length can't be trusted. The
+    same search runs inside a member. What is saved from a damaged member takes no bytes of the file,
+    as all of those lie in the gap that follows.
+
+    Everything is checked as a stream, so records and members may be of any size. Only a sound
+    record's block is ever held, and only if ``blocks`` are wanted.
 
     A split from byte ``first`` to byte ``last`` gives the records that start in it, each with the
     whole gap after it. What comes before its first record is left to an earlier split.
     """
     size, position, gap, own = file.seek(0, io.SEEK_END), first, None, first == 0
-    while position < size:
+    while position is not None and position < size:
         try:
-            found = _read_at(file, position, max_record_bytes)
+            found, end, fault = _read_at(file, position, size, blocks)
         except _Damage as damage:
+            fault = str(damage)
+        else:
+            if gap:
+                yield gap._replace(end=position)
+            if position > last:
+                return
+            yield from found
+            position, gap, own = end, None, True
+        if fault:
             if own:
-                gap = gap or Gap(position, size, str(damage))
+                gap = gap or Gap(position, size, fault)
             position = _next_start(file, position + 1, size if own else min(size, last + 1))
-            if position is None:
-                break
-            continue
-        if gap:
-            yield gap._replace(end=position)
-        if position > last:
-            return
-        start, position, gap, own = position, file.tell(), None, True
-        yield from (Record(start, position, fields, block) for fields, block in found)
     if gap:
         yield gap
 
 
-def _read_at(file: BinaryIO, position: int, limit: int) -> list[tuple[dict[str, str], bytes]]:
+def _read_at(
+    file: BinaryIO, position: int, size: int, blocks: bool
+) -> tuple[Iterable[Record | Gap], int, str | None]:
+    """The entries here, at least one of them a record; where they end; and any fault there."""
     file.seek(position)
-    compressed = file.read(len(GZIP_MAGIC)) == GZIP_MAGIC
-    file.seek(position)
-    if not compressed:
-        return [_read_record(file, limit)]
-    content = _read_member(file, limit)
-    member, found = io.BytesIO(content), []
-    while not found or member.tell() < len(content):
-        found.append(_read_record(member, limit))
-    return found
-
-
-def _read_member(file: BinaryIO, limit: int) -> bytearray:
-    inflater, content = zlib.decompressobj(16 + zlib.MAX_WBITS), bytearray()
-    while not inflater.eof:
-        if not (chunk := file.read(_CHUNK)):
-            raise _Damage("cut-off member")
-        try:
-            content += inflater.decompress(chunk)
-        except zlib.error as error:
-            raise _Damage("corrupt member") from error
-        if len(content) > limit:
-            raise _Damage("oversized record")
-    file.seek(-len(inflater.unused_data), io.SEEK_CUR)
-    return content
+    if file.read(len(GZIP_MAGIC)) != GZIP_MAGIC:
+        record = _read_record(file, position, size, blocks)
+        return [record], record.end, None
+
+    member, opening = Member(file, position), []
+    entries = _within(member, blocks)
+    for entry in entries:
+        opening.append(entry)
+        if isinstance(entry, Record):
+            found = (own._replace(start=position, end=member.end) for own in chain(opening, entries))
+            return found, member.end, member.fault
+    raise _Damage(member.fault or (opening[0].fault if opening else "no version line"))
+
+
+def _within(member: Member, blocks: bool) -> Iterator[Record | Gap]:
+    """The records in a member's content and, if the member is sound itself, the gaps there."""
 
+    def gap_up_to(end: int) -> list[Gap]:
+        told = fault and not member.fault
+        return [Gap(sound_to, end, f"{fault} in unpacked bytes {sound_to} to {end}")] if told else []
 
-def _read_record(file: BinaryIO, limit: int) -> tuple[dict[str, str], bytes]:
+    content, position, sound_to, fault = io.BufferedReader(member), 0, 0, None
+    while position is not None and position < member.size:
+        try:
+            record = _read_record(content, position, member.size, blocks)
+        except _Damage as damage:
+            fault, position = fault or str(damage), _next_start(content, position + 1, member.size)
+            continue
+        yield from gap_up_to(position)
+        # Without the member's checksum, a record needs a digest of its own. The last record is the
+        # likeliest to be at fault, and its digest says nothing of its header.
+        vouched_for = _stated_digest(record.fields) and record.end < member.size
+        if vouched_for or member.fault != CORRUPT:
+            yield record
+        position, sound_to, fault = record.end, record.end, None
+    yield from gap_up_to(member.size)
+
+
+def _read_record(file: BinaryIO, start: int, size: int, blocks: bool) -> Record:
+    file.seek(start)
     fields = _read_header(file)
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damage("wrong length")
-    length = int(fields["content-length"])
-    if length > limit:
-        raise _Damage("oversized record")
-    block = file.read(length)
+    block_start, length = file.tell(), int(fields["content-length"])
+    end = block_start + length + len(BLANK_LINE)
+    if end > size:
+        raise _Damage("wrong length")
+
+    algorithm, stated = _stated_digest(fields) or ("md5", None)
+    of_block, of_payload, payload_bytes = hashlib.new(algorithm), hashlib.sha1(), 0
+    head = b"" if fields.get("content-type", "").startswith("application/http") else None
+    for done in range(0, length, _CHUNK):
+        piece = file.read(min(_CHUNK, length - done))
+        of_block.update(piece)
+        if head is not None:
+            head, ended, piece = (head[-len(BLANK_LINE) :] + piece).partition(BLANK_LINE)
+            head = None if ended else head
+        of_payload.update(piece)
+        payload_bytes += len(piece)
     if file.read(len(BLANK_LINE)) != BLANK_LINE:
         raise _Damage("wrong length")
-    algorithm, _, stated = fields.get("warc-block-digest", "").lower().partition(":")
-    if algorithm in ("md5", "sha1", "sha256", "sha512"):
-        digest = hashlib.new(algorithm, block).digest()
-        spellings = (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
-        if stated.rstrip("=") not in spellings:
-            raise _Damage("wrong digest")
-    return fields, block
+    in_base32 = base64.b32encode(of_block.digest()).decode().lower().rstrip("=")
+    if stated not in (None, of_block.hexdigest(), in_base32):
+        raise _Damage("wrong digest")
+
+    if blocks:
+        file.seek(block_start)
+    block, digest = file.read(length) if blocks else None, base64.b32encode(of_payload.digest())
+    return Record(start, end, fields, block, payload_bytes, digest.decode())
+
+
+def _stated_digest(fields: Mapping[str, str]) -> tuple[str, str] | None:
+    algorithm, _, value = fields.get("warc-block-digest", "").lower().partition(":")
+    return (algorithm, value.rstrip("=")) if algorithm in DIGEST_ALGORITHMS else None
+
+
+def _header_line(file: BinaryIO) -> bytes:
+    """A line of any length. A stretch of zeros is told from one before it fills the memory."""
+    pieces = [file.readline(_CHUNK)]
+    while len(pieces[-1]) == _CHUNK and not pieces[-1].endswith(b"\n") and 0 not in pieces[-1]:
+        pieces.append(file.readline(_CHUNK))
+    return b"".join(pieces)
 
 
 def _read_header(file: BinaryIO) -> dict[str, str]:
     if file.read(len(VERSION_LINES[0])) not in VERSION_LINES:
         raise _Damage("no version line")
-    fields, name, room = {}, None, LONGEST_HEADER
-    while (line := file.readline(room)) != b"\r\n":
-        room -= len(line)
+    fields, name = {}, None
+    while (line := _header_line(file)) != b"\r\n":
         text = line.decode(errors="replace")
         if name and text.startswith((" ", "\t")):
             fields[name] = f"{fields[name]} {text.strip()}".strip()

@@ -4,14 +4,16 @@ import base64
 import gzip
 import hashlib
 import io
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.llm import gzip_member
 from tallyhouse.llm.queries import page_archive
 from tallyhouse.llm.warc import archived_pages, read_archive, write_archive
-from tallyhouse.llm.warc_format import GZIP_MAGIC, Gap, Record, format_record, salvage
+from tallyhouse.llm.warc_format import GZIP_MAGIC, Gap, Record, format_record, salvage, sha1_label
 from tests.llm.corpus import prose, sample_rows, with_extras
 from tests.support import assert_rows, rows_of
 
@@ -24,8 +26,8 @@ def record(block):
     return format_record(fields, block)
 
 
-def salvaged(data, limit=10**6):
-    entries = list(salvage(io.BytesIO(data), limit))
+def salvaged(data):
+    entries = list(salvage(io.BytesIO(data)))
     stretches = sorted({entry[:2] for entry in entries})
     assert [0, *(end for _, end in stretches)] == [*(start for start, _ in stretches), len(data)]
     return [entry.block if isinstance(entry, Record) else entry for entry in entries]
@@ -55,7 +57,6 @@ def test_damage_to_one_record_costs_no_other(compressed, victim, at, lost, junk)
     {
         "wrong digest": record(b"text").replace(b"text", b"next"),
         "wrong length": record(b"text").replace(b"Length: 4", b"Length: 90"),
-        "oversized record": gzip.compress(record(bytes(2 * 10**6))),
         "missing field": record(b"text").replace(b"WARC-Date", b"Other"),
         "broken header": record(b"text")[:50],
         "corrupt member": gzip.compress(record(b"text"))[:-8] + bytes(8),
@@ -69,6 +70,34 @@ def test_each_failed_check_leaves_one_exact_gap(fault, damaged):
     assert salvaged(before + damaged + after) == [b"a", gap, b"z"]
 
 
+@pytest.mark.parametrize("window", [500, 10**6])
+def test_records_are_salvaged_inside_one_gzip_stream(monkeypatch, window):
+    monkeypatch.setattr(gzip_member, "WINDOW_BYTES", window)
+    blocks = [prose(n, 900).encode() for n in range(100)]
+    parts = list(map(record, blocks))
+    sound = gzip.compress(b"".join(parts))
+    assert salvaged(sound[:-20]) == [*blocks[:99], Gap(0, len(sound) - 20, "cut-off member")]
+    assert salvaged(sound[:-8] + bytes(8)) == [*blocks[:99], Gap(0, len(sound), "corrupt member")]
+
+    parts[40] = parts[40].replace(blocks[40], blocks[40].upper())
+    stream, lost = gzip.compress(b"".join(parts)), [sum(map(len, parts[:n])) for n in (40, 41)]
+    gap = Gap(0, len(stream), "wrong digest in unpacked bytes {} to {}".format(*lost))
+    assert salvaged(stream + record(b"z")) == [*blocks[:40], gap, *blocks[41:], b"z"]
+
+
+def test_no_record_is_too_large_and_none_is_held_unless_wanted():
+    payload = b"long " * 30_000_000
+    file = io.BytesIO(gzip.compress(record(payload), 1))
+    tracemalloc.start()
+    [found] = salvage(file, blocks=False)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (found.payload_bytes, f"sha1:{found.payload_digest}") == (len(payload), sha1_label(payload))
+    assert peak < len(payload) / 5
+    wordy = record(b"a").replace(b"\r\n", b"\r\nNote: " + b"x" * 20_000_000 + b"\r\n", 1)
+    assert salvaged(wordy) == [b"a"]
+
+
 def test_sound_files_of_other_makes_have_no_gaps():
     nested = record(b"inner") + gzip.compress(record(b"inner"))
     folded = record(b"").replace(b"WARC/1.1\r\n", b"WARC/1.0\r\nNote: one\r\n two\r\n")
@@ -83,8 +112,8 @@ def test_splits_together_give_what_one_reader_does(shapes, width):
     parts = (gzip.compress(record(BLOCKS[0])) if packed else record(BLOCKS[1]) for packed, _ in shapes)
     data = b"".join(part[:30] + part[30 + lost :] for part, (_, lost) in zip(parts, shapes))
     file, firsts = io.BytesIO(data), range(0, len(data), width)
-    split = [entry for at in firsts for entry in salvage(file, 10**6, at, at + width - 1)]
-    assert split == list(salvage(file, 10**6))
+    split = [entry for at in firsts for entry in salvage(file, True, at, at + width - 1)]
+    assert split == list(salvage(file))
 
 
 def test_large_files_are_split_without_mistaking_a_payload_for_records(spark, tmp_path):
@@ -93,7 +122,8 @@ def test_large_files_are_split_without_mistaking_a_payload_for_records(spark, tm
     (tmp_path / "nested.warc").write_bytes(record(members) + record(b"after"))
     (tmp_path / "empty.warc").touch()
     whole, split = (read_archive(spark, str(tmp_path), split_bytes=n) for n in (10**6, 300))
-    assert (whole.records.count(), whole.gaps.count()) == (9, 2)
+    # The member that lost its checksum still has its whole record.
+    assert (whole.records.count(), whole.gaps.count()) == (10, 2)
     assert_rows(split.records, rows_of(whole.records))
     assert_rows(split.gaps, rows_of(whole.gaps))
 
@@ -124,7 +154,9 @@ def test_a_lost_response_is_reported_and_later_pages_are_recovered(spark, tmp_pa
     write_archive(with_extras(spark, rows, PAGES).coalesce(1), str(tmp_path / "archive"))
     [file] = (tmp_path / "archive").glob("*.warc.gz")
     file.write_bytes(file.read_bytes()[:40] + file.read_bytes()[45:])
-    records, gaps = read_archive(spark, str(file.parent))
+    records, gaps = archive = read_archive(spark, str(file.parent))
+    with pytest.raises(OSError, match="damaged from byte 0"):
+        archive.whole()
     assert_rows(gaps.select("start", "end"), [(0, file.read_bytes().index(GZIP_MAGIC, 1))])
     pages = archived_pages(records).select("page_id", "record_type", "payload_bytes")
     assert_rows(pages, [(2, "revisit", None), (3, "response", 4)])
