@@ -1,22 +1,21 @@
 """The main text of web pages, by removing each site's template.
 
-Every element's subtree is hashed, Spark counts on how many pages of a host each hash occurs, and
-subtrees that recur on many are deleted. What differs from page to page but is marked as a menu,
-advert, form or comment goes too, and where the rest marks its article, only that is kept.
+Every element's subtree is hashed twice: by its text, and by its shape, which a menu or an advert
+keeps while its words change. Spark counts on how many pages of a host each hash occurs, and
+``main_text`` deletes the subtrees that recur on many.
 
 Pages are parsed twice rather than stored in between. Only hashes are shuffled to count, and the
 pages themselves only if the templates are too many to broadcast.
 """
 
-from collections.abc import Collection, Iterable
-from itertools import compress
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallyhouse.llm.outline import BREAK, Element, Outline
+from tallyhouse.llm.main_text import Template, main_text
+from tallyhouse.llm.outline import Outline
 from tallyhouse.llm.workers import with_computed
 from tallyhouse.operators.lookups import Lookup, enrich
 from tallyhouse.sources.workspace import materialize
@@ -40,8 +39,8 @@ def site_templates(
     """Each ``host`` with the signatures of its template, ``unmarked`` and ``in_articles``.
 
     The stricter rule is for what a page marks as its article, since articles may quote the same
-    passage. Pages with the same main text count as one. A host has at most as many signatures as
-    its mean page has elements, divided by the share.
+    passage. Pages with the same main text count as one. A host has at most twice as many signatures
+    as its mean page has elements, divided by the share.
     """
     hosted = pages.select(_host(), "html").where("host != '' AND html IS NOT NULL")
     columns = "content BIGINT, signatures ARRAY<BIGINT>"
@@ -67,7 +66,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds. Null or empty html gives the empty text, and long pages are read whole. A
-    page without a host has no template. ``templates`` are by default learned from these pages.
+    page without a host has no template, and further columns are left out. ``templates`` are by
+    default learned from these pages.
     """
     known = materialize(site_templates(pages)) if templates is None else templates
     html = F.coalesce("html", F.lit("")).alias("html")
@@ -84,56 +84,10 @@ def _host() -> Column:
 
 def _content_and_signatures(html: str) -> tuple[int, list[int]]:
     page = Outline(html)
-    signatures = {_ANY_PAGE, *(element.signature for element in page.elements)}
-    content = "".join(compress(page.pieces, _main_pieces(page, (), ())))
-    return xxh3_64_intdigest(content) >> 1, sorted(signatures)
+    signatures = {own for element in page.elements for own in (element.signature, element.shape)}
+    return xxh3_64_intdigest(main_text(page)) >> 1, [_ANY_PAGE, *sorted(signatures)]
 
 
 def _extracted(html: str, unmarked: list[int] | None, in_articles: list[int] | None) -> tuple[str]:
-    page = Outline(html)
-    kept = _main_pieces(page, set(unmarked or ()), set(in_articles or ()))
-    text = "".join(piece for piece, keep in zip(page.pieces, kept) if keep or piece == BREAK)
-    return ("\n".join(filter(None, (" ".join(block.split()) for block in text.split(BREAK)))),)
-
-
-def _main_pieces(
-    page: Outline, unmarked: Collection[int], in_articles: Collection[int]
-) -> bytearray:
-    """For each piece of a page, whether it belongs to the main text."""
-    everything = bytearray([True]) * len(page.pieces)
-    shown = _without(everything, _furniture(page, everything))
-    for tag in ("article", "main"):
-        if roots := [root for root in page.elements if root.tag == tag and shown[root.first]]:
-            outside = _without(everything, roots)
-            article = bytearray(seen and not out for seen, out in zip(shown, outside))
-            own = _without(article, (e for e in page.elements if e.signature in in_articles))
-            # What makes up most of an article is no template: the site has copies of it.
-            return own if 2 * _chars(page, own) >= _chars(page, article) else article
-    return _without(shown, (e for e in page.elements if e.signature in unmarked))
-
-
-def _furniture(page: Outline, everything: bytearray) -> list[Element]:
-    """The page's furniture, less a form or layout box that only wraps the article."""
-    furniture = [element for element in page.elements if element.furniture]
-    articles = [element for element in page.elements if element.tag in ("article", "main")]
-    shown = _without(everything, furniture)
-    if not articles or any(shown[article.first] for article in articles):
-        return furniture
-    longest = max(articles, key=lambda article: article.chars)
-    if longest.chars <= _chars(page, shown):
-        return furniture
-    return [element for element in furniture if not element.holds(longest)]
-
-
-def _without(kept: bytearray, elements: Iterable[Element]) -> bytearray:
-    """Elements come in closing order, so going backwards skips those inside a deleted one."""
-    rest, deleted_from = kept.copy(), len(kept)
-    for element in reversed(list(elements)):
-        if element.first < deleted_from:
-            rest[element.first : element.end] = bytes(element.end - element.first)
-            deleted_from = element.first
-    return rest
-
-
-def _chars(page: Outline, kept: bytearray) -> int:
-    return sum(len(piece.strip()) for piece in compress(page.pieces, kept))
+    template = Template(set(unmarked), set(in_articles)) if unmarked or in_articles else None
+    return (main_text(Outline(html), template),)

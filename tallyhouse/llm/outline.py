@@ -1,4 +1,4 @@
-"""A web page as a flat run of text pieces, with the extent and hash of each element's subtree.
+"""A web page as a flat run of text pieces, with the extent and hashes of each element's subtree.
 
 The reading is forgiving, as a browser's is, and has no recursion, so pages may be broken, cut off
 or nested to any depth.
@@ -6,7 +6,7 @@ or nested to any depth.
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html import unescape
 
 from xxhash import xxh3_64_intdigest
@@ -24,6 +24,9 @@ BLOCK_TAGS = frozenset(
     section summary table tbody td tfoot th thead tr ul""".split()
 )
 
+# The elements that running text is made of.
+PROSE_TAGS = frozenset("blockquote h1 p pre".split())
+
 # The open elements that a start tag ends, besides a paragraph.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -38,15 +41,21 @@ IMPLIED_ENDS = {
 FURNITURE_TAGS = frozenset(
     "aside button dialog footer form header menu nav select svg template".split()
 )
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related share sidebar social sponsor
-    sponsored subscribe""".split()
+ADVERT_WORDS = frozenset("ad ads advert advertisement adverts sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
+    cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
+    popup promo related share sidebar social subscribe""".split()
+)
+
+# Words that say nothing of what a box is for. Any other beside them, as in "related-work" or
+# "share-price", shows that a label means something else.
+BOX_WORDS = frozenset(
+    "area bar box buttons container links list main page posts section site top wrapper".split()
 )
 
-# A class that starts with one of these tells what an element has or is about, not what it is.
-_QUALIFIERS = ("has-", "no-", "with-", "tag-", "category-")
+# The ids and roles that name a page's main part.
+MAIN_LABELS = frozenset("content main main-content".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?
@@ -64,16 +73,34 @@ _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 class Element:
     """A subtree with the pieces from ``first`` up to ``end``, which hold ``chars`` of text.
 
-    Its ``signature`` hashes its tags and text. Attributes and spacing don't count, as they vary
-    from page to page of a template.
+    Attributes:
+        furniture: this and the next two tell what its markup declares it to be.
+        path: a hash of the tags and classes from the root down to it.
+        signature: a hash of its tags and text. Attributes and spacing don't count, as they vary from
+            page to page of a template.
+        shape: a hash of its path and of the set of its ``parts``' shapes. Menus with other words or
+            more entries share it.
+        prose: how many elements of running text and line breaks it has; ``titles`` are the ``h1``.
     """
 
     tag: str
-    furniture: bool
     first: int
+    path: int = 0
+    furniture: bool = False
+    hidden: bool = False
+    main: bool = False
     end: int = 0
     chars: int = 0
     signature: int = 0
+    shape: int = 0
+    prose: int = 0
+    titles: int = 0
+    parts: set[int] = field(default_factory=set)
+
+    @property
+    def is_story(self) -> bool:
+        """Whether it has both a title and further running text."""
+        return 0 < self.titles < self.prose
 
     def holds(self, other: "Element") -> bool:
         """Whether the other is this element or lies within it."""
@@ -91,7 +118,7 @@ class Outline:
     def __init__(self, html: str):
         self.pieces: list[str] = []
         self.elements: list[Element] = []
-        self._open = [Element("", False, 0)]
+        self._open = [Element("", 0)]
         self._open_tags: Counter[str] = Counter()
         position = 0
         while markup := _MARKUP.search(html, position):
@@ -125,10 +152,12 @@ class Outline:
             self.pieces.append(BREAK)
         elif attributes.endswith("/"):
             return
-        furniture = tag not in ("html", "body") and _is_furniture(tag, attributes)
+        parent, (name, furniture, hidden, main) = self._open[-1], _declared(tag, attributes)
+        parent.prose += tag == "br"
         # Other inline elements matter only for finding the end of furniture with the same tag.
-        if tag not in VOID_TAGS and (tag in BLOCK_TAGS or furniture or self._open_tags[tag]):
-            self._open.append(Element(tag, furniture, len(self.pieces)))
+        if tag not in VOID_TAGS and (tag in BLOCK_TAGS or furniture or hidden or self._open_tags[tag]):
+            path = xxh3_64_intdigest(name, parent.path)
+            self._open.append(Element(tag, len(self.pieces), path, furniture, hidden, main))
             self._open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
@@ -142,23 +171,32 @@ class Outline:
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
         if element.chars:
-            element.end = len(self.pieces)
+            parent, element.end = self._open[-1], len(self.pieces)
             element.absorb(element.tag, 0)
-            self._open[-1].absorb(element.signature.to_bytes(8, "little"), element.chars)
+            element.shape = xxh3_64_intdigest(str(sum(element.parts)), element.path) >> 1
+            element.prose += element.tag in PROSE_TAGS
+            element.titles += element.tag == "h1"
+            parent.absorb(element.signature.to_bytes(8, "little"), element.chars)
+            parent.parts.add(element.shape)
+            parent.prose += element.prose
+            parent.titles += element.titles
             self.elements.append(element)
         return element.tag
 
 
-def _is_furniture(tag: str, attributes: str) -> bool:
-    if tag in FURNITURE_TAGS:
-        return True
-    for name, quoted in _ATTRIBUTE.findall(attributes.lower()):
-        value = quoted.strip("\"'")
-        if name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
-        # The id of a heading is made from its words.
-        if name in ("class", "role") or name == "id" and not re.fullmatch("h[1-6]", tag):
-            labels = " ".join(label for label in value.split() if not label.startswith(_QUALIFIERS))
-            if FURNITURE_WORDS.intersection(re.split("[ _-]", labels)):
-                return True
-    return False
+def _declared(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
+    """An element's name in a path, and whether it is furniture, hidden, or the main part."""
+    if tag in ("html", "body") or not attributes:
+        return tag, tag in FURNITURE_TAGS, False, tag == "main"
+    values = {name: quoted.strip("\"'") for name, quoted in _ATTRIBUTE.findall(attributes.lower())}
+    # The id of a heading is made from its words.
+    own_id = "" if re.fullmatch("h[1-6]", tag) else values.get("id", "")
+    classes, purposes = values.get("class", ""), f"{own_id} {values.get('role', '')}".split()
+    telling = FURNITURE_WORDS if tag in BLOCK_TAGS else ADVERT_WORDS
+    labels = (set(re.findall("[a-z]+", label)) - BOX_WORDS for label in classes.split() + purposes)
+    return (
+        f"{tag} {re.sub('[0-9]+', '', classes)}",
+        tag in FURNITURE_TAGS or any(words and words <= telling for words in labels),
+        "hidden" in values or bool(re.search(r"display\s*:\s*none", values.get("style", ""))),
+        tag == "main" or not MAIN_LABELS.isdisjoint(purposes),
+    )

@@ -2,8 +2,14 @@
 
 import html
 import re
+from collections import Counter
+from urllib.parse import urlsplit
 
-from tallyhouse.llm.extraction import extract_main_text
+import pytest
+
+from tallyhouse.llm.extraction import extract_main_text, site_templates
+from tallyhouse.llm.main_text import main_text
+from tallyhouse.llm.outline import Outline
 from tallyhouse.llm.queries import page_texts
 from tests.llm.corpus import prose, sample_rows, with_extras
 from tests.support import assert_rows, rows_of
@@ -28,6 +34,19 @@ SINGLE_PAGES = {
     "<p>long" * 50_000: "\n".join(["long"] * 50_000),
 }
 
+# Markup that looks like furniture but holds the story, with a place for words that differ by page.
+LOOKALIKES = {
+    '<article><p>{0}<section id="related-work"><p>See {0}</section></article>': "{0}\nSee {0}",
+    '<article>The <span class="share-price">12.50</span> {0}</article>': "The 12.50 {0}",
+    '<article><pre>{0} <span class="hljs-comment"># why</span></pre></article>': "{0} # why",
+    '<article><pre>{0} <span class="token comment"># why</span></pre></article>': "{0} # why",
+    '<nav>Home</nav><div class="layout sidebar-left"><p>{0}</div>': "{0}",
+    "<form><nav>Home</nav><div>{0}</div><button>Send</button></form>": "{0}",
+    '<div id="content"><p>{0}</div><article>Teaser of {0}</article>': "{0}",
+    "<header>Site</header><article><header><h1>On {0}</h1></header>{0}</article>": "On {0}\n{0}",
+    '<div class="title"><h1>On {0}</h1></div><div class="story">{0}</div>': "On {0}\n{0}",
+}
+
 
 def assert_texts(spark, cases):
     rows = [(n or None, url, page) for n, (url, page, _) in enumerate(cases)]
@@ -63,6 +82,53 @@ def test_articles_lose_the_site_notice_but_keep_shared_passages(spark):
     assert_texts(spark, quoting + revisions)
 
 
+@pytest.mark.parametrize("pages", [1, 8])
+def test_stories_in_markup_that_looks_like_furniture_stay(spark, pages):
+    cases = [
+        (f"//site{site}/{n}", page.format(prose(n, 4)), text.format(prose(n, 4)))
+        for site, (page, text) in enumerate(LOOKALIKES.items())
+        for n in range(pages)
+    ]
+    assert_texts(spark, cases)
+
+
+def test_a_notice_goes_however_short_the_articles_are(spark):
+    texts = [(f"//site{words}/", prose(n, words)) for words in (1, 300) for n in range(6)]
+    assert_texts(spark, [(url, f"<article><p>{text}<p>{prose(99)}", text) for url, text in texts])
+
+
+def test_counting_alone_cleans_the_sample_when_its_markup_tells_nothing(spark, sample_dir):
+    def disguised(page):
+        for number, tag in enumerate(("nav", "article", "footer")):
+            page = page.replace(f"<{tag}>", f'<div class="{"xyz"[number]}">').replace(f"/{tag}>", "/div>")
+        return page.replace('class="ad"', 'class="w"')
+
+    rows = sample_rows(sample_dir, "pages", "url", "html")
+    cases = [(url, disguised(page), main_text(Outline(page))) for url, page in rows]
+    sizes = Counter(host for host, _ in {(urlsplit(url).hostname, text) for url, _, text in cases})
+    cases = [case for case in cases if sizes[urlsplit(case[0]).hostname] >= 3]
+    assert len(cases) > 200 and not any(main_text(Outline(page)) == text for _, page, text in cases)
+    assert_texts(spark, cases)
+
+
+def test_the_counts_match_brute_force(spark, sample_dir):
+    rows, sites = sample_rows(sample_dir, "pages", "page_id", "url", "html"), {}
+    for _, url, page in rows:
+        outline = Outline(page)
+        hashes = sorted({own for e in outline.elements for own in (e.signature, e.shape)})
+        versions = sites.setdefault(urlsplit(url).hostname, {})
+        versions.setdefault(main_text(outline), []).append(hashes)
+
+    def recurring(texts, pages, share):
+        counts = Counter(own for versions in texts.values() for own in min(versions))
+        return sorted(own for own, count in counts.items() if count >= max(pages, share * len(texts)))
+
+    expected = [(host, recurring(t, 3, 0.3), recurring(t, 5, 0.8)) for host, t in sites.items()]
+    found = site_templates(with_extras(spark, rows, PAGES))
+    in_order = found.selectExpr("host", "sort_array(unmarked)", "sort_array(in_articles)")
+    assert_rows(in_order, [row for row in expected if row[1]])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(extract_main_text(with_extras(spark, [], PAGES))) == []
 
