@@ -7,16 +7,19 @@ reads each document once however many keys there are. Hits are mapped back to th
 
 import math
 import re
+from array import array
 from collections.abc import Iterable, Sequence
 from functools import partial
-from itertools import islice
+from itertools import islice, pairwise, repeat
 
-from ahocorasick import Automaton
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import ascii_lower, text_or_empty, with_lookup
-from tallyhouse.llm.workers import with_computed
+from tallyhouse.llm.automaton import UNKNOWN, WordAutomaton, build_automaton
+from tallyhouse.llm.columns import text_or_empty, with_lookup
+from tallyhouse.llm.workers import share_arrays, with_computed_batches
 from tallyhouse.operators.routing import union_by_name
 from tallyhouse.sources.workspace import materialize
 
@@ -34,7 +37,7 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = 10,
     fields: Sequence[str] = ("text",),
-    automaton_bytes: int = 8 * 1024 * 1024,
+    automaton_bytes: int = 64 * 1024 * 1024,
 ) -> DataFrame:
     """Add what each document shares with the benchmark, without a shuffle of the documents.
 
@@ -48,28 +51,32 @@ def find_contamination(
 
     Args:
         fields: the benchmark's text columns, such as question and answer. No window spans two.
-        automaton_bytes: how much window text one broadcast automaton holds; it takes some sixty
-            times that in memory. A larger benchmark is dealt over several, each with its own pass
-            over the documents, and the results are the same.
+        automaton_bytes: the bound on the benchmark text that is gathered in one place. The automaton
+            takes about fifteen times that, once per executor. Only beyond it is the benchmark dealt
+            over several, each with its own pass over the documents, and the results are the same.
     """
-    windows = materialize(_windows(benchmark, fields, window_words))
-    size = F.octet_length("window") + F.coalesce(F.octet_length("item_id"), F.lit(0))
-    passes = math.ceil((windows.agg(F.sum(size)).first()[0] or 1) / automaton_bytes)
-    share = F.pmod(F.xxhash64("window", "item_id"), F.lit(passes))
-    *earlier, last = (windows.where(share == number) for number in range(passes))
+    if window_words < 1:
+        raise ValueError("a window needs at least one word")
+    listed = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)))
+    items = materialize(listed.toDF("item_id", "text").where("text != ''").distinct())
+    size = F.octet_length(F.concat_ws("", "item_id", "text"))
+    passes = math.ceil((items.agg(F.sum(size)).first()[0] or 1) / automaton_bytes)
+    share = F.pmod(F.xxhash64("text", "item_id"), F.lit(passes))
+    *earlier, last = (items.where(share == number) for number in range(passes))
+    scanned = partial(_scanned, window_words)
     if not earlier:
-        return _scanned(docs, last)
+        return scanned(docs, last)
 
     key = F.sha2(text_or_empty(), 256)
     texts = docs.select("text", key.alias("key"))
     hits = union_by_name(
-        materialize(_scanned(texts, part).where("n_hit > 0").select("key", "item_ids", "spans"))
+        materialize(scanned(texts, part).where("n_hit > 0").select("key", "item_ids", "spans"))
         for part in earlier
     )
     # Copies of a text agree, so each set has at most one entry per pass.
     merged = (F.flatten(F.collect_set(name)).alias(name) for name in ("item_ids", "spans"))
     known = materialize(hits.groupBy("key").agg(*merged))
-    return _scanned(with_lookup(docs, key, known), last, "item_ids", "spans")
+    return scanned(with_lookup(docs, key, known), last, "item_ids", "spans")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -78,63 +85,49 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return find_contamination(packed, benchmark, **options).where("n_hit = 0").select("row.*")
 
 
-def _windows(benchmark: DataFrame, fields: Sequence[str], width: int) -> DataFrame:
-    if width < 1:
-        raise ValueError("a window needs at least one word")
-    item_id = F.col("item_id").cast("string")
-    texts = benchmark.select(item_id, F.explode(F.array(*fields)).alias("text"))
-    lowered = ascii_lower("text")
-    items = texts.select("item_id", F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
-
-    def window(first: Column) -> Column:
-        places = F.sequence(first, first + width - 1)
-        return F.concat_ws(" ", F.transform(places, lambda place: F.get("words", place)))
-
-    firsts = F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
-    windows = F.explode(F.array_distinct(F.transform(firsts, window))).alias("window")
-    return items.where(F.size("words") > 0).select("item_id", windows).distinct()
+def _words(text: bytes) -> list[bytes]:
+    return text.translate(_NORMALISED).split()
 
 
-def _automaton(windows: DataFrame) -> Automaton:
-    """Keys are windows between spaces, a character per byte; values their word count and items."""
-    automaton = Automaton()
-    # An automaton needs a key. No normalised text holds this one.
-    automaton.add_word("\0", (0, []))
-    for item_id, window in windows.collect():
-        key = f" {window} ".encode().decode("latin-1")
-        if key not in automaton:
-            automaton.add_word(key, (window.count(" ") + 1, []))
-        if item_id is not None:
-            automaton.get(key)[1].append(item_id)
-    automaton.make_automaton()
-    return automaton
+def _scanned(width: int, docs: DataFrame, items: DataFrame, *known: str) -> DataFrame:
+    spark = docs.sparkSession
+    item_ids, texts = items.select("item_id", F.col("text").cast("binary")).toArrow().columns
+    automaton, word_ids = build_automaton(enumerate(_words(text.as_py()) for text in texts), width)
+    arrays = share_arrays(spark, automaton)
+    names = spark.sparkContext.broadcast((word_ids, item_ids.to_pylist()))
 
+    def start() -> partial:
+        return partial(_findings, WordAutomaton(*arrays()), *names.value)
 
-def _scanned(docs: DataFrame, windows: DataFrame, *known: str) -> DataFrame:
-    automaton = docs.sparkSession.sparkContext.broadcast(_automaton(windows))
-    inputs = [text_or_empty().cast("binary"), *known]
-    return with_computed(docs, inputs, _FINDINGS, lambda: partial(_findings, automaton.value))
+    return with_computed_batches(docs, [text_or_empty().cast("binary"), *known], _FINDINGS, start)
 
 
 def _findings(
-    automaton: Automaton,
-    text: bytes,
-    known_items: list[str] | None = None,
-    known_spans: list[dict] | None = None,
-) -> tuple:
-    words = text.translate(_NORMALISED).split()
-    normalised = b" ".join([b"", *words, b""]).decode("latin-1")
-    items = set(known_items or ())
-    hits = [(span["first_word"], span["end_word"]) for span in known_spans or ()]
-    position = end_word = 0
-    for closing_space, (width, item_ids) in automaton.iter(normalised):
-        end_word += normalised.count(" ", position, closing_space)
-        position = closing_space
-        hits.append((end_word - width, end_word))
-        items.update(item_ids)
-    runs = _merged(hits)
-    spans = _located(text.decode(errors="replace"), runs) if runs else []
-    return len(words), sum(end - first for first, end in runs), sorted(items), spans
+    automaton: WordAutomaton,
+    word_ids: dict[bytes, int],
+    item_ids: list[str | None],
+    batch: pa.Array,
+    *known: pa.Array,
+) -> list[tuple]:
+    """Scan a batch as one run of words, in which an unknown word ends each text."""
+    texts, ids, bounds = batch.to_pylist(), array("i"), [0]
+    for text in texts:
+        ids.extend([*map(word_ids.get, _words(text), repeat(UNKNOWN)), UNKNOWN])
+        bounds.append(len(ids))
+    scanned = automaton.scan(np.array(ids, np.int32))
+
+    def of_text(text: bytes, states: np.ndarray, known_items=None, known_spans=None) -> tuple:
+        items = set(known_items or ())
+        hits = [(span["first_word"], span["end_word"]) for span in known_spans or ()]
+        for firsts, ends, owners in automaton.keys_at(states):
+            hits += zip(firsts.tolist(), ends.tolist())
+            items.update(item_ids[owner] for owner in owners)
+        runs = _merged(hits)
+        spans = _located(text.decode(errors="replace"), runs) if runs else []
+        return len(states), sum(end - first for first, end in runs), sorted(items - {None}), spans
+
+    per_text = (scanned[first : end - 1] for first, end in pairwise(bounds))
+    return list(map(of_text, texts, per_text, *(column.to_pylist() for column in known)))
 
 
 def _merged(ranges: Iterable[tuple[int, int]]) -> list[list[int]]:

@@ -1,11 +1,14 @@
 """Running Python on the executors, in batches of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -19,6 +22,8 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Text takes several times its size once it is split into Python objects.
 BATCH_BYTES = 4 * 1024 * 1024
 
+_ALIGNMENT = 8
+
 _supplied_applications: set[str] = set()
 
 
@@ -45,6 +50,21 @@ def with_computed(
     Only the inputs leave the JVM. ``start`` runs once per task, to load a model, and returns the
     function from one row's inputs to its new values.
     """
+
+    def start_batches() -> Callable[..., list[tuple]]:
+        compute = start()
+        return lambda *fields: list(map(compute, *(field.to_pylist() for field in fields)))
+
+    return with_computed_batches(rows, inputs, columns, start_batches)
+
+
+def with_computed_batches(
+    rows: DataFrame,
+    inputs: Sequence[Column | str],
+    columns: str,
+    start: Callable[[], Callable[..., list[tuple]]],
+) -> DataFrame:
+    """Like ``with_computed``, with a function from a batch's Arrow arrays to all its new values."""
     prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     arrow_type = to_arrow_type(schema)
@@ -53,12 +73,36 @@ def with_computed(
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start()
         for batch in batches:
-            values = (field.to_pylist() for field in batch.flatten())
-            yield pa.array(list(map(compute, *values)), arrow_type)
+            yield pa.array(compute(*batch.flatten()), arrow_type)
 
     return with_fields(rows, computed(F.struct(*inputs)), schema.names)
 
 
+def share_arrays(spark: SparkSession, arrays: Sequence[np.ndarray]) -> Callable[[], list[np.ndarray]]:
+    """Send flat arrays to the executors as a file, and return the function that maps them there.
+
+    Unlike a broadcast, this takes no heap, and the workers of an executor share one copy.
+    """
+    name, layout, offset = f"arrays-{uuid.uuid4().hex}", [], 0
+    location = scratch_folder(spark) / name
+    with location.created() as file:
+        for values in arrays:
+            layout.append((values.dtype, len(values), offset))
+            content = np.ascontiguousarray(values).view(np.uint8)
+            for first in range(0, len(content), BATCH_BYTES):
+                file.write(content[first : first + BATCH_BYTES].tobytes())
+            padding = -len(content) % _ALIGNMENT
+            file.write(bytes(padding))
+            offset += len(content) + padding
+    spark.sparkContext.addFile(str(location))
+
+    def mapped() -> list[np.ndarray]:
+        content = np.memmap(SparkFiles.get(name), mode="r")
+        return [np.frombuffer(content, *place) for place in layout]
+
+    return mapped
+
+
 def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:

@@ -3,8 +3,13 @@
 import re
 
 import duckdb
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from tallyhouse.llm import decontamination
+from tallyhouse.llm.automaton import UNKNOWN, build_automaton
 from tallyhouse.llm.decontamination import drop_contaminated, find_contamination
 from tallyhouse.llm.duckdb_sql import BENCHMARK_CONTAMINATION
 from tallyhouse.llm.queries import benchmark_contamination
@@ -50,7 +55,7 @@ def by_brute_force(text):
     return len(words), len(hit), sorted(map(str, items - {None}))
 
 
-@pytest.mark.parametrize("automaton_bytes", [10**6, 200])
+@pytest.mark.parametrize("automaton_bytes", [10**6, 200, 60])
 def test_hits_match_brute_force_with_one_automaton_or_several(spark, at_scale, automaton_bytes):
     benchmark = with_extras(spark, ITEMS, ITEM)
     found = find_contamination(documents(spark, DOCS), benchmark, automaton_bytes=automaton_bytes)
@@ -58,6 +63,35 @@ def test_hits_match_brute_force_with_one_automaton_or_several(spark, at_scale, a
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "key"), expected)
 
 
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.text("abc", max_size=9), max_size=6), st.text("abcd", max_size=60), st.integers(1, 5))
+def test_the_automaton_finds_every_key_across_its_lanes(items, text, width):
+    text *= 7
+    automaton, word_ids = build_automaton(enumerate(map(list, items)), width)
+    states = automaton.scan(np.array([word_ids.get(word, UNKNOWN) for word in text], np.int32))
+    found = list(automaton.keys_at(states))
+    expected = [
+        (owner, (at, at + len(key)))
+        for owner, item in enumerate(items)
+        for key in {item[first : first + width] for first in range(max(len(item) - width, 0) + 1)}
+        for at in range(len(text))
+        if key and text.startswith(key, at)
+    ]
+    assert {hit for *ends, _ in found for hit in zip(*ends)} == {hit for _, hit in expected}
+    assert {owner for *_, owners in found for owner in owners} == {owner for owner, _ in expected}
+
+
+def test_a_benchmark_of_several_megabytes_takes_one_automaton(spark, monkeypatch):
+    built = []
+    monkeypatch.setattr(
+        decontamination, "build_automaton", lambda *a: built.append(a) or build_automaton(*a)
+    )
+    benchmark = frame(spark, [(n, prose(n, 400)) for n in range(1500)], ITEM)
+    found = find_contamination(documents(spark, [(1, prose(1499, 12)), (2, prose(1500))]), benchmark)
+    assert_rows(found.select("doc_id", "n_hit", "item_ids"), [(1, 12, ["1499"]), (2, 0, [])])
+    assert len(built) == 1
+
+
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     text = "🙂 é… WHAT,  is\tit? no… Forty-Two!"
     schema = "item_id STRING, question STRING, answer STRING"
