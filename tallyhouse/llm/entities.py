@@ -1,4 +1,4 @@
-"""The kinds of personal data that their form gives away: e-mail and IP addresses, cards, phones."""
+"""The kinds of personal data that their form gives away: addresses, cards, phones and secrets."""
 
 from collections.abc import Callable
 from typing import NamedTuple
@@ -50,6 +50,22 @@ ENTITIES = {
     ),
 }
 
+# The published forms of common access keys and web tokens.
+KEY_FORMS = (
+    r"(?:AKIA|ASIA)[A-Z0-9]{16}",
+    r"AIza[\w-]{35}",
+    r"eyJ[\w-]++\.[\w-]++\.[\w-]++",
+    r"gh[oprsu]_[A-Za-z0-9]{36,}+",
+    r"[rs]k_live_[A-Za-z0-9]{24,}+",
+    r"xox[abpr]-[A-Za-z0-9-]{20,}+",
+)
+
+
+def is_secret(value: Column, before: Column) -> Column:
+    """Whether a value has the form of a key, or is a long run of hex digits assigned in quotes."""
+    assigned = value.rlike(r"^\p{XDigit}{32,}+\z") & before.rlike(r"""= ?["']\z""")
+    return assigned | value.rlike(rf"^(?:{'|'.join(KEY_FORMS)})\z")
+
 
 def entity_spans(text: Column) -> Column:
     """``start``, ``end`` and ``kind`` of the valid matches, kind by kind.

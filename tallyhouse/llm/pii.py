@@ -1,6 +1,6 @@
 """Finding personal data by bootstrapping from the entities that their form gives away.
 
-E-mail addresses, phone numbers and the like are the seeds. The words around them become lexical
+E-mail addresses, access keys and the like are the seeds. The words around them become lexical
 patterns, such as "reach me" before an identifier. Patterns and identifiers form a graph that is
 scored back and forth (Agichtein and Gravano, 2000): a pattern is as reliable as the identifiers it
 introduces, and an identifier as the reliable patterns around it. This finds customer numbers, local
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import first_label
 from tallyhouse.llm.columns import ascii_lower, document_key, let, with_fields, with_lookup
-from tallyhouse.llm.entities import ENTITIES, entity_spans, is_entity
+from tallyhouse.llm.entities import ENTITIES, entity_spans, is_entity, is_secret
 from tallyhouse.llm.spans import matches, replaced
 from tallyhouse.operators.lookups import Lookup, enrich, keep_matching
 from tallyhouse.sources.workspace import materialize
@@ -59,9 +59,9 @@ def find_personal_data(
 ) -> DataFrame:
     """Add the ``spans`` of personal data: ``start``, ``end`` and ``kind``, by start and then kind.
 
-    They are the seed entities and, of the kind ``identifier``, every mention of what trusted
-    patterns discover. Null and empty texts have none, and long ones are searched whole. Repeated
-    rows get equal spans, and copies of an identifier lend a pattern no further support.
+    They are the seed entities and, of the kind ``identifier``, every secret and every mention of
+    what trusted patterns discover. Null and empty texts have none, and long ones are searched whole.
+    Repeated rows get equal spans, and copies of an identifier lend a pattern no further support.
 
     Args:
         known: further seeds in a column ``value``, such as the numbers in a customer database.
@@ -70,8 +70,7 @@ def find_personal_data(
     mentions = _seeded_mentions(docs, known)
     _, reliable = _bootstrap(docs, mentions, settings)
     found = keep_matching(mentions.where(~F.col("seed")), reliable.select("instance"))
-    if known is not None:
-        found = found.unionByName(mentions.where("seed AND NOT entity"))
+    found = found.unionByName(mentions.where("seed AND NOT entity"))
     span = F.struct("start", "end", F.lit(DISCOVERED).alias("kind"))
     discovered = materialize(found.groupBy("key").agg(F.collect_set(span).alias("spans")))
     joined = with_lookup(docs, document_key(), discovered, copies=1)
@@ -137,13 +136,13 @@ def _instance() -> Column:
 
 
 def _seeded_mentions(docs: DataFrame, known: DataFrame | None) -> DataFrame:
-    """The stored mentions, of which each ``entity`` and each known value is a ``seed``."""
-    mentions = materialize(_mentions(docs))
+    """The stored mentions, of which each ``entity``, ``secret`` and known value is a ``seed``."""
+    mentions, by_form = materialize(_mentions(docs)), F.col("entity") | F.col("secret")
     if known is None:
-        return mentions.withColumn("seed", F.col("entity"))
+        return mentions.withColumn("seed", by_form)
     listed = known.select(_instance(), F.lit(True).alias("seed")).distinct()
     marked = enrich(mentions, Lookup(listed, ["instance"]))
-    return materialize(marked.withColumn("seed", F.coalesce("seed", "entity")))
+    return materialize(marked.withColumn("seed", F.coalesce("seed", by_form)))
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
@@ -167,6 +166,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
         "end",
         _instance(),
         is_entity(F.col("value")).alias("entity"),
+        is_secret(F.col("value"), F.col("before")).alias("secret"),
         around.alias("patterns"),
     )
 
@@ -174,7 +174,8 @@ def _mentions(docs: DataFrame) -> DataFrame:
 def _specific_edges(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
     """The distinct links of instances to the patterns that are frequent and specific enough."""
     uses = mentions.select("instance", "seed", F.inline("patterns"))
-    edges = materialize(uses.groupBy("side", "phrase", "instance", "seed").count())
+    linked = uses.groupBy("side", "phrase", "instance")
+    edges = materialize(linked.agg(F.bool_or("seed").alias("seed"), F.count("*").alias("count")))
     totals = edges.groupBy("side", "phrase").agg(
         F.sum("count").alias("filled"), F.count("*").alias("instances")
     )

@@ -99,6 +99,22 @@ def test_known_values_seed_patterns_and_are_redacted_anywhere(spark, at_scale):
     assert_rows(redacted.select("text"), expected)
 
 
+def test_secrets_are_seeds_whose_context_finds_others_of_any_form(spark):
+    keys = [hashlib.sha1(bytes([n])).hexdigest() for n in range(6)]
+    secrets = [*keys[:5], "p4ss-phrase", "AKIA" + "X7" * 8]
+    phrases = [*(f'token = "{key}"' for key in secrets[:6]), secrets[6], f"commit {keys[5]}"]
+    texts = [f"{prose(n, 3)} {phrase} {prose(-n - 99, 3)}" for n, phrase in enumerate(phrases)]
+    docs = documents(spark, list(enumerate(texts)))
+    expected = [(re.sub("|".join(secrets), "[IDENTIFIER]", text),) for text in texts]
+    assert_rows(redact_personal_data(docs).select("text"), expected)
+
+    # Five seeds and one discovery, whose reliability is the confidence of the pass before.
+    confidence = 0
+    for _ in range(Bootstrap().iterations):
+        confidence = (5 + confidence) / (6 + 1)
+    assert_rows(learn_patterns(docs).select("phrase", "confidence"), [("token", confidence)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(redact_personal_data(documents(spark, []))) == []
 
@@ -109,7 +125,12 @@ def test_the_query_counts_and_lists_the_spans_without_python(spark, sample_dir):
         spans = plain_spans(text)
         listed = ",".join("{kind}:{start}:{end}".format(**span) for span in spans)
         counts = [sum(span["kind"] == kind for span in spans) for kind in PLAIN_RULES]
-        expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        for secret in re.finditer('(?i)token = "([0-9a-f]{40})"', text):
+            spans.append({"start": secret.start(1), "end": secret.end(1), "kind": "identifier"})
+        spans.sort(key=lambda span: span["start"])
+        every = ",".join("{kind}:{start}:{end}".format(**span) for span in spans)
+        expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), every))
+    assert any("identifier" in row[-1] for row in expected)
     result = personal_data_spans(spark, sample_dir)
     assert_rows(result, expected)
     assert "Python" not in physical_plan(result)
