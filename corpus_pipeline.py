@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bpe import encode_and_decode
+from tallyhouse.llm.columns import other_columns
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.pii import redact_personal_data
 from tallyhouse.llm.quality import fit_quality_model, keep_good, ratings_from_labels
 from tallyhouse.llm.queries import WORD_TOKENIZER
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.tables import read_corpus_table, tokenizer_path
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.sources.workspace import scratch_folder
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +45,11 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the packed ``token_ids``, their number, and digests of them and of their decoding."""
-    coded = encode_and_decode(docs, tokenizer_path(WORD_TOKENIZER))
-    digests = {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
-    return coded.withColumns(digests).drop("decoded")
+    added = ("token_ids", "n_tokens", "ids_sha256", "decoded_sha256")
+    packed = docs.select(F.struct(*other_columns(docs, added)).alias("row"), "text")
+    coded = encode_and_decode(packed, tokenizer_path(WORD_TOKENIZER))
+    values = (F.col("token_ids"), F.col("n_tokens"), F.sha2("token_ids", 256), F.sha2("decoded", 256))
+    return coded.select("row.*", *(value.alias(name) for value, name in zip(values, added)))
 
 
 STAGES = [
@@ -59,8 +62,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents, keeping only the latest stored copy of them."""
+    docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result, folder = stage(spark, docs, sf_dir), scratch_folder(spark)
+        result.write.parquet(str(folder))
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.schema(result.schema).parquet(str(folder)), folder
     return docs
