@@ -1,12 +1,13 @@
 """The whole pipeline on a corpus with made-up faults of every kind."""
 
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallyhouse.llm.queries import WORD_TOKENIZER
 from tallyhouse.llm.vocabulary import pack_ids
 from tallyhouse.sources.datasets import table_path
-from tests.llm.corpus import prose, tokenizer_json
+from tests.llm.corpus import prose, tokenizer_json, with_extras
 from tests.support import assert_rows, rows_of, write_parquet
 
 SCHEMAS = {
@@ -53,3 +54,13 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
 
 def test_empty_tables_give_no_rows(spark, tmp_path):
     assert rows_of(run_on(spark, tmp_path)) == []
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
+def test_each_later_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, stage):
+    write_parquet(table_path(str(tmp_path), "benchmark"), [(None, None)], SCHEMAS["benchmark"])
+    rows = [(1, None, "own"), (2, "", "own"), (None, prose(0), None), *[(3, prose(1), "own")] * 2]
+    docs = with_extras(spark, rows, "doc_id BIGINT, text STRING, decoded STRING")
+    expected = [rows[0], *rows[2:4]] if name == "simhash_near_dedup" else rows
+    result = stage(spark, docs, str(tmp_path)).select("doc_id", "text", "decoded", "row")
+    assert_rows(result, [(*row, "extra") for row in expected])

@@ -1,10 +1,12 @@
 """Placement by the weighted hash tree."""
 
+import math
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.queries import document_shards
 from tallyhouse.llm.sharding import (
@@ -33,6 +35,31 @@ def assert_gapless(shards_and_slots):
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
 
 
+def test_placement_matches_a_plain_descent(spark):
+    tree = {
+        "north": {"a": [Shard(0, 2.0), Shard(1)], "b": [Shard(2, 0.5)]},
+        "south": {"c": [Shard(3), Shard(4, 3.0), Shard(5)]},
+    }
+    weights = {
+        (region, rack, str(shard.number)): shard.weight
+        for region in tree
+        for rack in tree[region]
+        for shard in tree[region][rack]
+    }
+
+    def waiting_time(key, path):
+        seed = xxh64_intdigest(key.to_bytes(8, "little"), 42)
+        uniform = ((xxh64_intdigest("/" + "/".join(path), seed) >> 12) + 0.5) / 2**52
+        return -math.log(uniform) / sum(weights[own] for own in weights if own[: len(path)] == path)
+
+    def descend(key, path=()):
+        children = {own[: len(path) + 1] for own in weights if own[: len(path)] == path}
+        earliest = min(children, key=lambda child: waiting_time(key, child))
+        return int(earliest[-1]) if earliest in weights else descend(key, earliest)
+
+    assert shards_under(spark, tree) == [(descend(key),) for key in range(KEYS)]
+
+
 def test_one_more_shard_takes_its_share_and_nothing_else_moves(spark):
     counts = [1, 2, 4, 5, 15, 16, 16, 17, 40, 41]
     placed = shards_under(spark, *map(even_tree, counts))
