@@ -11,14 +11,6 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.key_sets import KeySet
 from tallyhouse.operators.lookups import estimated_bytes, fits_broadcast
 from tallyhouse.operators.ordering import Order, with_position
-from tallyhouse.operators.selection import first_per_key
-
-
-def upsert_latest(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], sequence: str
-) -> DataFrame:
-    """The table after inserting or overwriting by key. The highest ``sequence`` wins."""
-    return first_per_key(stored.unionByName(incoming), keys, [F.desc(sequence)])
 
 
 def unseen_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -32,18 +32,18 @@ def publish_catalogue(
         target: where a new namespace is stored; by default in Spark's warehouse folder.
     """
     store, by_show = CatalogueStore(spark, source), Buckets("show_id", buckets)
-    tables = {"shows": (store.shows, by_show)}
+    tables = {"shows": store.shows.read()}
     for dimension, name in DIMENSION_TABLES.items():
-        tables[name] = (store.names(dimension), None)
-        tables[f"show_{name}"] = (store.links(dimension), by_show)
+        tables[name] = store.names(dimension).read()
+        tables[f"show_{name}"] = store.links(dimension).read()
 
-    def staged(name: str) -> Load:
-        stored, layout = tables[name]
-        return Load.staged(stored.read(), f"{namespace}.{name}", layout)
+    def staged(name: str, rows: DataFrame) -> Load:
+        metastore.create_tables(spark, namespace, {name: rows.schema.toDDL()})
+        layout = by_show if by_show.key in rows.columns else None
+        return Load.staged(rows, f"{namespace}.{name}", layout)
 
     metastore.create_namespace(spark, namespace, target)
-    metastore.create_tables(spark, namespace, {name: tables[name][0].schema for name in tables})
-    for load in run_together(spark, *(partial(staged, name) for name in tables)):
+    for load in run_together(spark, *(partial(staged, *table) for table in tables.items())):
         load.publish()
 
 

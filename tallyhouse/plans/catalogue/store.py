@@ -4,6 +4,7 @@ Shows and names are written before their links and deleted after them, so an add
 that stops midway leaves no link without its show or name. Every job can simply be run again.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import name_key
-from tallyhouse.operators.changes import new_members, unseen_rows, upsert_latest
+from tallyhouse.operators.changes import new_members, unseen_rows
 from tallyhouse.operators.key_sets import KeySet
 from tallyhouse.operators.lookups import Lookup, enrich
 from tallyhouse.plans.catalogue.model import Catalogue
@@ -23,6 +24,7 @@ from tallyhouse.plans.catalogue.records import (
     screen_records,
 )
 from tallyhouse.session import run_together
+from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.lines import read_csv_records
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.workspace import materialized
@@ -55,9 +57,9 @@ class CatalogueStore:
     ignore_accents: bool = False
 
     @property
-    def shows(self) -> ParquetTable:
+    def shows(self) -> KeyedTable:
         """One row per show, with the number of the record that it came from."""
-        return self._table("shows", SHOWS_SCHEMA)
+        return KeyedTable(self._table("shows", SHOWS_SCHEMA), "show_id", sequence="record_no")
 
     @property
     def quarantine(self) -> ParquetTable:
@@ -97,17 +99,15 @@ class CatalogueStore:
         self._each_dimension(lambda name: self.links(name).replace(self._links_of(accepted, name)))
 
     def add(self, records: DataFrame, load_no: int = 1) -> None:
-        """Merge further records in: a later one overwrites its show, and new links are added."""
-        accepted, rejected = screen_records(records, store=True)
-
-        def upsert(stored: DataFrame) -> DataFrame:
-            incoming = latest_shows(accepted, self.date_formats)
-            return upsert_latest(stored, incoming, ["show_id"], "record_no")
+        """Merge further records in: a later one overwrites its show, and new links are added.
 
+        Nothing that is stored is rewritten: the shows come as a delta, and the rest is appended.
+        """
+        accepted, rejected = screen_records(records, store=True)
         run_together(
             self.spark,
             lambda: _add_unseen(self.quarantine, rejected),
-            lambda: self.shows.rewrite(upsert),
+            lambda: self.shows.upsert(latest_shows(accepted, self.date_formats), uuid.uuid4().hex),
             lambda: self.add_names(accepted, load_no),
         )
         self._each_dimension(
@@ -132,12 +132,12 @@ class CatalogueStore:
 
         Only the files that hold such a show or link are rewritten.
         """
-        self.shows.recover()
+        self.shows.compact()
         with materialized(self.shows.read().where(condition).select("show_id")) as ids:
             if not ids.isEmpty():
                 doomed = KeySet.of(ids)
                 self._each_dimension(lambda name: self.links(name).delete_keys(doomed))
-                self.shows.delete(condition)
+                self.shows.base.delete(condition)
 
     def _links_of(self, accepted: DataFrame, dimension: str) -> DataFrame:
         ids, id_column = self._ids(self.names(dimension).read(), dimension), f"{dimension}_id"

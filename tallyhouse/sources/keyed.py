@@ -106,6 +106,12 @@ class KeyedTable:
         marker = F.lit(True).alias(_DELETED)
         return self._apply(lambda: self.read().where(condition).select(self.key, marker), change_id)
 
+    def replace(self, rows: DataFrame) -> int:
+        """Store rows that were not computed from this table in its place, and count them."""
+        count = self.base.replace(rows)
+        self._retire_deltas()
+        return count
+
     def compact(self) -> None:
         """Fold the deltas into the table, rewriting only its files with an overridden row.
 
@@ -116,6 +122,10 @@ class KeyedTable:
             with materialized(self._overrides(pending).select(self.key)) as keys:
                 self.base.delete_keys(KeySet.of(keys))
             self.base.append(self._overrides(pending).where(~F.col(_DELETED)))
+            self._retire_deltas()
+
+    def _retire_deltas(self) -> None:
+        if pending := self._pending():
             self._receipt(_Delta(pending[-1].last + 1, 1, _FOLDED)).touch()
 
     def _apply(self, rows: Callable[[], DataFrame], change_id: str | int) -> int | None:

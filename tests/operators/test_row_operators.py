@@ -79,15 +79,6 @@ def test_texts_are_joined_in_order_across_stretches(spark):
     assert_rows(distinct, [(1, "|b|d|z"), (2, "e")])
 
 
-def test_upsert_keeps_the_latest_row_and_can_be_repeated(spark):
-    schema = "key INT, value STRING, version INT"
-    stored = frame(spark, [(1, "old", 1), (2, "newer", 9)], schema)
-    incoming = frame(spark, [(1, None, 5), (2, "stale", 4), (3, "new", 6)], schema)
-    for _ in range(2):
-        stored = changes.upsert_latest(stored, incoming, ["key"], "version")
-        assert_rows(stored, [(1, None, 5), (2, "newer", 9), (3, "new", 6)])
-
-
 def test_unseen_rows_come_once(spark):
     stored = frame(spark, [(1, None)], "a INT, b INT")
     incoming = frame(spark, [(1, None), (1, 2), (1, 2)], "a INT, b INT")

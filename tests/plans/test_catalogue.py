@@ -20,6 +20,7 @@ from tests.support import (
     assert_rows,
     duckdb_result,
     frame,
+    parquet_files,
     stopping_at,
     write_files,
 )
@@ -82,6 +83,18 @@ def test_added_records_overwrite_their_show_and_add_only_new_links(spark, store)
     assert_rows(store.links("cast_member").read(), [("s1", 1), ("s1", 2)])
 
 
+def test_an_addition_rewrites_nothing_and_gives_way_to_deletes_and_loads(spark, store):
+    store.load(export(spark, title("s1", added="2023-01-01"), title("s2", cast="Al")))
+    files = parquet_files(store.folder).items()
+    store.add(export(spark, title("s1", added="2020-01-01", cast="Bo"), start=3))
+    assert files < parquet_files(store.folder).items()
+    assert_rows(delete_old_shows(spark, store.folder, 2022).select("show_id"), [("s2",)])
+    assert_rows(store.links("cast_member").read(), [("s2", 1)])
+    store.add(export(spark, title("s3"), start=4))
+    store.load(export(spark, title("s4")))
+    assert_rows(store.shows.read().select("show_id"), [("s4",)])
+
+
 def test_further_date_formats(spark, tmp_path):
     store = CatalogueStore(spark, str(tmp_path), date_formats=["MMMM d, yyyy"])
     store.load(export(spark, title("s1", added="May 5, 2020")))

@@ -89,6 +89,16 @@ def test_the_highest_sequence_wins_before_and_after_compaction(spark, table, at_
         table.delete(F.lit(True), "c")
 
 
+def test_an_upsert_keeps_the_latest_whole_row_and_can_be_repeated(spark, tmp_path):
+    schema = "key INT, value STRING, version INT"
+    table = KeyedTable(ParquetTable(spark, str(tmp_path / "table"), schema), "key", "version")
+    table.replace(frame(spark, [(1, "old", 1), (2, "newer", 9)], schema))
+    incoming = frame(spark, [(1, None, 5), (2, "stale", 4), (3, "new", 6)], schema)
+    for change_id in range(2):
+        table.upsert(incoming, change_id)
+        assert_rows(table.read(), [(1, None, 5), (2, "newer", 9), (3, "new", 6)])
+
+
 def test_a_stopped_or_ambiguous_change_leaves_the_table_as_it_was(table):
     upsert(table, [(1, 1)], 1)
     with stopping_at(Location, "touch"), pytest.raises(Stopped):
