@@ -6,18 +6,24 @@ Every pass is written to the shared folder, which keeps plans short and survives
 """
 
 import logging
+from collections import Counter
+from collections.abc import Mapping
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookups import (
+    Copies,
     Lookup,
     enrich,
+    fits_broadcast,
     hot_key_copies,
     keep_matching,
     with_known_size,
 )
+from tallyhouse.session import shuffle_tasks
+from tallyhouse.sources.buckets import BucketedRows, Buckets
 from tallyhouse.sources.tables import conform
 from tallyhouse.sources.workspace import materialize, scratch_folder
 
@@ -74,6 +80,29 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return onward.select("member", into.alias("into"))
 
 
+class _Searched:
+    """Memberships that are searched level after level, by member and by group.
+
+    Keys that are too many to broadcast cost a shuffle of the memberships. The second time that
+    happens for a column, the shuffle is kept as buckets, and later levels shuffle only their keys.
+    """
+
+    def __init__(self, rows: DataFrame, copies: Mapping[str, Copies]):
+        self.rows, self._copies = rows, copies
+        self._large_searches: Counter[str] = Counter()
+        self._bucketed: dict[str, BucketedRows] = {}
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        [key] = keys.columns
+        self._large_searches[key] += not fits_broadcast(keys)
+        if self._large_searches[key] < 2:
+            return keep_matching(self.rows, keys, self._copies[key])
+        if key not in self._bucketed:
+            buckets = Buckets(key, shuffle_tasks(keys.sparkSession))
+            self._bucketed[key] = BucketedRows.stored(self.rows, buckets)
+        return self._bucketed[key].enrich(Lookup(keys, [key], required=True))
+
+
 def steps_from(memberships: DataFrame, start: DataFrame) -> DataFrame:
     """The least number of ``steps`` from a ``member`` of ``start`` to each one it can reach.
 
@@ -82,7 +111,8 @@ def steps_from(memberships: DataFrame, start: DataFrame) -> DataFrame:
     left behind, it goes on with a copy of the others. All copies together are no larger than the
     input, and the late passes read little.
     """
-    by_member, by_group = hot_key_copies(memberships, ["member"], ["group"])
+    copies = dict(zip(["member", "group"], hot_key_copies(memberships, ["member"], ["group"])))
+    searched = _Searched(memberships, copies)
     spark, members = start.sparkSession, start.select("member").distinct()
     folder, schema = scratch_folder(spark), f"{members.schema.toDDL()}, steps INT"
 
@@ -97,19 +127,17 @@ def steps_from(memberships: DataFrame, start: DataFrame) -> DataFrame:
     frontier = previous = added(members, 0)
     stored = unsettled = memberships.count()
     for steps in count(1):
-        touched = keep_matching(memberships, frontier, by_member)
-        groups = materialize(touched.groupBy("group").count())
+        groups = materialize(searched.matching(frontier).groupBy("group").count())
         settled = groups.agg(F.sum("count")).first()[0]
         if not settled:
             return reached()
         unsettled -= settled
         log.info("searching at %d steps among %d memberships", steps, unsettled)
         if 2 * unsettled <= stored:
-            marked = enrich(memberships, Lookup(reached(), ["member"], copies=by_member))
-            memberships = materialize(marked.where("steps IS NULL").drop("steps"))
+            marked = enrich(searched.rows, Lookup(reached(), ["member"], copies=copies["member"]))
+            searched = _Searched(materialize(marked.where("steps IS NULL").drop("steps")), copies)
             stored = unsettled
-        fellows = keep_matching(memberships, groups.select("group"), by_group)
-        new = fellows.select("member").distinct()
+        new = searched.matching(groups.select("group")).select("member").distinct()
         if unsettled < stored:
             # Steps work both ways, so a fellow that is not new lies in one of the last two levels.
             new = new.join(frontier.union(previous), "member", "left_anti")

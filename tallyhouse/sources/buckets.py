@@ -6,9 +6,10 @@ from the same files in ordinary splits, and the few rows that they join are broa
 """
 
 import json
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookups import HOT_KEYS_TRACKED, Lookup, enrich, fits_broadcast
+from tallyhouse.sources.workspace import scratch_folder
 
 
 class Buckets(NamedTuple):
@@ -65,6 +67,20 @@ class BucketedRows:
         rows = spark.table(table)
         return cls(rows, spark.read.schema(rows.schema).parquet(details["location"]), buckets)
 
+    @classmethod
+    def stored(cls, rows: DataFrame, buckets: Buckets) -> "BucketedRows":
+        """Rows that will be joined again and again, kept in buckets until the process ends.
+
+        Only a catalog table can have buckets, but a DataFrame keeps them once the table is dropped.
+        """
+        spark, table, (key, number) = rows.sparkSession, f"scratch_{uuid.uuid4().hex}", buckets
+        writer = buckets.arrange(rows).write.bucketBy(number, key).sortBy(key)
+        writer.saveAsTable(table, format="parquet", path=str(scratch_folder(spark)))
+        try:
+            return cls.of(spark, table)
+        finally:
+            spark.sql(f"DROP TABLE {table}")
+
     def narrowed(self, step: Callable[[DataFrame], DataFrame]) -> "BucketedRows":
         """The rows after a filter, or a choice of columns that keeps the key."""
         return replace(self, by_bucket=step(self.by_bucket), by_split=step(self.by_split))
@@ -76,7 +92,7 @@ class BucketedRows:
         """
         if list(lookup.on) != [self.buckets.key] or fits_broadcast(lookup.table):
             return enrich(self.by_split, lookup)
-        in_place, hot = replace(lookup, copies=1), self._hot_keys()
+        in_place, hot = replace(lookup, copies=1), self._hot_keys
         if not hot:
             return enrich(self.by_bucket, in_place)
         key, values = F.col(self.buckets.key), [value for value in hot if value is not None]
@@ -87,6 +103,7 @@ class BucketedRows:
         cold = enrich(self.by_bucket.where(is_cold), in_place)
         return cold.union(enrich(self.by_split.where(is_hot), few))
 
+    @cached_property
     def _hot_keys(self) -> list:
         """The keys, at most ``HOT_KEYS_TRACKED``, that would fill a bucket on their own."""
         sketch = F.call_function("approx_top_k", F.col(self.buckets.key), F.lit(HOT_KEYS_TRACKED))

@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.operators import graph
 from tallyhouse.operators.graph import connected_components, steps_from
 from tests.brute_force import components, distances
-from tests.support import assert_rows, frame, physical_plan, rows_of
+from tests.support import assert_rows, frame, measured, physical_plan, rows_of
 
 MEMBERSHIPS = "group BIGINT, member BIGINT"
 
@@ -68,3 +68,11 @@ def test_late_steps_read_only_the_unsettled_memberships(spark, monkeypatch):
     assert_rows(found, distances(memberships, -5).items())
     assert max(rows.count() for rows in searched[3:]) < len(chain(6))
     assert physical_plan(found).count("FileScan") == 1
+
+
+def test_a_long_search_stops_shuffling_the_memberships(spark, at_scale):
+    memberships = [*chain(7), *((-n, -n) for n in range(1, 20_000))]
+    with measured(spark) as cost:
+        found = steps_from(frame(spark, memberships, MEMBERSHIPS), spark.range(1).toDF("member"))
+    assert_rows(found, distances(memberships, 0).items())
+    assert cost["shuffled"] < 4.5 * len(memberships)
