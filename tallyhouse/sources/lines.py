@@ -102,7 +102,8 @@ def records_of(scanned: DataFrame) -> DataFrame:
         F.min("line_no").alias("record_no"), (F.max("line_no") + 1).alias("line_no")
     )
     place = ["file_path", "line_no"]
-    closed = runs.join(lines, place, "left_semi")
+    ends = lines.groupBy("file_path").agg(F.max("line_no").alias("last_line"))
+    closed = runs.join(ends, "file_path").where("line_no <= last_line")
     its_lines = F.explode(F.sequence("record_no", "line_no")).alias("line_no")
     parts = materialize(closed.select("file_path", its_lines, "record_no"))
     whole = lines.join(parts, place, "left_anti").select(*place, "line")
