@@ -6,7 +6,8 @@
 4. Connected components join the links into groups.
 
 A crowded bucket is cut into blocks, and every pair of blocks is a tile of its own, so no task holds
-a large group and no pair in it is skipped. A tile returns a row per linked point, never its pairs.
+a large group and no pair in it is skipped. A tile returns a row per linked point, never its
+pairs. The members of a huge, tight group are not compared with each other at all; see ``cliques``.
 
 A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and
 neither do vectors of different lengths. Every row counts as a vector, so repeated rows link with each
@@ -21,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyhouse.llm.cliques import clique_links, with_cliques
 from tallyhouse.llm.columns import other_columns
-from tallyhouse.llm.hyperplanes import LINKS, SUSPECTS, SignTables, sketch
+from tallyhouse.llm.hyperplanes import LINKS, NO_CLIQUE, SUSPECTS, SignTables, sketch
 from tallyhouse.llm.workers import with_computed
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.lookups import Lookup, enrich, with_known_size
@@ -56,18 +58,21 @@ def embedding_groups(
     distinct = usable.groupBy("digest", "width", "sketch").agg(first, F.count("*").alias("copies"))
     points = materialize(distinct.withColumn("point", F.col("first.serial")))
     tables = SignTables.sized_for(points.count(), threshold, miss_rate, bucket_points, seed)
+    embeddings = usable.select(F.col("serial").alias("point"), "row.embedding")
+    points = with_cliques(points, embeddings, _bucket(tables, F.lit(0)), threshold, block_points)
 
-    every_table = F.explode(F.sequence(F.lit(0), F.lit(tables.tables - 1))).alias("hash_table")
-    entries = points.select("point", "width", "sketch", every_table)
+    described = points.select("point", "clique", "width", "sketch", "copies")
+    every_table = F.explode(F.sequence(F.lit(0), F.lit(tables.tables - 1)))
+    entries = described.withColumn("hash_table", every_table).drop("copies")
     suspects = _in_tiles(entries, tables, block_points, tables.screen, SUSPECTS)
     entries = (
-        materialize(suspects.groupBy("point").agg(F.collect_set("hash_table").alias("met_in")))
-        .join(points.select("point", "copies"), "point")
-        .join(rows, F.col("point") == F.col("serial"))
-        .withColumn("hash_table", F.explode("met_in"))
-        .select("point", "copies", "width", "sketch", "row.embedding", "hash_table")
+        materialize(suspects.groupBy("point").agg(F.collect_set("hash_table").alias("hash_table")))
+        .join(described, "point")
+        .join(embeddings, "point")
+        .withColumn("hash_table", F.explode("hash_table"))
     )
-    links = materialize(_in_tiles(entries, tables, block_points, tables.verify, LINKS))
+    verified = _in_tiles(entries, tables, block_points, tables.verify, LINKS)
+    links = materialize(verified.union(clique_links(points)))
 
     head = F.coalesce("head", _precedence())
     return enrich(rows, Lookup(_grouped_points(points, links), ["digest"])).select(
@@ -98,6 +103,29 @@ def _precedence() -> Column:
     return F.struct(F.isnull("row.vec_id").alias("unnamed"), "row.vec_id", "serial")
 
 
+def _bucket(tables: SignTables, table: Column) -> Column:
+    """Which bucket of a table the ``sketch`` falls in."""
+    masks = [F.lit(list(words)).cast("array<bigint>") for words in zip(*tables.masks())]
+    chosen = (F.col("sketch")[n].bitwiseAND(F.get(mask, table)) for n, mask in enumerate(masks))
+    return F.xxhash64(*chosen)
+
+
+def _crowded_buckets(hashed: DataFrame, block_points: int) -> DataFrame:
+    """Each one's ``largest`` clique, and how many blocks hold that ``apart`` and the rest ``mixed``."""
+    clique = F.when(F.col("clique") != NO_CLIQUE, F.struct("count", "clique"))
+    counts = hashed.groupBy(*_BUCKET, "clique").count()
+    sizes = counts.groupBy(*_BUCKET).agg(F.sum("count").alias("size"), F.max(clique).alias("top"))
+    members = F.coalesce("top.count", F.lit(0))
+    return materialize(
+        sizes.where(F.col("size") > block_points).select(
+            *_BUCKET,
+            F.col("top.clique").alias("largest"),
+            F.ceil((F.col("size") - members) / block_points).cast("int").alias("mixed"),
+            F.ceil(members / block_points).cast("int").alias("apart"),
+        )
+    )
+
+
 def _in_tiles(
     entries: DataFrame,
     tables: SignTables,
@@ -105,18 +133,21 @@ def _in_tiles(
     compare: Callable[[pa.Table], pa.Table],
     result: pa.Schema,
 ) -> DataFrame:
-    """Apply ``compare`` to tiles in which any two entries of one bucket meet exactly once."""
-    masks = [F.lit(list(words)).cast("array<bigint>") for words in zip(*tables.masks())]
-    chosen = (F.col("sketch")[n].bitwiseAND(F.get(mask, "hash_table")) for n, mask in enumerate(masks))
-    hashed = entries.withColumn("bucket", F.xxhash64(*chosen))
-    needed = F.ceil(F.count("*") / block_points).cast("int").alias("blocks")
-    crowded = materialize(hashed.groupBy(*_BUCKET).agg(needed).where("blocks > 1"))
+    """Apply ``compare`` to tiles in which any two entries of one bucket meet exactly once.
 
-    blocks = F.coalesce("blocks", F.lit(1))
-    dealt = enrich(hashed, Lookup(crowded, _BUCKET)).select(
+    Only the members of a crowded bucket's largest clique never meet each other. They fill the last
+    blocks, which are paired with the ``mixed`` blocks alone.
+    """
+    hashed = entries.withColumn("bucket", _bucket(tables, F.col("hash_table")))
+    one_block = {"mixed": 1, "apart": 0}
+    plans = Lookup(_crowded_buckets(hashed, block_points), _BUCKET, defaults=one_block)
+    mixed, apart, draw = F.col("mixed"), F.col("apart"), F.hash("point")
+    in_largest = F.col("clique") == F.col("largest")
+    partners = F.when(in_largest, mixed).otherwise(mixed + apart)
+    dealt = enrich(hashed, plans).select(
         *hashed.columns,
-        F.pmod(F.hash("point"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+        F.when(in_largest, mixed + F.pmod(draw, apart)).otherwise(F.pmod(draw, mixed)).alias("block"),
+        F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))).alias("other"),
     )
     corners = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     tiles = dealt.withColumns(corners).drop("other").groupBy(*_BUCKET, *corners)
@@ -124,11 +155,12 @@ def _in_tiles(
 
 
 def _grouped_points(points: DataFrame, links: DataFrame) -> DataFrame:
-    """For the ``digest`` of each point with links or copies, its ``n_links`` and its group's ``head``."""
-    components = connected_components(links.select("point", "leader").toDF("member", "group").distinct())
+    """The ``digest``, ``n_links`` and group's ``head`` of each point with links or copies."""
+    memberships = links.selectExpr("point AS member", "leader AS group").distinct()
+    components = connected_components(memberships).toDF("point", "component")
     degrees = links.groupBy("point").agg(F.sum("n_links").alias("to_others"))
     linked = materialize(
-        points.join(degrees.join(components.toDF("point", "component"), "point"), "point", "left")
+        points.join(degrees.join(components, "point"), "point", "left")
         .select(
             "digest",
             "first",
@@ -138,4 +170,4 @@ def _grouped_points(points: DataFrame, links: DataFrame) -> DataFrame:
         .where("n_links > 0")
     )
     heads = with_known_size(linked.groupBy("component").agg(F.min("first").alias("head")))
-    return materialize(enrich(linked, Lookup(heads, ["component"])).select("digest", "n_links", "head"))
+    return materialize(enrich(linked, Lookup(heads, ["component"])).drop("first", "component"))

@@ -16,6 +16,9 @@ import pyarrow as pa
 
 PLANES = 256
 
+# Points of the same ``clique`` are known to be linked, so tiles leave their pairs out.
+NO_CLIQUE = -1
+
 SUSPECTS = pa.schema([("point", pa.int64()), ("hash_table", pa.int32())])
 LINKS = pa.schema([("point", pa.int64()), ("n_links", pa.int64()), ("leader", pa.int64())])
 
@@ -48,7 +51,8 @@ class SignTables:
         chance = np.array(
             [math.comb(PLANES, d) * split**d * (1 - split) ** (PLANES - d) for d in distances]
         )
-        parted = np.array([1 - math.comb(PLANES - d, bits) / math.comb(PLANES, bits) for d in distances])
+        together = [math.comb(PLANES - d, bits) / math.comb(PLANES, bits) for d in distances]
+        parted = 1 - np.array(together)
         max_distance = next(d for d in distances if chance[d + 1 :].sum() <= 0.01 * miss_rate)
         tables = next(n for n in count(1) if chance @ parted**n <= 0.99 * miss_rate)
         return cls(threshold, bits, tables, max_distance, seed)
@@ -92,11 +96,13 @@ class SignTables:
     def _first_meetings(
         self, left: pa.Table, right: pa.Table, close: np.ndarray
     ) -> tuple[pa.Table, pa.Table, np.ndarray]:
-        """The close pairs that share no bucket of an earlier table, so that each counts once."""
+        """The close pairs that share no clique or earlier bucket, so that each counts once."""
         if left is right:
             close = np.triu(close, 1)
         left, right, close = _paired_only(left, right, close)
         if close.size:
+            ours, theirs = (side["clique"].to_numpy() for side in (left, right))
+            close &= (ours[:, None] != theirs) | (theirs == NO_CLIQUE)
             earlier = left["hash_table"][0].as_py()
             for ours, theirs in zip(self._codes(left, earlier), self._codes(right, earlier)):
                 close &= ours[:, None] != theirs
@@ -116,6 +122,12 @@ def sketch(vector: list[float | None] | None, seed: int) -> tuple[bytes | None,
     return blake2b(values.tobytes(), digest_size=16).digest(), _words(sides)
 
 
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """The vectors scaled to length one."""
+    scaled = _rescaled(vectors)
+    return scaled / np.linalg.norm(scaled, axis=-1, keepdims=True)
+
+
 @lru_cache(maxsize=8)
 def _normals(width: int, seed: int) -> np.ndarray:
     return np.random.default_rng([seed, width]).standard_normal((PLANES, width))
@@ -142,8 +154,8 @@ def _sketches(side: pa.Table) -> np.ndarray:
 def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
     """The two blocks of points that a tile compares; the same object for a block with itself."""
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    blocks = tile["block"].to_numpy()
-    return (tile, tile) if low == high else (tile.filter(blocks == low), tile.filter(blocks == high))
+    in_low = tile["block"].to_numpy() == low
+    return (tile, tile) if low == high else (tile.filter(in_low), tile.filter(~in_low))
 
 
 def _paired_only(

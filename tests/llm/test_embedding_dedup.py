@@ -7,10 +7,10 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm.embedding_dedup import drop_embedding_duplicates, embedding_groups
-from tallyhouse.llm.hyperplanes import SignTables, sketch
+from tallyhouse.llm.hyperplanes import NO_CLIQUE, SignTables, sketch
 from tallyhouse.llm.queries import embedding_components
 from tests.llm.corpus import sample_rows, with_extras
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, measured, rows_of
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
 COLUMNS = ["vec_id", "n_links", "component_id", "kept"]
@@ -55,6 +55,27 @@ def test_hot_groups_chains_and_near_misses_across_many_tiles(spark, at_scale):
     assert_rows(found.select(COLUMNS), brute_force(rows))
 
 
+def test_cliques_and_their_fringes_match_brute_force(spark):
+    random = np.random.default_rng(4)
+    centre = random.standard_normal((1, 24))
+    centres = np.repeat([*centre, *turned(centre, 0.955, random)], 200, axis=0)
+    shells = [turned(centres[::step], near, random) for step, near in [(1, 0.995), (4, 0.9874)]]
+    vectors = np.concatenate([*shells, shells[0][:50], turned(centres[::8], 0.96, random)])
+    rows = list(enumerate(vectors[::-1].tolist()))
+    table = frame(spark, [*rows, (-1, [1.0])], SCHEMA)
+    found = embedding_groups(table, miss_rate=1e-7, block_points=64)
+    assert_rows(found.select(COLUMNS), [*brute_force(rows), (-1, 0, -1, True)])
+
+
+def test_a_huge_tight_group_costs_rows_in_proportion_to_its_size(spark):
+    vectors = turned(np.ones((6000, 16)), 0.999, np.random.default_rng(5)).tolist()
+    with measured(spark) as cost:
+        found = embedding_groups(frame(spark, enumerate(vectors), SCHEMA), block_points=50)
+        assert_rows(found.groupBy("n_links", "component_id").count(), [(5999, 0, 6000)])
+    # Tiling it would shuffle each vector 120 times for a single table.
+    assert cost["shuffled"] < 20 * len(vectors)
+
+
 def test_recall_at_the_threshold_is_as_planned_with_many_bits(spark):
     random = np.random.default_rng(2)
     vectors = random.standard_normal((1500, 64))
@@ -90,7 +111,8 @@ def test_a_cosine_of_just_the_threshold_links(spark):
 
 def test_a_tile_of_near_copies_returns_rows_per_point_not_per_pair():
     vectors = turned(np.ones((500, 16)), 0.999, np.random.default_rng(3)).tolist()
-    shared = {"width": 16, "copies": 1, "hash_table": 0, "block": 0, "low": 0, "high": 0}
+    place = dict.fromkeys(["hash_table", "block", "low", "high"], 0)
+    shared = {"width": 16, "copies": 1, "clique": NO_CLIQUE, **place}
     tile = [
         {"point": point, "embedding": vector, "sketch": sketch(vector, 0)[1], **shared}
         for point, vector in enumerate(vectors)
