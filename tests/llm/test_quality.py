@@ -1,8 +1,14 @@
 """The ordinal quality model, judged on documents that it has not seen."""
 
+import math
+import re
+from itertools import groupby, pairwise
+from zlib import crc32
+
 import numpy as np
 import pytest
 
+from tallyhouse.llm import quality
 from tallyhouse.llm.ordinal import SparseRows, fit_cumulative_link
 from tallyhouse.llm.quality import fit_quality_model, keep_good, ratings_from_labels, score_quality
 from tallyhouse.llm.queries import quality_grades
@@ -22,6 +28,33 @@ def test_the_fit_recovers_known_weights_and_thresholds():
     assert np.concatenate(fitted) == pytest.approx(weights + thresholds, abs=0.08)
 
 
+def test_the_scores_match_a_plain_recomputation(spark):
+    words, shapes, thresholds = quality.WORD_BUCKETS, quality.SHAPE_BUCKETS, [-1, 0.5, 2]
+    weights = np.random.default_rng(1).integers(-8, 9, words + shapes) / 64
+
+    def shape_weight(token):
+        kinds = re.sub("[0-9]", "0", re.sub("[A-Z]", "A", re.sub("[a-z]|[^\0-\x7f]", "a", token)))
+        runs = "".join(kind for kind, _ in groupby(kinds))
+        return weights[words + 1 + crc32(runs.encode()) % (shapes - 1)]
+
+    def scores(text):
+        if not (tokens := re.findall("[^ \t-\r]+", text or "")):
+            return 0.0, 0.0
+        present = set(re.findall("(?:[a-z0-9]|[^\0-\x7f])+", text.lower()))
+        repeats = sum(one == other for one, other in pairwise(tokens))
+        shares = (sum(map(shape_weight, tokens)) + repeats * weights[words]) / len(tokens)
+        score = sum(weights[crc32(word.encode()) % words] for word in present)
+        at_most = [1 / (1 + math.exp(score + quality.SHARE_SCALE * shares - t)) for t in thresholds]
+        chances = [high - low for low, high in pairwise([0, *at_most, 1])]
+        return sum(grade * chance for grade, chance in enumerate(chances)), sum(chances[2:])
+
+    model = quality.QualityModel(np.arange(len(weights)), weights, np.array(thresholds))
+    scored = score_quality(documents(spark, ODD_TEXTS), model, min_grade=2)
+    for text, *found in rows_of(scored.select("text", "expected_grade", "tail_probability")):
+        # The model holds its features in single precision.
+        assert found == pytest.approx(scores(text), abs=1e-6)
+
+
 def test_held_out_documents_are_graded_in_order(spark, sample_dir):
     folder = sample_dir.replace("sf0.01", "sf0.1")
     docs = read_corpus_table(spark, folder, "documents")
