@@ -76,7 +76,7 @@ class WordAutomaton(NamedTuple):
         places = np.flatnonzero(self.accepts[states])
         states = states[places]
         while len(places):
-            first, end = (np.searchsorted(self.key_states, states, side) for side in ("left", "right"))
+            first, end = (self.key_states.searchsorted(states, side) for side in ("left", "right"))
             ends, runs = places[first < end] + 1, set(zip(first.tolist(), end.tolist()))
             owners = {owner for run in runs for owner in self.key_owners[slice(*run)].tolist()}
             yield ends - np.searchsorted(self.levels, states[first < end], "right"), ends, owners
@@ -98,7 +98,7 @@ def build_automaton(
             lengths.append(len(words))
             owners.append(owner)
     ids, lengths, owners = (np.array(values, np.int32) for values in (ids, lengths, owners))
-    left = np.repeat(np.cumsum(lengths, dtype=np.int32), lengths) - np.arange(len(ids), dtype=np.int32)
+    left = (np.repeat(np.cumsum(lengths), lengths) - np.arange(len(ids))).astype(np.int32)
     starts = np.flatnonzero(left >= np.repeat(np.minimum(lengths, width), lengths)).astype(np.int32)
     keys = (starts, np.minimum(left[starts], width), np.repeat(owners, lengths)[starts])
     return _grown(ids, len(word_ids) + 1, *keys), dict(word_ids)
@@ -135,5 +135,6 @@ def _grown(
             accepts[reached[ending]] = True
             pairs = np.divmod(np.unique(reached[ending] << 32 | owners[ending]), 2**32)
             owned = np.concatenate([owned, np.array(pairs, np.int32)], axis=1)
-            starts, widths, owners, reached = (of[~ending] for of in (starts, widths, owners, reached))
+            starts, widths = starts[~ending], widths[~ending]
+            owners, reached = owners[~ending], reached[~ending]
     return so_far()

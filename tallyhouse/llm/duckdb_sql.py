@@ -41,7 +41,8 @@ FILTER_INTERACTIONS = r"""
     WITH RECURSIVE letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
     beginnings(filter_order) AS (
         SELECT '' UNION ALL
-        SELECT filter_order || letter FROM beginnings JOIN letters ON NOT contains(filter_order, letter)),
+        SELECT filter_order || letter
+        FROM beginnings JOIN letters ON NOT contains(filter_order, letter)),
     steps AS (
         SELECT filter_order, strpos(filter_order, letter)::INT AS step, letter
         FROM beginnings JOIN letters ON length(filter_order) = 5),

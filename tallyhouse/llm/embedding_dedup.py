@@ -111,7 +111,7 @@ def _bucket(tables: SignTables, table: Column) -> Column:
 
 
 def _crowded_buckets(hashed: DataFrame, block_points: int) -> DataFrame:
-    """Each one's ``largest`` clique, and how many blocks hold that ``apart`` and the rest ``mixed``."""
+    """Each one's ``largest`` clique, and the blocks for that, ``apart``, and for the rest."""
     clique = F.when(F.col("clique") != NO_CLIQUE, F.struct("count", "clique"))
     counts = hashed.groupBy(*_BUCKET, "clique").count()
     sizes = counts.groupBy(*_BUCKET).agg(F.sum("count").alias("size"), F.max(clique).alias("top"))

@@ -155,7 +155,8 @@ class Outline:
         parent, (name, furniture, hidden, main) = self._open[-1], _declared(tag, attributes)
         parent.prose += tag == "br"
         # Other inline elements matter only for finding the end of furniture with the same tag.
-        if tag not in VOID_TAGS and (tag in BLOCK_TAGS or furniture or hidden or self._open_tags[tag]):
+        matters = tag in BLOCK_TAGS or furniture or hidden or self._open_tags[tag]
+        if matters and tag not in VOID_TAGS:
             path = xxh3_64_intdigest(name, parent.path)
             self._open.append(Element(tag, len(self.pieces), path, furniture, hidden, main))
             self._open_tags[tag] += 1

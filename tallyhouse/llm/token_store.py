@@ -37,7 +37,8 @@ def write_token_store(
     """Encode every whole text, append ``end_id``, and store the ids by ascending ``doc_id``.
 
     A null or empty text is just the end id. Null ids come first, rows with one id are ordered by a
-    hash of their texts, and repeated rows are each stored. The path must be new.
+    hash of their texts, and repeated rows are each stored. Further columns are not. The path must
+    be new.
 
     Args:
         index_stride: the documents per row group, the unit that indexes and Bloom filters skip.

@@ -64,7 +64,11 @@ def test_hits_match_brute_force_with_one_automaton_or_several(spark, at_scale, a
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text("abc", max_size=9), max_size=6), st.text("abcd", max_size=60), st.integers(1, 5))
+@given(
+    st.lists(st.text("abc", max_size=9), max_size=6),
+    st.text("abcd", max_size=60),
+    st.integers(1, 5),
+)
 def test_the_automaton_finds_every_key_across_its_lanes(items, text, width):
     text *= 7
     automaton, word_ids = build_automaton(enumerate(map(list, items)), width)

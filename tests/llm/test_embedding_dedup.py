@@ -106,7 +106,8 @@ def test_an_empty_table(spark):
 
 def test_a_cosine_of_just_the_threshold_links(spark):
     rows = [(1, [1.0, 0.0]), (2, [3.0, 4.0]), (3, [3.0, -4.000001])]
-    assert_rows(drop_embedding_duplicates(frame(spark, rows, SCHEMA), 0.6), [(*rows[0], 1), (*rows[2], 0)])
+    kept = drop_embedding_duplicates(frame(spark, rows, SCHEMA), 0.6)
+    assert_rows(kept, [(*rows[0], 1), (*rows[2], 0)])
 
 
 def test_a_tile_of_near_copies_returns_rows_per_point_not_per_pair():

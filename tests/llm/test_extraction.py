@@ -99,8 +99,8 @@ def test_a_notice_goes_however_short_the_articles_are(spark):
 
 def test_counting_alone_cleans_the_sample_when_its_markup_tells_nothing(spark, sample_dir):
     def disguised(page):
-        for number, tag in enumerate(("nav", "article", "footer")):
-            page = page.replace(f"<{tag}>", f'<div class="{"xyz"[number]}">').replace(f"/{tag}>", "/div>")
+        for tag, label in {"nav": "x", "article": "y", "footer": "z"}.items():
+            page = page.replace(f"<{tag}>", f"<div class={label}>").replace(f"</{tag}>", "</div>")
         return page.replace('class="ad"', 'class="w"')
 
     rows = sample_rows(sample_dir, "pages", "url", "html")

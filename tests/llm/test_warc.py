@@ -92,7 +92,8 @@ def test_no_record_is_too_large_and_none_is_held_unless_wanted():
     [found] = salvage(file, blocks=False)
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
-    assert (found.payload_bytes, f"sha1:{found.payload_digest}") == (len(payload), sha1_label(payload))
+    assert found.payload_bytes == len(payload)
+    assert f"sha1:{found.payload_digest}" == sha1_label(payload)
     assert peak < len(payload) / 5
     wordy = record(b"a").replace(b"\r\n", b"\r\nNote: " + b"x" * 20_000_000 + b"\r\n", 1)
     assert salvaged(wordy) == [b"a"]
