@@ -49,12 +49,13 @@ def name_key(name: Column | str, ignore_accents: bool = False) -> Column:
 
 @cache
 def _accent_table() -> tuple[str, str]:
-    """The accented characters and their bare forms. The marks come last, with nothing in their place."""
+    """The accented characters and their bare forms. The marks, which have none, come last."""
     unaccented = {**dict.fromkeys(ACCENTS), ord("ø"): "o"}
     small = (letter for letter in map(chr, range(0x3000)) if letter == letter.lower())
     parts = {letter: normalize("NFD", letter) for letter in small}
     bare = {letter: own.translate(unaccented) for letter, own in parts.items()}
-    changed = sorted((letter for letter in bare if bare[letter] != parts[letter]), key=bare.get, reverse=True)
+    changed = [letter for letter in bare if bare[letter] != parts[letter]]
+    changed.sort(key=lambda letter: not bare[letter])
     return "".join(changed), "".join(map(bare.get, changed))
 
 

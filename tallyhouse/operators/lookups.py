@@ -123,8 +123,8 @@ def with_known_size(table: DataFrame) -> DataFrame:
 def counted_key_copies(counts: DataFrame, key: str, count: str) -> Copies:
     """Like ``hot_key_copies`` without a pass over the rows, given their ``count`` per ``key``."""
     key_hash = F.xxhash64(F.col(key).try_cast(dict(counts.dtypes)[key]))
-    total = counts.agg(F.sum(count)).scalar()
-    copies = F.ceil(F.col(count) / F.greatest(total / (2 * shuffle_tasks(counts.sparkSession)), F.lit(1)))
+    rows_per_copy = counts.agg(F.sum(count)).scalar() / (2 * shuffle_tasks(counts.sparkSession))
+    copies = F.ceil(F.col(count) / F.greatest(rows_per_copy, F.lit(1)))
     heaviest = counts.orderBy(F.desc(count)).limit(HOT_KEYS_TRACKED).select(key_hash, copies)
     return _copies_by_hash(key_hash, dict(heaviest.collect()))
 

@@ -1,4 +1,4 @@
-"""Row numbers, running sums and ranks without sending a whole group through one task.
+"""Row numbers and ranks without sending a whole group through one task.
 
 A plain window sorts each of its partitions in a single task, which fails for a global order or a
 group with a third of the rows. Here the order is cut into blocks. The window runs inside each

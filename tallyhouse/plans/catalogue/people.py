@@ -36,7 +36,9 @@ def store_people(records: DataFrame, target: str, ignore_accents: bool = True) -
             for number, role in enumerate(ROLES)
         ).withColumnsRenamed({"name_key": "search_name", "entity_name": "person_name"})
         with materialized(_spellings(named).join(_titles(named), "search_name")) as met:
-            identities.extend(lambda known: new_members(known, met, "search_name", "person_id", _ORDER))
+            identities.extend(
+                lambda known: new_members(known, met, "search_name", "person_id", _ORDER)
+            )
             counts = met.drop("person_name")
             people.replace(identities.read().join(counts, "search_name", "left").fillna(0))
     return people.read()

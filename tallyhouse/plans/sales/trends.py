@@ -158,15 +158,14 @@ def customer_flow(star: Star) -> DataFrame:
     word, so no window is longer than the calendar.
     """
     month = F.trunc("order_date", "month").alias("month")
-    periods = F.array(
-        *(F.struct(F.lit(grain), F.lit(n), F.trunc("month", grain)) for grain, n in MONTHS_PER_GRAIN.items())
-    )
+    grains = MONTHS_PER_GRAIN.items()
+    periods = F.array(*(F.struct(F.lit(of), F.lit(n), F.trunc("month", of)) for of, n in grains))
     period = ["grain", "months", "period_start"]
     monthly = bitmaps(star.dated().sales, [month], "customer_key")
     sets = merged(monthly.select(F.inline(periods).alias(*period), "word", "bits"), period)
 
     in_time = Window.partitionBy("grain", "word").orderBy("period_start")
-    adjacent = F.add_months(F.lag("period_start").over(in_time), F.col("months")) == F.col("period_start")
+    adjacent = F.add_months(F.lag("period_start").over(in_time), "months") == F.col("period_start")
     earlier = {
         "ever": F.bit_or("bits").over(in_time.rowsBetween(Window.unboundedPreceding, -1)),
         "lately": F.when(adjacent, F.lag("bits").over(in_time)),

@@ -97,7 +97,7 @@ def consolidate_deliveries(
 
 
 def _in_range_of(batch_id: Column, deliveries: DataFrame) -> Column:
-    """A filter that spares a scan most other deliveries, as ids rise with time. A join does the rest."""
+    """Spares a scan most other deliveries, as ids rise with time. A join does the rest."""
     return batch_id.between(*deliveries.agg(F.min("batch_id"), F.max("batch_id")).first())
 
 

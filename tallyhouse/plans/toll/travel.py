@@ -47,9 +47,8 @@ def travel_times(passages: DataFrame, longest: int = LONGEST_LEG_SECONDS) -> Dat
     """
     count, stretch = F.col("count"), Window.partitionBy(*STRETCH)
     lengths = legs(passages, longest).groupBy(*STRETCH, "seconds").count()
-    shares = lengths.withColumns(
-        {"no_slower": F.sum(count).over(stretch.orderBy("seconds")), "all": F.sum(count).over(stretch)}
-    )
+    no_slower = F.sum(count).over(stretch.orderBy("seconds"))
+    shares = lengths.withColumns({"no_slower": no_slower, "all": F.sum(count).over(stretch)})
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(100 * F.col("no_slower") >= percent * F.col("all"), F.col("seconds")))

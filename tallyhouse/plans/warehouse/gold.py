@@ -82,9 +82,12 @@ def load_star_schema(
         buckets: store order lines and customers in so many sorted buckets of the customer, so that
             reports join them without a shuffle; about one per 500 MB of order lines.
     """
-    strict = {"mode": "FAILFAST", "dateFormat": "yyyy-MM-dd"}
-    files = (read_csv(spark, f"{source}/{n}.csv", SCHEMAS[n], True, multiline, **strict) for n in TABLES)
-    return store_star_schema(Star(*files), namespace, target, buckets)
+
+    def parsed(table: str) -> DataFrame:
+        strict = {"mode": "FAILFAST", "dateFormat": "yyyy-MM-dd"}
+        return read_csv(spark, f"{source}/{table}.csv", SCHEMAS[table], True, multiline, **strict)
+
+    return store_star_schema(Star(*map(parsed, TABLES)), namespace, target, buckets)
 
 
 def register_star_schema(

@@ -113,7 +113,8 @@ def read_xml(
     pieces = spark.read.text(path, lineSep=end_tag).where(chosen)
     text = F.regexp_replace("value", "(?s)<!--.*?-->", "")
 
-    misleading = rf"""(?s)<!|\x00|</{tag}\s|{start}>.*{start}|<\?xml[^>]*encoding\s*=\s*["'](?!(?i:utf-8))"""
+    other_encoding = r"""<\?xml[^>]*encoding\s*=\s*["'](?!(?i:utf-8))"""
+    misleading = rf"(?s)<!|\x00|</{tag}\s|{start}>.*{start}|{other_encoding}"
     doubtful = pieces.where(text.rlike(misleading) | ~F.is_valid_utf8("value"))
     # One path per file, which is less than Spark lists to plan the scan.
     read_whole = file.isin([name for (name,) in doubtful.select(file).distinct().collect()])

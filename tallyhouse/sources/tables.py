@@ -38,7 +38,10 @@ _COMPLETE = "_COMPLETE"
 _PARTITION_COLUMN, _EMPTIED = "_partition_column", "_emptied"
 
 # With these, Spark answers ``max`` from the statistics in the files' footers.
-_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 
 
 class Table(Protocol):

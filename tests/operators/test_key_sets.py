@@ -27,7 +27,8 @@ def test_the_filter_never_changes_the_result(spark, at_scale, words):
 
 def test_an_empty_set_matches_nothing(spark, at_scale):
     nothing = KeySet.of(spark.range(0))
-    assert (nothing.matching(spark.range(5)).count(), nothing.others(spark.range(5)).count()) == (0, 5)
+    assert nothing.matching(spark.range(5)).count() == 0
+    assert nothing.others(spark.range(5)).count() == 5
 
 
 def test_new_rows_are_found_without_shuffling_the_stored_ones(spark, at_scale):
@@ -46,7 +47,8 @@ def test_bitmaps_count_negative_and_extreme_keys_and_merge(spark):
 
 def test_totals_and_distinct_counts_agree_with_plain_aggregates(spark):
     pick = random.Random(2).choice
-    rows = [(pick([None, 1, 2]), pick([None, "", "a"]), pick(EDGES), pick([None, 3])) for _ in range(60)]
+    choices = [[None, 1, 2], [None, "", "a"], EDGES, [None, 3]]
+    rows = [tuple(map(pick, choices)) for _ in range(60)]
     table = frame(spark, [*rows, (9, None, None, None)], "team INT, label STRING, key BIGINT, n INT")
     totals = {"sum": (F.sum, F.col("n")), "low": (F.min, F.col("key"))}
     plain = [F.sum("n"), F.min("key"), F.count_distinct("label"), F.count_distinct("key")]

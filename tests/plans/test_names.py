@@ -22,7 +22,9 @@ def test_the_key_drops_every_accent_and_nothing_else(spark):
 
     names = [*map(chr, range(0x3000)), "ALe\u0308N  Søren", "Ǿ ß æ ł 한 が"]
     lowered = frame(spark, zip(names), "name STRING").select("name", F.lower("name").alias("lower"))
-    expected = [(name, "".join(map(bare, lower)).replace("ø", "o")) for name, lower in lowered.collect()]
+    expected = [
+        (name, "".join(map(bare, lower)).replace("ø", "o")) for name, lower in lowered.collect()
+    ]
     assert [key for _, key in expected[-2:]] == ["alen  soren", "o ß æ ł 한 が"]
     assert_rows(lowered.select("name", name_key("name", ignore_accents=True)), expected)
 
@@ -70,7 +72,8 @@ def test_suppliers_are_found_whatever_their_accents_only_if_asked(spark):
     customers = frame(spark, [customer(1, "A", "B", None)], "dim_customers")
     rate = Lookup(frame(spark, [("USD", 1.0)], "currency STRING, exchange_rate DOUBLE"), ["currency"])
     schema = "supplier_name STRING, contact_name STRING, phone STRING, file_path STRING, line_no INT"
-    suppliers = frame(spark, [("Café Sol", "Ida", "1", "a", 2), ("Cafè Sol", "Jo", "2", "a", 3)], schema)
+    listed = [("Café Sol", "Ida", "1", "a", 2), ("Cafè Sol", "Jo", "2", "a", 3)]
+    suppliers = frame(spark, listed, schema)
     for ignore_accents, contact in [(False, None), (True, "Ida")]:
         enriched = enrich_transactions(payments, customers, rate, suppliers, ignore_accents)
         assert_rows(enriched.select("supplier_contact_name"), [(contact,)])

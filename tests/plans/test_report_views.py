@@ -48,7 +48,8 @@ def test_a_session_with_default_settings_splits_the_views_hot_keys(spark, tmp_pa
     publish_report_views(spark, "skewed")
     day, hot = "DATE '2021-01-01'", "if(id < 400, id div 2, 0)"
     load("dim_customers", "id AS customer_key")
-    load("fact_sales", f"{hot} AS customer_key", "xxhash64(id) AS product_key", f"{day} AS order_date")
+    keys = (f"{hot} AS customer_key", "xxhash64(id) AS product_key")
+    load("fact_sales", *keys, f"{day} AS order_date")
     sheet = "if(id < 400 AND id % 2 = 0, 'vaccinations', 'deaths') AS sheet"
     place = (f"{hot} AS location_name", f"{day} AS report_date", "'Here' AS continent")
     load("epidemic_days", *place, sheet, "xxhash64(id) AS population")

@@ -253,11 +253,12 @@ def test_every_reason_for_quarantining_an_order_line(check):
 def test_cost_bands_and_buyers_of_serviced_products(check):
     costs = [99, 100, 500, 501, 1000, 1001, None]
     care = ["Yes", "yes", "No", None, "Yes", "No", "No"]
+    bought = [(0, 1), (4, 1), (1, 2), (3, 3), (0, 9)]
     check(
         {
-            "dim_products": [product(n, "P", None, None, *pair) for n, pair in enumerate(zip(costs, care))],
+            "dim_products": [product(n, "P", None, None, costs[n], care[n]) for n in range(7)],
             "dim_customers": [customer(key, "A", "B", None) for key in (1, 2, 3)],
-            "fact_sales": [sale("A", *keys, None, 1) for keys in [(0, 1), (4, 1), (1, 2), (3, 3), (0, 9)]],
+            "fact_sales": [sale("A", *keys, None, 1) for keys in bought],
         },
         product_cost_segments=[("Below 100", 1), ("100-500", 2), ("500-1000", 2), ("Above 1000", 2)],
         maintenance_product_buyers=[(1, "C1", "Avaria", "c1@example.test")],
@@ -334,7 +335,8 @@ def test_neighbours_and_occupations(check):
 
 
 def test_plaza_summary_and_request_dates(check):
-    lines = [(1, FEB, "vehicle", n, f"{n},noon,42,{kind},2,K") for n, kind in [(1, "car"), (2, "CAR")]]
+    kinds = {1: "car", 2: "CAR"}
+    lines = [(1, FEB, "vehicle", n, f"{n},noon,42,{kinds[n]},2,K") for n in kinds]
     lines += [(1, JAN, "plaza", n, f"{n}\tnoon\t42\tcar\t2\t4000\tP") for n in (1, 2)]
     lines += [(1, FEB, "payment", n, f"{PAID}TAG KC200") for n in (1, 2, 3)]
     days = ["2024-01-06", "2024-01-06", None, "0999-02-03"]
@@ -343,6 +345,9 @@ def test_plaza_summary_and_request_dates(check):
             "toll_lines": lines,
             "financial_transactions": [payment(n, 1, "S", days[n], None, None) for n in range(4)],
         },
-        toll_plaza_payment_summary=[(JAN, "4000", "CAR", "TAG", 2, 1), (FEB, None, None, "TAG", 1, 0)],
+        toll_plaza_payment_summary=[
+            (JAN, "4000", "CAR", "TAG", 2, 1),
+            (FEB, None, None, "TAG", 1, 0),
+        ],
         rate_request_dates=[("2024-01-06",), ("0999-02-03",)],
     )

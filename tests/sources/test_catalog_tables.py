@@ -47,7 +47,8 @@ def folder(tmp_path):
 def namespace(spark, folder):
     name = f"tables_{uuid.uuid4().hex}"
     create_namespace(spark, name, folder)
-    create_tables(spark, name, {"items": "id BIGINT, code VARCHAR(3)", "owners": "id BIGINT, age INT"})
+    schemas = {"items": "id BIGINT, code VARCHAR(3)", "owners": "id BIGINT, age INT"}
+    create_tables(spark, name, schemas)
     return name
 
 
@@ -102,7 +103,8 @@ def test_a_bucket_join_shuffles_nothing_and_spreads_a_hot_key(spark, namespace,
         found = rows_of(joined)
     assert cost["shuffled"] == 0
     assert_rows(items.join(owners, "id", "inner" if required else "left"), found)
-    hot_rows = [count for _, count in joined.where("id = 7").groupBy(F.spark_partition_id()).count().collect()]
+    per_task = joined.where("id = 7").groupBy(F.spark_partition_id()).count()
+    hot_rows = [count for _, count in per_task.collect()]
     assert max(hot_rows) <= sum(hot_rows) / 2
 
 

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.key_sets import KeySet
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.tables import ParquetTable
-from tests.support import Stopped, assert_rows, measured, parquet_files, rows_of, settings, stopping_at
+from tests.support import (
+    Stopped,
+    assert_rows,
+    measured,
+    parquet_files,
+    rows_of,
+    settings,
+    stopping_at,
+)
 
 
 @pytest.fixture

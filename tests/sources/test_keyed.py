@@ -7,7 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.finance.corrections import ChangeReport, apply_change, compact_table, start_table
+from tallyhouse.plans.finance.corrections import (
+    ChangeReport,
+    apply_change,
+    compact_table,
+    start_table,
+)
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import ParquetTable
