@@ -24,6 +24,7 @@ from xxhash import xxh64_intdigest
 from tallyhouse.llm.columns import document_key, text_or_empty
 from tallyhouse.llm.workers import prepare_workers, with_computed
 from tallyhouse.operators.graph import connected_components
+from tallyhouse.operators.key_sets import KeySet
 from tallyhouse.operators.lookups import Lookup, enrich
 from tallyhouse.operators.selection import first_per_key
 from tallyhouse.sources.workspace import materialize
@@ -52,7 +53,8 @@ def near_duplicate_groups(
     """``doc_id``, ``fingerprint`` and ``component_id`` of every row, repeated ones too.
 
     Documents link if their fingerprints differ in at most ``max_distance`` bits. A component's id
-    is the smallest ``doc_id`` that links reach; it is null only if all those ids are.
+    is the smallest ``doc_id`` that links reach; it is null only if all those ids are. Further
+    columns are left out.
     """
     grouped = _with_first_of_group(docs, shingle_words, max_distance)
     return grouped.select("key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
@@ -61,14 +63,20 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """One unchanged row of each of the ``near_duplicate_groups``: one with the smallest id."""
+    """One unchanged row of each of the ``near_duplicate_groups``: one with the smallest id.
+
+    Texts that have no duplicate stay where they are.
+    """
     grouped = _with_first_of_group(docs, shingle_words, max_distance)
-    dropped = grouped.where(F.col("key") != F.col("first")).select("key").distinct()
-    # With exactly the stored keys' type, the window and the join share one shuffle.
-    key = document_key().cast(dropped.schema["key"].dataType)
-    packed = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    single = first_per_key(packed, ["key"], ["key"])
-    return single.join(dropped, "key", "left_anti").select("row.*")
+    counted = grouped.groupBy("key", (F.col("key") == F.col("first")).alias("stays")).count()
+    affected = materialize(counted.where("count > 1 OR NOT stays"))
+    packed = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
+    untouched = KeySet.of(affected.select("key")).others(packed, copies=1)
+    repeated = affected.where("stays").select("key")
+    if repeated.isEmpty():
+        return untouched.select("row.*")
+    once = first_per_key(KeySet.of(repeated).matching(packed), ["key"], ["key"])
+    return untouched.union(once).select("row.*")
 
 
 def fingerprint_components(
