@@ -24,6 +24,18 @@ def unit(points: np.ndarray) -> np.ndarray:
     return points / np.linalg.norm(points, axis=-1, keepdims=True).clip(1e-300)
 
 
+def lifted(vectors: np.ndarray, radius: float) -> np.ndarray:
+    """Vectors no longer than ``radius``, raised onto the unit sphere along one more axis."""
+    scaled = vectors / radius
+    height = np.sqrt((1 - np.sum(scaled**2, axis=-1, keepdims=True)).clip(0))
+    return np.concatenate([scaled, height], axis=-1)
+
+
+def on_equator(queries: np.ndarray) -> np.ndarray:
+    """Queries on that sphere, at height zero, so that a larger inner product is a smaller distance."""
+    return np.concatenate([unit(queries), np.zeros((*queries.shape[:-1], 1))], axis=-1)
+
+
 def distances(products: np.ndarray) -> np.ndarray:
     """The distances of unit vectors with these inner products; never quite zero, for ratios."""
     return np.sqrt((2 - 2 * products).clip(1e-14))

@@ -6,7 +6,9 @@ lists whose centroids are within a ratio of the nearest one's distance, and is s
 against their vectors in tiles of bounded size.
 
 Near lists share a shelf. A vector or query is shuffled once per shelf, however many of the lists on
-it are its own, and a tile returns only each query's best.
+it are its own, and a tile returns only each query's best. Lists that come out too long, as all do in
+a large table, are split under graphs of their own (see ``list_tree``), so a query's work follows the
+depth of that tree and not the size of the table.
 
 Tables have ``vec_id`` and ``embedding``. A row with a null id, or whose vector is null, empty, zero
 or has a null or non-finite component, takes no part. Shorter vectors count as padded with zeros.
@@ -18,6 +20,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +28,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.centroids import CentroidGraph, balanced_centroids, distances, shelves, unit
+from tallyhouse.llm.centroids import CentroidGraph, balanced_centroids, distances, on_equator, shelves
 from tallyhouse.llm.columns import bounded_sample
 from tallyhouse.llm.list_scoring import SCORES, as_matrix, best_scores
+from tallyhouse.llm.list_tree import PLACED, Level, ListRules, descend, holds_more, split_long_lists
 from tallyhouse.llm.workers import prepare_workers, with_computed
 from tallyhouse.operators.lookups import Lookup, enrich
 from tallyhouse.sources.workspace import materialize
@@ -45,30 +49,27 @@ class VectorIndex:
     """Posting lists over all usable ``rows``.
 
     Attributes:
-        distinct: each different vector, under its smallest id, with the ``lists`` that it is in.
-        sizes: the length of each list.
-        shelves: the shelf of each list.
-        graph: the ``CentroidGraph``.
+        distinct: each different vector, under its smallest id, with its top ``lists``.
+        postings: those vectors on each ``shelf`` where they are in some unsplit ``lists``.
+        graph: the ``CentroidGraph`` of the top lists.
+        sizes: the length of each top list, before any split.
+        shelves: the shelf of each top list.
+        levels: the splits below them, from the top down.
     """
 
     rows: DataFrame
     distinct: DataFrame
-    sizes: np.ndarray
-    shelves: list[int]
-    replicas: int
+    postings: DataFrame
     graph: Broadcast
+    sizes: np.ndarray
+    shelves: list[str]
+    levels: list[Level]
+    rules: ListRules
 
     @property
     def width(self) -> int:
         """The length of the longest vector."""
-        return self.graph.value.centroids.shape[1] - 1
-
-    @property
-    def postings(self) -> DataFrame:
-        """The distinct vectors, replicated to each ``shelf`` that has one of their lists."""
-        shelf_of = f"array({', '.join(map(str, self.shelves))})"
-        own = F.expr(f"array_distinct(transform(lists, list -> {shelf_of}[list]))")
-        return self.distinct.withColumn("shelf", F.explode(own))
+        return self.rules.width
 
 
 def build_index(
@@ -83,8 +84,9 @@ def build_index(
 
     Args:
         list_vectors: how many vectors should have the same nearest centroid.
-        max_lists: the most centroids, which bounds the graph. Beyond it the lists grow.
-        sample_rows: the most vectors on which the centroids are fitted.
+        max_lists: the most centroids in the top graph, which every task holds. Any list with over
+            twice ``list_vectors`` times ``replicas`` vectors is split further.
+        sample_rows: the most vectors on which the top centroids are fitted.
         replicas: in how many lists a vector may be.
         closure_ratio: how many times as far as the nearest a further list's centroid may be.
     """
@@ -97,17 +99,18 @@ def build_index(
     total, width, radius = distinct.agg(
         F.count("*"), F.max(F.size("embedding")), F.max(length)
     ).first()
+    block_rows = _side(BLOCK_QUERIES, width)
+    rules = ListRules(width or 0, radius, list_vectors, replicas, closure_ratio, block_rows)
     centroids = np.ones((1, 1))
     if total:
         sample = bounded_sample(distinct, "vec_id", sample_rows).toArrow()
         lists = min(math.ceil(total / list_vectors), max_lists, sample.num_rows)
-        centroids = balanced_centroids(_lifted(as_matrix(sample, width), radius), lists)
+        centroids = balanced_centroids(rules.points(sample), lists)
     graph = vectors.sparkSession.sparkContext.broadcast(CentroidGraph.over(centroids))
 
     def posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = _lifted(as_matrix(pa.table(batch), width), radius)
-            chosen = graph.value.closure(points, replicas, closure_ratio)
+            chosen = graph.value.closure(rules.points(pa.table(batch)), replicas, closure_ratio)
             bounds = np.cumsum([0, *(chosen >= 0).sum(axis=1)])
             yield batch.append_column("lists", pa.ListArray.from_arrays(bounds, chosen[chosen >= 0]))
 
@@ -115,8 +118,11 @@ def build_index(
     sizes = np.zeros(len(centroids), int)
     for number, size in listed.select(F.explode("lists")).groupBy("col").count().collect():
         sizes[number] = size
-    shelved = shelves(graph.value.centroids, sizes, _side(PAGE_VECTORS, width))
-    return VectorIndex(rows, listed, sizes, shelved.tolist(), replicas, graph)
+    shelf_of = list(map(str, shelves(graph.value.centroids, sizes, _side(PAGE_VECTORS, width))))
+    postings, levels = _shelved(listed, shelf_of, replicas), []
+    if sizes.max() > rules.longest:
+        postings, levels = split_long_lists(postings, rules)
+    return VectorIndex(rows, listed, postings.select(*PLACED), graph, sizes, shelf_of, levels, rules)
 
 
 def nearest_neighbours(
@@ -128,7 +134,7 @@ def nearest_neighbours(
     smaller id. By default the pruning ``ratio`` is the one that ``calibrated_ratio`` measures.
     """
     ratio = ratio or calibrated_ratio(index, queries, k)
-    probes = _probes(index, _usable(queries), k, ratio)
+    probes = _probes(index, _usable(queries), k, ratio).select(*PLACED)
     return _ranked_rows(index, _scored(probes, index.postings, index.width, k), k)
 
 
@@ -145,20 +151,55 @@ def calibrated_ratio(
 
     Their true neighbours come from brute force over all vectors.
     """
-    sample = _in_one_list(bounded_sample(_usable(queries), "vec_id", sample_queries, 1)).toArrow()
-    truth = _best(_scored_in_place(index, sample, k), k).select("query_id", "vec_id")
-    homes = index.distinct.select("vec_id", "lists").join(F.broadcast(materialize(truth)), "vec_id")
-    centroids = index.graph.value.centroids[:, :-1]
-    apart = {
-        vec_id: distances(centroids @ unit(_padded(query, index.width)))
-        for vec_id, query in zip(sample["vec_id"].to_pylist(), sample["embedding"].to_pylist())
-    }
+    sample = bounded_sample(_usable(queries), "vec_id", sample_queries, 1)
+    asked = _in_one_list(sample).toArrow()
+    truth = materialize(_best(_scored_in_place(index, asked, k), k).select("query_id", "vec_id"))
+    homes = index.distinct.select("vec_id", "lists").join(F.broadcast(truth), "vec_id")
+    products = on_equator(as_matrix(asked, index.width)) @ index.graph.value.centroids.T
+    apart = dict(zip(asked["vec_id"].to_pylist(), distances(products)))
     needed = [apart[query][lists].min() / apart[query].min() for _, lists, query in homes.collect()]
-    ratio = float(np.quantile([1.0, *needed], recall, method="higher")) * (1 + 1e-9)
+    ratio = _covering(needed, recall)
+    if index.levels:
+        ratio = _ratio_below_splits(index, materialize(sample), truth, k, recall, ratio)
     log.info("a distance ratio of %.4f reaches a recall of %.2f on the sample", ratio, recall)
     return ratio
 
 
+def _covering(needed: list[float], share: float) -> float:
+    """A ratio just above this share of the needed ones."""
+    return float(sorted([1.0, *needed])[math.ceil(share * len(needed))]) * (1 + 1e-9)
+
+
+def _ratio_below_splits(
+    index: VectorIndex, sample: DataFrame, truth: DataFrame, k: int, recall: float, ratio: float
+) -> float:
+    """Lead the sample down at ever wider ratios, until it shows which one finds enough of the truth.
+
+    The truth has ``k + 1`` rows for each query of the bounded sample.
+    """
+    members = index.postings.select("vec_id", "shelf", F.explode("lists").alias("list"))
+    homes = materialize(members.join(F.broadcast(truth), "vec_id"))
+    while True:
+        ratio = max(ratio, 1.05) ** 2
+        visits = _probes(index, sample, k, ratio).select(
+            F.col("vec_id").alias("query_id"), "shelf", F.explode("stretches").alias("list", "stretch")
+        )
+        met = homes.join(visits, ["query_id", "shelf", "list"], "left")
+        least = met.groupBy("query_id", "vec_id").agg(F.min("stretch").alias("stretch"))
+        covering = _covering([row.stretch or math.inf for row in least.collect()], recall)
+        if covering < math.inf:
+            return covering
+
+
+def _shelved(listed: DataFrame, shelf_of: list[str], replicas: int) -> DataFrame:
+    """Each vector once for each ``shelf`` that has some of its top ``lists``."""
+    names = F.split(F.lit(",".join(shelf_of)), ",")
+    own = F.explode(F.array_distinct(F.transform("lists", lambda number: names[number])))
+    placed = listed.withColumn("budget", (replicas / F.size("lists")).cast("int"))
+    here = F.filter("lists", lambda number: names[number] == F.col("shelf"))
+    return placed.withColumn("shelf", own).withColumn("lists", here)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
@@ -167,21 +208,23 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _probes(index: VectorIndex, queries: DataFrame, k: int, ratio: float) -> DataFrame:
     """Each query once for each ``shelf`` on which pruning leaves it some ``lists``."""
-    graph, sizes, replicas, width = index.graph, index.sizes, index.replicas, index.width
-    shelf_of = index.shelves
-
-    def enough(lists: list[int]) -> bool:
-        return max(sizes[lists].max(), sizes[lists].sum() / replicas) > k
+    graph, width, shelf_of = index.graph, index.width, index.shelves
+    enough = partial(holds_more, index.sizes, index.rules.replicas, k)
 
-    def visits(query: list[float]) -> tuple[list[tuple[int, list[int]]]]:
-        by_shelf = defaultdict(list)
-        for number in graph.value.search(np.append(unit(_padded(query, width)), 0), ratio, enough):
-            by_shelf[shelf_of[number]].append(number)
-        return (list(by_shelf.items()),)
+    def visits(query: list[float]) -> tuple[list[tuple]]:
+        point, by_shelf = on_equator(_padded(query, width)), defaultdict(dict)
+        lists = graph.value.search(point, ratio, enough)
+        apart = distances(graph.value.centroids[lists] @ point)
+        for number, stretch in zip(lists, (apart / apart.min()).tolist()):
+            by_shelf[shelf_of[number]][number] = stretch
+        return ([(shelf, list(own), list(own.items())) for shelf, own in by_shelf.items()],)
 
-    columns = "visits ARRAY<STRUCT<shelf INT, lists ARRAY<INT>>>"
-    routed = materialize(with_computed(queries, ["embedding"], columns, lambda: visits))
-    return routed.select("vec_id", "embedding", F.inline("visits"))
+    columns = "visits ARRAY<STRUCT<shelf STRING, lists ARRAY<INT>, stretches MAP<INT, DOUBLE>>>"
+    # On the way down a query's visits meet in one place, so its repeats must not come along.
+    asking = queries.distinct() if index.levels else queries
+    routed = materialize(with_computed(asking, ["embedding"], columns, lambda: visits))
+    top = routed.select("vec_id", "embedding", F.inline("visits"))
+    return descend(top, index.levels, index.rules, k, ratio)
 
 
 def _in_one_list(vectors: DataFrame) -> DataFrame:
@@ -214,11 +257,10 @@ def _scored(probes: DataFrame, postings: DataFrame, width: int, k: int) -> DataF
         return side.groupBy("shelf").agg(F.ceil(F.count("*") / _side(rows, width)).alias(name))
 
     blocks, pages = pieces(probes, BLOCK_QUERIES, "block"), pieces(postings, PAGE_VECTORS, "page")
-    # One row per shelf, and their number is bounded.
-    grids = F.broadcast(materialize(blocks.join(pages, "shelf")))
+    grids = Lookup(materialize(blocks.join(pages, "shelf")), ["shelf"], required=True)
 
     def tiled(side: DataFrame, split: str, copied: str) -> GroupedData:
-        own = side.join(grids, "shelf").withColumn(split, F.pmod(F.xxhash64("vec_id"), split))
+        own = enrich(side, grids).withColumn(split, F.pmod(F.xxhash64("vec_id"), split))
         every = own.withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
         return every.groupBy("shelf", "block", "page")
 
@@ -253,13 +295,3 @@ def _ranked_rows(index: VectorIndex, found: DataFrame, k: int) -> DataFrame:
 
 def _padded(vector: list[float], width: int) -> np.ndarray:
     return np.array(vector[:width] + [0.0] * (width - len(vector)), float)
-
-
-def _lifted(vectors: np.ndarray, radius: float) -> np.ndarray:
-    """Vectors no longer than ``radius``, raised onto the unit sphere along one more axis.
-
-    Queries are zero on that axis, so the order of their inner products becomes one of distances.
-    """
-    scaled = vectors / radius
-    height = np.sqrt((1 - np.sum(scaled**2, axis=-1, keepdims=True)).clip(0))
-    return np.concatenate([scaled, height], axis=-1)

@@ -1,18 +1,24 @@
 """The vector index against brute force."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import list_scoring, neighbours
+from tallyhouse.llm import list_scoring, list_tree, neighbours
 from tallyhouse.llm.centroids import CentroidGraph, balanced_centroids, distances, shelves, unit
 from tallyhouse.llm.list_scoring import best_scores
-from tallyhouse.llm.neighbours import build_index, exact_neighbours, nearest_neighbours
+from tallyhouse.llm.neighbours import (
+    build_index,
+    calibrated_ratio,
+    exact_neighbours,
+    nearest_neighbours,
+)
 from tallyhouse.llm.queries import embedding_neighbours
 from tests.llm.corpus import sample_rows, with_extras
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, frame, rows_of
 
 VECTORS = "vec_id BIGINT, embedding ARRAY<FLOAT>"
 
@@ -104,6 +110,46 @@ def test_recall_with_unequal_lengths_a_hot_vector_and_split_lists(spark, at_scal
     assert_recall(nearest_neighbours(index, vectors.where("vec_id % 20 = 0"), 10), rows, 10)
 
 
+def list_members(index):
+    postings = rows_of(index.postings.select("vec_id", "shelf", "lists"))
+    return [(vec_id, (shelf, number)) for vec_id, shelf, lists in postings for number in lists]
+
+
+def test_long_lists_are_split_over_several_levels_and_recall_holds(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(list_tree, "FANOUT", 10)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 100)
+    rows = list(enumerate(clustered(3000, 8).astype("f4").tolist()))
+    vectors = with_extras(spark, rows, VECTORS)
+    index = build_index(vectors, list_vectors=24, max_lists=2, replicas=3)
+    ids, lists = map(Counter, zip(*list_members(index)))
+    assert len(index.levels) >= 2 and max(lists.values()) <= 2 * 24 * 3
+    assert len(ids) == 3000 and 1 < max(ids.values()) <= 3
+    assert_recall(nearest_neighbours(index, vectors.where("vec_id % 20 = 0"), 10), rows, 10)
+
+
+def test_a_query_meets_no_more_vectors_in_a_table_ten_times_as_large(spark):
+    def products_per_query(count):
+        rows = list(enumerate(unit(clustered(count, 4)).astype("f4").tolist()))
+        vectors = frame(spark, rows, VECTORS)
+        index, queries = build_index(vectors, 32, max_lists=8), vectors.where("vec_id < 100")
+        probes = neighbours._probes(index, queries, 10, calibrated_ratio(index, queries, 10))
+        sizes = Counter(place for _, place in list_members(index))
+        visits = rows_of(probes.select("shelf", "lists"))
+        return sum(sizes[shelf, number] for shelf, lists in visits for number in lists) / 100
+
+    assert products_per_query(30_000) < 1.5 * products_per_query(3000)
+
+
+def test_split_lists_give_all_rows_if_fewer_than_asked_and_inseparable_ones_stay(spark):
+    alike = [[n * 2.0**-100, 2.0**-100] for n in range(30)]
+    rows = list(enumerate(clustered(40, 2).astype("f4").tolist() + alike))
+    vectors = with_extras(spark, rows + rows[:3], VECTORS)
+    index = build_index(vectors, list_vectors=4, max_lists=2, replicas=1)
+    assert max(Counter(place for _, place in list_members(index)).values()) >= 30
+    found = nearest_neighbours(index, vectors.where("vec_id < 5"), 100, ratio=1)
+    assert_rows(found, by_brute_force(rows, range(5), 100))
+
+
 def test_every_block_meets_every_page_in_the_exact_search(spark, at_scale, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 4)
     monkeypatch.setattr(neighbours, "PAGE_VECTORS", 30)
