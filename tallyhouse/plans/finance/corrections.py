@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.key_sets import KeySet
 from tallyhouse.operators.lookups import Lookup, enrich
 from tallyhouse.sources.keyed import KeyedTable
+from tallyhouse.sources.pending import folded_table
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.workspace import materialized
 
@@ -72,10 +73,16 @@ def apply_change(
     return apply_batch(stored, spark.read.parquet(batch), change_no)
 
 
-def compact_table(spark: SparkSession, table: str, key: str, sequence: str | None = None) -> None:
+def compact_table(
+    spark: SparkSession, table: str, key: str | None = None, sequence: str | None = None
+) -> None:
     """Fold a table's pending changes into its files, so that any Parquet reader sees them.
 
     Args:
-        sequence: the column that decides between the rows of a key, if the table was fed with one.
+        key: by default the one that the changes were made with, together with their sequence.
+        sequence: the column that decides between the rows of a ``key``, if one was used.
     """
-    KeyedTable(ParquetTable.existing(spark, table), key, sequence).compact()
+    if key is None:
+        folded_table(spark, table)
+    else:
+        KeyedTable(ParquetTable.existing(spark, table), key, sequence).compact()

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.plans.staff.directory import PERSON
 from tallyhouse.sources.datasets import SCHEMAS
 from tallyhouse.sources.locations import open_table
-from tallyhouse.sources.tables import ParquetTable, Table
+from tallyhouse.sources.pending import folded_table
+from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.sinks import Progress, append_to_table
 from tallyhouse.streaming.sources import BATCH_BYTES, stream_parquet
 
@@ -32,12 +33,13 @@ def purge_retired_staff(
 ) -> PurgeReport:
     """Delete the staff who have reached an age; those of unknown age stay.
 
-    The purge can be stopped and repeated at will, and rewrites nothing when nobody is due.
+    The purge can be stopped and repeated at will. It first folds in any pending corrections, and
+    otherwise rewrites nothing when nobody is due.
 
     Args:
         table: a Parquet folder with an ``age`` column. Partitions without anybody due stay as is.
     """
-    return PurgeReport(ParquetTable.existing(spark, table).delete(F.col("age") >= age_limit))
+    return PurgeReport(folded_table(spark, table).delete(F.col("age") >= age_limit))
 
 
 def propagate_inserts(

@@ -5,16 +5,18 @@ delta of new rows and of markers for deleted keys. Reading lets the deltas overr
 and then they are merged with each other, and once they are large, folded into the table.
 
 A delta counts from the moment at which its receipt, an empty file, exists. So wherever a job stops,
-the table reads as before a change or as after it.
+the table reads as before a change or as after it. Each delta notes the table's key and columns, so
+that a job which is given only the folder can resolve it, and none resolves it in another way.
 """
 
+import json
 import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +33,8 @@ _DELETED, _POSITION = "_deleted", "_position"
 # The labels of housekeeping: several deltas merged into one, and all of them folded into the table.
 _MERGED, _FOLDED = "merged", "folded"
 
+_LAYOUT = "_layout.json"
+
 
 class _Delta(NamedTuple):
     """The ``last`` write so far, which stands for all those from the ``first`` on."""
@@ -68,6 +72,17 @@ class KeyedTable:
     max_deltas: int = 8
     fold_share: float = 0.25
 
+    @classmethod
+    def with_deltas(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
+        """The table in a folder as its pending deltas describe it; ``None`` if it has none."""
+        unknown = cls(ParquetTable(spark, path, schema=""), key="")
+        if not (pending := unknown._unfolded()):
+            return None
+        if not (noted := unknown._layout(pending[-1])):
+            raise ValueError(f"the deltas of {path} do not name their key; compact it with that key")
+        base = ParquetTable(spark, path, noted["schema"], noted["partition_by"])
+        return cls(base, noted["key"], noted["sequence"])
+
     def read(self) -> DataFrame:
         """The current rows. Those that no delta overrides are not shuffled."""
         stored, pending = self._stored(), self._pending()
@@ -81,6 +96,13 @@ class KeyedTable:
         """Whether a change was applied, however long ago."""
         return any(delta.label == _label(change_id) for delta in self._history())
 
+    def overrides_any(self, rows: DataFrame) -> bool:
+        """Whether a pending delta has the key of one of the rows."""
+        if not (pending := self._pending()):
+            return False
+        changed = KeySet.of(self._latest(pending).select(self.key))
+        return not changed.matching(rows.select(self.key)).isEmpty()
+
     def upsert(self, batch: DataFrame, change_id: str | int) -> int | None:
         """Insert or overwrite whole rows, and return how many; ``None`` if that was done before.
 
@@ -132,6 +154,7 @@ class KeyedTable:
         if self.has_change(change_id):
             log.info("%s already has the change %s", self.base.path, change_id)
             return None
+        self._require_same_key(self._unfolded())
         if not Location(self.base.spark, self.base.path).names():
             # A file without rows tells later jobs the table's columns.
             self.base.replace(self.base.spark.range(0).drop("id"))
@@ -144,6 +167,9 @@ class KeyedTable:
         placed = conform(rows.withColumn(_POSITION, F.lit(delta.last)), self._delta_schema)
         folder = str(self._folder(delta))
         count = count_while(placed, lambda counted: counted.write.parquet(folder, "overwrite"))
+        columns = {"schema": self.base.schema, "partition_by": self.base.partition_by}
+        layout = {"key": self.key, "sequence": self.sequence, **columns}
+        (self._folder(delta) / _LAYOUT).write(json.dumps(layout).encode())
         self._receipt(delta).touch()
         return count
 
@@ -190,6 +216,21 @@ class KeyedTable:
 
     def _pending(self) -> list[_Delta]:
         """The deltas that a read has to apply, oldest first."""
+        pending = self._unfolded()
+        self._require_same_key(pending)
+        return pending
+
+    def _require_same_key(self, pending: Sequence[_Delta]) -> None:
+        noted = self._layout(pending[-1]) if pending else None
+        if noted and (noted["key"], noted["sequence"]) != (self.key, self.sequence):
+            order = f"the sequence {noted['sequence']}" if noted["sequence"] else "no sequence"
+            raise ValueError(f"{self.base.path} has deltas with the key {noted['key']} and {order}")
+
+    def _layout(self, delta: _Delta) -> dict | None:
+        note = self._folder(delta) / _LAYOUT
+        return json.loads(note.read()) if note.exists() else None
+
+    def _unfolded(self) -> list[_Delta]:
         pending: list[_Delta] = []
         for delta in self._history():
             pending = [*(older for older in pending if older.last < delta.first), delta]

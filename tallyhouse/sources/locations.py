@@ -4,18 +4,21 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.sources.datasets import SCHEMAS
 from tallyhouse.sources.jdbc import JdbcTable
-from tallyhouse.sources.tables import ParquetTable, Table
+from tallyhouse.sources.pending import current_table
+from tallyhouse.sources.tables import Table
 
 
 def open_table(spark: SparkSession, location: str, schema: str, key: str | None = None) -> Table:
     """The table at ``<jdbc url>#<table or (query) alias>``, or else in a Parquet folder.
 
+    A folder is read together with any keyed changes that are pending beside it.
+
     Args:
         schema: the columns of a Parquet folder, as DDL or as the name of an input table.
         key: an integer column by which reads from a database are split over several connections.
     """
     if not location.startswith("jdbc:"):
-        return ParquetTable(spark, location, SCHEMAS.get(schema, schema))
+        return current_table(spark, location, SCHEMAS.get(schema, schema))
     url, separator, name = location.rpartition("#")
     if not separator:
         raise ValueError("write a database table as <jdbc url>#<table>")

@@ -109,14 +109,15 @@ class ParquetTable:
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> "ParquetTable":
-        """A table with whatever columns it was stored with, and at most one partition column."""
+        """A table with the columns of all its files, and at most one partition column."""
         folder = Location(spark, path)
         cls(spark, path, schema="").recover()
         partition = next(filter(_is_partition, folder.names()), None)
         if partition and any(map(_is_partition, (folder / partition).names())):
             raise ValueError(f"{path} is partitioned by several columns")
         column = partition and partition.partition("=")[0]
-        return cls(spark, path, spark.read.parquet(path).schema.toDDL(), column)
+        # By the columns of a single file, a rewrite would strip the other files of theirs.
+        return cls(spark, path, spark.read.parquet(path, mergeSchema=True).schema.toDDL(), column)
 
     def create_if_missing(self) -> "ParquetTable":
         """Make the table readable, as an empty one if it is new."""
