@@ -3,6 +3,7 @@
 A delivery belongs to the earliest day on which any of it came.
 """
 
+import re
 from collections.abc import Mapping
 from datetime import date
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import first_label
 from tallyhouse.operators.lookups import Lookup, enrich, keep_matching
 from tallyhouse.plans.toll.deliveries import FILE_KINDS, write_consolidated
+from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.lines import numbered, scan_lines
 from tallyhouse.sources.workspace import materialize
 
@@ -51,13 +53,16 @@ def read_deliveries(
 ) -> DataFrame:
     """The lines of these days' deliveries. No file outside the range of their ids is opened.
 
+    The whole folder is listed once, and then only the days on which some of these deliveries came.
+
     Raises:
         ValueError: if two files of a delivery match the same of the ``names``.
     """
     listed = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     files = listed.select("path").withColumns(_labels(F.col("path"), names))
     due = materialize(delivery_dates(files, first, last).select("batch_id"))
-    known = keep_matching(files.where(F.col("file_kind").isin(*FILE_KINDS)), due)
+    own = keep_matching(files, due)
+    known = own.where(F.col("file_kind").isin(*FILE_KINDS))
     paths = known.groupBy("batch_id", "file_kind").agg(
         F.min("path").alias("one"), F.max("path").alias("another")
     )
@@ -65,7 +70,7 @@ def read_deliveries(
         raise ValueError(f"two {twice.file_kind} files: {twice.one} and {twice.another}")
 
     is_due = _in_range_of(_labels(F.col("_metadata.file_path"), names)["batch_id"], due)
-    lines = numbered(scan_lines(spark, folder, files=is_due, nested=True))
+    lines = numbered(scan_lines(spark, _day_folders(own, folder), files=is_due, nested=True))
     labelled = keep_matching(lines.withColumns(_labels(F.col("file_path"), names)), due)
     return labelled.withColumnRenamed("line", "raw_line").drop("file_path")
 
@@ -96,6 +101,16 @@ def consolidate_deliveries(
     return load_days(read_deliveries(spark, source, names, first, last), output, first, last)
 
 
+def _day_folders(files: DataFrame, folder: str) -> list[str]:
+    """Patterns for the folders, one per day, that hold the files; else just the given folder."""
+    days = files.select(F.regexp_extract("path", "(.*?/batch_date=[^/]+)/", 1)).distinct()
+    found = [day for (day,) in days.collect()]
+    root = f"{Location(files.sparkSession, folder)}/"
+    if not all(day.startswith(root) for day in found):
+        return [folder]
+    return sorted(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", day) for day in found)
+
+
 def _in_range_of(batch_id: Column, deliveries: DataFrame) -> Column:
     """Spares a scan most other deliveries, as ids rise with time. A join does the rest."""
     return batch_id.between(*deliveries.agg(F.min("batch_id"), F.max("batch_id")).first())

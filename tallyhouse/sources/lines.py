@@ -37,7 +37,7 @@ def lines_of(files: DataFrame) -> DataFrame:
 
 def scan_lines(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     encoding: str = "UTF-8",
     files: Column | None = None,
     nested: bool = False,

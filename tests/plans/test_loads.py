@@ -20,6 +20,7 @@ from tallyhouse.plans.sales.star import TABLES
 from tallyhouse.plans.staff.upkeep import DEMOGRAPHICS_SCHEMA, PurgeReport, purge_retired_staff
 from tallyhouse.plans.toll.daily import consolidate_deliveries
 from tallyhouse.plans.warehouse import duckdb_sql as warehouse_sql
+from tallyhouse.plans.warehouse import silver
 from tallyhouse.plans.warehouse.gold import (
     load_star_schema,
     publish_dashboard_views,
@@ -30,7 +31,7 @@ from tallyhouse.plans.warehouse.queries import warehouse_describe
 from tallyhouse.sources.datasets import read_table, table_path
 from tallyhouse.sources.files import write_csv
 from tallyhouse.sources.jdbc import JdbcTable
-from tallyhouse.sources.lines import read_lines
+from tallyhouse.sources.lines import read_lines, scan_lines
 from tallyhouse.sources.tables import ParquetTable
 from tests import awkward_tables
 from tests.support import (
@@ -312,6 +313,34 @@ def test_a_toll_run_keeps_to_its_days_and_refuses_two_files_of_a_kind(spark, tmp
         loaded("2024-03-03")
 
 
+def test_a_toll_run_scans_only_the_days_on_which_its_deliveries_came(
+    spark, tmp_path, target, monkeypatch
+):
+    def noting(spark, folders, **options):
+        scanned.extend(Path(folder).name for folder in folders)
+        return scan_lines(spark, folders, **options)
+
+    source, scanned = tmp_path / "the 100% tolls", []
+    for day in (1, 2, 4):
+        deliver(source, day, 10 + day, "car")
+    late = {"batch_date=2024-03-03/batch_id=12/a.txt": "x", "batch_date=2024-03-02/batch_id=11/a": "y"}
+    write_files(source, late)
+    monkeypatch.setattr("tallyhouse.plans.toll.daily.scan_lines", noting)
+    report = consolidate_deliveries(spark, str(source), target, "2024-03-02")
+    assert_rows(report, [(12, date(2024, 3, 2), 2, 1, 1, 4, 2, 1)])
+    assert scanned == ["batch_date=2024-03-02", "batch_date=2024-03-03"]
+
+
+def test_cleansing_gives_the_same_tables_after_a_stop_and_a_rerun(spark, awkward_dir, tmp_path):
+    sources = [table_path(awkward_dir, name) for name in TABLES]
+    targets = [str(tmp_path / name) for name in ("clean", "quarantine")]
+    with stopping_at(silver, "replace_table", call=2), pytest.raises(Stopped):
+        silver.cleanse_sales_lines(spark, *sources, *targets)
+    for _ in range(2):
+        lines = silver.cleanse_sales_lines(spark, *sources, *targets)
+        assert_matches_sql(lines, awkward_dir, warehouse_sql.SALES_LINES_CLEANSE)
+
+
 def test_a_stopped_purge_loses_nobody(spark, target):
     staff = [(n, "A", "B", age, None, None) for n, age in enumerate([59, None, 60, 61])]
     write_parquet(f"{target}/staff.parquet", staff, DEMOGRAPHICS_SCHEMA)
