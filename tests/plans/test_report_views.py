@@ -8,7 +8,8 @@ from tallyhouse.plans.warehouse.report_views import REPORT_TABLES, REPORT_VIEWS,
 from tallyhouse.session import run_together
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.metastore import create_namespace, truncate_and_load
-from tests.support import assert_matches_sql, physical_plan
+from tests.awkward_tables import customer, deaths, product, sale, vaccinated
+from tests.support import assert_matches_sql, assert_rows, frame, physical_plan
 
 STATEMENTS = {
     "report_customers": sales_sql.CUSTOMER_REPORT,
@@ -34,6 +35,67 @@ def test_views_follow_reloads_in_other_sessions(spark, awkward_dir, sample_dir,
         run_together(spark, *(partial(check, view, data_dir) for view in REPORT_VIEWS))
 
 
+def test_the_views_give_rows_worked_out_by_hand(spark, tmp_path):
+    tables = {
+        "dim_customers": [customer(1, "Al", None, "2006-01-01"), customer(2, "Bo", "C", "2005-12-31")],
+        "dim_products": [product(1, "Cap", "Wear", "Hats", 1), product(2, "Cap", None, "Hats", 1)],
+        "fact_sales": [
+            sale("A", 1, 1, "2023-01-31", 9999, 2),
+            sale("B", 1, 1, "2024-01-01", 1, 1),
+            sale("C", 2, 2, "2024-06-01", -7, 0),
+            sale("D", 2, 2, None, 2, 5),
+            sale("E", 9, 9, "2024-12-31", 50, 4),
+        ],
+        "epidemic_days": [
+            *[deaths("Isle", "2021-01-01", "North", 200.0, 0.0, "0")] * 2,
+            deaths("Isle", "2021-01-02", "North", 0.0, 0.0, "0"),
+            deaths("North", "2021-01-01", None, 200.0, 0.0, "0"),
+            *(vaccinated(place, "2021-01-01", " 5 ") for place in ("Isle", "North")),
+            vaccinated("Isle", "2021-01-02", "n/a"),
+        ],
+    }
+    expected = {
+        "customer_name, age, customer_segment, recency, avg_monthly_spend FROM report_customers": [
+            ("Al ", 19, "VIP", 12, 833),
+            ("Bo C", 20, "New", 7, -7),
+            (" ", None, "New", 1, 50),
+        ],
+        "product_key, product_segment, avg_selling_price, avg_order_revenue FROM report_products": [
+            (1, "Mid-Range", 2500.3, 5000),
+            (2, "Low-Performer", None, -7),
+            (None, "Low-Performer", 12.5, 50),
+        ],
+        "* FROM product_analysis_by_year": [
+            (2023, 1, "Cap", 9999, 9993, 1),
+            (2024, 1, "Cap", 1, 9993, 1),
+            (2024, 2, "Cap", -7, 9993, 1),
+            (2024, 9, None, 50, 50, 2),
+        ],
+        "* FROM product_category_analysis_by_year": [
+            (2023, "Wear", 9999, 10_000, 1),
+            (2024, "Wear", 1, 10_000, 1),
+        ],
+        "* FROM age_group_spending": [("Under 20", 10_000, 2, 5000), ("20-29", -5, 2, -2)],
+        "age_group, category, product_name, product_quantity, product_rank FROM age_group_report": [
+            ("Under 20", "Wear", "Cap", 3, 1),
+            ("20-29", None, "Cap", 5, 1),
+            ("50 and above", None, None, None, 1),
+        ],
+        "rolling_vaccinations, percent_vaccinated FROM PercentPopulationVaccinated": [
+            *[(10, 5.0)] * 2,
+            (10, None),
+        ],
+    }
+    create_namespace(spark, "by_hand", str(tmp_path))
+    publish_report_views(spark, "by_hand", today="2025-01-01")
+    for table, rows in tables.items():
+        truncate_and_load(frame(spark, rows, table), f"by_hand.{table}")
+    reader = spark.newSession()
+    reader.sql("USE by_hand")
+    for selection, rows in expected.items():
+        assert_rows(reader.sql(f"SELECT {selection}"), rows)
+
+
 def test_a_session_with_default_settings_splits_the_views_hot_keys(spark, tmp_path):
     def load(table, *columns):
         truncate_and_load(spark.range(0, 40_000, 1, 8).selectExpr(*columns), f"skewed.{table}")
