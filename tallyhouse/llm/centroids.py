@@ -32,7 +32,7 @@ def lifted(vectors: np.ndarray, radius: float) -> np.ndarray:
 
 
 def on_equator(queries: np.ndarray) -> np.ndarray:
-    """Queries on that sphere, at height zero, so that a larger inner product is a smaller distance."""
+    """Queries on that sphere, at height zero, where a larger inner product is nearer."""
     return np.concatenate([unit(queries), np.zeros((*queries.shape[:-1], 1))], axis=-1)
 
 

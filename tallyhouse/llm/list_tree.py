@@ -5,9 +5,9 @@ vectors. Its parts make up a new shelf, whose name is the path to it. The graphs
 and a task holds one at a time, so there may be any number of lists.
 
 Vectors and queries both travel as rows of ``vec_id``, ``embedding``, ``shelf`` and their ``lists``
-on that shelf. A vector also has a ``budget``, the number of lists that each of its lists may become,
-so that it has no more replicas in a deep tree than in a flat one. A query has ``stretches``: for
-each of its lists, the least pruning ratio at which it gets there.
+on that shelf. A vector also has a ``budget``, the number of lists that each of its lists may
+become, so that it has no more replicas in a deep tree than in a flat one. A query has
+``stretches``: for each of its lists, the least pruning ratio at which it gets there.
 """
 
 import math
@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.centroids import CentroidGraph, balanced_centroids, distances, lifted, on_equator
+from tallyhouse.llm.centroids import (
+    CentroidGraph,
+    balanced_centroids,
+    distances,
+    lifted,
+    on_equator,
+)
 from tallyhouse.llm.list_scoring import as_matrix
 from tallyhouse.operators.lookups import Lookup, enrich
 from tallyhouse.operators.routing import union_by_name
@@ -147,7 +153,7 @@ def _list_sizes(postings: DataFrame) -> DataFrame:
 
 
 def _parted(rows: DataFrame, parents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows with their lists that stay whole, and a row on the new shelf of each other ``list``."""
+    """The rows with their unsplit lists, and a row on the new shelf of each split ``list``."""
     marked, split = enrich(rows, Lookup(parents, ["shelf"])), F.coalesce("split", F.array())
     staying = marked.withColumn("lists", F.array_except("lists", split)).where(F.size("lists") > 0)
     moving = marked.withColumn("list", F.explode(F.array_intersect("lists", split)))
@@ -155,7 +161,11 @@ def _parted(rows: DataFrame, parents: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _beside_graphs(
-    rows: DataFrame, graphs: DataFrame, rules: ListRules, compute: Callable[..., tuple], columns: str
+    rows: DataFrame,
+    graphs: DataFrame,
+    rules: ListRules,
+    compute: Callable[..., tuple],
+    columns: str,
 ) -> DataFrame:
     """The ``columns`` that ``compute`` gives for blocks of rows, each with a copy of its graph."""
     needed = F.ceil(F.count("*") / rules.block_rows).alias("blocks")
@@ -200,7 +210,7 @@ def _posted(rules: ListRules, vectors: pa.Table, stored: dict) -> tuple:
 
 
 def _searched(k: int, ratio: float, rules: ListRules, queries: pa.Table, stored: dict) -> tuple:
-    """Each query's lists and their distances. Only lists that are enough make a finite ``offer``."""
+    """Each query's lists and their distances. Its ``offer`` is finite if they are enough."""
     graph, counted = _graph(stored), dict(stored["sizes"])
     sizes = np.array([counted.get(number, 0) for number in range(len(graph.links))])
     enough = partial(holds_more, sizes, rules.replicas, k)

@@ -6,9 +6,9 @@ lists whose centroids are within a ratio of the nearest one's distance, and is s
 against their vectors in tiles of bounded size.
 
 Near lists share a shelf. A vector or query is shuffled once per shelf, however many of the lists on
-it are its own, and a tile returns only each query's best. Lists that come out too long, as all do in
-a large table, are split under graphs of their own (see ``list_tree``), so a query's work follows the
-depth of that tree and not the size of the table.
+it are its own, and a tile returns only each query's best. Lists that come out too long, as all do
+in a large table, are split under graphs of their own (see ``list_tree``), so their length stays
+bounded however large the table is.
 
 Tables have ``vec_id`` and ``embedding``. A row with a null id, or whose vector is null, empty, zero
 or has a null or non-finite component, takes no part. Shorter vectors count as padded with zeros.
@@ -28,7 +28,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.centroids import CentroidGraph, balanced_centroids, distances, on_equator, shelves
+from tallyhouse.llm.centroids import (
+    CentroidGraph,
+    balanced_centroids,
+    distances,
+    on_equator,
+    shelves,
+)
 from tallyhouse.llm.columns import bounded_sample
 from tallyhouse.llm.list_scoring import SCORES, as_matrix, best_scores
 from tallyhouse.llm.list_tree import PLACED, Level, ListRules, descend, holds_more, split_long_lists
@@ -122,7 +128,8 @@ def build_index(
     postings, levels = _shelved(listed, shelf_of, replicas), []
     if sizes.max() > rules.longest:
         postings, levels = split_long_lists(postings, rules)
-    return VectorIndex(rows, listed, postings.select(*PLACED), graph, sizes, shelf_of, levels, rules)
+    placed = postings.select(*PLACED)
+    return VectorIndex(rows, listed, placed, graph, sizes, shelf_of, levels, rules)
 
 
 def nearest_neighbours(
@@ -173,7 +180,7 @@ def _covering(needed: list[float], share: float) -> float:
 def _ratio_below_splits(
     index: VectorIndex, sample: DataFrame, truth: DataFrame, k: int, recall: float, ratio: float
 ) -> float:
-    """Lead the sample down at ever wider ratios, until it shows which one finds enough of the truth.
+    """Lead the sample down at ever wider ratios, until one finds enough of the truth.
 
     The truth has ``k + 1`` rows for each query of the bounded sample.
     """
@@ -182,7 +189,9 @@ def _ratio_below_splits(
     while True:
         ratio = max(ratio, 1.05) ** 2
         visits = _probes(index, sample, k, ratio).select(
-            F.col("vec_id").alias("query_id"), "shelf", F.explode("stretches").alias("list", "stretch")
+            F.col("vec_id").alias("query_id"),
+            "shelf",
+            F.explode("stretches").alias("list", "stretch"),
         )
         met = homes.join(visits, ["query_id", "shelf", "list"], "left")
         least = met.groupBy("query_id", "vec_id").agg(F.min("stretch").alias("stretch"))
