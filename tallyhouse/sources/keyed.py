@@ -79,7 +79,7 @@ class KeyedTable:
         if not (pending := unknown._unfolded()):
             return None
         if not (noted := unknown._layout(pending[-1])):
-            raise ValueError(f"the deltas of {path} do not name their key; compact it with that key")
+            raise ValueError(f"the deltas of {path} name no key; give it to compact them")
         base = ParquetTable(spark, path, noted["schema"], noted["partition_by"])
         return cls(base, noted["key"], noted["sequence"])
 

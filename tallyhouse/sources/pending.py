@@ -1,7 +1,7 @@
 """Parquet folders with pending deltas, for the jobs that know nothing of their key.
 
-A load, a sync or a purge is given just a folder. If keyed changes lie beside it, its files alone are
-out of date: they would show corrected and deleted rows, and hide inserted ones.
+A load, a sync or a purge is given just a folder. If keyed changes lie beside it, its files alone
+are out of date: they would show corrected and deleted rows, and hide inserted ones.
 """
 
 from dataclasses import dataclass
@@ -35,7 +35,7 @@ class ChangedTable:
         self.keyed.base.append(rows, change_id)
 
     def highest(self, key: str) -> int | None:
-        """The highest value of an integer column. Unless it has fallen, few rows are read for it."""
+        """The highest value of an integer column. Unless it has fallen, few rows are read."""
         rows, stored = self.read(), self.keyed.base.highest(key)
         found = rows.where(F.col(key) >= stored).agg(F.max(key)).first()[0]
         return rows.agg(F.max(key)).first()[0] if found is None else found

@@ -323,8 +323,8 @@ def test_a_toll_run_scans_only_the_days_on_which_its_deliveries_came(
     source, scanned = tmp_path / "the 100% tolls", []
     for day in (1, 2, 4):
         deliver(source, day, 10 + day, "car")
-    late = {"batch_date=2024-03-03/batch_id=12/a.txt": "x", "batch_date=2024-03-02/batch_id=11/a": "y"}
-    write_files(source, late)
+    for day, batch in [(2, 11), (3, 12)]:
+        write_files(source / f"batch_date=2024-03-0{day}/batch_id={batch}", {"late.txt": "x"})
     monkeypatch.setattr("tallyhouse.plans.toll.daily.scan_lines", noting)
     report = consolidate_deliveries(spark, str(source), target, "2024-03-02")
     assert_rows(report, [(12, date(2024, 3, 2), 2, 1, 1, 4, 2, 1)])

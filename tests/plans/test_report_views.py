@@ -37,7 +37,10 @@ def test_views_follow_reloads_in_other_sessions(spark, awkward_dir, sample_dir,
 
 def test_the_views_give_rows_worked_out_by_hand(spark, tmp_path):
     tables = {
-        "dim_customers": [customer(1, "Al", None, "2006-01-01"), customer(2, "Bo", "C", "2005-12-31")],
+        "dim_customers": [
+            customer(1, "Al", None, "2006-01-01"),
+            customer(2, "Bo", "C", "2005-12-31"),
+        ],
         "dim_products": [product(1, "Cap", "Wear", "Hats", 1), product(2, "Cap", None, "Hats", 1)],
         "fact_sales": [
             sale("A", 1, 1, "2023-01-31", 9999, 2),
