@@ -38,6 +38,10 @@ _READ_CSV = {
 }
 _WRITE_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# The stretches of XML in which tags mean nothing: literal text, and comments and instructions.
+_CDATA = r"<!\[CDATA\[.*?]]>"
+_REMARK = r"<!--.*?-->|<\?(?!xml\s).*?\?>"
+
 
 def read_csv(
     spark: SparkSession,
@@ -102,7 +106,8 @@ def read_xml(
 
     Spark's XML reader gives each file to one task. This cuts the files at the rows' end tags instead,
     so that many tasks share a large one. Only a file in which such a cut could mislead is left to
-    that reader: one with CDATA, a DTD, nested or commented-out rows, or an encoding other than UTF-8.
+    that reader: one with nested rows, a row's end tag that has spaces or lies inside CDATA or a
+    comment, entities of its own, or an encoding other than UTF-8.
 
     Args:
         files: a condition on ``_metadata``. Files that fail it are never opened.
@@ -111,17 +116,19 @@ def read_xml(
     start = rf"""<{tag}(?=[\s/>])(?:[^>"'/]++|"[^"]*+"|'[^']*+')*+"""
     chosen = F.lit(True) if files is None else files
     pieces = spark.read.text(path, lineSep=end_tag).where(chosen)
-    text = F.regexp_replace("value", "(?s)<!--.*?-->", "")
+    markup = F.regexp_replace("value", f"(?s){_CDATA}|{_REMARK}", "")
 
     other_encoding = r"""<\?xml[^>]*encoding\s*=\s*["'](?!(?i:utf-8))"""
-    misleading = rf"(?s)<!|\x00|</{tag}\s|{start}>.*{start}|{other_encoding}"
-    doubtful = pieces.where(text.rlike(misleading) | ~F.is_valid_utf8("value"))
+    left_open = r"<!--|<!\[|<\?(?!xml\s)"
+    misleading = rf"(?s){left_open}|<!ENTITY|\x00|</{tag}\s|{start}>.*{start}|{other_encoding}"
+    doubtful = pieces.where(markup.rlike(misleading) | ~F.is_valid_utf8("value"))
     # One path per file, which is less than Spark lists to plan the scan.
     read_whole = file.isin([name for (name,) in doubtful.select(file).distinct().collect()])
     whole = spark.read.schema(schema).options(**VERBATIM_XML).xml(path, rowTag=row_tag)
 
-    rows = F.regexp_extract_all(F.concat(text, F.lit(end_tag)), F.lit(f"(?s){start}(?:/>|>.*)"), 0)
-    parsed = F.transform(rows, lambda row: F.from_xml(row, schema, VERBATIM_XML))
+    text = F.concat(F.regexp_replace("value", f"(?s)({_CDATA})|{_REMARK}", "$1"), F.lit(end_tag))
+    rows = F.regexp_extract_all(text, F.lit(f"(?s){_CDATA}|({start}(?:/>|>.*))"))
+    parsed = F.transform(F.array_remove(rows, ""), lambda row: F.from_xml(row, schema, VERBATIM_XML))
     return pieces.where(~read_whole).select(F.inline(parsed)).union(whole.where(read_whole))
 
 
