@@ -14,6 +14,7 @@ from tallyhouse.sources import metastore
 from tallyhouse.sources.buckets import Buckets
 from tallyhouse.sources.datasets import SCHEMAS, table_path
 from tallyhouse.sources.files import read_csv
+from tallyhouse.sources.pending import require_folded
 from tallyhouse.sources.reloads import Load
 
 # Views with one label and one figure per row, as a bar chart needs them.
@@ -97,6 +98,7 @@ def register_star_schema(
     metastore.create_namespace(spark, namespace, folder)
     for table in TABLES:
         path = table_path(data_dir, table)
+        require_folded(spark, path)
         metastore.register_table(spark, f"{namespace}.{table}", path)
 
 

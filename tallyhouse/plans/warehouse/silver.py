@@ -7,6 +7,7 @@ from tallyhouse.operators.lookups import Lookup, enrich
 from tallyhouse.operators.routing import Screened, screen, union_by_name
 from tallyhouse.plans.sales.star import Star
 from tallyhouse.session import run_together
+from tallyhouse.sources.pending import current_rows
 from tallyhouse.sources.tables import replace_table
 from tallyhouse.sources.workspace import materialized
 
@@ -40,7 +41,7 @@ def cleanse_sales_lines(
         sales: the Parquet table of order lines; ``customers`` and ``products`` are its dimensions.
         clean: the folder of the sound lines. Every run replaces it, and so the ``quarantine``.
     """
-    star = Star(*map(spark.read.parquet, (sales, customers, products)))
+    star = Star(*(current_rows(spark, path) for path in (sales, customers, products)))
     return store_cleansed(star, clean, quarantine)
 
 

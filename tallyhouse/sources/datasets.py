@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.parsing import spread_if_small
+from tallyhouse.sources.pending import current_rows
 
 SCHEMAS = {
     "fact_sales": """
@@ -52,8 +53,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """An input table under its declared schema, with any corrections that are pending beside it."""
+    return current_rows(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
 def landed_files(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Parquet folders with pending deltas, for the jobs that know nothing of their key.
 
-A load, a sync or a purge is given just a folder. If keyed changes lie beside it, its files alone
+A report, load, sync or purge is given just a folder. If keyed changes lie beside it, its files alone
 are out of date: they would show corrected and deleted rows, and hide inserted ones.
 """
 
@@ -51,6 +51,20 @@ def current_table(spark: SparkSession, path: str, schema: str) -> Table:
     return ChangedTable(keyed, schema) if keyed else ParquetTable(spark, path, schema)
 
 
+def current_rows(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The rows at a Parquet path with all its changes, by default with its files' own columns."""
+    stored = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    if not ParquetTable(spark, path, schema="").changes("").exists():
+        return stored
+    return current_table(spark, path, schema or stored.schema.toDDL()).read()
+
+
+def require_folded(spark: SparkSession, path: str) -> None:
+    """Fail if a table has pending deltas, for a reader that can follow only its files."""
+    if KeyedTable.with_deltas(spark, path):
+        raise ValueError(f"{path} has changes that its files do not show; run compact-table first")
+
+
 def folded_table(spark: SparkSession, path: str) -> ParquetTable:
     """The table in a folder, once any deltas are folded in, for a job that rewrites its files."""
     if keyed := KeyedTable.with_deltas(spark, path):

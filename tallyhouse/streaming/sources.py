@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.datasets import SCHEMAS, table_path
 from tallyhouse.sources.filesystem import Location
+from tallyhouse.sources.pending import require_folded
 
 # A message id holds the topic partition above this many bits of offset.
 OFFSET_BITS = 48
@@ -25,9 +26,13 @@ def stream_parquet(
     """The rows of a Parquet file, or of a folder's files as they appear.
 
     A micro-batch takes whole files: at least one, and no more than fit into ``batch_bytes``.
+
+    Raises:
+        ValueError: if corrections are pending beside the folder, which a stream would miss.
     """
     if not Location(spark, path).exists():
         raise FileNotFoundError(path)
+    require_folded(spark, path)
     # The file source takes a folder or a pattern but no plain file. A pattern serves for both.
     path = path.rstrip("/")
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)

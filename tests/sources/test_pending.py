@@ -1,17 +1,25 @@
 """Jobs that are given only a folder see the keyed changes that are pending beside it."""
 
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.finance.corrections import apply_change, compact_table
+from tallyhouse.plans.finance.queries import rate_request_dates
 from tallyhouse.plans.finance.sync import SyncReport, sync_table
 from tallyhouse.plans.staff.upkeep import PurgeReport, purge_retired_staff
+from tallyhouse.plans.warehouse.queries import warehouse_describe
+from tallyhouse.plans.warehouse.silver import cleanse_sales_lines
+from tallyhouse.sources.datasets import SCHEMAS, table_path
+from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.locations import open_table
+from tallyhouse.sources.pending import current_rows
 from tallyhouse.sources.tables import ParquetTable
-from tests.support import assert_rows, frame, parquet_files, write_parquet
+from tallyhouse.streaming.sources import stream_parquet
+from tests.support import Stopped, assert_rows, frame, parquet_files, stopping_at, write_parquet
 
 NARROW = "id BIGINT, age INT"
 SCHEMA = f"{NARROW}, note STRING"
@@ -24,6 +32,13 @@ def table(spark, tmp_path):
     return KeyedTable(ParquetTable(spark, path, SCHEMA), "id")
 
 
+def write_folders(folder, rows_by_table):
+    """All input tables as folders, which unlike single files can take changes."""
+    for name in SCHEMAS:
+        write_parquet(f"{table_path(folder, name)}/all.parquet", rows_by_table.get(name, []), name)
+    return str(folder)
+
+
 def upsert(table, rows, change_id=1):
     return table.upsert(frame(table.base.spark, rows, SCHEMA), change_id)
 
@@ -82,3 +97,50 @@ def test_a_purge_keeps_a_column_that_only_some_files_have(spark, table):
     write_parquet(f"{table.base.path}/added.parquet", [(4, 20)], NARROW)
     assert purge_retired_staff(spark, table.base.path) == PurgeReport(1)
     assert_rows(table.read(), [(1, 30, "a"), (3, 40, "c"), (4, 20, None)])
+
+
+def test_a_named_query_reports_on_the_corrected_rows(spark, tmp_path):
+    def booked(*days_by_id):
+        return [{"transaction_id": n, "transaction_date": date(2024, 1, d)} for n, d in days_by_id]
+
+    name, batch = "financial_transactions", str(tmp_path / "batch")
+    folder = write_folders(tmp_path / "tables", {name: booked((1, 1), (2, 2), (3, 3))})
+    write_parquet(batch, booked((2, 20), (4, 4)), name)
+    path = table_path(folder, name)
+    apply_change(spark, path, "transaction_id", 1, batch)
+    apply_change(spark, path, "transaction_id", 2, delete_where="transaction_id = 1")
+    assert_rows(rate_request_dates(spark, folder), [(f"2024-01-{day:02}",) for day in (3, 4, 20)])
+
+
+def test_cleansing_goes_by_the_corrected_customers(spark, tmp_path):
+    lines = [("SO1", 1, customer, date(2024, 1, 1), None, None, 6, 2, 3) for customer in (1, 2)]
+    tables = {
+        "fact_sales": lines,
+        "dim_customers": [{"customer_key": 1}, {"customer_key": 2}],
+        "dim_products": [{"product_key": 1}],
+    }
+    folder = write_folders(tmp_path / "tables", tables)
+    paths = [table_path(folder, name) for name in tables]
+    apply_change(spark, paths[1], "customer_key", 1, delete_where="customer_key = 2")
+    result = cleanse_sales_lines(spark, *paths, str(tmp_path / "clean"), str(tmp_path / "faulty"))
+    assert_rows(result.select("customer_key", "reason"), [(1, None), (2, "unknown_customer")])
+
+
+def test_a_report_sees_no_row_twice_while_a_delete_is_half_published(spark, table):
+    with stopping_at(Location, "move_to", 2), pytest.raises(Stopped):
+        table.base.delete(F.col("id") == 2)
+    assert spark.read.parquet(table.base.path).count() == 5
+    assert_rows(current_rows(spark, table.base.path).select("id"), [(1,), (2,), (3,)])
+
+
+def test_readers_of_files_alone_refuse_a_table_until_it_is_compacted(spark, table, tmp_path):
+    upsert(table, [(1, 31, None)])
+    with pytest.raises(ValueError, match="run compact-table first"):
+        stream_parquet(spark, table.base.path, SCHEMA)
+    compact_table(spark, table.base.path)
+    assert stream_parquet(spark, table.base.path, SCHEMA).isStreaming
+
+    folder = write_folders(tmp_path / "tables", {"dim_products": [{"product_key": 1}]})
+    apply_change(spark, table_path(folder, "dim_products"), "product_key", 1, delete_where="true")
+    with pytest.raises(ValueError, match="run compact-table first"):
+        warehouse_describe(spark, folder)
