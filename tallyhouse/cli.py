@@ -22,6 +22,7 @@ from tallyhouse.plans.catalogue.store import check_catalogue, delete_old_shows,
 from tallyhouse.plans.catalogue.streams import stream_titles
 from tallyhouse.plans.finance.corrections import apply_change, compact_table
 from tallyhouse.plans.finance.loads import load_finance_warehouse
+from tallyhouse.plans.finance.restatements import audit_corrections, restate_daily_totals
 from tallyhouse.plans.finance.streams import stream_daily_totals
 from tallyhouse.plans.finance.sync import sync_table
 from tallyhouse.plans.measurements.convert import load_measurements
@@ -117,6 +118,8 @@ JOBS = (
     sync_table,
     apply_change,
     compact_table,
+    restate_daily_totals,
+    audit_corrections,
     stream_daily_totals,
     load_shop_files,
     load_catalogue,

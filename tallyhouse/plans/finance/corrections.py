@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.key_sets import KeySet
 from tallyhouse.operators.lookups import Lookup, enrich
+from tallyhouse.plans.finance.journal import Journal
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.pending import folded_table
 from tallyhouse.sources.tables import ParquetTable
@@ -39,12 +40,12 @@ def apply_batch(table: KeyedTable, batch: DataFrame, change_no: int) -> ChangeRe
     if missing := set(columns) - {LAST_CHANGE, *batch.columns}:
         raise ValueError(f"a batch holds whole rows, but this lacks {', '.join(sorted(missing))}")
     if LAST_CHANGE not in columns:
-        return ChangeReport(change_no, table.upsert(batch, change_no))
+        return _upsert(table, batch, change_no)
 
     known = KeySet.of(batch.select(table.key)).matching(table.read().select(table.key), copies=1)
     with materialized(known.withColumn(LAST_CHANGE, F.lit("updated"))) as updated:
         kind = Lookup(updated, [table.key], defaults={LAST_CHANGE: "inserted"}, nulls_match=True)
-        return ChangeReport(change_no, table.upsert(enrich(batch.drop(LAST_CHANGE), kind), change_no))
+        return _upsert(table, enrich(batch.drop(LAST_CHANGE), kind), change_no)
 
 
 def apply_change(
@@ -60,8 +61,8 @@ def apply_change(
     A number that was applied before is skipped, so a feed can be replayed from any point.
 
     Args:
-        table: a Parquet folder with one row per ``key``. Read it with ``KeyedTable``, or as plain
-            Parquet after ``compact-table``.
+        table: a Parquet folder with one row per ``key``. Reports and batch jobs see the change at
+            once, a plain Parquet reader after ``compact-table``.
         batch: a Parquet folder of whole rows to insert or overwrite.
         delete_where: a SQL condition, such as "amount = 0". Rows for which it is null stay.
     """
@@ -69,7 +70,9 @@ def apply_change(
         raise ValueError("a change is either a batch or a delete condition")
     stored = KeyedTable(ParquetTable.existing(spark, table), key)
     if batch is None:
-        return ChangeReport(change_no, stored.delete(F.expr(delete_where), change_no))
+        condition = F.expr(delete_where)
+        Journal(stored).record_delete(condition, change_no)
+        return ChangeReport(change_no, stored.delete(condition, change_no))
     return apply_batch(stored, spark.read.parquet(batch), change_no)
 
 
@@ -86,3 +89,8 @@ def compact_table(
         folded_table(spark, table)
     else:
         KeyedTable(ParquetTable.existing(spark, table), key, sequence).compact()
+
+
+def _upsert(table: KeyedTable, rows: DataFrame, change_no: int) -> ChangeReport:
+    Journal(table).record_batch(rows, change_no)
+    return ChangeReport(change_no, table.upsert(rows, change_no))

@@ -22,7 +22,12 @@ def daily_totals(transactions: DataFrame, rate: Lookup) -> DataFrame:
     days = transactions.groupBy("transaction_date", "currency").agg(
         F.count("*").alias("transactions"), F.sum("amount").alias("total_amount")
     )
-    # One row per key is left, so nothing needs spreading.
+    return days_in_dollars(days, rate)
+
+
+def days_in_dollars(days: DataFrame, rate: Lookup) -> DataFrame:
+    """The ``daily_totals``, given the ``transactions`` and ``total_amount`` per date and currency."""
+    # There is one row per key, so nothing needs spreading.
     return enrich(days, replace(rate, copies=1)).select(
         "transaction_date",
         "currency",

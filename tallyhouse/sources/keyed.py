@@ -33,6 +33,9 @@ _DELETED, _POSITION = "_deleted", "_position"
 # The labels of housekeeping: several deltas merged into one, and all of them folded into the table.
 _MERGED, _FOLDED = "merged", "folded"
 
+# The label of any other delta is this and the id of its change.
+_CHANGE = "change-"
+
 _LAYOUT = "_layout.json"
 
 
@@ -96,6 +99,11 @@ class KeyedTable:
         """Whether a change was applied, however long ago."""
         return any(delta.label == _label(change_id) for delta in self._history())
 
+    def change_ids(self) -> list[str]:
+        """The ids of all changes that were ever applied, in that order."""
+        labels = (delta.label for delta in self._history())
+        return [label.removeprefix(_CHANGE) for label in labels if label.startswith(_CHANGE)]
+
     def overrides_any(self, rows: DataFrame) -> bool:
         """Whether a pending delta has the key of one of the rows."""
         if not (pending := self._pending()):
@@ -250,4 +258,4 @@ class KeyedTable:
 def _label(change_id: str | int) -> str:
     if not re.fullmatch(r"[\w-]+", str(change_id)):
         raise ValueError(f"a change id consists of letters, digits and dashes, unlike {change_id!r}")
-    return f"change-{change_id}"
+    return f"{_CHANGE}{change_id}"

@@ -148,9 +148,9 @@ class ParquetTable:
         """Append the rows that ``additions`` works out from the stored ones."""
         self._apply(_APPEND, additions, change_id)
 
-    def rewrite(self, change: Change) -> None:
+    def rewrite(self, change: Change, change_id: str | None = None) -> None:
         """Replace all rows with those that ``change`` works out from them."""
-        self._apply(_ALL_ROWS, change, None)
+        self._apply(_ALL_ROWS, change, change_id)
 
     def rewrite_partitions(
         self, change: Change, change_id: str | None = None, emptied: DataFrame | None = None
@@ -208,6 +208,11 @@ class ParquetTable:
             log.warning("finishing the interrupted change %s of %s", name, self.path)
             self._publish(name)
 
+    def change_ids(self) -> list[str]:
+        """The ids of all changes that the table has, once none is half done."""
+        self.recover()
+        return [name.partition("-")[2] for name in self.changes("applied").names()]
+
     def changes(self, part: str) -> Location:
         """A folder in ``<path>.changes``."""
         return Location(self.spark, f"{self.path.rstrip('/')}.changes/{part}")
