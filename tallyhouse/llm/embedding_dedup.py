@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.cliques import clique_links, with_cliques
-from tallyhouse.llm.columns import other_columns
-from tallyhouse.llm.hyperplanes import LINKS, NO_CLIQUE, SUSPECTS, SignTables, sketch
+from tallyhouse.llm.columns import bounded_sample, other_columns
+from tallyhouse.llm.hyperplanes import LINKS, NO_CLIQUE, SUSPECTS, SignTables, distance_shares, sketch
 from tallyhouse.llm.workers import with_computed
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.lookups import Lookup, enrich, with_known_size
@@ -40,6 +40,7 @@ def embedding_groups(
     bucket_points: int = 512,
     block_points: int = 2048,
     seed: int = 0,
+    sizing_points: int = 1024,
 ) -> DataFrame:
     """Add ``n_links``, ``component_id`` and ``kept`` to rows of ``vec_id`` and ``embedding``.
 
@@ -51,13 +52,17 @@ def embedding_groups(
         miss_rate: the probability of missing a pair whose cosine is just the threshold.
         bucket_points: the mean size of a bucket. It holds at any scale, as the tables get more bits.
         block_points: about how many points of a crowded bucket are compared with as many at once.
+        sizing_points: from how many sketches it is judged whether the vectors lean one way, and so
+            need more bits. That changes the work, never the ``miss_rate``.
     """
     rows = _sketched(vectors, seed)
     first = F.min(_precedence()).alias("first")
     usable = rows.where(F.col("digest").isNotNull())
     distinct = usable.groupBy("digest", "width", "sketch").agg(first, F.count("*").alias("copies"))
     points = materialize(distinct.withColumn("point", F.col("first.serial")))
-    tables = SignTables.sized_for(points.count(), threshold, miss_rate, bucket_points, seed)
+    sample = bounded_sample(points.select("digest", "sketch"), "digest", sizing_points)
+    spread = distance_shares(sample.toArrow())
+    tables = SignTables.sized_for(points.count(), threshold, miss_rate, bucket_points, seed, spread)
     embeddings = usable.select(F.col("serial").alias("point"), "row.embedding")
     points = with_cliques(points, embeddings, _bucket(tables, F.lit(0)), threshold, block_points)
 

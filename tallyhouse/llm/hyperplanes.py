@@ -16,6 +16,12 @@ import pyarrow as pa
 
 PLANES = 256
 
+# A bucket's code has to fit a signed long.
+MOST_BITS = 62
+
+# Shuffling a sketch is taken to cost as much as comparing it with so many buckets of the usual size.
+_BUCKETS_PER_SHUFFLE = 4
+
 # Points of the same ``clique`` are known to be linked, so tiles leave their pairs out.
 NO_CLIQUE = -1
 
@@ -38,11 +44,22 @@ class SignTables:
 
     @classmethod
     def sized_for(
-        cls, points: int, threshold: float, miss_rate: float, bucket_points: int, seed: int = 0
+        cls,
+        points: int,
+        threshold: float,
+        miss_rate: float,
+        bucket_points: int,
+        seed: int = 0,
+        spread: np.ndarray | None = None,
     ) -> "SignTables":
         """The fewest tables with buckets of about that size which keep to the ``miss_rate``.
 
         That is the probability of missing a pair right at the threshold; closer pairs fare better.
+
+        Args:
+            spread: the points' ``distance_shares``. Where they lean one way, as the embeddings of
+                most models do, a bit parts fewer than half of all pairs and buckets overfill. They
+                then get more bits, for as long as that saves more than the further tables cost.
         """
         if not (0 < threshold <= 1 and 0 < miss_rate < 1):
             raise ValueError("the threshold and the miss rate must lie between 0 and 1")
@@ -51,11 +68,25 @@ class SignTables:
         chance = np.array(
             [math.comb(PLANES, d) * split**d * (1 - split) ** (PLANES - d) for d in distances]
         )
-        together = [math.comb(PLANES - d, bits) / math.comb(PLANES, bits) for d in distances]
-        parted = 1 - np.array(together)
         max_distance = next(d for d in distances if chance[d + 1 :].sum() <= 0.01 * miss_rate)
-        tables = next(n for n in count(1) if chance @ parted**n <= 0.99 * miss_rate)
-        return cls(threshold, bits, tables, max_distance, seed)
+
+        def tables(bits: int) -> int:
+            parted = 1 - _chance_of_meeting(bits)
+            return next(n for n in count(1) if chance @ parted**n <= 0.99 * miss_rate)
+
+        def strangers(bits: int) -> float:
+            """How many points that are too far to be suspects a point meets in one table."""
+            return points * (spread * _chance_of_meeting(bits))[max_distance + 1 :].sum()
+
+        def work(bits: int) -> float:
+            return tables(bits) * (_BUCKETS_PER_SHUFFLE * bucket_points + strangers(bits))
+
+        while spread is not None and bits < MOST_BITS and strangers(bits) > 2 * bucket_points:
+            # The number of tables rises in steps, so one more bit may not pay where two do.
+            if all(work(bits + more) >= work(bits) for more in (1, 2, 3)):
+                break
+            bits += 1
+        return cls(threshold, bits, tables(bits), max_distance, seed)
 
     @cached_property
     def positions(self) -> np.ndarray:
@@ -70,10 +101,8 @@ class SignTables:
     def screen(self, tile: pa.Table) -> pa.Table:
         """The ``SUSPECTS`` of a tile: points that first meet a point with a close sketch here."""
         left, right = _sides(tile)
-        distance = np.zeros((len(left), len(right)), np.int16)
-        for ours, theirs in zip(_sketches(left).T, _sketches(right).T):
-            distance += np.bitwise_count(ours[:, None] ^ theirs)
-        left, right, _ = self._first_meetings(left, right, distance <= self.max_distance)
+        close = _distances(left, right) <= self.max_distance
+        left, right, _ = self._first_meetings(left, right, close)
         return pa.concat_tables([left, right]).select(SUSPECTS.names).cast(SUSPECTS)
 
     def verify(self, tile: pa.Table) -> pa.Table:
@@ -122,6 +151,12 @@ def sketch(vector: list[float | None] | None, seed: int) -> tuple[bytes | None,
     return blake2b(values.tobytes(), digest_size=16).digest(), _words(sides)
 
 
+def distance_shares(sample: pa.Table) -> np.ndarray:
+    """For 0 to ``PLANES`` bits, the share of a sample's pairs of sketches that differ in so many."""
+    pairs = _distances(sample, sample)[np.triu_indices(len(sample), 1)]
+    return np.bincount(pairs, minlength=PLANES + 1) / max(len(pairs), 1)
+
+
 def directions(vectors: np.ndarray) -> np.ndarray:
     """The vectors scaled to length one."""
     scaled = _rescaled(vectors)
@@ -133,6 +168,19 @@ def _normals(width: int, seed: int) -> np.ndarray:
     return np.random.default_rng([seed, width]).standard_normal((PLANES, width))
 
 
+def _chance_of_meeting(bits: int) -> np.ndarray:
+    """For each distance of two sketches, the probability that they agree in so many random bits."""
+    choices = math.comb(PLANES, bits)
+    return np.array([math.comb(PLANES - d, bits) / choices for d in range(PLANES + 1)])
+
+
+def _distances(left: pa.Table, right: pa.Table) -> np.ndarray:
+    distance = np.zeros((len(left), len(right)), np.int16)
+    for ours, theirs in zip(_sketches(left).T, _sketches(right).T):
+        distance += np.bitwise_count(ours[:, None] ^ theirs)
+    return distance
+
+
 def _words(bits: np.ndarray) -> list[int]:
     return np.packbits(bits, bitorder="little").view("<i8").tolist()
 

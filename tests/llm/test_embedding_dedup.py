@@ -1,13 +1,14 @@
 """Embedding groups against all pairwise cosines. All vectors are made up."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tallyhouse.llm.embedding_dedup import drop_embedding_duplicates, embedding_groups
-from tallyhouse.llm.hyperplanes import NO_CLIQUE, SignTables, sketch
+from tallyhouse.llm.hyperplanes import NO_CLIQUE, SignTables, distance_shares, sketch
 from tallyhouse.llm.queries import embedding_components
 from tests.llm.corpus import sample_rows, with_extras
 from tests.support import assert_rows, frame, measured, rows_of
@@ -35,6 +36,11 @@ def turned(vectors, cosine, random):
     return cosine * units + math.sqrt(1 - cosine**2) * aside
 
 
+def leaning(size, cosine, random):
+    """Vectors of which any two have about that cosine."""
+    return turned(np.ones((size, 64)), math.sqrt(cosine), random)
+
+
 def test_the_sample_matches_brute_force(spark, sample_dir):
     result = embedding_components(spark, sample_dir)
     assert result.dtypes == list(zip(COLUMNS, ["bigint", "bigint", "bigint", "boolean"]))
@@ -87,6 +93,14 @@ def test_recall_at_the_threshold_is_as_planned_with_many_bits(spark):
     assert len(linked) >= 0.96 * len(rows)
 
 
+def test_vectors_that_lean_one_way_match_brute_force(spark):
+    random = np.random.default_rng(6)
+    vectors = leaning(1000, 0.5, random)
+    rows = list(enumerate(np.concatenate([vectors, turned(vectors[:200], 0.97, random)]).tolist()))
+    found = embedding_groups(frame(spark, rows, SCHEMA), bucket_points=16)
+    assert_rows(found.select(COLUMNS), brute_force(rows))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [1, math.inf]]
     rows = list(enumerate(unusable * 2, start=20))
@@ -128,3 +142,20 @@ def test_buckets_keep_their_size_as_the_table_grows():
         assert 256 <= points / 2 ** SignTables.sized_for(points, 0.95, 1e-4, 512).bits <= 512
     with pytest.raises(ValueError):
         SignTables.sized_for(10, 1.5, 1e-4, 512)
+
+
+@pytest.mark.parametrize("cosine", [0, 0.5])
+def test_only_vectors_that_lean_one_way_get_more_bits_and_so_fewer_comparisons(cosine):
+    vectors = leaning(4000, cosine, np.random.default_rng(7)).tolist()
+    sketches = [sketch(vector, 0)[1] for vector in vectors]
+    spread = distance_shares(pa.table({"sketch": sketches[:500]}))
+    even, fitted = (SignTables.sized_for(4000, 0.95, 1e-4, 6, spread=s) for s in (None, spread))
+
+    def comparisons(tables):
+        buckets = (Counter(map(tuple, np.bitwise_and(sketches, mask))) for mask in tables.masks())
+        return sum(math.comb(size, 2) for sizes in buckets for size in sizes.values())
+
+    if cosine:
+        assert fitted.bits > even.bits and comparisons(fitted) < 0.7 * comparisons(even)
+    else:
+        assert fitted == even
