@@ -4,6 +4,9 @@ A catalog stores a view as SQL, so these restate the DataFrame reports. A view c
 keys beforehand: facts are summed before they are joined, or joined so that adaptive execution can
 split a hot key. It does that only where both sides are shuffled for that very join. So a join to a
 result that is already partitioned by the key compares with ``<=>``, which partitions differently.
+
+Joins of tables that grow name their method. Spark would otherwise broadcast a side by the size of
+its compressed files, and millions of rows can pass for a few megabytes.
 """
 
 from collections.abc import Sequence
@@ -52,14 +55,14 @@ _AGE_GROUPS = " ".join(f"WHEN age < {limit} THEN '{label}'" for label, limit in
 
 CUSTOMERS = f"""
     WITH history AS (
-        SELECT c.customer_key, max(order_date) AS last_order_date,
+        SELECT /*+ SHUFFLE_HASH(c) */ c.customer_key, max(order_date) AS last_order_date,
             count(DISTINCT order_number) AS total_orders, sum(sales_amount) AS total_sales,
             sum(quantity) AS total_quantity, count(DISTINCT product_key) AS total_products,
             {_months("min(order_date)", "max(order_date)")} AS lifespan
         FROM {{namespace}}.fact_sales f
         LEFT JOIN {{namespace}}.dim_customers c ON f.customer_key = c.customer_key
         WHERE order_date IS NOT NULL GROUP BY c.customer_key)
-    SELECT customer_key, customer_number,
+    SELECT /*+ MERGE(history) */ customer_key, customer_number,
         concat_ws('', first_name, ' ', last_name) AS customer_name,
         year({{today}}) - year(birthdate) AS age,
         CASE {_AGE_GROUPS} ELSE '{OLDEST_GROUP}' END AS age_group,
@@ -73,7 +76,7 @@ CUSTOMERS = f"""
 
 PRODUCTS = f"""
     WITH history AS (
-        SELECT p.product_key, max(order_date) AS last_sale_date,
+        SELECT /*+ SHUFFLE_HASH(p) */ p.product_key, max(order_date) AS last_sale_date,
             {_months("min(order_date)", "max(order_date)")} AS lifespan,
             count(DISTINCT order_number) AS total_orders, sum(sales_amount) AS total_sales,
             sum(quantity) AS total_quantity, count(DISTINCT customer_key) AS total_customers,
@@ -81,8 +84,8 @@ PRODUCTS = f"""
         FROM {{namespace}}.fact_sales f
         LEFT JOIN {{namespace}}.dim_products p ON f.product_key = p.product_key
         WHERE order_date IS NOT NULL GROUP BY p.product_key)
-    SELECT product_key, product_name, category, subcategory, cost, last_sale_date,
-        {_months("last_sale_date", "{today}")} AS recency_in_months,
+    SELECT /*+ MERGE(history) */ product_key, product_name, category, subcategory, cost,
+        last_sale_date, {_months("last_sale_date", "{today}")} AS recency_in_months,
         CASE WHEN total_sales > {HIGH_REVENUE} THEN 'High-Performer'
             WHEN total_sales >= {MID_REVENUE} THEN 'Mid-Range'
             ELSE 'Low-Performer' END AS product_segment,
@@ -96,12 +99,12 @@ PRODUCTS_BY_YEAR = f"""
         SELECT year(order_date) AS order_year, product_key, sum(sales_amount) AS yearly_sales
         FROM {{namespace}}.fact_sales WHERE order_date IS NOT NULL GROUP BY ALL),
     yearly AS (
-        SELECT order_year, product_key, product_name, yearly_sales
+        SELECT /*+ MERGE(summed) */ order_year, product_key, product_name, yearly_sales
         FROM summed LEFT JOIN {{namespace}}.dim_products USING (product_key)),
     totals AS (SELECT product_name, sum(yearly_sales) AS total_sales FROM yearly GROUP BY ALL),
     ranked AS (
         SELECT * FROM totals JOIN ({_dense_ranks("totals", "total_sales")}) ON total_sales <=> total)
-    SELECT yearly.*, total_sales, place AS sales_rank
+    SELECT /*+ MERGE(yearly) */ yearly.*, total_sales, place AS sales_rank
     FROM yearly JOIN ranked ON yearly.product_name <=> ranked.product_name"""
 
 CATEGORIES_BY_YEAR = """
@@ -109,7 +112,7 @@ CATEGORIES_BY_YEAR = """
         SELECT year(order_date) AS order_year, product_key, sum(sales_amount) AS amount
         FROM {namespace}.fact_sales WHERE order_date IS NOT NULL GROUP BY ALL),
     yearly AS (
-        SELECT order_year, category, sum(amount) AS yearly_sales,
+        SELECT /*+ MERGE(summed) */ order_year, category, sum(amount) AS yearly_sales,
             sum(sum(amount)) OVER (PARTITION BY category) AS total_sales
         FROM summed JOIN {namespace}.dim_products USING (product_key)
         WHERE category IS NOT NULL GROUP BY order_year, category)
@@ -120,7 +123,7 @@ AGE_GROUP_SPENDING = """
         SELECT customer_key, sum(sales_amount) AS amount, count(sales_amount) AS priced_lines,
             count(*) AS lines
         FROM {namespace}.fact_sales GROUP BY customer_key)
-    SELECT age_group, sum(amount) AS total_sales, sum(lines) AS total_orders,
+    SELECT /*+ MERGE(summed) */ age_group, sum(amount) AS total_sales, sum(lines) AS total_orders,
         sum(amount) div nullif(sum(priced_lines), 0) AS average_order_value
     FROM summed JOIN {namespace}.report_customers USING (customer_key) GROUP BY age_group"""
 
@@ -129,16 +132,17 @@ AGE_GROUP_PRODUCTS = f"""
     WITH summed AS (
         SELECT age_group, product_key, sum(quantity) AS quantity
         FROM (
-            SELECT age_group, product_key, quantity
+            SELECT /*+ SHUFFLE_HASH(buyers) */ age_group, product_key, quantity
             FROM (
                 SELECT customer_key AS buyer, product_key, sum(quantity) AS quantity
                 FROM {{namespace}}.fact_sales WHERE customer_key IS NOT NULL GROUP BY ALL)
-            JOIN {{namespace}}.report_customers ON buyer <=> customer_key
+            JOIN {{namespace}}.report_customers buyers ON buyer <=> customer_key
             UNION ALL SELECT age_group, NULL, NULL
             FROM {{namespace}}.report_customers WHERE customer_key IS NULL)
         GROUP BY ALL),
     quantities AS (
-        SELECT age_group, category, subcategory, product_name, sum(quantity) AS product_quantity
+        SELECT /*+ MERGE(summed) */ age_group, category, subcategory, product_name,
+            sum(quantity) AS product_quantity
         FROM summed LEFT JOIN {{namespace}}.report_products USING (product_key) GROUP BY ALL)
     SELECT q.*, c.total AS category_quantity, s.total AS subcategory_quantity,
         p.place AS product_rank, c.place AS category_rank, s.place AS subcategory_rank
@@ -162,10 +166,12 @@ ROLLING_VACCINATIONS = r"""
         SELECT location_name, report_date, sum(new_vaccinations) AS doses
         FROM vaccinations GROUP BY ALL),
     rolling AS (
-        SELECT location_name AS place, report_date AS day, sum(reports * doses) OVER (
-            PARTITION BY location_name ORDER BY report_date) AS rolling_vaccinations
+        SELECT /*+ MERGE(given) */ location_name AS place, report_date AS day,
+            sum(reports * doses) OVER (
+                PARTITION BY location_name ORDER BY report_date) AS rolling_vaccinations
         FROM reported JOIN given USING (location_name, report_date))
-    SELECT continent, location_name, report_date, population, new_vaccinations,
+    SELECT /*+ MERGE(rolling, vaccinations) */
+        continent, location_name, report_date, population, new_vaccinations,
         rolling_vaccinations, try_divide(rolling_vaccinations, population) * 100 AS percent_vaccinated
     FROM deaths JOIN rolling ON location_name <=> place AND report_date <=> day
     JOIN vaccinations USING (location_name, report_date)"""

@@ -128,3 +128,18 @@ def test_a_session_with_default_settings_splits_the_views_hot_keys(spark, tmp_pa
     reader.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     assert any("buyer" in join for join in split_joins("age_group_report"))
     assert len(split_joins("PercentPopulationVaccinated")) == 2
+
+
+def test_the_views_broadcast_no_table_whose_files_merely_look_small(spark, tmp_path):
+    def load(table, *columns):
+        truncate_and_load(spark.range(0, 40_000, 1, 2).selectExpr(*columns), f"packed.{table}")
+
+    create_namespace(spark, "packed", str(tmp_path))
+    publish_report_views(spark, "packed")
+    load("dim_customers", "id AS customer_key")
+    load("dim_products", "id AS product_key")
+    load("fact_sales", "id AS customer_key", "id AS product_key")
+    load("epidemic_days", "id AS location_name", "'deaths' AS sheet")
+    reader = spark.newSession()
+    plans = {view: physical_plan(reader.table(f"packed.{view}")) for view in REPORT_VIEWS}
+    assert [view for view, plan in plans.items() if "Broadcast" in plan] == []
