@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import parse_integer, percentage
-from tallyhouse.operators.lookups import Lookup, join_many
+from tallyhouse.operators.lookups import Lookup, frequent_rows, join_many
+from tallyhouse.operators.sizing import merge_rows, tasks_for
 
 DAY = ["location_name", "report_date"]
 
@@ -80,18 +81,19 @@ def matched_days(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     rows a location has, its window is no longer than the calendar.
     """
     reported = deaths.select("continent", *DAY, "population")
-    reports = reported.groupBy(*DAY).agg(
-        F.count("*").alias("all"), F.nullif(F.count("continent"), F.lit(0)).alias("countries")
-    )
-    given = vaccinations.groupBy(*DAY).agg(F.sum("new_vaccinations").alias("given"))
+    reports = reported.selectExpr(*DAY, "1 AS all", "nvl2(continent, 1, NULL) AS countries")
+    given = vaccinations.select(*DAY, F.col("new_vaccinations").alias("given"))
+    entries = reports.unionByName(given, allowMissingColumns=True).dropna(subset=DAY)
+    tasks, place = tasks_for(reported, vaccinations), ["location_name"]
+    totals = dict.fromkeys(["all", "countries", "given"], F.sum)
+    daily = merge_rows(entries, DAY, totals, tasks, frequent_rows(entries, place, tasks), place)
     so_far = Window.partitionBy("location_name").orderBy("report_date")
     # Each repeated deaths row meets all of the day's vaccinations again.
     sums = (
         F.sum(F.col(rows) * F.col("given")).over(so_far).alias(f"rolling_{rows}")
         for rows in ("all", "countries")
     )
-    rolling = reports.join(given, DAY).select(*DAY, *sums)
-    return join_many(reported, vaccinations, Lookup(rolling, DAY))
+    return join_many(reported, vaccinations, Lookup(daily.select(*DAY, *sums), DAY, tasks=tasks))
 
 
 def rolling_vaccinations(matched: DataFrame, regions: bool = False) -> DataFrame:

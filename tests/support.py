@@ -100,7 +100,10 @@ def parquet_files(folder):
 
 @contextmanager
 def measured(spark):
-    """Counts the ``jobs`` that a block runs, and the rows ``read``, ``written`` and ``shuffled``."""
+    """Counts the ``jobs`` that a block runs, and the rows ``read``, ``written`` and ``shuffled``.
+
+    ``task_memory`` is the mean of the tasks' peak bytes, in the stage where that is highest.
+    """
     context, group, counts = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setJobGroup(group, "measured")
     try:
@@ -116,6 +119,8 @@ def measured(spark):
             stage = store.lastStageAttempt(stage_id)
             counts.update(written=stage.outputRecords(), shuffled=stage.shuffleWriteRecords())
             counts.update(read=stage.inputRecords())
+            held = stage.peakExecutionMemory() // max(stage.numTasks(), 1)
+            counts["task_memory"] = max(counts["task_memory"], held)
 
 
 def physical_plan(result):
