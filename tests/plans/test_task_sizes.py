@@ -66,3 +66,12 @@ def test_rolling_vaccinations_take_no_more_memory_for_more_locations(memory_grow
 def test_rolling_vaccinations_are_right_in_small_tasks(assert_right_in_small_tasks):
     statement = epidemic_sql.EPIDEMIC_ROLLING_VACCINATIONS
     assert_right_in_small_tasks("epidemic_rolling_vaccinations", statement)
+
+
+def test_the_vaccination_snapshot_takes_no_more_memory_for_more_locations(memory_growth):
+    assert memory_growth("epidemic_vaccination_snapshot", {"epidemic_days": DAYS}) < 1.5
+
+
+def test_the_vaccination_snapshot_is_right_in_small_tasks(assert_right_in_small_tasks):
+    statement = epidemic_sql.EPIDEMIC_VACCINATION_SNAPSHOT
+    assert_right_in_small_tasks("epidemic_vaccination_snapshot", statement)
