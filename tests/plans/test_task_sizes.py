@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cli import all_queries
 from tallyhouse.operators import sizing
 from tallyhouse.plans.epidemic import duckdb_sql as epidemic_sql
+from tallyhouse.plans.sales import duckdb_sql as sales_sql
 from tallyhouse.sources.datasets import SCHEMAS, table_path
 from tallyhouse.sources.tables import conform
 from tests.support import assert_matches_sql, assert_rows, measured
@@ -75,3 +76,21 @@ def test_the_vaccination_snapshot_takes_no_more_memory_for_more_locations(memory
 def test_the_vaccination_snapshot_is_right_in_small_tasks(assert_right_in_small_tasks):
     statement = epidemic_sql.EPIDEMIC_VACCINATION_SNAPSHOT
     assert_right_in_small_tasks("epidemic_vaccination_snapshot", statement)
+
+
+LINES = [
+    "id AS order_number",
+    "id % 100 AS product_key",
+    "id AS customer_key",
+    "DATE '2024-01-01' AS order_date",
+]
+DIMENSIONS = {"dim_customers": ["id AS customer_key"], "dim_products": ["id AS product_key"]}
+
+
+def test_the_product_report_takes_no_more_memory_for_more_lines(memory_growth):
+    assert memory_growth("product_report", {"fact_sales": LINES}, **DIMENSIONS) < 1.5
+
+
+def test_the_member_reports_are_right_in_small_tasks(assert_right_in_small_tasks):
+    assert_right_in_small_tasks("product_report", sales_sql.PRODUCT_REPORT)
+    assert_right_in_small_tasks("customer_report", sales_sql.CUSTOMER_REPORT)
