@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookups import Lookup, enrich
+from tallyhouse.operators.lookups import Lookup, enrich, frequent_rows
 from tallyhouse.operators.routing import Screened, screen, union_by_name
+from tallyhouse.operators.sizing import merge_rows, tasks_for
 from tallyhouse.plans.sales.star import Star
 from tallyhouse.session import run_together
 from tallyhouse.sources.pending import current_rows
@@ -16,13 +17,18 @@ OPTIONAL_DATES = ("shipping_date", "due_date")
 
 def store_cleansed(star: Star, clean: str, quarantine: str) -> DataFrame:
     """Replace both tables, and return each line from them with its ``copies`` and any ``reason``."""
+    tasks = tasks_for(star.sales)
 
     def known(dimension: DataFrame, member: str) -> Lookup:
         key = f"{member}_key"
-        return Lookup(dimension.select(key, F.lit(True).alias(f"known_{member}")), [key])
+        keys = dimension.select(key, F.lit(True).alias(f"known_{member}"))
+        return Lookup(keys, [key]).if_shuffled(tasks)
 
     marked = enrich(star.sales, known(star.customers, "customer"), known(star.products, "product"))
-    with materialized(marked.groupBy(marked.columns).agg(F.count("*").alias("copies"))) as lines:
+    singles = marked.withColumn("copies", F.lit(1))
+    frequent = frequent_rows(star.sales, star.sales.columns, tasks)
+    merged = merge_rows(singles, marked.columns, {"copies": F.sum}, tasks, frequent)
+    with materialized(merged) as lines:
         sound, faulty = _screened(lines, star.sales.columns)
         tables = run_together(
             lines.sparkSession,

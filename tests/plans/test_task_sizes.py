@@ -7,6 +7,7 @@ from tallyhouse.cli import all_queries
 from tallyhouse.operators import sizing
 from tallyhouse.plans.epidemic import duckdb_sql as epidemic_sql
 from tallyhouse.plans.sales import duckdb_sql as sales_sql
+from tallyhouse.plans.warehouse import duckdb_sql as warehouse_sql
 from tallyhouse.sources.datasets import SCHEMAS, table_path
 from tallyhouse.sources.tables import conform
 from tests.support import assert_matches_sql, assert_rows, measured
@@ -94,3 +95,11 @@ def test_the_product_report_takes_no_more_memory_for_more_lines(memory_growth):
 def test_the_member_reports_are_right_in_small_tasks(assert_right_in_small_tasks):
     assert_right_in_small_tasks("product_report", sales_sql.PRODUCT_REPORT)
     assert_right_in_small_tasks("customer_report", sales_sql.CUSTOMER_REPORT)
+
+
+def test_cleansing_takes_no_more_memory_for_more_lines(memory_growth):
+    assert memory_growth("sales_lines_cleanse", {"fact_sales": LINES}, **DIMENSIONS) < 1.5
+
+
+def test_cleansing_is_right_in_small_tasks(assert_right_in_small_tasks):
+    assert_right_in_small_tasks("sales_lines_cleanse", warehouse_sql.SALES_LINES_CLEANSE)
