@@ -9,7 +9,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookups import Lookup, enrich
+from tallyhouse.operators.lookups import Lookup, enrich, frequent_rows
+from tallyhouse.operators.sizing import join_side, tasks_for
 
 NAME = ["first_name", "last_name"]
 
@@ -26,7 +27,7 @@ def roster(
 ) -> DataFrame:
     """Pay, personal details and department of those ``listed_in`` both tables or in a named one."""
     pay = payroll.select("employee_id", "occupation", "salary", "dept_id")
-    people = pay.join(demographics, "employee_id", COVERAGE[listed_in])
+    people = _with_details(pay, demographics, COVERAGE[listed_in])
     return enrich(people, Lookup(departments, ["dept_id"], required=department_required))
 
 
@@ -55,3 +56,16 @@ def name_roll(demographics: DataFrame, payroll: DataFrame, distinct: bool = True
     """The names in either table: each once, or as often as it is listed."""
     names = demographics.select(NAME).union(payroll.select(NAME))
     return names.distinct() if distinct else names
+
+
+def _with_details(pay: DataFrame, demographics: DataFrame, how: str) -> DataFrame:
+    """The join in tasks of a bounded size. The few ids with very many posts are joined apart."""
+    key, tasks = ["employee_id"], tasks_for(pay, demographics)
+
+    def joined(posts: DataFrame, people: DataFrame) -> DataFrame:
+        return join_side(posts, key, tasks).join(join_side(people, key, tasks), key, how)
+
+    if (frequent := frequent_rows(pay, key, tasks)) is None:
+        return joined(pay, demographics)
+    few = pay.where(frequent).join(F.broadcast(demographics.where(frequent)), key, how)
+    return joined(pay.where(~frequent), demographics.where(~frequent)).union(few)

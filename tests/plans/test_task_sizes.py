@@ -7,6 +7,7 @@ from tallyhouse.cli import all_queries
 from tallyhouse.operators import sizing
 from tallyhouse.plans.epidemic import duckdb_sql as epidemic_sql
 from tallyhouse.plans.sales import duckdb_sql as sales_sql
+from tallyhouse.plans.staff import duckdb_sql as staff_sql
 from tallyhouse.plans.warehouse import duckdb_sql as warehouse_sql
 from tallyhouse.sources.datasets import SCHEMAS, table_path
 from tallyhouse.sources.tables import conform
@@ -103,3 +104,15 @@ def test_cleansing_takes_no_more_memory_for_more_lines(memory_growth):
 
 def test_cleansing_is_right_in_small_tasks(assert_right_in_small_tasks):
     assert_right_in_small_tasks("sales_lines_cleanse", warehouse_sql.SALES_LINES_CLEANSE)
+
+
+def test_rosters_take_no_more_memory_for_more_staff(memory_growth):
+    staff = {
+        "staff_demographics": ["id AS employee_id", "'Ann' AS first_name", "'Lee' AS last_name"],
+        "staff_payroll": ["id AS employee_id", "id % 100 AS dept_id"],
+    }
+    assert memory_growth("staff_rosters", staff, staff_departments=["id AS department_id"]) < 1.5
+
+
+def test_rosters_are_right_in_small_tasks(assert_right_in_small_tasks):
+    assert_right_in_small_tasks("staff_rosters", staff_sql.STAFF_ROSTERS)
