Sum age_group_report's quantities once in report_views_publish

Symptom: Reading only some columns of age_group_report scanned, shuffled and joined the order lines a second time.
Evidence: Column pruning left the subtotal joins with their own copy of the plan that only listed category names; on 3.0 million order lines one reading took 33 stages and 11 scans.
Fix: Attach the category and subcategory totals by left joins on their grouping keys, so they share the product quantities when read and cost nothing when not; null and empty names stay apart.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1962 -> 1458 s, shuffle 5.22 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.56 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 218 MB; at 6 GB of input CPU 9196 -> 4714 s, shuffle 32.06 -> 20.32 GB, spill 0.00 -> 0.00 GB, read 20.40 -> 15.43 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 1405 -> 1256 s, shuffle 4.68 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.52 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 244 -> 218 MB.

@@ -44,11 +44,20 @@ def _dense_ranks(rows: str, total: str, groups: Sequence[str] = ()) -> str:
         FROM levels JOIN blocks USING ({block})"""
 
 
-def _subtotals(level: str) -> str:
+def _join_subtotals(level: str, alias: str) -> str:
+    """Give each row of ``q`` the ``total`` and ``place`` of its ``level`` in its age group.
+
+    Every row has one partner. Spark can tell that only of a left join by ``=`` on the grouping keys.
+    With ``<=>``, a reading without these columns would join the order lines anew just for the names.
+    """
     return f"""
-        SELECT age_group, {level}, sum(product_quantity) AS total, bigint(dense_rank() OVER (
-            PARTITION BY age_group ORDER BY sum(product_quantity) DESC)) AS place
-        FROM quantities GROUP BY age_group, {level}"""
+        LEFT JOIN (
+            SELECT age_group, ifnull({level}, '') AS name, isnull({level}) AS unnamed,
+                sum(product_quantity) AS total, bigint(dense_rank() OVER (
+                    PARTITION BY age_group ORDER BY sum(product_quantity) DESC)) AS place
+            FROM quantities GROUP BY age_group, name, unnamed) {alias}
+        ON q.age_group = {alias}.age_group
+            AND ifnull(q.{level}, '') = {alias}.name AND isnull(q.{level}) = {alias}.unnamed"""
 
 
 _AGE_GROUPS = " ".join(f"WHEN age < {limit} THEN '{label}'" for label, limit in AGE_LIMITS.items())
@@ -149,9 +158,8 @@ AGE_GROUP_PRODUCTS = f"""
     FROM quantities q
     JOIN ({_dense_ranks("quantities", "product_quantity", ["age_group"])}) p
         ON q.age_group = p.age_group AND q.product_quantity <=> p.total
-    JOIN ({_subtotals("category")}) c ON q.age_group = c.age_group AND q.category <=> c.category
-    JOIN ({_subtotals("subcategory")}) s
-        ON q.age_group = s.age_group AND q.subcategory <=> s.subcategory"""
+    {_join_subtotals("category", "c")}
+    {_join_subtotals("subcategory", "s")}"""
 
 ROLLING_VACCINATIONS = r"""
     WITH deaths AS (

@@ -8,7 +8,7 @@ from tallyhouse.plans.warehouse.report_views import REPORT_TABLES, REPORT_VIEWS,
 from tallyhouse.session import run_together
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.metastore import create_namespace, truncate_and_load
-from tests.awkward_tables import customer, deaths, product, sale, vaccinated
+from tests.awkward_tables import DAY, customer, deaths, product, sale, vaccinated
 from tests.support import assert_matches_sql, assert_rows, frame, physical_plan
 
 STATEMENTS = {
@@ -143,3 +143,73 @@ def test_the_views_broadcast_no_table_whose_files_merely_look_small(spark, tmp_p
     reader = spark.newSession()
     plans = {view: physical_plan(reader.table(f"packed.{view}")) for view in REPORT_VIEWS}
     assert [view for view, plan in plans.items() if "Broadcast" in plan] == []
+
+
+def test_the_views_keep_null_empty_and_repeated_keys_apart(spark, tmp_path):
+    # All rows are made up. Nothing enforces the dimensions' keys, so some repeat or are null.
+    tables = {
+        "dim_customers": [
+            *[customer(1, "Al", "A", "2006-01-01")] * 2,
+            customer(2, "Bo", "B", "2000-01-01"),
+            customer(3, "Cy", "C", "1990-01-01"),
+            {"birthdate": DAY("1980-01-01")},
+        ],
+        "dim_products": [
+            product(1, "Cap", "", "", 1),
+            product(2, "Cap", None, None, 1),
+            *[product(3, "Pen", "Desk", None, 1)] * 2,
+            {"product_name": "Keyless", "category": "Keyless"},
+        ],
+        "fact_sales": [
+            *[sale("A", 1, 1, "2023-01-01", 10, 1)] * 2,
+            sale("B", 2, 1, "2024-01-01", 5, 7),
+            sale("C", 3, 2, "2024-01-01", 3, 2),
+            sale("D", None, 2, "2024-01-01", None, None),
+            sale("E", 1, 3, None, 100, 100),
+            sale("F", None, None, "2024-01-01", 9, 9),
+            sale(None, None, None, None, None, None),
+        ],
+        "epidemic_days": [
+            vaccinated("Isle", "2021-01-01", "9"),
+            deaths("Isle", "2021-01-02", "North", 200.0, 0.0, "0"),
+            vaccinated("Isle", "2021-01-02", ""),
+            deaths("Isle", "2021-01-03", None, 200.0, 0.0, "0"),
+            vaccinated("Isle", "2021-01-03", "100"),
+            deaths("Isle", "2021-01-04", "North", 200.0, 0.0, "0"),
+            {**vaccinated("Isle", "2021-01-04", "100"), "sheet": None, "continent": "North"},
+            deaths("Isle", "2021-01-05", "North", 200.0, 0.0, "0"),
+            {**vaccinated("Isle", "2021-01-05", "100"), "sheet": "deaths", "continent": ""},
+            *(vaccinated("Isle", "2021-01-05", count) for count in ("5", "7")),
+            deaths("Isle", None, "North", 200.0, 0.0, "0"),
+            vaccinated("Isle", None, "100"),
+            deaths(None, "2021-01-05", "North", 200.0, 0.0, "0"),
+            vaccinated(None, "2021-01-05", "100"),
+        ],
+    }
+    expected = {
+        "* FROM age_group_report": [
+            ("Under 20", None, None, "Cap", 14, 14, 14, 1, 1, 1),
+            ("Under 20", "", "", "Cap", 4, 4, 4, 2, 2, 2),
+            ("20-29", "Desk", None, "Pen", 4, 4, 4, 1, 1, 1),
+            ("20-29", None, None, None, None, None, 4, 2, 2, 1),
+            ("50 and above", *[None] * 6, 1, 1, 1),
+        ],
+        "count(*), sum(product_quantity) FROM age_group_report": [(5, 22)],
+        "* FROM age_group_spending": [("Under 20", 50, 6, 8), ("20-29", 3, 2, 3)],
+        "* FROM product_category_analysis_by_year": [
+            (2023, "", 20, 20, 1),
+            (2024, "Desk", 6, 6, 2),
+        ],
+        "continent, new_vaccinations, rolling_vaccinations FROM PercentPopulationVaccinated": [
+            ("North", None, None),
+            *((continent, count, 24) for continent in ("North", "") for count in (5, 7)),
+        ],
+    }
+    create_namespace(spark, "odd_keys", str(tmp_path))
+    publish_report_views(spark, "odd_keys", today="2025-01-01")
+    for table, rows in tables.items():
+        truncate_and_load(frame(spark, rows, table), f"odd_keys.{table}")
+    reader = spark.newSession()
+    reader.sql("USE odd_keys")
+    for selection, rows in expected.items():
+        assert_rows(reader.sql(f"SELECT {selection}"), rows)
