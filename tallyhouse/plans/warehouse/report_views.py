Share common scans between the views of report_views_publish

Symptom: Each reading of the seven views went through the order lines nine times.
Evidence: Both yearly views summed the same lines and both age group views rebuilt the customer report, in separate statements and under different inferred null filters, so Spark reused nothing.
Fix: Give those steps equal plans by null-safe joins that still leave out null keys, and read related views in one statement.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1962 -> 1458 s, shuffle 5.22 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.56 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 218 MB; at 6 GB of input CPU 9196 -> 4714 s, shuffle 32.06 -> 20.32 GB, spill 0.00 -> 0.00 GB, read 20.40 -> 15.43 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 1405 -> 1256 s, shuffle 4.68 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.52 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 244 -> 218 MB.

@@ -7,6 +7,9 @@ result that is already partitioned by the key compares with ``<=>``, which parti
 
 Joins of tables that grow name their method. Spark would otherwise broadcast a side by the size of
 its compressed files, and millions of rows can pass for a few megabytes.
+
+Spark computes a step once for all views of a statement, provided that their plans for it are equal.
+An inner join by ``=`` would push a null filter into such a step, so these joins use ``<=>`` too.
 """
 
 from collections.abc import Sequence
@@ -103,10 +106,12 @@ PRODUCTS = f"""
         total_sales div greatest(lifespan, 1) AS avg_monthly_revenue
     FROM history LEFT JOIN {{namespace}}.dim_products USING (product_key)"""
 
+_YEARLY_SALES = """
+    SELECT year(order_date) AS order_year, product_key, sum(sales_amount) AS yearly_sales
+    FROM {namespace}.fact_sales WHERE order_date IS NOT NULL GROUP BY ALL"""
+
 PRODUCTS_BY_YEAR = f"""
-    WITH summed AS (
-        SELECT year(order_date) AS order_year, product_key, sum(sales_amount) AS yearly_sales
-        FROM {{namespace}}.fact_sales WHERE order_date IS NOT NULL GROUP BY ALL),
+    WITH summed AS ({_YEARLY_SALES}),
     yearly AS (
         SELECT /*+ MERGE(summed) */ order_year, product_key, product_name, yearly_sales
         FROM summed LEFT JOIN {{namespace}}.dim_products USING (product_key)),
@@ -116,25 +121,23 @@ PRODUCTS_BY_YEAR = f"""
     SELECT /*+ MERGE(yearly) */ yearly.*, total_sales, place AS sales_rank
     FROM yearly JOIN ranked ON yearly.product_name <=> ranked.product_name"""
 
-CATEGORIES_BY_YEAR = """
-    WITH summed AS (
-        SELECT year(order_date) AS order_year, product_key, sum(sales_amount) AS amount
-        FROM {namespace}.fact_sales WHERE order_date IS NOT NULL GROUP BY ALL),
+CATEGORIES_BY_YEAR = f"""
+    WITH summed AS ({_YEARLY_SALES}),
     yearly AS (
-        SELECT /*+ MERGE(summed) */ order_year, category, sum(amount) AS yearly_sales,
-            sum(sum(amount)) OVER (PARTITION BY category) AS total_sales
-        FROM summed JOIN {namespace}.dim_products USING (product_key)
-        WHERE category IS NOT NULL GROUP BY order_year, category)
+        SELECT /*+ MERGE(summed) */ order_year, category, sum(summed.yearly_sales) AS yearly_sales,
+            sum(sum(summed.yearly_sales)) OVER (PARTITION BY category) AS total_sales
+        FROM summed JOIN {{namespace}}.dim_products p ON summed.product_key <=> p.product_key
+        WHERE p.product_key IS NOT NULL AND category IS NOT NULL GROUP BY order_year, category)
     SELECT *, bigint(dense_rank() OVER (ORDER BY total_sales DESC)) AS sales_rank FROM yearly"""
 
 AGE_GROUP_SPENDING = """
     WITH summed AS (
-        SELECT customer_key, sum(sales_amount) AS amount, count(sales_amount) AS priced_lines,
-            count(*) AS lines
-        FROM {namespace}.fact_sales GROUP BY customer_key)
+        SELECT customer_key AS buyer, sum(sales_amount) AS amount,
+            count(sales_amount) AS priced_lines, count(*) AS lines
+        FROM {namespace}.fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key)
     SELECT /*+ MERGE(summed) */ age_group, sum(amount) AS total_sales, sum(lines) AS total_orders,
         sum(amount) div nullif(sum(priced_lines), 0) AS average_order_value
-    FROM summed JOIN {namespace}.report_customers USING (customer_key) GROUP BY age_group"""
+    FROM summed JOIN {namespace}.report_customers ON buyer <=> customer_key GROUP BY age_group"""
 
 # The report's row for unknown customers matches no order line, yet its age group is shown.
 AGE_GROUP_PRODUCTS = f"""

@@ -34,3 +34,16 @@ def cost_of(spark, tmp_path_factory):
 def test_the_age_group_report_sums_the_lines_once_whatever_is_selected(cost_of, columns):
     # The customer report and the product report each read the lines too.
     assert cost_of(f"SELECT {columns} FROM age_group_report")["read"] // LINES == 3
+
+
+@pytest.mark.parametrize(
+    "views, passes",
+    [
+        (("product_analysis_by_year", "product_category_analysis_by_year"), 1),
+        # One pass for each of the two, and one for each report beneath them.
+        (("age_group_spending", "age_group_report"), 4),
+    ],
+)
+def test_views_in_one_statement_share_their_common_steps(cost_of, views, passes):
+    statement = " UNION ALL ".join(f"SELECT max(xxhash64(*)) FROM {view}" for view in views)
+    assert cost_of(statement)["read"] // LINES == passes

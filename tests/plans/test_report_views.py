@@ -213,3 +213,26 @@ def test_the_views_keep_null_empty_and_repeated_keys_apart(spark, tmp_path):
     reader.sql("USE odd_keys")
     for selection, rows in expected.items():
         assert_rows(reader.sql(f"SELECT {selection}"), rows)
+
+
+def test_lines_without_keys_match_no_dimension_row_without_a_key(spark, tmp_path):
+    def row_counts():
+        counts = (f"SELECT '{view}', count(*) FROM keyless.{view}" for view in REPORT_VIEWS)
+        return dict(spark.newSession().sql(" UNION ALL ".join(counts)).collect())
+
+    # All rows are made up.
+    tables = {
+        "dim_customers": [{"birthdate": DAY("2000-01-01")}] * 2,
+        "dim_products": [{"category": "Keyless"}] * 2,
+        "fact_sales": [sale("A", None, None, "2024-01-01", 9, 9)] * 2,
+        "epidemic_days": [deaths(None, None, "North", 1.0, 0.0, "0"), vaccinated(None, None, "1")],
+    }
+    create_namespace(spark, "keyless", str(tmp_path))
+    publish_report_views(spark, "keyless")
+    empty = dict.fromkeys(REPORT_VIEWS, 0)
+    assert row_counts() == empty
+    for table, rows in tables.items():
+        truncate_and_load(frame(spark, rows, table), f"keyless.{table}")
+    grouped = ("report_customers", "report_products", "product_analysis_by_year", "age_group_report")
+    assert row_counts() == empty | dict.fromkeys(grouped, 1)
+    assert_rows(spark.table("keyless.age_group_report"), [("50 and above", *[None] * 6, 1, 1, 1)])
