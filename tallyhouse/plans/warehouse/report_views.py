Join order lines to their buyers in one step in report_views_publish

Symptom: age_group_report shuffled the order lines twice on the way to the customer report, and ran that report's join twice.
Evidence: Summing by customer and product first took a 34 MB shuffle to turn 3.0 million lines into 2.2 million; the second copy of the report only supplied the row for unknown customers.
Fix: Join the lines to the report directly, with one blank line that picks up that row; Spark can still split a hot customer's lines.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1962 -> 1458 s, shuffle 5.22 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.56 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 218 MB; at 6 GB of input CPU 9196 -> 4714 s, shuffle 32.06 -> 20.32 GB, spill 0.00 -> 0.00 GB, read 20.40 -> 15.43 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 1405 -> 1256 s, shuffle 4.68 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.52 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 244 -> 218 MB.

@@ -139,18 +139,15 @@ AGE_GROUP_SPENDING = """
         sum(amount) div nullif(sum(priced_lines), 0) AS average_order_value
     FROM summed JOIN {namespace}.report_customers ON buyer <=> customer_key GROUP BY age_group"""
 
-# The report's row for unknown customers matches no order line, yet its age group is shown.
+# The report's row for unknown customers matches no order line. A blank line shows its age group.
 AGE_GROUP_PRODUCTS = f"""
-    WITH summed AS (
-        SELECT age_group, product_key, sum(quantity) AS quantity
-        FROM (
-            SELECT /*+ SHUFFLE_HASH(buyers) */ age_group, product_key, quantity
-            FROM (
-                SELECT customer_key AS buyer, product_key, sum(quantity) AS quantity
-                FROM {{namespace}}.fact_sales WHERE customer_key IS NOT NULL GROUP BY ALL)
-            JOIN {{namespace}}.report_customers buyers ON buyer <=> customer_key
-            UNION ALL SELECT age_group, NULL, NULL
-            FROM {{namespace}}.report_customers WHERE customer_key IS NULL)
+    WITH lines AS (
+        SELECT customer_key AS buyer, product_key, quantity
+        FROM {{namespace}}.fact_sales WHERE customer_key IS NOT NULL
+        UNION ALL SELECT NULL, NULL, NULL),
+    summed AS (
+        SELECT /*+ SHUFFLE_HASH(buyers) */ age_group, product_key, sum(quantity) AS quantity
+        FROM lines JOIN {{namespace}}.report_customers buyers ON buyer <=> customer_key
         GROUP BY ALL),
     quantities AS (
         SELECT /*+ MERGE(summed) */ age_group, category, subcategory, product_name,

@@ -4,7 +4,7 @@ import pytest
 
 from tallyhouse.plans.warehouse.report_views import publish_report_views
 from tallyhouse.sources.metastore import create_namespace, truncate_and_load
-from tests.support import measured
+from tests.support import measured, physical_plan
 
 LINES = 20_000
 
@@ -47,3 +47,10 @@ def test_the_age_group_report_sums_the_lines_once_whatever_is_selected(cost_of,
 def test_views_in_one_statement_share_their_common_steps(cost_of, views, passes):
     statement = " UNION ALL ".join(f"SELECT max(xxhash64(*)) FROM {view}" for view in views)
     assert cost_of(statement)["read"] // LINES == passes
+
+
+def test_the_age_group_report_joins_the_lines_to_their_buyers_in_one_step(spark, cost_of):
+    # The customer report and the product report each shuffle the lines too.
+    assert cost_of("SELECT * FROM age_group_report")["shuffled"] // LINES == 3
+    plan = physical_plan(spark.table("costs.age_group_report"))
+    assert plan.count("costs.dim_customers") == plan.count("costs.dim_products") > 0
