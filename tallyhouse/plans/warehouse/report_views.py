Total both epidemic sheets in one pass in report_views_publish

Symptom: PercentPopulationVaccinated scanned epidemic_days four times for each reading.
Evidence: Death reports and doses were totalled per location and day in two scans and then sort-merge joined; that join had the query's largest task memory, 78 MB.
Fix: Take both daily totals in one conditional aggregation; days that lack either sheet, and null locations or dates, still add nothing.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1962 -> 1458 s, shuffle 5.22 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.56 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 218 MB; at 6 GB of input CPU 9196 -> 4714 s, shuffle 32.06 -> 20.32 GB, spill 0.00 -> 0.00 GB, read 20.40 -> 15.43 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 1405 -> 1256 s, shuffle 4.68 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.52 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 244 -> 218 MB.

@@ -162,22 +162,28 @@ AGE_GROUP_PRODUCTS = f"""
     {_join_subtotals("subcategory", "s")}"""
 
 ROLLING_VACCINATIONS = r"""
-    WITH deaths AS (
-        SELECT continent, location_name, report_date, population FROM {namespace}.epidemic_days
-        WHERE sheet = 'deaths' AND continent IS NOT NULL),
-    vaccinations AS (
-        SELECT location_name, report_date, try_cast(regexp_extract(
+    WITH entries AS (
+        SELECT sheet, continent, location_name, report_date, population, try_cast(regexp_extract(
             new_vaccinations, r'\A *+([+-]?[0-9]++) *+\z') AS BIGINT) AS new_vaccinations
-        FROM {namespace}.epidemic_days WHERE sheet = 'vaccinations'),
-    reported AS (SELECT location_name, report_date, count(*) AS reports FROM deaths GROUP BY ALL),
-    given AS (
-        SELECT location_name, report_date, sum(new_vaccinations) AS doses
-        FROM vaccinations GROUP BY ALL),
+        FROM {namespace}.epidemic_days
+        WHERE location_name IS NOT NULL AND report_date IS NOT NULL
+            AND (sheet = 'vaccinations' OR (sheet = 'deaths' AND continent IS NOT NULL))),
+    deaths AS (
+        SELECT continent, location_name, report_date, population
+        FROM entries WHERE sheet = 'deaths'),
+    vaccinations AS (
+        SELECT location_name, report_date, new_vaccinations
+        FROM entries WHERE sheet = 'vaccinations'),
+    daily AS (
+        SELECT location_name, report_date, count_if(sheet = 'deaths') AS reports,
+            sum(new_vaccinations) FILTER (WHERE sheet = 'vaccinations') AS doses
+        FROM entries GROUP BY location_name, report_date
+        HAVING reports > 0 AND bool_or(sheet = 'vaccinations')),
     rolling AS (
-        SELECT /*+ MERGE(given) */ location_name AS place, report_date AS day,
+        SELECT location_name AS place, report_date AS day,
             sum(reports * doses) OVER (
                 PARTITION BY location_name ORDER BY report_date) AS rolling_vaccinations
-        FROM reported JOIN given USING (location_name, report_date))
+        FROM daily)
     SELECT /*+ MERGE(rolling, vaccinations) */
         continent, location_name, report_date, population, new_vaccinations,
         rolling_vaccinations, try_divide(rolling_vaccinations, population) * 100 AS percent_vaccinated

@@ -27,6 +27,8 @@ def cost_of(spark, tmp_path_factory):
     load("dim_products", 100, "id AS product_key", "id % 3 AS category", "id AS product_name")
     keys = ("id % 200 AS customer_key", "id div 200 AS product_key")
     load("fact_sales", LINES, *keys, "DATE '2021-01-01' AS order_date", "1 AS quantity")
+    place = ("id div 2 AS location_name", "DATE '2021-01-01' AS report_date", "'Here' AS continent")
+    load("epidemic_days", LINES, *place, "if(id % 2 = 0, 'vaccinations', 'deaths') AS sheet")
     return cost_of
 
 
@@ -54,3 +56,8 @@ def test_the_age_group_report_joins_the_lines_to_their_buyers_in_one_step(spark,
     assert cost_of("SELECT * FROM age_group_report")["shuffled"] // LINES == 3
     plan = physical_plan(spark.table("costs.age_group_report"))
     assert plan.count("costs.dim_customers") == plan.count("costs.dim_products") > 0
+
+
+def test_the_daily_totals_of_both_epidemic_sheets_take_one_pass(cost_of):
+    # Each sheet is also read for its own columns.
+    assert cost_of("SELECT * FROM PercentPopulationVaccinated")["read"] // LINES == 3
