@@ -51,6 +51,15 @@ def test_views_in_one_statement_share_their_common_steps(cost_of, views, passes)
     assert cost_of(statement)["read"] // LINES == passes
 
 
+@pytest.mark.usefixtures("cost_of")
+def test_the_age_group_views_in_one_statement_share_the_customer_reports_join(spark):
+    views = ("age_group_spending", "age_group_report")
+    rows = spark.sql(" UNION ALL ".join(f"SELECT count(*) FROM costs.{view}" for view in views))
+    rows.collect()
+    final = physical_plan(rows).partition("== Initial Plan ==")[0]
+    assert final.count("ShuffledHashJoin [customer_key") == 1
+
+
 def test_the_age_group_report_joins_the_lines_to_their_buyers_in_one_step(spark, cost_of):
     # The customer report and the product report each shuffle the lines too.
     assert cost_of("SELECT * FROM age_group_report")["shuffled"] // LINES == 3
